@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.lines import purchases
 from tillhouse.operators.cooccurrence import top_partners
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.sources.scratch import materialize
 
 
@@ -36,25 +35,14 @@ def pair_affinity(fact: DataFrame, partners: int = 10, min_shared: int = 5) -> D
 
 
 def frequent_sets(fact: DataFrame, min_support: float = 0.005, min_baskets: int = 10) -> DataFrame:
-    """All sets of two or more products that lie in `min_baskets` baskets and in the share `min_support` of all.
-
-    Rare products go before baskets are gathered. At most the mean basket size over `min_support` products can be
-    frequent, which bounds every gathered basket, however large its invoice was.
-    """
+    """All sets of two or more products that lie in `min_baskets` baskets and in the share `min_support` of all."""
     members = basket_members(fact)
     all_baskets = members.select("basket").distinct().count()
+    # As a fraction, so that a set on exactly the share is not lost to binary rounding.
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    frequent = members.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    gathered = lookup(members, frequent, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets = materialize(gathered.where(F.size("items") > 1))
-
-    # The miner takes a share and multiplies it back; aiming half a basket low makes that land on `needed`.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.sort_array("items").alias("stock_codes"),
+    return frequent_itemsets(members, needed).select(
+        F.col("items").alias("stock_codes"),
         F.size("items").cast("long").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / all_baskets).alias("support"),
+        F.col("baskets").alias("basket_count"),
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )

@@ -1,0 +1,12 @@
+"""Sets of numbered baskets as bitmaps, one row per 64 baskets, so that a set of any size spreads over many tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def to_bitmaps(rows: DataFrame, owner: str, number: str) -> DataFrame:
+    """Per `owner` and `word`, the `bits` of the numbers that it has. Words without any have no row."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col(number) % 64).cast("int"))
+    return rows.groupBy(owner, F.shiftright(number, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.bitmaps import to_bitmaps
+from tillhouse.operators.joins import lookup, spread
 from tillhouse.operators.ordering import fold_in_order, row_count, top_per_group
 from tillhouse.sources.scratch import materialize
 
@@ -57,9 +58,7 @@ def _best(counts: DataFrame, limit: int, min_shared: int) -> DataFrame:
 
 def _count_narrow(members: DataFrame, min_shared: int) -> DataFrame:
     """Narrow baskets `shared` by `id` and `other`, and the `slack`: the most that wide baskets could add."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A fixed number of tasks, because the work here is far greater than the size of the shuffle suggests.
-    baskets = members.repartition(tasks, "basket").groupBy("basket")
+    baskets = spread(members, "basket").groupBy("basket")
     contents = baskets.agg(F.sort_array(F.collect_list(F.struct("id", "wide_count"))).alias("items"))
     firsts = contents.select("items", F.posexplode("items").alias("place", "one"))
     pairs = firsts.select("one", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("two"))
@@ -90,8 +89,7 @@ def _add_wide(counts: DataFrame, wide: DataFrame, bars: DataFrame, limit: int) -
         .groupBy("id", "other")
         .agg(F.max("shared").alias("shared"))
     )
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("wide_no") % 64).cast("int"))
-    bitmaps = wide.groupBy("id", F.shiftright("wide_no", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmaps = to_bitmaps(wide, "id", "wide_no")
     probes = lookup(bitmaps, candidates.drop("shared"), ["id"])
     overlaps = lookup(probes, bitmaps.toDF("other", "word", "other_bits"), ["other", "word"]).select(
         "id", "other", F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared")

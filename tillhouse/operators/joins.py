@@ -52,6 +52,17 @@ def lookup(
     return dealt.drop("_key", "_splits").join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into the full number of tasks, ahead of work that is far greater than the size of its input suggests."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -79,6 +90,6 @@ def _hot_keys(key_weights: DataFrame, on: list[str]) -> DataFrame:
     weights = materialize(key_weights.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("weight").alias("weight")))
     shares = F.try_divide(F.col("weight"), weights.agg(F.sum("weight")).scalar()) * SHARES
     # More splits than tasks would only add copies.
-    tasks = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(weights.sparkSession)
     splits = weights.select("_key", F.least(F.ceil(shares), F.lit(tasks)).cast("int").alias("_splits"))
     return materialize(splits.where(F.col("_splits") > 1))

@@ -17,10 +17,10 @@ class PlannedStop(Exception):
 
 
 class _StoppingGold(Layer):
-    def _write(self, folder: str, change: Change) -> list[str]:
+    def write_folder(self, folder: str, change: Change) -> list[str]:
         if not folder.startswith("dim_customers/"):
             raise PlannedStop("the drill stops gold with one of its three tables written")
-        return super()._write(folder, change)
+        return super().write_folder(folder, change)
 
 
 class _StoppingLakehouse(Lakehouse):

@@ -1,0 +1,28 @@
+"""The routine update between rebuilds: one delivery of the feed goes into every gold table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillhouse.plans import dimensions, facts, refresh
+from tillhouse.plans.lakehouse import LINES, Lakehouse
+
+
+def apply_feed(house: Lakehouse, feed: DataFrame) -> None:
+    """Merge the feed into the dimensions, the facts, and the retention and segment tables of a rebuilt lakehouse.
+
+    Every step can be repeated without effect, so after a failure the whole call is simply made again. Dimensions go
+    first, so that no reader meets a fact whose customer or product is missing.
+    """
+    gold, history = house.layer("gold").require(facts.FACTS), house.layer("silver").read(LINES)
+    dimensions.store_customers(gold, history)
+    dimensions.store_products(gold, history)
+    if refresh.RETENTION not in gold:
+        refresh.store_retention(gold, history)
+
+    dimensions.merge_customers(gold, feed)
+    dimensions.merge_products(gold, feed)
+    facts.load_feed(gold, feed, loads=1)
+    facts.compact_facts(gold)
+    refresh.refresh_retention(gold, feed)
+    refresh.store_segments(gold)

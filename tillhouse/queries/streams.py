@@ -5,75 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.gold import dim_products
-from tillhouse.queries.inputs import clean_lines, facts, segments_of
+from tillhouse.queries.inputs import clean_lines, facts, lakehouse, segments_of
 from tillhouse.sources.landing import invoice_feed_stream, invoice_workbooks_stream
-from tillhouse.sources.scratch import new_workspace
 from tillhouse.streaming import alerts, ingest, leaderboard, profiles, revenue, sessions
-from tillhouse.streaming.output import StreamOutput
+from tillhouse.streaming.jobs import job_output
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load workbooks into bronze as they land, each content once."""
-    output = _output(spark, root, "workbooks")
+    output = job_output(lakehouse(spark, root), "workbooks")
     ingest.start_workbooks(invoice_workbooks_stream(spark, data_dir), output)
     return ingest.read_bronze(output.wait())
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean lines as they arrive and append them to silver exactly once."""
-    output = _output(spark, root, "silver")
+    output = job_output(lakehouse(spark, root), "silver")
     ingest.start_silver(invoice_feed_stream(spark, data_dir), output)
     return ingest.read_silver(output.wait())
 
 
 def stream_live_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the headline figures current, starting from the history."""
-    output = _output(spark, root, "kpis")
+    output = job_output(lakehouse(spark, root), "kpis")
     revenue.start_kpis(invoice_feed_stream(spark, data_dir), output, facts(spark, data_dir))
     return revenue.read_kpis(output.wait())
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep revenue by hour and country, with lines over a day late accounted for apart."""
-    output = _output(spark, root, "hourly")
+    output = job_output(lakehouse(spark, root), "hourly")
     revenue.start_hourly(invoice_feed_stream(spark, data_dir), output)
     return revenue.read_hourly(output.wait())
 
 
 def stream_segment_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each day's revenue, orders and customers by segment."""
-    output = _output(spark, root, "segments")
+    output = job_output(lakehouse(spark, root), "segments")
     revenue.start_by_segment(invoice_feed_stream(spark, data_dir), output, segments_of(clean_lines(spark, data_dir)))
     return revenue.read_by_segment(output.wait())
 
 
 def stream_customer_profiles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each customer's profile current."""
-    output = _output(spark, root, "profiles")
+    output = job_output(lakehouse(spark, root), "profiles")
     profiles.start_profiles(invoice_feed_stream(spark, data_dir), output)
     return profiles.read_profiles(output.wait())
 
 
 def stream_daily_top_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a leaderboard of each day's ten best products."""
-    output = _output(spark, root, "leaderboard")
+    output = job_output(lakehouse(spark, root), "leaderboard")
     leaderboard.start_leaderboard(invoice_feed_stream(spark, data_dir), output, dim_products(clean_lines(spark, data_dir)))
     return leaderboard.read_leaderboard(output.wait())
 
 
 def stream_order_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Group each customer's orders into buying sessions, to show split and follow-up orders."""
-    output = _output(spark, root, "sessions")
+    output = job_output(lakehouse(spark, root), "sessions")
     sessions.start_sessions(invoice_feed_stream(spark, data_dir), output)
     return sessions.read_sessions(output.wait())
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alert on purchases that are cancelled within an hour."""
-    output = _output(spark, root, "alerts")
+    output = job_output(lakehouse(spark, root), "alerts")
     alerts.start_quick_cancellations(invoice_feed_stream(spark, data_dir), output)
     return alerts.read_quick_cancellations(output.wait())
-
-
-def _output(spark: SparkSession, root: str | None, job: str) -> StreamOutput:
-    return StreamOutput(spark, f"{root or new_workspace(spark)}/streams/{job}")

@@ -81,8 +81,10 @@ def _folder_month(time_column: str) -> Column:
     return F.coalesce(month_label(time_column), F.lit(UNDATED))
 
 
-def _month_of_folder(folder: str) -> str | None:
-    return folder.partition(f"/{MONTH}=")[2] or None
+def month_of_folder(folder: str) -> str | None:
+    """The month that a folder holds; None if its table is not split by month."""
+    label, _, month = folder.rpartition("/")[2].partition("=")
+    return month if label == MONTH else None
 
 
 class Layer:
@@ -115,7 +117,7 @@ class Layer:
     def folders(self, name: str, months: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold a table, or some of its months."""
         stored = self.require(name)._tables[name]["folders"]
-        return [f"{self.path}/{folder}" for folder in stored if months is None or _month_of_folder(folder) in months]
+        return [f"{self.path}/{folder}" for folder in stored if months is None or month_of_folder(folder) in months]
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its months. Later commits do not change what the DataFrame returns."""
@@ -135,7 +137,7 @@ class Layer:
         write_id = f"v{version}-{uuid.uuid4().hex[:8]}"
         with ThreadPoolExecutor() as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), f"{name}/{write_id}", change)
+                name: pool.submit(inheritable_thread_target(self.spark)(self.write_folder), f"{name}/{write_id}", change)
                 for name, change in changes.items()
             }
         tables = {} if fresh else dict(self._tables)
@@ -156,10 +158,8 @@ class Layer:
             if (name, write_id) not in live and int(write_id[1:].partition("-")[0]) <= self.version
         ]
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}.json"
-
-    def _write(self, folder: str, change: Change) -> list[str]:
+    def write_folder(self, folder: str, change: Change) -> list[str]:
+        """Write the rows of one change, as yet unseen by readers, and return the folders that hold them."""
         target = f"{self.path}/{folder}"
         if change.by_month_of is None:
             change.rows.write.parquet(target)
@@ -169,10 +169,13 @@ class Layer:
         dated.write.partitionBy(MONTH).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if name.startswith(f"{MONTH}=")]
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
 
 def _changed_table(earlier: dict[str, Any] | None, change: Change, written: list[str]) -> dict[str, Any]:
     """A table's entry after a change. Columns that only some of its folders have read as null in the others."""
-    kept = [folder for folder in earlier["folders"] if change.keeps(_month_of_folder(folder))] if earlier else []
+    kept = [folder for folder in earlier["folders"] if change.keeps(month_of_folder(folder))] if earlier else []
     fields = (earlier["schema"]["fields"] if kept else []) + change.rows.schema.jsonValue()["fields"]
     by_name = {field["name"]: field for field in fields}
     return {"schema": {"type": "struct", "fields": list(by_name.values())}, "folders": kept + written}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamOutput:
@@ -85,7 +87,7 @@ class StreamOutput:
         writer = writer.option("checkpointLocation", f"{self.path}/_checkpoints/{name}").trigger(**self._trigger)
         # State is split for good at the first start, and adaptive execution does not resize it.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _where_unset(self.spark, STATE_SETTINGS | partitions):
+        with _STARTING, _where_unset(self.spark, STATE_SETTINGS | partitions):
             self.queries.append(writer.start())
 
 

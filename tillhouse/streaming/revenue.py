@@ -30,9 +30,11 @@ def start_kpis(feed: DataFrame, output: StreamOutput, history: DataFrame) -> Non
     """Publish the headline figures over the fact table `history` and the feed after every batch.
 
     The history's revenue, orders and customers enter the stream once, as a second source. They reach the state
-    store like any other, and the history is never read again.
+    store like any other, and the history is never read again. Feed lines that it already holds enter under their
+    `line_id`, so they are not counted twice.
     """
-    opening = [history.agg(F.sum(to_cents("total_amount")).alias("cents"))]
+    by_line = history.groupBy(*{"line_id"}.intersection(history.columns))
+    opening = [by_line.agg(F.sum(to_cents("total_amount")).alias("cents"))]
     opening += [history.select(name).dropna().distinct() for name in COUNTED]
     pinned = output.pin("opening", reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), opening))
     replayed = stream_table(output.spark, output.tables().folders("opening")[0], pinned.schema)
