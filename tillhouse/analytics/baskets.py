@@ -11,26 +11,23 @@ from pyspark.sql import functions as F
 from tillhouse.model.lines import purchases
 from tillhouse.operators.cooccurrence import top_partners
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.sources.scratch import materialize
 
 
 def basket_members(fact: DataFrame) -> DataFrame:
-    """The distinct rows of `basket` and `item`, computed once."""
-    return materialize(purchases(fact).select("invoice_no", "stock_code").dropna().distinct().toDF("basket", "item"))
+    """The purchase lines as `basket` and `item`. An item can stand twice in a basket."""
+    return purchases(fact).select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item")).dropna()
 
 
 def pair_affinity(fact: DataFrame, partners: int = 10, min_shared: int = 5) -> DataFrame:
     """For each product, those most often in the same basket, with the confidence and lift of the pairing."""
-    members = basket_members(fact)
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("shared") / F.col("item_baskets")
-    return top_partners(members, partners, min_shared).select(
+    return top_partners(basket_members(fact), partners, min_shared).select(
         F.col("item").alias("stock_code"),
         F.col("rank").alias("partner_rank"),
         F.col("partner").alias("partner_code"),
         F.col("shared").alias("shared_baskets"),
         confidence.alias("confidence"),
-        (confidence / (F.col("partner_baskets") / all_baskets)).alias("lift"),
+        (confidence / (F.col("partner_baskets") / F.col("all_baskets"))).alias("lift"),
     )
 
 

@@ -22,8 +22,11 @@ def order_parts(lines: DataFrame, *keys: Column | str) -> DataFrame:
     return lines.groupBy(*keys, "invoice_no", "customer_id").agg(F.sum(to_cents("total_amount")).alias("cents"))
 
 
-def _head_counts() -> tuple[Column, Column]:
-    return F.count_distinct("invoice_no").alias("total_orders"), F.count_distinct("customer_id").alias("active_customers")
+def _head_counts() -> list[Column]:
+    return [
+        F.count_distinct("invoice_no").alias("total_orders"),
+        F.count_distinct("customer_id").alias("active_customers"),
+    ]
 
 
 def with_order_value(figures: DataFrame) -> DataFrame:
@@ -34,8 +37,9 @@ def with_order_value(figures: DataFrame) -> DataFrame:
 def fill_calendar(totals: DataFrame, period: str, each: Callable[[Column, Column], Column]) -> DataFrame:
     """Add a row of zeros for every period missing between the first and the last; `each` lists the periods."""
     totals = materialize(totals)
-    calendar = totals.agg(F.min(period).alias("first"), F.max(period).alias("last"))
-    return calendar.select(F.explode(each(F.col("first"), F.col("last"))).alias(period)).join(totals, period, "left").fillna(0)
+    span = totals.agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    calendar = span.select(F.explode(each(F.col("first"), F.col("last"))).alias(period))
+    return calendar.join(totals, period, "left").fillna(0)
 
 
 def sales_kpis(fact: DataFrame) -> DataFrame:

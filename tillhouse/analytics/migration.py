@@ -37,7 +37,8 @@ def segment_migration(fact: DataFrame) -> DataFrame:
         standings.where(F.col("spend_cents") > 0)
         .withColumn("snapshots", all_snapshots)
         .select("customer_id", "frequency", "last_day", F.inline(until_next_line))
-        .select("snapshot_month", "customer_id", days_between("last_day", "snapshot_day").alias("recency_days"), "frequency")
+        .withColumn("recency_days", days_between("last_day", "snapshot_day"))
+        .select("snapshot_month", "customer_id", "recency_days", "frequency")
     )
 
     # Spend never falls, so a customer who is scored once is scored in every later month.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_cents, sum_or_zero
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import from_cents, to_cents
+from tillhouse.functions.money import from_cents, round_to, to_cents
 from tillhouse.model.lines import coded, dated, purchases
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -71,7 +71,8 @@ def top_products_by_country_month(silver: DataFrame, products: DataFrame, limit:
 
 def top_products_by_segment(fact: DataFrame, products: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
     """The products on which each customer segment spends most, and how many of its customers have them."""
-    totals = lookup(code_totals(fact, "customer_id"), segments.select("customer_id", "customer_segment"), ["customer_id"])
+    segments = segments.select("customer_id", "customer_segment")
+    totals = lookup(code_totals(fact, "customer_id"), segments, ["customer_id"])
     buyers = F.count_distinct("customer_id").alias("customer_count")
     return leaderboards(with_product_name(totals, products), ["customer_segment"], limit, buyers)
 
@@ -98,6 +99,43 @@ def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> Da
     )
 
 
+def revenue_bridge(fact: DataFrame) -> DataFrame:
+    """Split each month's change in gross revenue on the year before into its causes, which add up to it.
+
+    A product sold in both months contributes a `volume_effect`, its change in units at last year's mean price, and a
+    `price_effect`, the rest of its change. Any other product is among the `new_products` or the `dropped_products`.
+    Only months with sales both then and a year earlier are reported.
+    """
+    lines = dated(purchases(fact)).where(F.col("quantity") > 0)
+    sold = code_totals(lines, month_of("invoice_timestamp").alias("month"))
+    # Each total stands once in its own month and once, as the comparison, in the month a year later.
+    is_earlier = F.col("months_on") > 0
+    compared = (
+        sold.withColumn("months_on", F.explode(F.lit([0, 12])))
+        .groupBy(F.add_months("month", "months_on").alias("invoice_month"), "stock_code")
+        .agg(
+            F.sum(F.when(~is_earlier, F.col("units"))).alias("units"),
+            F.sum(F.when(~is_earlier, F.col("cents"))).alias("cents"),
+            F.sum(F.when(is_earlier, F.col("units"))).alias("earlier_units"),
+            F.sum(F.when(is_earlier, F.col("cents"))).alias("earlier_cents"),
+        )
+    )
+    earlier_price = F.col("earlier_cents") / F.col("earlier_units")
+    volume = round_to((F.col("units") - F.col("earlier_units")) * earlier_price, 0).cast("long")
+    effects = {
+        "volume_effect": volume,
+        "price_effect": F.col("cents") - F.col("earlier_cents") - volume,
+        "new_products": F.when(F.isnull("earlier_cents"), F.col("cents")),
+        "dropped_products": F.when(F.isnull("cents"), -F.col("earlier_cents")),
+    }
+    months = compared.groupBy("invoice_month").agg(
+        from_cents(F.sum("earlier_cents")).alias("earlier_revenue"),
+        *(from_cents(sum_or_zero(effect)).alias(name) for name, effect in effects.items()),
+        from_cents(F.sum("cents")).alias("gross_revenue"),
+    )
+    return months.dropna(subset=["earlier_revenue", "gross_revenue"])
+
+
 def identity_groups(silver: DataFrame) -> DataFrame:
     """Join stock codes that ever shared a description, directly or through others, under the smallest of them."""
     listings = materialize(coded(silver).select("stock_code", "product_description").distinct())
@@ -109,5 +147,6 @@ def identity_groups(silver: DataFrame) -> DataFrame:
     followers = connected_components(links).toDF("stock_code", "group_code")
     sizes = followers.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     codes = listings.select("stock_code").distinct().join(followers, "stock_code", "left")
-    grouped = lookup(codes.withColumn("group_code", F.coalesce("group_code", "stock_code")), sizes, ["group_code"], "left")
-    return grouped.select("stock_code", "group_code", "group_size").fillna({"group_size": 1})
+    grouped = codes.withColumn("group_code", F.coalesce("group_code", "stock_code"))
+    sized = lookup(grouped, sizes, ["group_code"], "left").fillna({"group_size": 1})
+    return sized.select("stock_code", "group_code", "group_size")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.rfm import QUINTILES
 from tillhouse.functions.aggregates import sum_cents, sum_or_zero
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.money import from_cents
 from tillhouse.model.lines import cancellations, coded, purchases
 from tillhouse.operators.asof import asof_join
+from tillhouse.operators.ordering import with_tile
 
 
 def product_return_rates(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -34,6 +36,29 @@ def product_return_rates(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def customer_net_spend(fact: DataFrame) -> DataFrame:
+    """Each paying customer's spend before and after their returns, and their quintile by either.
+
+    Lifetime spend leaves cancellations out, so a huge order that was voided at once still makes a top spender.
+    Such customers have a `net_score` well below their `gross_score`, which is the `m_score` of the RFM segments.
+    """
+    returned = F.col("is_cancellation")
+    spend = fact.groupBy("customer_id").agg(
+        sum_cents(F.when(~returned, F.col("total_amount"))).alias("gross"),
+        sum_cents(F.when(returned, F.abs("total_amount"))).alias("returned"),
+    )
+    paying = spend.where(F.col("gross") > 0).withColumn("net", F.col("gross") - F.col("returned"))
+    by_gross = with_tile(paying, "gross_score", QUINTILES, ["gross", "customer_id"])
+    return with_tile(by_gross, "net_score", QUINTILES, ["net", "customer_id"]).select(
+        "customer_id",
+        from_cents("gross").alias("lifetime_spend"),
+        from_cents("returned").alias("returned_value"),
+        from_cents("net").alias("net_spend"),
+        "gross_score",
+        "net_score",
+    )
+
+
 def match_to_purchases(fact: DataFrame) -> DataFrame:
     """Every cancellation line with the customer's latest purchase of that product at or before it, if there is one.
 

@@ -65,9 +65,9 @@ def rfm_scores(metrics: DataFrame, within: Sequence[str] = (), scores: Sequence[
         metrics.columns, list(scores), "score", "merit"
     )
     ranked = with_tile(stacked, "quintile", QUINTILES, [F.asc_nulls_last("merit"), "customer_id"], [*within, "score"])
-    return ranked.groupBy(*metrics.columns).agg(
-        *(F.max(F.when(F.col("score") == score, F.col("quintile"))).alias(score) for score in scores)
-    )
+    quintiles = (F.max(F.when(F.col("score") == score, F.col("quintile"))).alias(score) for score in scores)
+    # A customer's rows lie in different slices, so nothing could be combined before this shuffle.
+    return ranked.repartition("customer_id").groupBy(*metrics.columns).agg(*quintiles)
 
 
 def with_segment(scores: DataFrame) -> DataFrame:
@@ -93,9 +93,18 @@ def _segment_totals(segments: DataFrame, *extras: Column) -> DataFrame:
 
 def segment_report(segments: DataFrame) -> DataFrame:
     """Size, mean recency, mean orders and spend of each segment, the most valuable first."""
-    means = {"avg_recency_days": "recency_days", "avg_orders": "frequency"}
-    return _segment_totals(segments, *(round_to(F.avg(metric), 1).alias(name) for name, metric in means.items())).select(
-        "customer_segment", "total_customers", *means, round_to("avg_spend", 2).alias("avg_lifetime_spend"), "total_revenue"
+    totals = _segment_totals(
+        segments,
+        round_to(F.avg("recency_days"), 1).alias("avg_recency_days"),
+        round_to(F.avg("frequency"), 1).alias("avg_orders"),
+    )
+    return totals.select(
+        "customer_segment",
+        "total_customers",
+        "avg_recency_days",
+        "avg_orders",
+        round_to("avg_spend", 2).alias("avg_lifetime_spend"),
+        "total_revenue",
     )
 
 

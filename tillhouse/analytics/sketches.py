@@ -36,8 +36,11 @@ def daily_summaries(fact: DataFrame) -> DataFrame:
 
 
 def _merged_figures() -> list[Column]:
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "customers"))
-    return [from_cents(F.sum("cents")).alias("total_revenue"), *estimates]
+    return [
+        from_cents(F.sum("cents")).alias("total_revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    ]
 
 
 def kpis_between(summaries: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -47,7 +50,8 @@ def kpis_between(summaries: DataFrame, first_day: str, last_day: str) -> DataFra
 
 def kpi_rollup(summaries: DataFrame) -> DataFrame:
     """The same figures for every month, quarter and year and in total, from `daily_summaries` alone."""
-    starts = {grain: F.trunc("day", grain) for grain in ("month", "quarter", "year")} | {"total": F.lit(None).cast("date")}
+    starts = {grain: F.trunc("day", grain) for grain in ("month", "quarter", "year")}
+    starts["total"] = F.lit(None).cast("date")
     periods = summaries.withColumns(starts).unpivot(summaries.columns, list(starts), "grain", "period_start")
     return periods.groupBy("grain", "period_start").agg(*_merged_figures())
 
@@ -87,11 +91,11 @@ def threshold_scores(metrics: DataFrame) -> DataFrame:
     """RFM scores and segments from approximate quintile thresholds. Equal customers score alike, and none is sorted."""
     metrics = metrics.where(F.isnotnull("recency_days"))
     shares = [step / QUINTILES for step in range(1, QUINTILES)]
-    thresholds = F.struct(*(F.percentile_approx(merit(score), shares, QUANTILE_ACCURACY).alias(score) for score in SCORES))
+    thresholds = [F.percentile_approx(merit(score), shares, QUANTILE_ACCURACY).alias(score) for score in SCORES]
 
     def scored(score: str) -> Column:
         passed = ((merit(score) > F.col("thresholds")[score][step]).cast("long") for step in range(len(shares)))
         return sum(passed, F.lit(1))
 
-    compared = metrics.withColumn("thresholds", metrics.agg(thresholds).scalar())
+    compared = metrics.withColumn("thresholds", metrics.agg(F.struct(*thresholds)).scalar())
     return with_segment(compared.withColumns({score: scored(score) for score in SCORES}).drop("thresholds"))

@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import facts
+from tillhouse.plans import facts, stages
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.feed import apply_feed
-from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.lakehouse import LINES, Lakehouse
 from tillhouse.plans.rebuild import SOURCE_KINDS, RebuildError, rebuild
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
@@ -57,6 +57,13 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_dashboard(Lakehouse(spark, options.root)).read("kpis").show()
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the raw lines that the cleaning drops, each with its reason."""
+    house = Lakehouse(spark, options.root)
+    bronze = read_table(spark, options.source, schemas.BRONZE) if options.source else house.layer("bronze").read(LINES)
+    stages.build_quarantine(house, bronze)
+
+
 def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge newly received lines into gold."""
     apply_feed(Lakehouse(spark, options.root), read_table(spark, options.source, schemas.FEED))
@@ -76,9 +83,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     JOBS[options.job].read(job_output(house, options.job)).show(options.rows, truncate=False)
 
 
-def _show(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the first rows of a stored table."""
-    Lakehouse(spark, options.root).layer(options.layer).read(options.table).show(options.rows, truncate=False)
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run SQL on the stored tables, or without a statement list their names."""
+    views = Lakehouse(spark, options.root).create_views()
+    if options.statement:
+        spark.sql(options.statement).show(options.rows, truncate=False)
+    else:
+        print("\n".join(views))
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("reports", _reports)
     add("dashboard", _dashboard)
+    add("quarantine", _quarantine).add_argument("--source", help="a Parquet table of raw lines; by default bronze")
     add("feed", _feed).add_argument("--source", required=True, help="a Parquet table of received lines")
     add("correct", _correct).add_argument("--source", required=True, help="a Parquet table of corrections")
 
@@ -125,9 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--source", help="the folder in which Parquet files arrive")
     arguments.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    arguments = add("show", _show)
-    arguments.add_argument("layer")
-    arguments.add_argument("table")
+    add("sql", _sql).add_argument("statement", nargs="?", help="such as 'SELECT * FROM gold_dim_products'")
     add("superseded", _superseded).add_argument("layer")
 
     arguments = add("query", _query, with_root=False)

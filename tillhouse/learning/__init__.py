@@ -1 +1 @@
-"""Models learned from the sales history, each with a way to measure it."""
+"""Models learned from the sales history. Those that predict come with a measure of their quality on held-out days."""

@@ -11,7 +11,7 @@ from tillhouse.functions.aggregates import sum_cents
 from tillhouse.functions.money import from_cents, round_to
 from tillhouse.model.lines import invoiced
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import fold_in_order, row_count
+from tillhouse.operators.ordering import with_rank
 from tillhouse.sources.scratch import materialize
 
 # The spread of each signal's logarithm that is assumed before any history, and how many observations that weighs.
@@ -26,7 +26,8 @@ def invoice_anomaly_scores(fact: DataFrame) -> DataFrame:
     invoice's most extreme line, against the product's other lines. `value` and `size` (in lines) are against the
     customer's other invoices of the same kind, purchases or credits. The score is the length of that vector.
     """
-    lines = invoiced(fact).withColumns({"price": F.log("unit_price"), "quantity": F.log1p(F.abs(F.col("quantity") * 1.0))})
+    units = F.abs(F.col("quantity").cast("double"))
+    lines = invoiced(fact).withColumns({"price": F.log("unit_price"), "quantity": F.log1p(units)})
     invoices = materialize(
         _with_deviations(lines, ["stock_code"], ["price", "quantity"])
         .groupBy("invoice_no")
@@ -54,8 +55,7 @@ def invoice_anomaly_scores(fact: DataFrame) -> DataFrame:
         score.alias("anomaly_score"),
         F.when(strongest["size"] > 0, strongest["signal"]).alias("main_reason"),
     )
-    ranked = fold_in_order(scored, [F.desc("anomaly_score"), "invoice_no"], before={"anomaly_rank": row_count()})
-    return ranked.withColumn("anomaly_rank", F.col("anomaly_rank") + 1)
+    return with_rank(scored, "anomaly_rank", [F.desc("anomaly_score"), "invoice_no"])
 
 
 def _with_deviations(rows: DataFrame, peers: Sequence[str], signals: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from tillhouse.sources.scratch import materialize
 UNCATEGORISED = "(none)"
 # Cohesion is shrunk as if the word had this many more purchases that say nothing for it.
 PRIOR_PURCHASES = 20
+LINES_PER_PART = 2_000
 
 
 def discover_categories(fact: DataFrame, products: DataFrame, min_products: int = 3) -> DataFrame:
@@ -31,17 +32,20 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
     """
     products = materialize(coded(products).select("stock_code", "product_name"))
     members = basket_members(fact).toDF("basket", "stock_code")
-    in_name = F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"\p{L}{2,}+"), 0))
-    words = products.select("stock_code", F.explode(in_name).alias("word"))
-    common = words.groupBy("word").count().where(F.col("count") >= min_products).select("word")
-    words = lookup(words, common, ["word"])
+    words = F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"\p{L}{2,}+"), 0))
+    in_names = products.select("stock_code", F.explode(words).alias("word"))
+    vocabulary = in_names.groupBy("word").count().where(F.col("count") >= min_products)
+    # Numbers in word order are cheaper to count than the words.
+    vocabulary = vocabulary.orderBy("word").select("word", F.monotonically_increasing_id().alias("word_no"))
+    in_names = materialize(lookup(in_names, vocabulary, ["word"]))
 
     best = F.max(F.struct("cohesion", "word"))
     by_name = materialize(
-        lookup(words, _word_cohesion(members, words), ["word"])
+        lookup(in_names, _word_cohesion(members, in_names), ["word_no"])
         .groupBy("stock_code")
         .agg(best["word"].alias("category"), best["cohesion"].alias("cohesion"))
     )
+    evidence = F.when(F.isnotnull("category"), "name").when(F.isnotnull("leader"), "baskets").otherwise("none")
     filed = materialize(
         products.join(by_name, "stock_code", "left")
         .join(_by_baskets(members, by_name), "stock_code", "left")
@@ -49,7 +53,7 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
             "stock_code",
             "product_name",
             F.coalesce("category", "leader", F.lit(UNCATEGORISED)).alias("category"),
-            F.when(F.isnotnull("category"), "name").when(F.isnotnull("leader"), "baskets").otherwise("none").alias("evidence"),
+            evidence.alias("evidence"),
             "cohesion",
         )
     )
@@ -57,26 +61,41 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
     return lookup(filed, sizes, ["category"]).select(*filed.columns, "category_size")
 
 
-def _word_cohesion(members: DataFrame, words: DataFrame) -> DataFrame:
+def _word_cohesion(members: DataFrame, in_names: DataFrame) -> DataFrame:
     """The words whose products meet in baskets more often than their share of all purchases would explain."""
-    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1)
-    accompanied = lookup(members, widths, ["basket"])
-    carriers = lookup(accompanied, words, ["stock_code"]).groupBy("word", "basket", "width").count()
+    # A huge basket is dealt out into random parts, each of which is a fair picture of it and fits one task.
+    parts = F.ceil(F.col("count") / LINES_PER_PART).alias("parts")
+    huge = members.groupBy("basket").count().where(F.col("count") > LINES_PER_PART).select("basket", parts)
+    part = F.xxhash64("basket", F.pmod(F.xxhash64("stock_code"), F.coalesce("parts", F.lit(1))))
+    names = in_names.groupBy("stock_code").agg(F.collect_list("word_no").alias("words"))
+    lines = lookup(lookup(members, huge, ["basket"], "left"), names, ["stock_code"], "left")
+    contents = (
+        lines.groupBy(part.alias("part"))
+        .agg(F.collect_set(F.struct("stock_code", "words")).alias("products"))
+        .where(F.size("products") > 1)
+    )
+    # Grouping by part again needs no shuffle. The null word counts all purchases.
+    words = F.flatten(F.transform("products", lambda product: F.coalesce(product["words"], F.array())))
+    carriers = (
+        contents.withColumn("word_no", F.explode(F.array_append(words, F.lit(None).cast("long"))))
+        .groupBy("part", F.size("products").alias("width"), "word_no")
+        .count()
+    )
     # For each purchase, the share of the rest of its basket that has the word, in millionths that add up exactly.
     alike = F.rint(1e6 * F.col("count") * (F.col("count") - 1) / (F.col("width") - 1))
-    totals = carriers.groupBy("word").agg(F.sum("count").alias("bought"), (F.sum(alike) / 1e6).alias("alike"))
-    chance = F.col("bought") / accompanied.agg(F.count("*")).scalar()
-    cohesion = (F.col("alike") - chance * F.col("bought")) / (F.col("bought") + PRIOR_PURCHASES)
-    return totals.select("word", cohesion.alias("cohesion")).where(F.col("cohesion") > 0)
+    bought = F.when(F.isnull("word_no"), F.col("width")).otherwise(F.col("count"))
+    totals = materialize(carriers.groupBy("word_no").agg(F.sum(bought).alias("bought"), F.sum(alike).alias("alike")))
+    chance = F.col("bought") / totals.agg(F.max("bought")).scalar()
+    cohesion = (F.col("alike") / 1e6 - chance * F.col("bought")) / (F.col("bought") + PRIOR_PURCHASES)
+    return totals.select("word_no", cohesion.alias("cohesion")).where(F.col("cohesion") > 0)
 
 
 def _by_baskets(members: DataFrame, by_name: DataFrame) -> DataFrame:
     """For each product that its name does not place, the category that is the `leader` of most of its baskets."""
     labelled = lookup(members, by_name.select("stock_code", "category"), ["stock_code"], "left")
-    unplaced = labelled.where(F.isnull("category")).drop("category")
+    unplaced = materialize(labelled.where(F.isnull("category")).drop("category").distinct())
     company = lookup(labelled, unplaced.select("basket").distinct(), ["basket"], "left_semi")
-    leaders = (
-        company.groupBy("basket", "category").count().groupBy("basket").agg(most_frequent("category", "count").alias("leader"))
-    )
+    shares = company.groupBy("basket", "category").agg(F.count_distinct("stock_code").alias("products"))
+    leaders = shares.groupBy("basket").agg(most_frequent("category", "products").alias("leader"))
     votes = lookup(unplaced, leaders, ["basket"]).groupBy("stock_code", "leader").count()
     return votes.groupBy("stock_code").agg(most_frequent("leader", "count").alias("leader"))

@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import pair_affinity
 from tillhouse.functions.dates import day_of
 from tillhouse.model.lines import coded, purchases
+from tillhouse.operators.cooccurrence import top_partners
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import fold_in_order, row_count, top_per_group
+from tillhouse.operators.ordering import top_per_group, with_rank
 from tillhouse.sources.scratch import materialize
 
-OFFER = ["customer_id", "stock_code"]
-PLACES_PER_PAGE = 4096
+HELD_OUT_DAYS = 90
+# A product votes for this many neighbours, each of which was in at least this many of its baskets.
+NEIGHBOURS, MIN_SHARED = 10, 5
+OFFER = ["customer_id", "place"]
 
 
-def split_purchases(fact: DataFrame, held_out_days: int = 90) -> tuple[DataFrame, DataFrame]:
+def split_purchases(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
     """The dated purchases of known products up to a cutoff `held_out_days` before the latest line, and after it."""
     cutoff = fact.agg(F.date_sub(day_of(F.max("invoice_timestamp")), held_out_days)).first()[0]
     is_history = day_of("invoice_timestamp") <= F.lit(cutoff).cast("date")
@@ -29,54 +31,66 @@ def split_purchases(fact: DataFrame, held_out_days: int = 90) -> tuple[DataFrame
 
 
 class Recommender:
-    """Makes up to `offers` offers to each customer in `history`, a table of purchase lines with stock codes."""
+    """Makes up to `offers` offers to each customer in `history`, a table of purchase lines with stock codes.
+
+    Products are known by their `place` in the chart of most buyers, which is cheaper to shuffle than the stock code
+    and settles ties.
+    """
 
     def __init__(self, history: DataFrame, offers: int = 10):
         self._history = history
         self._offers = offers
-        self._owned = materialize(history.groupBy(*OFFER).agg(F.count("*").alias("lines")))
+        owned = materialize(history.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines")))
+        chart = with_rank(owned.groupBy("stock_code").count(), "place", [F.desc("count"), "stock_code"])
+        self._chart = materialize(chart.drop("count"))
+        self._owned = with_rank(self._placed(owned), "own_no", ["place"], within=["customer_id"])
         self._popular = materialize(self._popular_offers())
 
     def recommend(self) -> DataFrame:
         """The offers by `recommendation_rank`. Popular products fill the places for which there are no votes."""
-        partners = pair_affinity(self._history).select("stock_code", "partner_code", "confidence")
+        members = self._placed(self._history).select("invoice_no", "place").toDF("basket", "item").dropna()
         # Votes are whole numbers so that they add up alike in any order.
-        votes = lookup(self._owned, partners, ["stock_code"]).select(
-            "customer_id",
-            F.col("partner_code").alias("stock_code"),
-            (F.col("lines") * F.ceil(F.col("confidence") * 10_000)).alias("votes"),
+        confidence = F.ceil(10_000 * F.col("shared") / F.col("item_baskets"))
+        neighbours = (
+            top_partners(members, NEIGHBOURS, MIN_SHARED)
+            .groupBy(F.col("item").alias("place"))
+            .agg(F.collect_list(F.struct("partner", confidence.alias("confidence"))).alias("neighbours"))
+        )
+        votes = (
+            lookup(self._owned, neighbours, ["place"])
+            .select("customer_id", "lines", F.inline("neighbours").alias("place", "confidence"))
+            .select(*OFFER, (F.col("lines") * F.col("confidence")).alias("votes"))
         )
         candidates = (
             votes.unionByName(self._popular, allowMissingColumns=True)
+            .unionByName(self._owned.select(*OFFER, "own_no"), allowMissingColumns=True)
             .groupBy(*OFFER)
-            .agg(F.sum("votes").alias("votes"), F.min("place").alias("place"))
-            .join(self._owned, OFFER, "left_anti")
+            .agg(F.sum("votes").alias("votes"), F.count("own_no").alias("owned"))
+            .where(F.col("owned") == 0)
         )
-        best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("place"), "stock_code"]
-        ranked = top_per_group(candidates, "recommendation_rank", self._offers, best_first, ["customer_id"])
-        return materialize(ranked.select("customer_id", "recommendation_rank", "stock_code"))
+        best_first = [F.desc_nulls_last("votes"), "place"]
+        ranked = top_per_group(candidates, "recommendation_rank", self._offers, best_first, within=["customer_id"])
+        return lookup(ranked, self._chart, ["place"]).select("customer_id", "recommendation_rank", "stock_code")
 
     def quality(self, recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
         """One row: how many recommendations were bought later, and how many offers of popular products were."""
-        offers = recommendations.unionByName(self._popular, allowMissingColumns=True)
-        return offers.join(later_purchases.select(*OFFER).distinct(), OFFER).agg(
-            F.count("recommendation_rank").alias("hits"), F.count("place").alias("popular_hits")
+        popular = lookup(self._popular, self._chart, ["place"])
+        bought = later_purchases.select("customer_id", "stock_code").distinct()
+        return (
+            recommendations.unionByName(popular, allowMissingColumns=True)
+            .join(bought, bought.columns)
+            .agg(F.count("recommendation_rank").alias("hits"), F.count("place").alias("popular_hits"))
         )
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self._chart, ["stock_code"]).drop("stock_code")
+
     def _popular_offers(self) -> DataFrame:
-        """Each customer's unbought products with the most buyers, and their `place` in the catalogue from 0.
+        """The first places of the chart that each customer has not bought; they can lie beyond its end.
 
-        A customer who owns n products finds them among the first n + offers places.
+        The n-th of them is n plus the number of their own products that have fewer than n unbought places above.
         """
-        buyers = self._owned.groupBy("stock_code").count()
-        chart = fold_in_order(buyers, [F.desc("count"), "stock_code"], before={"place": row_count()}).drop("count")
-        pages = (
-            self._owned.groupBy("customer_id")
-            .agg((F.count("*") + self._offers - 1).alias("last"))
-            .withColumn("page", F.explode(F.sequence(F.lit(0), "last", F.lit(PLACES_PER_PAGE))))
-            .repartition("customer_id", "page")
-        )
-        on_page = F.sequence("page", F.least("last", F.col("page") + PLACES_PER_PAGE - 1))
-        listed = lookup(pages.select("customer_id", F.explode(on_page).alias("place")), chart, ["place"])
-        unbought = listed.join(self._owned, OFFER, "left_anti")
-        return top_per_group(unbought, "rank", self._offers, ["place"], ["customer_id"]).drop("rank")
+        unbought_above = F.col("place") - F.col("own_no")
+        places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
+        free = self._owned.groupBy("customer_id").agg(places.alias("places"))
+        return free.select("customer_id", F.explode("places").alias("place"))

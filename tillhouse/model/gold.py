@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import most_frequent
 from tillhouse.functions.money import from_cents, round_to, to_cents
 
+MILLION = 1e6
 FACT_COLUMNS = (
     "invoice_no",
     "customer_id",
@@ -49,7 +50,7 @@ def dim_customers(silver: DataFrame) -> DataFrame:
 
     Cancellations count everywhere except in the spend, from which they are left out rather than subtracted.
     """
-    return customers_from_tallies(customer_tallies(silver), order_counts(customer_invoices(silver)))
+    return customers_from_tallies(customer_tallies(silver))
 
 
 def spend_cents() -> Column:
@@ -58,51 +59,46 @@ def spend_cents() -> Column:
 
 
 def customer_tallies(silver: DataFrame) -> DataFrame:
-    """Lines, first and last time, and spend per customer and country."""
-    return silver.groupBy("customer_id", "country").agg(
-        F.count("*").alias("line_count"),
-        F.min("invoice_timestamp").alias("first_seen"),
-        F.max("invoice_timestamp").alias("last_seen"),
-        F.sum(spend_cents()).alias("spend_cents"),
+    """Two kinds of row from one pass over the lines, so that the largest customer is spread over many tasks.
+
+    A row per customer and `country` has their lines, first and last time, and spend there. A row per customer and
+    `invoice_no` has no country and adds 1 to their `orders`.
+    """
+    keys = ["customer_id", "country", "invoice_no"]
+    per_country = F.grouping("country") == 0
+    totals = {
+        "line_count": F.count("*"),
+        "first_seen": F.min("invoice_timestamp"),
+        "last_seen": F.max("invoice_timestamp"),
+        "spend_cents": F.sum(spend_cents()),
+    }
+    return (
+        silver.groupingSets([["customer_id", "country"], ["customer_id", "invoice_no"]], *keys)
+        .agg(*(F.when(per_country, total).alias(name) for name, total in totals.items()))
+        .withColumn("orders", F.isnotnull("invoice_no").cast("long"))
     )
 
 
 def add_customer_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine the customer tallies of several loads."""
+    """Combine customer tallies into one row per customer and country. No invoice may be among them twice."""
     return tallies.groupBy("customer_id", "country").agg(
         F.sum("line_count").alias("line_count"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("spend_cents").alias("spend_cents"),
+        F.sum("orders").alias("orders"),
     )
 
 
-def customer_invoices(silver: DataFrame) -> DataFrame:
-    """Each customer's different invoice numbers."""
-    return silver.select("customer_id", "invoice_no").dropna().distinct()
-
-
-def order_counts(invoices: DataFrame) -> DataFrame:
-    """The `total_orders` of each customer in `customer_invoices`."""
-    return invoices.groupBy("customer_id").agg(F.count("*").alias("total_orders"))
-
-
-def customers_from_tallies(tallies: DataFrame, orders: DataFrame) -> DataFrame:
-    """The customer dimension, from `customer_tallies` and `order_counts`."""
-    profiles = tallies.groupBy("customer_id").agg(
+def customers_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The customer dimension, from tallies that have each of a customer's countries once."""
+    return tallies.groupBy("customer_id").agg(
         most_frequent("country", "line_count").alias("country"),
         F.min("first_seen").alias("first_order_timestamp"),
         F.max("last_seen").alias("last_order_timestamp"),
+        F.sum("orders").alias("total_orders"),
         from_cents(F.sum("spend_cents")).alias("lifetime_spend"),
     )
-    return profiles.join(orders, "customer_id", "left").select(
-        "customer_id",
-        "country",
-        "first_order_timestamp",
-        "last_order_timestamp",
-        F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
-        "lifetime_spend",
-    )
 
 
 def dim_products(silver: DataFrame) -> DataFrame:
@@ -111,25 +107,28 @@ def dim_products(silver: DataFrame) -> DataFrame:
 
 
 def product_tallies(silver: DataFrame) -> DataFrame:
-    """Lines and the exact sum of their prices, to six decimals, per stock code and description."""
+    """Lines, and the exact sum of their prices in millionths, per stock code and description."""
+    millionths = F.rint(F.col("unit_price") * MILLION)
+    # Spark turns a double into a decimal by way of its text, so the short cut through a long is taken where it fits.
+    exact = F.coalesce(millionths.try_cast("long").cast("decimal(38,0)"), millionths.cast("decimal(38,0)"))
     return silver.groupBy("stock_code", "product_description").agg(
-        F.count("*").alias("line_count"),
-        F.sum(F.col("unit_price").cast("decimal(38,6)")).alias("price_sum"),
+        F.count("*").alias("line_count"), F.sum(exact).alias("price_millionths")
     )
 
 
 def add_product_tallies(tallies: DataFrame) -> DataFrame:
     """Combine the product tallies of several loads."""
     return tallies.groupBy("stock_code", "product_description").agg(
-        F.sum("line_count").alias("line_count"), F.sum("price_sum").alias("price_sum")
+        F.sum("line_count").alias("line_count"), F.sum("price_millionths").alias("price_millionths")
     )
 
 
 def products_from_tallies(tallies: DataFrame) -> DataFrame:
-    """The product dimension, from `product_tallies`."""
+    """The product dimension, from tallies that have each of a code's descriptions once."""
+    price_sum = F.sum("price_millionths").cast("double") / MILLION
     return tallies.groupBy("stock_code").agg(
         most_frequent("product_description", "line_count").alias("product_name"),
-        round_to(F.sum("price_sum").cast("double") / F.sum("line_count"), 2).alias("avg_unit_price"),
+        round_to(price_sum / F.sum("line_count"), 2).alias("avg_unit_price"),
     )
 
 

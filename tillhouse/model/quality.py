@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, TimestampNTZType
 
 from tillhouse.functions.aggregates import most_frequent, sum_cents, sum_or_zero
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import MINUTES_PER_DAY, day_of, days_between, minutes, month_of
 from tillhouse.functions.money import finite, from_cents
 from tillhouse.model import silver as cleaning
 from tillhouse.model.gold import StarSchema
@@ -20,6 +20,9 @@ from tillhouse.operators.ordering import fold_in_order, total
 from tillhouse.sources import schemas
 from tillhouse.sources.scratch import materialize
 
+# The classes of a feed line's delay, with the most minutes that each allows.
+DELAY_CLASSES = {"within_hour": 60, "within_day": MINUTES_PER_DAY, "within_30_days": 30 * MINUTES_PER_DAY}
+
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """One row per raw column: nulls, exact distinct values, and the range or longest text.
@@ -174,9 +177,8 @@ def product_name_conflicts(silver: DataFrame) -> DataFrame:
 def median_prices(fact: DataFrame) -> DataFrame:
     """The exact `median_price` of each stock code's lines, from running counts over its different prices."""
     prices = coded(fact).groupBy("stock_code", "unit_price").count()
-    placed = fold_in_order(
-        prices, ["unit_price"], before={"below": total("count")}, overall={"lines": total("count")}, within=["stock_code"]
-    )
+    lines = total("count")
+    placed = fold_in_order(prices, ["unit_price"], {"below": lines}, overall={"lines": lines}, within=["stock_code"])
     # One price spans the middle, or two meet exactly at it.
     middle = placed.where(F.col("lines").between(2 * F.col("below"), 2 * (F.col("below") + F.col("count"))))
     return middle.groupBy("stock_code").agg(((F.min("unit_price") + F.max("unit_price")) / 2).alias("median_price"))
@@ -184,9 +186,32 @@ def median_prices(fact: DataFrame) -> DataFrame:
 
 def price_outlier_lines(fact: DataFrame, factor: float = 5.0) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's median: likely typing errors."""
-    ratio = F.col("unit_price") / F.col("median_price")
     return (
         lookup(coded(fact), median_prices(fact), ["stock_code"])
-        .where((ratio > factor) | (ratio < 1 / factor))
-        .select("invoice_no", "stock_code", "invoice_timestamp", "unit_price", "median_price", ratio.alias("price_ratio"))
+        .select("invoice_no", "stock_code", "invoice_timestamp", "unit_price", "median_price")
+        .withColumn("price_ratio", F.col("unit_price") / F.col("median_price"))
+        .where((F.col("price_ratio") > factor) | (F.col("price_ratio") < 1 / factor))
+    )
+
+
+def feed_delivery_profile(feed: DataFrame) -> DataFrame:
+    """Per day of receipt: deliveries, different lines, and how long after their invoice time the lines came.
+
+    Each line counts in one class of delay. The classes tell how long a day's figures keep changing.
+    """
+    lines = feed.groupBy("line_id", "received_at", "invoicedate").agg(F.count("*").alias("deliveries"))
+    delay = F.col("received_at") - F.col("invoicedate")
+    kind = F.when(F.isnull("invoicedate"), "undated").when(delay < minutes(0), "future_dated")
+    for name, most_minutes in DELAY_CLASSES.items():
+        kind = kind.when(delay <= minutes(most_minutes), name)
+    kinds = ("undated", "future_dated", *DELAY_CLASSES, "later")
+    return (
+        lines.withColumn("kind", kind.otherwise("later"))
+        .groupBy(day_of("received_at").alias("received_day"))
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("line_count"),
+            *(F.count_if(F.col("kind") == name).alias(name) for name in kinds),
+            F.max(days_between("invoicedate", "received_at")).alias("max_delay_days"),
+        )
     )

@@ -1,114 +1,168 @@
-"""Each item's most frequent partners in baskets of any size, counted exactly.
+"""Each item's most frequent partners in baskets of any size, counted exactly and without a row per pair.
 
-Pairing out a basket takes time quadratic in its size, so only baskets up to a fixed width are counted that way.
-Their counts give each item a *bar* that a partner must reach to be among its best. Wide baskets are then used to
-check the few pairs that could still reach the bar, against bitmaps of their members.
+*Narrow* baskets, which are nearly all, are counted as stripes (Lin and Dyer, "Data-Intensive Text Processing with
+MapReduce", 2010): an item is shuffled with the array of the items after it in the basket, and the arrays are tallied
+in NumPy. Only pairs that are frequent enough come back to Spark.
 
-Partners met in wide baskets alone are found by prefix filtering (Chaudhuri, Ganti and Kaushik, "A Primitive
-Operator for Similarity Joins in Data Cleaning", 2006): such a partner shares at least `bar` of the item's wide
-baskets, so the `bar - 1` widest of them never have to be opened.
+That work is quadratic in a basket's size, so *wide* baskets take another way. The narrow counts give each item a
+*bar* that a partner must reach to be among its best. The few pairs that could still reach it are checked against
+bitmaps of the wide baskets. Partners met in wide baskets alone are found by prefix filtering (Chaudhuri, Ganti and
+Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): such a partner shares at least `bar` of
+the item's wide baskets, so the `bar - 1` widest of them never have to be opened.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bitmaps import to_bitmaps
-from tillhouse.operators.joins import lookup, spread
-from tillhouse.operators.ordering import fold_in_order, row_count, top_per_group
+from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.operators.joins import lookup, shuffle_tasks, spread
+from tillhouse.operators.ordering import top_per_group, with_rank
 from tillhouse.sources.scratch import materialize
 
-NARROW_BASKET = 200
+# The most rows that a narrow basket has.
+NARROW_BASKET = 2_000
+# One group tallies about this many partners, and at most about this many stripes of any one item.
+PARTNERS_PER_GROUP = 500_000
+STRIPES_PER_PIECE = 20_000
+# A wide basket that has to be opened is joined in pieces of about this many items.
+ITEMS_PER_PIECE = 200
 
 
 def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int = NARROW_BASKET) -> DataFrame:
-    """From distinct rows of `basket` and `item`, each item's `limit` best partners in `min_shared` baskets or more.
+    """From rows of `basket` and `item`, each item's `limit` best partners that share `min_shared` baskets or more.
 
-    Columns: `item`, `rank`, `partner`, `shared`, and the basket counts `item_baskets` and `partner_baskets`.
-    Ties go to the smaller partner. `narrow` affects the cost only, never the result.
+    Columns: `item`, `rank`, `partner`, `shared`, and the counts `item_baskets`, `partner_baskets` and `all_baskets`.
+    Repeated rows count once, and ties go to the smaller partner. `narrow` affects the cost only, never the result.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("width"))
-    wide_baskets = sizes.where(F.col("width") > narrow).orderBy("basket")
-    members = lookup(members, wide_baskets.withColumn("wide_no", F.monotonically_increasing_id()), ["basket"], "left")
+    rows, is_wide = F.col("count"), F.col("count") > narrow
+    sizes = materialize(members.groupBy("basket").count())
+    all_baskets, wide_baskets, narrow_pairs = sizes.agg(
+        F.count("*"), F.count_if(is_wide), sum_or_zero(F.when(~is_wide, rows * (rows - 1) / 2))
+    ).first()
     # Ids in item order keep the tie-break and are much cheaper to count than texts.
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.count("wide_no").alias("wide_count"))
-        .where(F.col("baskets") >= min_shared)
-        .orderBy("item")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    members = lookup(members, items.drop("baskets"), ["item"]).drop("item")
-    wide = materialize(members.where(F.col("wide_no").isNotNull()).drop("basket"))
-
-    counts = _count_narrow(members.where(F.col("wide_no").isNull()), min_shared)
-    if not wide.isEmpty():
+    common = members.groupBy("item").count().where(rows >= min_shared).orderBy("item")
+    names = materialize(common.select("item", F.monotonically_increasing_id().alias("id")))
+    members = lookup(members, names, ["item"]).drop("item")
+
+    wide = None
+    if wide_baskets:
+        numbers = sizes.where(is_wide).orderBy("basket").withColumn("wide_no", F.monotonically_increasing_id())
+        members = lookup(members, numbers.drop("count"), ["basket"], "left")
+        wide = materialize(members.select("wide_no", "id").dropna().distinct())
+        members = members.where(F.isnull("wide_no"))
+    contents = materialize(members.groupBy("basket").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids"))
+    items = materialize(_count_baskets(contents, wide).join(names, "id"))
+
+    counts = _count_narrow(contents, items, min_shared, narrow_pairs)
+    if wide is not None:
         counts = _add_wide(counts, wide, _bars(counts, items, limit, min_shared), limit)
 
-    best = _best(counts, limit, min_shared)
-    named = lookup(best, items.select("id", "item", F.col("baskets").alias("item_baskets")), ["id"])
+    best = lookup(_best(counts, limit, min_shared), items, ["id"]).withColumnRenamed("baskets", "item_baskets")
     partners = items.select("id", "item", "baskets").toDF("other", "partner", "partner_baskets")
-    return lookup(named, partners, ["other"]).select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")
+    return (
+        lookup(best, partners, ["other"])
+        .select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")
+        .withColumn("all_baskets", F.lit(all_baskets))
+    )
+
+
+def _count_baskets(contents: DataFrame, wide: DataFrame | None) -> DataFrame:
+    """Each item's `baskets`, and the `wide_count` among them."""
+    places = contents.select(F.explode("ids").alias("id"), F.lit(None).cast("long").alias("wide_no"))
+    if wide is not None:
+        places = places.unionByName(wide)
+    return places.groupBy("id").agg(F.count("*").alias("baskets"), F.count("wide_no").alias("wide_count"))
 
 
 def _best(counts: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    return top_per_group(counts.where(F.col("shared") >= min_shared), "rank", limit, [F.desc("shared"), "other"], ["id"])
+    frequent = counts.where(F.col("shared") >= min_shared)
+    return top_per_group(frequent, "rank", limit, [F.desc("shared"), "other"], within=["id"])
 
 
-def _count_narrow(members: DataFrame, min_shared: int) -> DataFrame:
+def _count_narrow(contents: DataFrame, items: DataFrame, min_shared: int, pairs: float) -> DataFrame:
     """Narrow baskets `shared` by `id` and `other`, and the `slack`: the most that wide baskets could add."""
-    baskets = spread(members, "basket").groupBy("basket")
-    contents = baskets.agg(F.sort_array(F.collect_list(F.struct("id", "wide_count"))).alias("items"))
-    firsts = contents.select("items", F.posexplode("items").alias("place", "one"))
-    pairs = firsts.select("one", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("two"))
-    counts = materialize(
-        pairs.groupBy(
-            F.col("one.id").alias("id"),
-            F.col("two.id").alias("other"),
-            F.least("one.wide_count", "two.wide_count").alias("slack"),
+
+    def tally(stripes: pa.Table) -> pa.Table:
+        _, first_stripe, owner_no = np.unique(stripes["id"].to_numpy(), return_index=True, return_inverse=True)
+        partners = pc.list_flatten(stripes["partners"]).combine_chunks().dictionary_encode()
+        owners = np.repeat(owner_no, pc.list_value_length(stripes["partners"]).to_numpy())
+        cells, shared = np.unique(owners * len(partners.dictionary) + partners.indices.to_numpy(), return_counts=True)
+        owners, others = np.divmod(cells, len(partners.dictionary))
+        keep = shared >= stripes["needed"].to_numpy()[first_stripe[owners]]
+        counts = stripes.select(["id", "slack"]).take(first_stripe[owners[keep]])
+        return counts.append_column("other", partners.dictionary.take(others[keep])).append_column(
+            "shared", pa.array(shared[keep])
         )
-        .agg(F.count("*").alias("shared"))
+
+    # A best seller is tallied in several pieces. None of them knows a pair's total, so each reports every pair.
+    pieces = F.ceil(F.col("baskets") / STRIPES_PER_PIECE)
+    needed = F.when(pieces > 1, 1).otherwise(min_shared - F.col("wide_count"))
+    plans = items.select("id", pieces.alias("pieces"), F.col("wide_count").alias("slack"), needed.alias("needed"))
+
+    firsts = contents.withColumn("basket_no", F.monotonically_increasing_id()).select(
+        "*", F.posexplode(F.slice("ids", 1, F.size("ids") - 1)).alias("place", "id")
+    )
+    stripes = firsts.select("id", "basket_no", F.slice("ids", F.col("place") + 2, F.size("ids")).alias("partners"))
+    groups = max(math.ceil(pairs / PARTNERS_PER_GROUP), 4 * shuffle_tasks(contents.sparkSession))
+    group = F.pmod(F.xxhash64("id", F.col("basket_no") % F.col("pieces")), F.lit(groups))
+    grouped = lookup(stripes, plans, ["id"]).select(group.alias("group"), "id", "slack", "needed", "partners")
+    counts = materialize(
+        spread(grouped, "group")
+        .groupBy("group")
+        .applyInArrow(tally, "id long, slack long, other long, shared long")
+        .groupBy("id", "other", "slack")
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") + F.col("slack") >= min_shared)
     )
     return counts.unionByName(counts.toDF("other", "id", "slack", "shared"))
 
 
 def _bars(counts: DataFrame, items: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """Each item's `bar` and `wide_count`."""
     last_places = _best(counts, limit, min_shared).where(F.col("rank") == limit)
     bar = F.coalesce("shared", F.lit(min_shared)).alias("bar")
-    return materialize(items.join(last_places, "id", "left").select("id", bar))
+    return materialize(items.join(last_places, "id", "left").select("id", bar, "wide_count"))
 
 
 def _add_wide(counts: DataFrame, wide: DataFrame, bars: DataFrame, limit: int) -> DataFrame:
     """Full counts for every pair that can reach its item's bar."""
     hopeful = lookup(counts, bars, ["id"]).where(F.col("shared") + F.col("slack") >= F.col("bar"))
-    candidates = materialize(
-        hopeful.select("id", "other", "shared")
-        .unionByName(_met_in_wide(wide, bars, limit).withColumn("shared", F.lit(0)))
-        .groupBy("id", "other")
-        .agg(F.max("shared").alias("shared"))
-    )
-    bitmaps = to_bitmaps(wide, "id", "wide_no")
-    probes = lookup(bitmaps, candidates.drop("shared"), ["id"])
+    candidates = hopeful.select("id", "other", "shared")
+    if not bars.where(F.col("wide_count") >= F.col("bar")).isEmpty():
+        met = _met_in_wide(lookup(wide, bars, ["id"]), limit).withColumn("shared", F.lit(0))
+        candidates = candidates.unionByName(met).groupBy("id", "other").agg(F.max("shared").alias("shared"))
+    candidates = materialize(candidates)
+
+    # One row per item and 64 wide baskets, so that any number of them spreads over many tasks.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("wide_no") % 64).cast("int"))
+    bitmaps = materialize(wide.groupBy("id", F.shiftright("wide_no", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    probes = lookup(bitmaps, candidates, ["id"])
     overlaps = lookup(probes, bitmaps.toDF("other", "word", "other_bits"), ["other", "word"]).select(
         "id", "other", F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared")
     )
     return candidates.unionByName(overlaps).groupBy("id", "other").agg(F.sum("shared").alias("shared"))
 
 
-def _met_in_wide(wide: DataFrame, bars: DataFrame, limit: int) -> DataFrame:
+def _met_in_wide(wide: DataFrame, limit: int) -> DataFrame:
     """Pairs that might reach the bar through wide baskets alone."""
-    seekers = lookup(wide, bars, ["id"]).where(F.col("wide_count") >= F.col("bar"))
-    ranked = fold_in_order(seekers, [F.desc("width"), "wide_no"], before={"wider": row_count()}, within=["id"])
-    opened = ranked.where(F.col("wider") >= F.col("bar") - 1)
+    wide = materialize(lookup(wide, wide.groupBy("wide_no").agg(F.count("*").alias("width")), ["wide_no"]))
+    seekers = wide.where(F.col("wide_count") >= F.col("bar"))
+    ranked = with_rank(seekers, "by_width", [F.desc("width"), "wide_no"], within=["id"])
+    opened = ranked.where(F.col("by_width") >= F.col("bar"))
 
     # Items in the very same wide baskets tie as partners, so only the smallest of them can win a place.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "wide_no")) for seed in (1, 2)))
     twins = wide.groupBy("id").agg(fingerprint.alias("fingerprint"))
     eligible = lookup(wide, top_per_group(twins, "place", limit + 1, ["id"], ["fingerprint"]).select("id"), ["id"])
 
-    pieces = F.ceil(F.col("width") / NARROW_BASKET)
+    pieces = F.ceil(F.col("width") / ITEMS_PER_PIECE)
     partners = eligible.select(
         "wide_no", F.pmod(F.xxhash64("id"), pieces).alias("piece"), F.col("id").alias("other"), "wide_count"
     )

@@ -1,7 +1,8 @@
-"""Frequent itemsets by intersecting bitmaps, one set size at a time.
+"""Frequent itemsets by growing sorted prefixes, one item at a time.
 
-Zaki, "Scalable Algorithms for Association Mining" (2000). Spark's FP-growth gathers all the baskets of an item in
-one task's memory, and that tree grows with the data. Here a join key never covers more than 64 baskets.
+Agarwal, Aggarwal and Prasad, "A Tree Projection Algorithm for Generation of Frequent Item Sets" (2001). Spark's
+FP-growth gathers all the baskets of an item in one task's memory, and that tree grows with the data. Here baskets
+stay in the tasks that hold them, and only counts are shuffled.
 """
 
 from __future__ import annotations
@@ -11,39 +12,55 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bitmaps import to_bitmaps
 from tillhouse.operators.joins import lookup, spread
 from tillhouse.sources.scratch import materialize
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
-    """From distinct rows of `basket` and `item`, all sets of two or more sorted `items` in enough `baskets`.
+    """From rows of `basket` and `item`, all sets of two or more sorted `items` that lie in enough `baskets`.
 
-    Rare items go before baskets are gathered. No more items can be frequent than the rows divided by `min_baskets`,
-    which for a fixed share of the baskets does not grow with the data, and which bounds every gathered basket.
+    Rare items go before baskets are gathered. No more items remain than the rows divided by `min_baskets`. For a
+    fixed share of the baskets that number does not grow with the data, and it bounds every gathered basket.
     """
-    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    gathered = lookup(members, frequent, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets = materialize(gathered.where(F.size("items") > 1).select("items", F.monotonically_increasing_id().alias("no")))
-
-    # A set is a `prefix` and a last `item`. Two frequent sets with the same prefix make a candidate one longer.
-    sets = to_bitmaps(baskets.select("no", F.explode("items").alias("item")), "item", "no")
-    sets = sets.withColumn("prefix", F.slice(F.array("item"), 1, 0))
-    sizes = []
-    while not (sizes and sizes[-1].isEmpty()):
-        candidates = _extend(materialize(sets))
-        counts = candidates.groupBy("prefix", "item").agg(F.sum(F.bit_count("bits")).alias("baskets"))
-        sizes.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-        sets = lookup(candidates, sizes[-1].drop("baskets"), ["prefix", "item"])
-    return reduce(DataFrame.unionByName, sizes).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
-
-
-def _extend(sets: DataFrame) -> DataFrame:
-    siblings = spread(sets, "prefix", "word")
-    earlier = siblings.select("prefix", "word", F.col("item").alias("earlier"), F.col("bits").alias("earlier_bits"))
-    return (
-        siblings.join(earlier.hint("merge"), ["prefix", "word"])
-        .withColumn("bits", F.col("bits").bitwiseAND(F.col("earlier_bits")))
-        .where((F.col("bits") != 0) & (F.col("earlier") < F.col("item")))
-        .select(F.array_append("prefix", F.col("earlier")).alias("prefix"), "item", "word", "bits")
+    common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    contents = (
+        lookup(members, common, ["item"], "left_semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
+        .where(F.size("rest") > 1)
+    )
+    # A row stands for the `baskets` that hold a `prefix`, with the `rest` of their items that could still extend it.
+    branches = spread(contents, "rest").groupBy("rest").agg(F.count("*").alias("baskets"))
+    branches = branches.withColumn("prefix", F.slice("rest", 1, 0))
+
+    levels = []
+    while True:
+        branches = _descend(materialize(branches))
+        counts = (
+            branches.select("prefix", F.explode("rest").alias("item"), "baskets")
+            .groupBy("prefix", "item")
+            .agg(F.sum("baskets").alias("baskets"))
+        )
+        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+        # A longer set needs two frequent sets with the same prefix.
+        siblings = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+        siblings = materialize(siblings.where(F.size("frequent") > 1))
+        if siblings.isEmpty():
+            break
+        branches = (
+            lookup(branches, siblings, ["prefix"])
+            .select("prefix", F.array_intersect("rest", "frequent").alias("rest"), "baskets")
+            .where(F.size("rest") > 1)
+        )
+    found = reduce(DataFrame.unionByName, levels)
+    return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
+
+
+def _descend(branches: DataFrame) -> DataFrame:
+    """Move each item of the rest but the last onto the prefix in turn, and keep the items after it."""
+    steps = branches.select("*", F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("place", "item"))
+    return steps.select(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "baskets",
     )

@@ -1,7 +1,7 @@
 """Exact ranks, running totals and neighbours in groups of any size.
 
 A Spark window sorts each of its groups in one task, and the whole table if it has no groups. Here the rows are
-range-partitioned into slices of even size instead. Each slice is windowed by itself, and what the other slices
+range-partitioned into slices of even size instead. Each slice is sorted by itself, and what the other slices
 contribute comes from one summary row per slice and group.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_column
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -76,16 +77,39 @@ def fold_in_order(
     return sliced.join(carried, "_part").withColumns(merged).drop("_part", "_slice")
 
 
+def with_rank(
+    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = (), size: str | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1, as `row_number` does. `size` names a column for the group's row count.
+
+    `order` must have no ties within a group. The rows are shuffled once: a row's number is its place in its sorted
+    slice plus an offset.
+    """
+    numbers = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*within, *order).withColumns(numbers))
+    sliced = sliced.withColumn("_part", F.struct("_slice", *within))
+
+    parts = sliced.groupBy("_part").agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
+    # A group has at most one summary per shuffle partition.
+    group = Window.partitionBy(*(f"_part.{column}" for column in within))
+    offsets = parts.select(
+        "_part",
+        (F.sum("rows").over(group.orderBy("last_row")) - F.col("last_row")).alias("_offset"),
+        F.sum("rows").over(group).alias("_size"),
+    )
+    added = [(F.col("_row") + F.col("_offset")).alias(name), *([F.col("_size").alias(size)] if size else [])]
+    return lookup(sliced, offsets, ["_part"]).select(*rows.columns, *added)
+
+
 def with_tile(
     rows: DataFrame, name: str, tiles: int, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the result of `ntile(tiles)`: consecutive groups numbered from 1, the first ones taking the remainder."""
-    placed = fold_in_order(rows, order, before={"_place": row_count()}, overall={"_size": row_count()}, within=within)
-    place, remainder = F.col("_place"), F.col("_size") % tiles
-    small = _divide(F.col("_size"), F.lit(tiles))
+    place, remainder = F.col("_rank") - 1, F.col("_rows") % tiles
+    small = _divide(F.col("_rows"), F.lit(tiles))
     in_large_tile = place < remainder * (small + 1)
     tile = F.when(in_large_tile, _divide(place, small + 1)).otherwise(_divide(place - remainder, small))
-    return placed.withColumn(name, tile + 1).drop("_place", "_size")
+    return with_rank(rows, "_rank", order, within, size="_rows").withColumn(name, tile + 1).drop("_rank", "_rows")
 
 
 def top_per_group(rows: DataFrame, name: str, limit: int, order: Sequence[Column], within: Sequence[str]) -> DataFrame:

@@ -2,11 +2,15 @@
 
 A usual country or a rounded mean cannot be updated from itself, so each dimension is stored along with the tallies
 it follows from. A merge adds to the tallies and recomputes only the keys that the feed mentions; it never reads the
-lines of the history.
+lines of the history. The dimension, its tallies and the ids of the merged lines are published in one commit, so an
+interrupted merge leaves the earlier table as it was and a repeated one changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,80 +20,106 @@ from tillhouse.plans.ledger import Ledger
 from tillhouse.sources.layers import Append, Change, Layer, Replace
 from tillhouse.sources.scratch import materialize
 
-CUSTOMERS, CUSTOMER_TALLIES, CUSTOMER_INVOICES = "dim_customers", "customer_tallies", "customer_invoices"
-PRODUCTS, PRODUCT_TALLIES = "dim_products", "product_tallies"
-CUSTOMER_LEDGER, PRODUCT_LEDGER = Ledger("customer_ledger"), Ledger("product_ledger")
+INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+# Every invoice number of every customer, by which an invoice that goes on in a later load is counted once.
+CUSTOMER_INVOICES = "dim_customers_invoices"
+CUSTOMER_INVOICE = ["customer_id", "invoice_no"]
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A stored dimension, the tables kept beside it, and how it follows from its tallies."""
+
+    name: str
+    key: str
+    add_tallies: Callable[[DataFrame], DataFrame]
+    from_tallies: Callable[[DataFrame], DataFrame]
+
+    @property
+    def tallies(self) -> str:
+        """The table of tallies, to which every merge appends its own."""
+        return f"{self.name}_tallies"
+
+    @property
+    def actions(self) -> str:
+        """The table of the keys that the latest merge inserted or updated."""
+        return f"{self.name}_actions"
+
+    @property
+    def ledger(self) -> Ledger:
+        """The feed lines that have been merged."""
+        return Ledger(f"{self.name}_ledger")
+
+
+CUSTOMERS = Dimension("dim_customers", "customer_id", model.add_customer_tallies, model.customers_from_tallies)
+PRODUCTS = Dimension("dim_products", "stock_code", model.add_product_tallies, model.products_from_tallies)
 
 
 def store_customers(gold: Layer, silver: DataFrame) -> None:
     """Store the customer dimension of the history, ready for merges. Does nothing if that was done before."""
-    if CUSTOMER_TALLIES not in gold:
-        tallies, invoices = materialize(model.customer_tallies(silver)), materialize(model.customer_invoices(silver))
-        customers = model.customers_from_tallies(tallies, model.order_counts(invoices))
-        gold.commit({CUSTOMERS: Replace(customers), CUSTOMER_TALLIES: Replace(tallies), CUSTOMER_INVOICES: Replace(invoices)})
+    if CUSTOMERS.tallies not in gold:
+        tallies = materialize(model.customer_tallies(silver))
+        invoices = tallies.select(*CUSTOMER_INVOICE).dropna()
+        gold.commit(_stored(CUSTOMERS, model.add_customer_tallies(tallies)) | {CUSTOMER_INVOICES: Replace(invoices)})
+
+
+def store_products(gold: Layer, silver: DataFrame) -> None:
+    """Store the product dimension of the history, ready for merges. Does nothing if that was done before."""
+    if PRODUCTS.tallies not in gold:
+        gold.commit(_stored(PRODUCTS, materialize(model.product_tallies(silver))))
 
 
 def merge_customers(gold: Layer, feed: DataFrame) -> None:
     """Update and insert the customers of the feed lines that have not been merged yet."""
-    lines = CUSTOMER_LEDGER.new_lines(gold.require(CUSTOMERS, CUSTOMER_TALLIES, CUSTOMER_INVOICES), feed)
+    lines = CUSTOMERS.ledger.new_lines(gold.require(CUSTOMERS.name, CUSTOMERS.tallies, CUSTOMER_INVOICES), feed)
     if lines.isEmpty():
         return
-    tallies, invoices = materialize(model.customer_tallies(lines)), model.customer_invoices(lines)
     # The long list of stored invoices is filtered by the feed's, not the other way, so that it need not be shuffled.
-    known = lookup(gold.read(CUSTOMER_INVOICES), invoices, invoices.columns, "left_semi")
-    new_invoices = materialize(invoices.join(known, invoices.columns, "left_anti"))
-
-    earlier_orders = _rows_of(gold.read(CUSTOMERS).select("customer_id", "total_orders"), tallies)
-    orders = earlier_orders.unionByName(model.order_counts(new_invoices))
-    merged = model.customers_from_tallies(
-        model.add_customer_tallies(_rows_of(gold.read(CUSTOMER_TALLIES), tallies).unionByName(tallies)),
-        orders.groupBy("customer_id").agg(F.sum("total_orders").alias("total_orders")),
-    )
-    bookkeeping = {CUSTOMER_TALLIES: Append(tallies), CUSTOMER_INVOICES: Append(new_invoices)}
-    gold.commit(_upsert(gold, CUSTOMERS, merged) | bookkeeping | CUSTOMER_LEDGER.entry(lines))
-
-
-def store_products(gold: Layer, silver: DataFrame) -> None:
-    """Store the product dimension of the history, ready for merges. Does nothing if that was done before."""
-    if PRODUCT_TALLIES not in gold:
-        tallies = materialize(model.product_tallies(silver))
-        gold.commit({PRODUCTS: Replace(model.products_from_tallies(tallies)), PRODUCT_TALLIES: Replace(tallies)})
+    reported = lines.select(*CUSTOMER_INVOICE).distinct()
+    known = lookup(gold.read(CUSTOMER_INVOICES), reported, CUSTOMER_INVOICE, "left_semi")
+    tallies = materialize(model.customer_tallies(lines).join(known, CUSTOMER_INVOICE, "left_anti"))
+    invoices = {CUSTOMER_INVOICES: Append(tallies.select(*CUSTOMER_INVOICE).dropna())}
+    gold.commit(_merged(gold, CUSTOMERS, tallies) | invoices | CUSTOMERS.ledger.entry(lines))
 
 
 def merge_products(gold: Layer, feed: DataFrame) -> None:
     """Update and insert the products of the feed lines that have not been merged yet."""
-    lines = PRODUCT_LEDGER.new_lines(gold.require(PRODUCTS, PRODUCT_TALLIES), feed)
+    lines = PRODUCTS.ledger.new_lines(gold.require(PRODUCTS.name, PRODUCTS.tallies), feed)
     if lines.isEmpty():
         return
     tallies = materialize(model.product_tallies(lines))
-    combined = model.add_product_tallies(_rows_of(gold.read(PRODUCT_TALLIES), tallies).unionByName(tallies))
-    changes = _upsert(gold, PRODUCTS, model.products_from_tallies(combined))
-    gold.commit(changes | {PRODUCT_TALLIES: Append(tallies)} | PRODUCT_LEDGER.entry(lines))
+    gold.commit(_merged(gold, PRODUCTS, tallies) | PRODUCTS.ledger.entry(lines))
 
 
-def with_merge_action(gold: Layer, name: str) -> DataFrame:
+def with_merge_action(gold: Layer, dimension: Dimension) -> DataFrame:
     """A stored dimension, with what the latest merge did to each row: 'inserted', 'updated' or 'kept'."""
-    dimension = gold.read(name)
-    if f"{name}_actions" not in gold:
-        return dimension.withColumn("merge_action", F.lit("kept"))
-    actions = _keyed(gold.read(f"{name}_actions")).select("key", "merge_action")
-    return _keyed(dimension).join(actions, "key", "left").drop("key").fillna({"merge_action": "kept"})
-
+    rows = gold.read(dimension.name)
+    if dimension.actions not in gold:
+        return rows.withColumn("merge_action", F.lit(KEPT))
+    actions = _keyed(gold.read(dimension.actions), dimension).drop(dimension.key)
+    return _keyed(rows, dimension).join(actions, "_key", "left").drop("_key").fillna({"merge_action": KEPT})
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    """Wrap the first column as `key`. Structs compare nulls as equal, so the null stock code matches itself."""
-    return rows.withColumn("key", F.struct(rows.columns[0]))
 
+def _stored(dimension: Dimension, tallies: DataFrame) -> dict[str, Change]:
+    return {dimension.name: Replace(dimension.from_tallies(tallies)), dimension.tallies: Replace(tallies)}
 
-def _rows_of(stored: DataFrame, mentioned: DataFrame, how: str = "left_semi") -> DataFrame:
-    return lookup(_keyed(stored), _keyed(mentioned).select("key").distinct(), ["key"], how).drop("key")
 
+def _merged(gold: Layer, dimension: Dimension, tallies: DataFrame) -> dict[str, Change]:
+    """The changes that add `tallies` to a dimension. Rows of other keys are copied, not recomputed."""
+    mentioned = _keyed(tallies, dimension).select("_key").distinct()
+    earlier = lookup(_keyed(gold.read(dimension.tallies), dimension), mentioned, ["_key"], "left_semi")
+    combined = dimension.add_tallies(earlier.unionByName(tallies, allowMissingColumns=True))
+    merged = materialize(_keyed(dimension.from_tallies(combined), dimension))
 
-def _upsert(gold: Layer, name: str, merged: DataFrame) -> dict[str, Change]:
-    merged, stored = materialize(merged), gold.read(name)
-    updated = _keyed(_rows_of(stored, merged)).select("key", F.lit("updated").alias("merge_action"))
-    actions = _keyed(merged).join(updated, "key", "left").select(merged.columns[0], "merge_action")
+    stored = _keyed(gold.read(dimension.name), dimension)
+    actions = merged.join(stored.select("_key", F.lit(UPDATED).alias("merge_action")), "_key", "left")
     return {
-        name: Replace(_rows_of(stored, merged, "left_anti").unionByName(merged)),
-        f"{name}_actions": Replace(actions.fillna({"merge_action": "inserted"})),
+        dimension.name: Replace(stored.join(merged, "_key", "left_anti").unionByName(merged).drop("_key")),
+        dimension.actions: Replace(actions.select(dimension.key, "merge_action").fillna({"merge_action": INSERTED})),
+        dimension.tallies: Append(dimension.add_tallies(tallies)),
     }
+
+
+def _keyed(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the key wrapped in a struct. Structs compare nulls as equal, so the null stock code matches itself."""
+    return rows.withColumn("_key", F.struct(dimension.key))

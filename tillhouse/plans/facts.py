@@ -1,9 +1,8 @@
-"""Keeping the stored fact table current: new lines are appended, and corrections rewrite only the months they touch."""
+"""Keeping the stored fact table current. New lines are appended; corrections rewrite only the months they touch."""
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillhouse.model.gold import FACT_COLUMNS, fact_sales
 from tillhouse.model.silver import clean
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.ledger import Ledger
-from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, month_of_folder, months_in
+from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, months_in
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -27,8 +26,9 @@ VALID_CORRECTIONS, INVALID_CORRECTIONS = "valid_corrections", "invalid_correctio
 
 
 def store_facts(gold: Layer, silver: DataFrame) -> None:
-    """Start a layer that holds just the fact table of the clean lines, by month."""
-    gold.commit({FACTS: Replace(fact_sales(silver), FACT_TIME)}, fresh=True)
+    """Store the fact table of the history, by month. Does nothing if the layer has one."""
+    if FACTS not in gold:
+        gold.commit({FACTS: Replace(fact_sales(silver), FACT_TIME)})
 
 
 def append_facts(gold: Layer, feed: DataFrame, load_id: str) -> None:
@@ -74,13 +74,6 @@ def load_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def compact_facts(gold: Layer, max_pieces: int = 32) -> None:
-    """Rewrite the months that many loads have left in more than `max_pieces` folders."""
-    pieces = Counter(month_of_folder(folder) for folder in gold.folders(FACTS))
-    if months := [month for month, count in pieces.items() if count > max_pieces]:
-        gold.commit({FACTS: ReplaceMonths(gold.read(FACTS, months), FACT_TIME, months)})
-
-
 def merge_corrections(gold: Layer, corrections: DataFrame) -> None:
     """Apply the latest correction of each invoice and stock code, and set invalid corrections aside.
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from tillhouse.plans import dimensions, facts, refresh
 from tillhouse.plans.lakehouse import LINES, Lakehouse
 
+# Every delivery adds a folder to each table and month that it touches. Beyond this many they are rewritten as one.
+MAX_PIECES = 32
+
 
 def apply_feed(house: Lakehouse, feed: DataFrame) -> None:
     """Merge the feed into the dimensions, the facts, and the retention and segment tables of a rebuilt lakehouse.
@@ -17,12 +20,11 @@ def apply_feed(house: Lakehouse, feed: DataFrame) -> None:
     gold, history = house.layer("gold").require(facts.FACTS), house.layer("silver").read(LINES)
     dimensions.store_customers(gold, history)
     dimensions.store_products(gold, history)
-    if refresh.RETENTION not in gold:
-        refresh.store_retention(gold, history)
+    refresh.store_retention(gold, history)
 
     dimensions.merge_customers(gold, feed)
     dimensions.merge_products(gold, feed)
     facts.load_feed(gold, feed, loads=1)
-    facts.compact_facts(gold)
     refresh.refresh_retention(gold, feed)
     refresh.store_segments(gold)
+    gold.compact(MAX_PIECES)

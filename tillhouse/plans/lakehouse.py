@@ -9,10 +9,11 @@ from tillhouse.sources.layers import Layer
 
 # The table of invoice lines, in both the bronze and the silver layer.
 LINES = "lines"
+LAYERS = ("bronze", "silver", "quarantine", "gold", "analytics", "dashboard", "summaries", "models")
 
 
 class Lakehouse:
-    """The layers under one root folder: bronze, silver, quarantine, gold, analytics, dashboard and summaries."""
+    """The `LAYERS` under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -22,6 +23,16 @@ class Lakehouse:
         """A layer as it stands now."""
         return Layer(self.spark, f"{self.root}/{name}")
 
+    def create_views(self) -> list[str]:
+        """Make every stored table available to SQL as it stands now, under a name such as `gold_fact_sales`."""
+        views = []
+        for layer_name in LAYERS:
+            layer = self.layer(layer_name)
+            for table in layer:
+                views.append(f"{layer_name}_{table}")
+                layer.read(table).createOrReplaceTempView(views[-1])
+        return views
+
 
 def read_star_schema(gold: Layer) -> StarSchema:
     """The three gold tables of one commit. Fails with the names of all that are missing."""

@@ -18,9 +18,11 @@ CELL = ["cohort", "month_number"]
 
 
 def store_retention(gold: Layer, lines: DataFrame) -> None:
-    """Store the retention table of the history, and the months in which each customer was active."""
-    months = materialize(cohorts.active_months(dated(lines)))
-    gold.commit({RETENTION: Replace(cohorts.with_retention_rate(_cell_counts(months))), ACTIVE_MONTHS: Replace(months)})
+    """Store the history's retention table and each customer's active months. Does nothing if that was done before."""
+    if RETENTION not in gold:
+        months = materialize(cohorts.active_months(dated(lines)))
+        retention = cohorts.with_retention_rate(_cell_counts(months))
+        gold.commit({RETENTION: Replace(retention), ACTIVE_MONTHS: Replace(months)})
 
 
 def refresh_retention(gold: Layer, feed: DataFrame) -> DataFrame:
@@ -44,11 +46,23 @@ def refresh_retention(gold: Layer, feed: DataFrame) -> DataFrame:
             .where(F.col("active_users") > 0)
         )
         gold.commit({RETENTION: Replace(cohorts.with_retention_rate(counts)), ACTIVE_MONTHS: Append(added)})
+    return _changed_cells(before, gold.read(RETENTION))
 
-    measures = ("active_users", "retention_rate")
-    old, new = (table.select(*CELL, F.struct(*measures).alias(side)) for side, table in [("old", before), ("new", gold.read(RETENTION))])
-    changed = old.join(new, CELL, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    return changed.select(*CELL, *(F.col(side)[name].alias(f"{side}_{name}") for name in measures for side in ("old", "new")))
+
+def _changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.select(*CELL, F.struct("active_users", "retention_rate").alias("old"))
+    new = after.select(*CELL, F.struct("active_users", "retention_rate").alias("new"))
+    return (
+        old.join(new, CELL, "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            *CELL,
+            F.col("old.active_users").alias("old_active_users"),
+            F.col("new.active_users").alias("new_active_users"),
+            F.col("old.retention_rate").alias("old_retention_rate"),
+            F.col("new.retention_rate").alias("new_retention_rate"),
+        )
+    )
 
 
 def _cell_counts(months: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def _cell_counts(months: DataFrame) -> DataFrame:
 
 def store_segments(gold: Layer) -> None:
     """Store the scores and segments of the stored customer dimension."""
-    gold.commit({SEGMENTS: Replace(rfm.rfm_segments(rfm.rfm_metrics(gold.read(CUSTOMERS))))})
+    gold.commit({SEGMENTS: Replace(rfm.rfm_segments(rfm.rfm_metrics(gold.read(CUSTOMERS.name))))})
 
 
 def refresh_segments(gold: Layer) -> DataFrame:

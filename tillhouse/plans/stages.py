@@ -24,9 +24,8 @@ def ingest_workbooks(house: Lakehouse, landed: DataFrame) -> RowCounts:
     """Load workbooks into bronze. Files that cannot be loaded are listed in `rejected_files`."""
     decoded = materialize(workbooks.decode(landed))
     layer = house.layer("bronze")
-    counts = _replace_layer(
-        layer, {LINES: Replace(workbooks.bronze_rows(decoded)), "rejected_files": Replace(workbooks.rejected_files(decoded))}
-    )
+    lines, rejected = workbooks.bronze_rows(decoded), workbooks.rejected_files(decoded)
+    counts = _replace_layer(layer, {LINES: Replace(lines), "rejected_files": Replace(rejected)})
     log.info("Bronze has %d rows and %d columns", counts[LINES], len(layer.read(LINES).columns))
     if counts["rejected_files"]:
         examples = ", ".join(f"{name} ({status})" for name, status in layer.read("rejected_files").take(FILES_LOGGED))
@@ -37,16 +36,14 @@ def ingest_workbooks(house: Lakehouse, landed: DataFrame) -> RowCounts:
 def ingest_exports(house: Lakehouse, text_lines: DataFrame) -> RowCounts:
     """Load text exports into bronze. Lines that break the format are set aside in `malformed_lines`."""
     parsed = materialize(csv_exports.parse(text_lines))
-    return _replace_layer(
-        house.layer("bronze"),
-        {LINES: Replace(csv_exports.bronze_rows(parsed)), "malformed_lines": Replace(csv_exports.malformed_lines(parsed))},
-    )
+    lines, malformed = csv_exports.bronze_rows(parsed), csv_exports.malformed_lines(parsed)
+    return _replace_layer(house.layer("bronze"), {LINES: Replace(lines), "malformed_lines": Replace(malformed)})
 
 
 def build_silver(house: Lakehouse, bronze: DataFrame, deduplicate: bool = False) -> RowCounts:
     """Store the clean lines; with `deduplicate`, each different line once, with its number of `copies`."""
-    lines = silver.clean(bronze)
-    counts = _replace_layer(house.layer("silver"), {LINES: Replace(silver.deduplicate(lines) if deduplicate else lines)})
+    lines = silver.deduplicate(silver.clean(bronze)) if deduplicate else silver.clean(bronze)
+    counts = _replace_layer(house.layer("silver"), {LINES: Replace(lines)})
     raw = bronze.count()
     log.info("Of %d raw lines, %d were written and %d dropped", raw, counts[LINES], raw - counts[LINES])
     return counts
@@ -62,7 +59,7 @@ def build_quarantine(house: Lakehouse, bronze: DataFrame) -> RowCounts:
 
 
 def build_gold(house: Lakehouse) -> RowCounts:
-    """Store the star schema of the stored silver table. Earlier incremental loads are forgotten with the old tables."""
+    """Store the star schema of the stored silver table. Earlier incremental loads go with the old tables."""
     tables = gold.star_schema(house.layer("silver").read(LINES))
     return _replace_layer(
         house.layer("gold"),

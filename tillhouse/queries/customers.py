@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers, migration, rfm, sketches
+from tillhouse.analytics import customers, migration, returns, rfm, sketches
 from tillhouse.model import history
 from tillhouse.model.gold import dim_customers, fact_sales
 from tillhouse.queries.inputs import clean_lines, facts, metrics_of, segments_of
@@ -72,6 +72,11 @@ def customer_spend_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return customers.spend_concentration(dim_customers(clean_lines(spark, data_dir)))
 
 
+def customer_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paying customer's spend after returns, and how far that moves their spend score."""
+    return returns.customer_net_spend(facts(spark, data_dir))
+
+
 def customer_repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's buying rhythm, and how overdue their next purchase is."""
     return customers.repurchase_gaps(facts(spark, data_dir))

@@ -1,59 +1,61 @@
-"""Incremental loads. Each query stores a table of the history in a new folder and then brings it up to date."""
+"""Incremental loads. Each query stores a table of the history and then brings it up to date.
+
+Given the same `root` again, it finds the stored table and applies only what is missing from it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import dimensions, facts, refresh
-from tillhouse.queries.inputs import clean_lines
+from tillhouse.queries.inputs import clean_lines, lakehouse
 from tillhouse.sources.landing import invoice_corrections, invoice_feed
-from tillhouse.sources.layers import Layer
-from tillhouse.sources.scratch import new_workspace
 
 
-def fact_sales_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add the feed to the stored fact table in several loads, and total the result by month."""
-    gold = Layer(spark, new_workspace(spark))
+    gold = lakehouse(spark, root).layer("gold")
     facts.store_facts(gold, clean_lines(spark, data_dir))
     facts.load_feed(gold, invoice_feed(spark, data_dir))
     return facts.load_summary(gold.read(facts.FACTS))
 
 
-def fact_sales_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_corrections_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored fact table after the back office's corrections."""
-    gold = Layer(spark, new_workspace(spark))
+    gold = lakehouse(spark, root).layer("gold")
     facts.store_facts(gold, clean_lines(spark, data_dir))
     facts.merge_corrections(gold, invoice_corrections(spark, data_dir))
     return gold.read(facts.FACTS)
 
 
-def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored customer dimension after merging the feed, with what happened to each row."""
-    gold = Layer(spark, new_workspace(spark))
+    gold = lakehouse(spark, root).layer("gold")
     dimensions.store_customers(gold, clean_lines(spark, data_dir))
     dimensions.merge_customers(gold, invoice_feed(spark, data_dir))
     return dimensions.with_merge_action(gold, dimensions.CUSTOMERS)
 
 
-def dim_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored product dimension after merging the feed, with what happened to each row."""
-    gold = Layer(spark, new_workspace(spark))
+    gold = lakehouse(spark, root).layer("gold")
     dimensions.store_products(gold, clean_lines(spark, data_dir))
     dimensions.merge_products(gold, invoice_feed(spark, data_dir))
     return dimensions.with_merge_action(gold, dimensions.PRODUCTS)
 
 
-def cohort_retention_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The cells of the stored retention table that the feed changes."""
-    gold = Layer(spark, new_workspace(spark))
+    gold = lakehouse(spark, root).layer("gold")
     refresh.store_retention(gold, clean_lines(spark, data_dir))
     return refresh.refresh_retention(gold, invoice_feed(spark, data_dir))
 
 
-def rfm_segment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segment_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customers whose segment the feed changes."""
-    gold = Layer(spark, new_workspace(spark))
+    gold = lakehouse(spark, root).layer("gold")
     dimensions.store_customers(gold, clean_lines(spark, data_dir))
-    refresh.store_segments(gold)
+    if refresh.SEGMENTS not in gold:
+        refresh.store_segments(gold)
     dimensions.merge_customers(gold, invoice_feed(spark, data_dir))
     return refresh.refresh_segments(gold)

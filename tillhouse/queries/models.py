@@ -1,16 +1,15 @@
-"""Learned models. The predictive ones hold out the end of the data and log how well they did on it."""
+"""Learned models. Those that predict hold out the end of the data, and store and log how well they did on it."""
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.learning import anomalies, categories, clusters, customer_outlook, demand, elasticity, recommendations
 from tillhouse.model.gold import dim_products, fact_sales
-from tillhouse.queries.inputs import clean_lines, facts, metrics_of
-
-log = logging.getLogger(__name__)
+from tillhouse.plans.models import publish_predictions
+from tillhouse.queries.inputs import clean_lines, facts, lakehouse, metrics_of
 
 
 def customer_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,34 +17,30 @@ def customer_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.rfm_clusters(metrics_of(clean_lines(spark, data_dir)))
 
 
-def customer_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn_prediction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each customer's chance of buying nothing for 90 days, beside what happened."""
     predictions = customer_outlook.churn_prediction(facts(spark, data_dir))
-    _report("Churn", customer_outlook.churn_quality(predictions))
-    return predictions
+    return publish_predictions(lakehouse(spark, root), "churn", predictions, customer_outlook.churn_quality)
 
 
-def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_spend_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each customer's predicted spend in 90 days, beside what they spent."""
     forecast = customer_outlook.spend_forecast(facts(spark, data_dir))
-    _report("Spend", customer_outlook.spend_quality(forecast))
-    return forecast
+    return publish_predictions(lakehouse(spark, root), "spend", forecast, customer_outlook.spend_quality)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ten products to offer each customer that they have not bought yet."""
     history, later = recommendations.split_purchases(facts(spark, data_dir))
     recommender = recommendations.Recommender(history)
-    offers = recommender.recommend()
-    _report("Recommendation", recommender.quality(offers, later))
-    return offers
+    measure = partial(recommender.quality, later_purchases=later)
+    return publish_predictions(lakehouse(spark, root), "recommendations", recommender.recommend(), measure)
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each product's predicted units for four weeks, beside what it sold."""
     forecast = demand.demand_forecast(facts(spark, data_dir))
-    _report("Demand", demand.demand_quality(forecast))
-    return forecast
+    return publish_predictions(lakehouse(spark, root), "demand", forecast, demand.demand_quality)
 
 
 def product_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +57,3 @@ def product_category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, learned from names and joint purchases."""
     lines = clean_lines(spark, data_dir)
     return categories.discover_categories(fact_sales(lines), dim_products(lines))
-
-
-def _report(model: str, quality: DataFrame) -> None:
-    log.info("%s model on the held-out days: %s", model, quality.first().asDict())

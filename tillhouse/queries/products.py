@@ -45,6 +45,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_classes(facts(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's growth on the year before, split into volume, price, new products and dropped products."""
+    return products.revenue_bridge(facts(spark, data_dir))
+
+
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes linked into one product by the descriptions they have shared."""
     return products.identity_groups(clean_lines(spark, data_dir))

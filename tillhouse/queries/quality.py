@@ -53,3 +53,8 @@ def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced over five times above or below their product's median."""
     return quality.price_outlier_lines(facts(spark, data_dir))
+
+
+def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the feed repeats lines and how late they come, per day of receipt."""
+    return quality.feed_delivery_profile(landing.invoice_feed(spark, data_dir))

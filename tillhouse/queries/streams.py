@@ -56,7 +56,8 @@ def stream_customer_profiles(spark: SparkSession, data_dir: str, root: str | Non
 def stream_daily_top_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a leaderboard of each day's ten best products."""
     output = job_output(lakehouse(spark, root), "leaderboard")
-    leaderboard.start_leaderboard(invoice_feed_stream(spark, data_dir), output, dim_products(clean_lines(spark, data_dir)))
+    products = dim_products(clean_lines(spark, data_dir))
+    leaderboard.start_leaderboard(invoice_feed_stream(spark, data_dir), output, products)
     return leaderboard.read_leaderboard(output.wait())
 
 

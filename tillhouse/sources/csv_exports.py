@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
 
-from tillhouse.operators.ordering import fold_in_order, row_count
+from tillhouse.operators.ordering import with_rank
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import require_path
 
@@ -36,8 +36,7 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("raw_line"),
     )
-    numbered = fold_in_order(text, ["block", "place"], before={"earlier": row_count()}, within=["file_name"])
-    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "raw_line")
+    return with_rank(text, "line_no", ["block", "place"], within=["file_name"]).select(*schemas.TEXT_LINES.names)
 
 
 def parse(text_lines: DataFrame) -> DataFrame:
@@ -48,16 +47,17 @@ def parse(text_lines: DataFrame) -> DataFrame:
     """
     line, header = F.col("raw_line"), f"{schemas.HEADERS[0]},"
     records = text_lines.where((line != "") & ~line.startswith(header) & ~line.startswith(BYTE_ORDER_MARK + header))
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = records.withColumn("_fields", F.when(line.rlike(_RECORD), F.transform(fields, _unquote)))
+    split = records.withColumn("_fields", _split(line))
 
-    texts = {name: F.get("_fields", index) for index, name in enumerate(schemas.BRONZE.names)}
-    typed = split.withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schemas.BRONZE})
-    failures = F.array(*(text.isNotNull() & F.isnull(name) for name, text in texts.items()))
+    texts = {f"_{name}": _unquote(F.get("_fields", index)) for index, name in enumerate(schemas.BRONZE.names)}
+    values = {field.name: _convert(F.col(f"_{field.name}"), field.dataType) for field in schemas.BRONZE}
+    failures = [F.isnotnull(f"_{name}") & F.isnull(name) for name in values]
     return (
-        typed.withColumn("is_malformed", F.isnull("_fields") | F.array_contains(failures, True))
-        .withColumns({name: F.when(~F.col("is_malformed"), F.col(name)) for name in texts})
-        .drop("_fields")
+        split.withColumns(texts)
+        .withColumns(values)
+        .withColumn("is_malformed", F.greatest(F.array_size("_fields") != len(values), F.isnull("_fields"), *failures))
+        .withColumns({name: F.when(~F.col("is_malformed"), F.col(name)) for name in values})
+        .drop("_fields", *texts)
     )
 
 
@@ -71,9 +71,15 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_malformed").select(*schemas.TEXT_LINES.names)
 
 
+def _split(line: Column) -> Column:
+    """The line's fields, still quoted; null if its quotes are out of place. Most lines have none and split cheaply."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

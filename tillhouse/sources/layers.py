@@ -15,9 +15,11 @@ or deleted; `Layer.superseded_folders` lists what a retention policy may remove.
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -65,7 +67,7 @@ class Append(Change):
 class ReplaceMonths(Change):
     """The rows take the place of `months`; other months are not rewritten."""
 
-    months: Collection[str] = ()
+    months: Collection[str | None] = ()
 
     def keeps(self, month: str | None) -> bool:
         return month not in self.months
@@ -96,18 +98,19 @@ class Layer:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = 0
+        self.version = self._latest_version()
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, dict[str, Any]] = {}
-        commits = [name for name in files.list_names(spark, f"{self.path}/_commits") if name.endswith(".json")]
-        if commits:
-            self.version = int(commits[-1].removesuffix(".json"))
+        if self.version:
             latest = json.loads(files.read_text(spark, self._commit_file(self.version)))
             self.notes, self._tables = latest["notes"], latest["tables"]
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def require(self, *names: str) -> Layer:
         """Return the layer, or fail with the names of all the tables that it lacks."""
         if missing := [name for name in names if name not in self]:
@@ -128,18 +131,21 @@ class Layer:
         """How many separate writes the table consists of; 0 if it does not exist."""
         return len({folder.split("/")[1] for folder in self._tables[name]["folders"]}) if name in self else 0
 
-    def commit(self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None, fresh: bool = False):
+    def commit(
+        self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None, fresh: bool = False
+    ) -> None:
         """Write the changes side by side, then publish them and the `notes` in one step.
 
         With `fresh`, the layer afterwards holds only these tables and notes.
         """
         version = self.version + 1
         write_id = f"v{version}-{uuid.uuid4().hex[:8]}"
+        writes = {}
         with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.write_folder), f"{name}/{write_id}", change)
-                for name, change in changes.items()
-            }
+            for name, change in changes.items():
+                # The threads keep the caller's job group, so that cancelling it stops them too.
+                write = inheritable_thread_target(self.spark)(self.write_folder)
+                writes[name] = pool.submit(write, f"{name}/{write_id}", change)
         tables = {} if fresh else dict(self._tables)
         for name, change in changes.items():
             tables[name] = _changed_table(tables.get(name), change, writes[name].result())
@@ -147,6 +153,16 @@ class Layer:
         files.create_text(self.spark, self._commit_file(version), json.dumps({"tables": tables, "notes": notes}))
         self.version, self._tables, self.notes = version, tables, notes
 
+    def compact(self, max_pieces: int) -> None:
+        """Rewrite the tables, or their months, that appends have left in more than `max_pieces` folders."""
+        changes = {}
+        for name, table in self._tables.items():
+            pieces = Counter(month_of_folder(folder) for folder in table["folders"])
+            if months := [month for month, count in pieces.items() if count > max_pieces]:
+                changes[name] = ReplaceMonths(self.read(name, months), table["by_month_of"], months)
+        if changes:
+            self.commit(changes)
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, which only readers of older commits still need."""
         live = {tuple(folder.split("/")[:2]) for table in self._tables.values() for folder in table["folders"]}
@@ -169,6 +185,17 @@ class Layer:
         dated.write.partitionBy(MONTH).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if name.startswith(f"{MONTH}=")]
 
+    def _latest_version(self) -> int:
+        """Versions count up from 1, so a search finds the last without listing a stream's many commits."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
@@ -178,4 +205,5 @@ def _changed_table(earlier: dict[str, Any] | None, change: Change, written: list
     kept = [folder for folder in earlier["folders"] if change.keeps(month_of_folder(folder))] if earlier else []
     fields = (earlier["schema"]["fields"] if kept else []) + change.rows.schema.jsonValue()["fields"]
     by_name = {field["name"]: field for field in fields}
-    return {"schema": {"type": "struct", "fields": list(by_name.values())}, "folders": kept + written}
+    schema = {"type": "struct", "fields": list(by_name.values())}
+    return {"schema": schema, "by_month_of": change.by_month_of, "folders": kept + written}

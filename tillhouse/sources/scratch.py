@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MATERIALIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +31,12 @@ def new_workspace(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive the loss of any executor.
+
+    A DataFrame that this function returned is not written a second time.
+    """
+    if rows not in _MATERIALIZED:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _MATERIALIZED.add(rows)
+    return rows

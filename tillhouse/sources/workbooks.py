@@ -43,15 +43,16 @@ def decode(workbooks: DataFrame, file_id: str = "file_name") -> DataFrame:
     A file that is unreadable, lacks a header or has no data gives one row with that status and nothing else.
     `bronze_rows` and `rejected_files` split the result.
     """
-    cells = StructType.fromDDL(
-        f"{file_id} string, status string, dates_from_1904 boolean, sheet_row bigint,"
-        " texts array<string>, numbers array<double>"
-    )
-    decoder = partial(xlsx.decode_batches, headers=schemas.HEADERS, schema=to_arrow_schema(cells))
+    cells = ", ".join(f"{name}_text string, {name}_number double" for name in schemas.BRONZE.names)
+    rows = StructType.fromDDL(f"{file_id} string, status string, dates_from_1904 boolean, sheet_row bigint, {cells}")
+    decoder = partial(xlsx.decode_batches, headers=schemas.HEADERS, schema=to_arrow_schema(rows))
     readers = {StringType: _as_text, LongType: _as_whole, DoubleType: _as_number, TimestampNTZType: _as_time}
-    columns = (readers[type(field.dataType)](index).alias(field.name) for index, field in enumerate(schemas.BRONZE))
-    contents = _use_all_cores(workbooks.select(file_id, "file_bytes"))
-    return contents.mapInArrow(decoder, cells).select(file_id, "status", "sheet_row", *columns)
+    columns = (readers[type(field.dataType)](field.name).alias(field.name) for field in schemas.BRONZE)
+    contents = workbooks.select(file_id, "file_bytes")
+    if not contents.isStreaming:
+        # Decoding costs about a hundred times as much per byte as a shuffle, so the files are evened out first.
+        contents = contents.hint("rebalance", file_id)
+    return contents.mapInArrow(decoder, rows).select(file_id, "status", "sheet_row", *columns)
 
 
 def bronze_rows(decoded: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def bronze_rows(decoded: DataFrame) -> DataFrame:
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that could not be loaded, with the reason as `status`."""
-    return decoded.where(F.col("status").isin(xlsx.UNREADABLE, xlsx.MISSING_COLUMNS)).drop("sheet_row", *schemas.BRONZE.names)
+    rejected = decoded.where(F.col("status").isin(xlsx.UNREADABLE, xlsx.MISSING_COLUMNS))
+    return rejected.drop("sheet_row", *schemas.BRONZE.names)
 
 
 def content_hash() -> Column:
@@ -87,39 +89,31 @@ def landing_audit(workbooks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"))
         .where(F.col("copies") > 1)
     )
+    duplicate_of = F.nullif("original", "file_name").alias("duplicate_of")
     return (
         lookup(deliveries, originals, ["content_sha256"], "left")
         .join(contents, "file_name")
-        .select("file_name", "size_bytes", *contents.columns[1:], F.nullif("original", "file_name").alias("duplicate_of"))
+        .select("file_name", "size_bytes", *contents.columns[1:], duplicate_of)
     )
 
 
-def _use_all_cores(contents: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so an input with few splits is worth a shuffle."""
-    cores = contents.sparkSession.sparkContext.defaultParallelism
-    if contents.isStreaming or contents.rdd.getNumPartitions() >= cores:
-        return contents
-    return contents.repartition(cores, contents.columns[0])
-
-
-def _as_number(index: int) -> Column:
-    return finite(F.get("numbers", index))
+def _as_number(column: str) -> Column:
+    return finite(f"{column}_number")
 
 
-def _as_whole(index: int) -> Column:
-    number = _as_number(index)
-    return F.when(number == F.rint(number), number).try_cast("long")
+def _as_whole(column: str, whole_type: str = "long") -> Column:
+    number = F.col(f"{column}_number")
+    return F.when(number == F.rint(number), number).try_cast(whole_type)
 
 
-def _as_text(index: int) -> Column:
+def _as_text(column: str) -> Column:
     """Invoice numbers and stock codes are often stored as numbers; they come back as their digits."""
-    number = _as_number(index)
-    digits = F.when(number == F.rint(number), number).try_cast("decimal(38,0)")
-    return F.coalesce(F.get("texts", index), digits.cast("string"), number.cast("string"))
+    numbers = _as_whole(column), _as_whole(column, "decimal(38,0)"), _as_number(column)
+    return F.coalesce(f"{column}_text", *(number.cast("string") for number in numbers))
 
 
-def _as_time(index: int) -> Column:
-    days = F.get("numbers", index) + F.when(F.col("dates_from_1904"), DAYS_TO_1904).otherwise(0)
+def _as_time(column: str) -> Column:
+    days = F.col(f"{column}_number") + F.when(F.col("dates_from_1904"), DAYS_TO_1904).otherwise(0)
     seconds = round_to(days * SECONDS_PER_DAY, 0).cast("long")
     moment = F.lit(SERIAL_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(1)) * seconds
     return F.when((days >= FIRST_SERIAL_DAY) & (days < END_SERIAL_DAY), moment)

@@ -9,15 +9,19 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
 OK, EMPTY, MISSING_COLUMNS, UNREADABLE = "ok", "empty", "missing_columns", "unreadable"
 ROWS_PER_BATCH = 10_000
+BYTES_PER_READ = 16 * 1024
 # What a damaged, encrypted or foreign file can raise. Anything else, such as lack of memory, fails the task.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 # Control characters and the underscore are stored as _xHHHH_.
@@ -26,23 +30,28 @@ _ESCAPE = re.compile("_x(00[01][0-9A-F]|005F)_")
 Cell = str | float | None
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], headers: Sequence[str], schema: pa.Schema):
-    """Turn rows of (file id, bytes) into rows of (file id, status, 1904 flag, row number, texts, numbers).
+def decode_batches(
+    batches: Iterator[pa.RecordBatch], headers: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (file id, bytes) into one row per filled sheet row, or one for a file that has none.
 
-    Texts and numbers have one entry per header. A file without data gives one row that has only its status.
+    The columns are the file id, its status, its 1904 flag and the row number, then a text and a number per header.
     """
 
     def as_batch(records: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*records)], schema=schema)
+        columns = list(zip(*records))
+        values = [
+            [cell if type(cell) is kind else None for cell in cells] for cells in columns[4:] for kind in (str, float)
+        ]
+        return pa.record_batch(columns[:4] + values, schema=schema)
 
+    no_data = [(None,) * (1 + len(headers))]
     pending = []
     for batch in batches:
         for file_id, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             status, dates_from_1904, rows = read_first_sheet(content.as_py(), headers)
-            for row_no, cells in rows or [(None, ())]:
-                texts = [cell if isinstance(cell, str) else None for cell in cells]
-                numbers = [cell if isinstance(cell, float) else None for cell in cells]
-                pending.append((file_id, status, dates_from_1904, row_no, texts, numbers))
+            for row in rows or no_data:
+                pending.append((file_id, status, dates_from_1904, *row))
                 if len(pending) == ROWS_PER_BATCH:
                     yield as_batch(pending)
                     pending = []
@@ -50,8 +59,8 @@ def decode_batches(batches: Iterator[pa.RecordBatch], headers: Sequence[str], sc
         yield as_batch(pending)
 
 
-def read_first_sheet(content: bytes, headers: Sequence[str]) -> tuple[str, bool, list[tuple[int, list[Cell]]]]:
-    """The file's status, whether its dates count from 1904, and its filled rows under `headers`.
+def read_first_sheet(content: bytes, headers: Sequence[str]) -> tuple[str, bool, list[tuple]]:
+    """The file's status, whether its dates count from 1904, and its filled rows: the row number, then the `headers`.
 
     Rows are held back until the sheet has been read to its end, so a file damaged halfway gives none.
     The format limits a sheet to 1,048,576 rows.
@@ -60,20 +69,18 @@ def read_first_sheet(content: bytes, headers: Sequence[str]) -> tuple[str, bool,
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             book_part = _related_parts(archive, "")["officeDocument"]
             book, parts = ElementTree.fromstring(archive.read(book_part)), _related_parts(archive, book_part)
-            first_tab = {_local_name(key): value for key, value in book.findall("{*}sheets/{*}sheet")[0].items()}
-            shared = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-            sheet = _sheet_rows(archive, parts[first_tab["id"]], [_text(item) for item in shared])
-            columns, rows = {}, []
-            for row_no, cells in sheet:
+            first_tab = {key.rpartition("}")[2]: link for key, link in book.findall("{*}sheets/{*}sheet")[0].items()}
+            strings = _children(archive, parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
+            wanted, rows = [None], []
+            for row_no, cells in _sheet_rows(archive, parts[first_tab["id"]], [_text(item) for item in strings]):
                 if row_no == 1:
                     columns = {title: column_no for column_no, title in reversed(cells.items())}
-                    continue
-                wanted = [cells.get(columns.get(header)) for header in headers]
-                if any(cell is not None for cell in wanted):
-                    rows.append((row_no, wanted))
+                    wanted = [columns.get(header) for header in headers]
+                elif not cells.keys().isdisjoint(wanted):
+                    rows.append((row_no, *map(cells.get, wanted)))
     except _DAMAGE:
         return UNREADABLE, False, []
-    if not columns.keys() >= set(headers):
+    if None in wanted:
         return MISSING_COLUMNS, False, []
     dates_from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
     return OK if rows else EMPTY, dates_from_1904, rows
@@ -89,50 +96,52 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
+def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str | None]) -> Iterator[tuple[int, dict]]:
+    """Each row's number and its filled cells by column number. Without an address, one follows the one before."""
+    column_number = lru_cache(maxsize=None)(_column_number)
     row_no = 0
-    for row in _elements(archive, part, "row"):
-        # A row or cell without an address follows the one before it.
+    for row in _children(archive, part, "*/{*}sheetData"):
         row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
+        value_tag = row.tag.removesuffix("row") + "v"
         for cell in row:
-            column_no = _column_number(cell.get("r", "")) or column_no + 1
-            cells[column_no] = _cell_value(cell, shared)
+            column_no = column_number(cell.get("r", "").rstrip(string.digits)) or column_no + 1
+            value = _cell_value(cell, cell.findtext(value_tag), strings)
+            if value is not None:
+                cells[column_no] = value
         yield row_no, cells
 
 
-def _cell_value(cell: ElementTree.Element, shared: list[str]) -> Cell:
-    kind, children = cell.get("t", "n"), {_local_name(child.tag): child for child in cell}
-    if "is" in children:
-        return _text(children["is"]) or None
-    stored = children["v"].text if "v" in children else None
+def _cell_value(cell: Element, stored: str | None, strings: list[str | None]) -> Cell:
     if not stored:
-        return None
-    if kind == "s":
-        return shared[int(stored)] or None
-    return float(stored) if kind == "n" else stored
-
-
-def _text(item: ElementTree.Element) -> str:
-    """The text of a string item, joining formatted runs and leaving out phonetic hints."""
-    runs = (run for child in item if _local_name(child.tag) != "rPh" for run in child.iter())
-    text = "".join(run.text or "" for run in runs if _local_name(run.tag) == "t")
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+        return next((_text(child) for child in cell if child.tag.endswith("is")), None)
+    kind = cell.get("t", "n")
+    if kind == "n":
+        return float(stored)
+    return strings[int(stored)] if kind == "s" else stored
+
+
+def _text(item: Element) -> str | None:
+    """The text of a string item, joining formatted runs and leaving out phonetic hints; None if it is empty."""
+    text_tag = item.tag[:-2] + "t"
+    text = "".join([run.text or "" for part in item if not part.tag.endswith("rPh") for run in part.iter(text_tag)])
+    return (_ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text) or None
+
+
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """The children of one element of a part. Each is dropped once it is read, so the tree is never whole."""
+    builder = ElementTree.TreeBuilder()
+    # The document grows inside this element, which gives access to it before its end is parsed.
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if _local_name(element.tag) == name:
-                yield element
-                element.clear()
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+        while piece := xml.read(BYTES_PER_READ):
+            parser.feed(piece)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
+def _column_number(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))

@@ -49,4 +49,5 @@ def read_leaderboard(output: StreamOutput) -> DataFrame:
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("invoice_day", "product_name").agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
+    sums = F.sum("units").alias("units"), F.sum("cents").alias("cents")
+    return totals.groupBy("invoice_day", "product_name").agg(*sums)

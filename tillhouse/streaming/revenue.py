@@ -42,7 +42,8 @@ def start_kpis(feed: DataFrame, output: StreamOutput, history: DataFrame) -> Non
     lines = clean_feed(feed).select("line_id", to_cents("total_amount").alias("cents"), *COUNTED)
     events = markers(lines, [], list(COUNTED)).unionByName(replayed, allowMissingColumns=True)
     totals = once(events, ["line_id", *COUNTED]).agg(
-        from_cents(F.sum("cents")).alias("total_revenue"), *(F.count(column).alias(name) for column, name in COUNTED.items())
+        from_cents(F.sum("cents")).alias("total_revenue"),
+        *(F.count(column).alias(name) for column, name in COUNTED.items()),
     )
     output.maintain(with_order_value(totals), "complete", lambda _, figures: {"kpis": Replace(figures)})
 

@@ -57,7 +57,8 @@ def _changes(tables: Layer, batch: DataFrame) -> dict[str, Change]:
         reopened = materialize(touched.drop("slot").distinct())
         earlier = lookup(tables.read(SLOTS), _slots_of(reopened).select(*SLOT), SLOT, "left_semi")
         affected = materialize(earlier.unionByName(added))
-    return SESSIONS.upsert(tables, _sessions(affected), remove=reopened) | append_or_compact(tables, SLOTS, added, _add_up)
+    sessions = SESSIONS.upsert(tables, _sessions(affected), remove=reopened)
+    return sessions | append_or_compact(tables, SLOTS, added, _add_up)
 
 
 def _add_up(slots: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ class KeyedTable:
         """The change that takes out the keys in `remove`, then inserts or replaces `rows`."""
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
-            changes = changes.unionByName(remove.select(*self.key, F.lit(True).alias("_removed")), allowMissingColumns=True)
+            removals = remove.select(*self.key, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         return append_or_compact(layer, self.name, changes.withColumn("_version", F.lit(layer.version)), self._current)
 
     def _current(self, changes: DataFrame) -> DataFrame:
