@@ -34,7 +34,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order. Doubles may differ in their last bits, by far less than a cent."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -47,8 +47,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> No
     assert_same_rows(actual, expected)
 
 
+def records_of(table: DataFrame | pa.Table) -> list[dict]:
+    """The rows as dictionaries, in the order given."""
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
 def _columns(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.schema.names, types))
+
+
+def _sorted_rows(rows: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
+    return sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -26,7 +26,9 @@ OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
 
-def line(invoice="1", code="A", name="mug", quantity=1, time="2024-01-01", price=1.0, customer=1.0, country="UK") -> tuple:
+def line(
+    invoice="1", code="A", name="mug", quantity=1, time="2024-01-01", price=1.0, customer=1.0, country="UK"
+) -> tuple:
     """A raw invoice line."""
     return invoice, code, name, quantity, at(time) if isinstance(time, str) else time, price, customer, country
 
@@ -88,7 +90,10 @@ def workbook_from_xml(rows: str, strings: str = "", options: str = "") -> bytes:
     """An xlsx file whose first tab is stored as sheet2.xml, beside an empty second tab."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{no}" Type="{OFFICE}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{number}" Type="{OFFICE}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheets><sheet name="Invoices" r:id="r1"/><sheet name="Draft" r:id="r0"/></sheets>'
@@ -115,7 +120,8 @@ def odd_lines(count: int, seed: int, customers: int = 40, codes: int = 14) -> li
     # Year ends, a leap day, the hours of both clock changes, and months left empty in between.
     days = ["2022-12-31 23:00", "2023-01-31 23:30", "2023-03-12 01:30", "2023-04-02 09:00", "2023-11-05 00:30"]
     days += ["2023-12-31 23:00", "2024-02-29 12:00", "2024-03-10 02:00", "2024-06-30 23:00", "2024-07-20 10:00"]
-    names = ["mug", " Mug ", "\N{NO-BREAK SPACE}MUG\N{IDEOGRAPHIC SPACE}", "\tmug", "maß", "", " ", "茶碗", "\U0001f375", "ｚ"]
+    names = ["mug", " Mug ", "\N{NO-BREAK SPACE}MUG\N{IDEOGRAPHIC SPACE}", "\tmug", "maß", "", " "]
+    names += ["茶碗", "\N{TEACUP WITHOUT HANDLE}", "\N{FULLWIDTH LATIN SMALL LETTER Z}"]
 
     def mostly(usual, *odd):
         return rng.choice([None, *odd]) if rng.random() < 0.12 else usual
@@ -165,14 +171,14 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
     lines = odd_lines(900, seed)
     targets = rng.choices(rng.sample(lines, 40), k=80)
+    kinds = ["upsert", "upsert", "delete", "Upsert", None]
     corrections = [
-        (number, RECEIVED + timedelta(days=rng.randrange(2)), rng.choice(["upsert", "upsert", "delete", "Upsert", None]))
-        + target[:2]
-        + rng.choice(lines)[2:]
+        (number, RECEIVED + timedelta(days=rng.randrange(2)), rng.choice(kinds), *target[:2], *rng.choice(lines)[2:])
         for number, target in enumerate(targets)
     ]
     sound = workbook([line(), line(customer=None), line(invoice="C2", quantity=-1)])
-    workbooks = [(f"{number}.xlsx", RECEIVED, content) for number, content in enumerate([sound, sound, sound[:99], b""])]
+    contents = [sound, sound, sound[:99], b""]
+    workbooks = [(f"{number}.xlsx", RECEIVED, content) for number, content in enumerate(contents)]
     texts = (",".join("" if value is None else str(value) for value in raw) for raw in lines)
     csv_lines = [("a.csv", number, text) for number, text in enumerate([",".join(schemas.HEADERS), "", '"', *texts], 1)]
     return write_tables(folder, lines, odd_feed(seed + 1), corrections, workbooks, csv_lines)
