@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -14,11 +15,17 @@ from tests.samples import as_feed, at, frame, line, silver_of
 from tillhouse.analytics import cohorts, rfm
 from tillhouse.model import gold, silver
 from tillhouse.plans import dimensions, facts, refresh, stages
-from tillhouse.plans.feed import apply_feed
+from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.updates import apply_corrections, apply_feed
 from tillhouse.queries import incremental
 from tillhouse.sources import files, landing, schemas
 
-REPEATABLE = ("fact_sales_incremental_load", "fact_sales_corrections_merge", "dim_customers_upsert", "dim_products_upsert")
+REPEATABLE = (
+    "fact_sales_incremental_load",
+    "fact_sales_corrections_merge",
+    "dim_customers_upsert",
+    "dim_products_upsert",
+)
 
 
 @contextmanager
@@ -56,14 +63,8 @@ def test_a_second_run_writes_nothing_and_gives_the_same(repeated, name):
     repeated[name].result()
 
 
-def test_overlapping_deliveries_end_where_a_rebuild_does(spark, house, odd_dir):
-    history, feed = landing.invoice_lines(spark, odd_dir), landing.invoice_feed(spark, odd_dir)
-    stages.build_silver(house, history)
-    stages.build_gold(house)
-    for delivery in (F.col("line_id") > 120, F.col("line_id") < 180):
-        apply_feed(house, feed.where(delivery))
-
-    rebuilt = gold.star_schema(silver.clean(history.unionByName(feed.distinct().select(*history.columns))))
+def assert_equals_rebuild(house: Lakehouse, bronze: DataFrame) -> None:
+    rebuilt = gold.star_schema(silver.clean(bronze))
     expected = rebuilt._asdict() | {
         refresh.RETENTION: cohorts.cohort_retention(rebuilt.fact_sales),
         refresh.SEGMENTS: rfm.rfm_segments(rfm.rfm_metrics(rebuilt.dim_customers)),
@@ -72,16 +73,35 @@ def test_overlapping_deliveries_end_where_a_rebuild_does(spark, house, odd_dir):
         assert_same_rows(house.layer("gold").read(name).select(*rows.columns), rows)
 
 
+def test_overlapping_deliveries_and_corrections_end_where_a_rebuild_does(spark, house, odd_dir):
+    history, feed = landing.invoice_lines(spark, odd_dir), landing.invoice_feed(spark, odd_dir)
+    stages.build_silver(house, history)
+    stages.build_gold(house)
+    for delivery in (F.col("line_id") > 120, F.col("line_id") < 180):
+        apply_feed(house, feed.where(delivery))
+    raw = rows_of(history) + [row[2:] for row in rows_of(feed.distinct())]
+    assert_equals_rebuild(house, frame(spark, raw))
+
+    corrections = landing.invoice_corrections(spark, odd_dir)
+    apply_corrections(house, corrections)
+    # Lines that a correction has removed must not come back when they are delivered again.
+    apply_feed(house, feed)
+    for _, _, kind, *corrected in rows_of(corrections.orderBy("issued_at", "correction_id")):
+        if kind in ("upsert", "delete") and None not in corrected[:2]:
+            raw = [row for row in raw if list(row[:2]) != corrected[:2]] + [corrected] * (kind == "upsert")
+    assert_equals_rebuild(house, frame(spark, raw))
+
+
 def test_an_interrupted_load_goes_on_and_leaves_other_months_alone(spark, house):
     facts.store_facts(house.layer("gold"), silver_of(spark, [line(time="2024-01-05"), line(time="2024-02-05")]))
-    january = house.layer("gold").folders(facts.FACTS, ["2024-01"])
+    january = house.layer("gold").folders(facts.FACTS, ["2024-01-01"])
     late = as_feed([line(time="2024-02-05")], received=at("2025-01-01"))
     feed = frame(spark, late + as_feed([line("2", time=None)], 2, at("2025-01-09")) + late, schemas.FEED)
 
     with stop_at_commit(2):
         facts.load_feed(house.layer("gold"), feed)
     assert house.layer("gold").read(facts.FACTS).count() == 3
-    february = house.layer("gold").folders(facts.FACTS, ["2024-02"])
+    february = house.layer("gold").folders(facts.FACTS, ["2024-02-01"])
     facts.load_feed(house.layer("gold"), feed)
     facts.load_feed(house.layer("gold"), feed, loads=1)
 
@@ -90,7 +110,7 @@ def test_an_interrupted_load_goes_on_and_leaves_other_months_alone(spark, house)
         facts.load_summary(stored.read(facts.FACTS)),
         [(at("2024-01-01").date(), 1, 0, 1, 1.0), (at("2024-02-01").date(), 1, 1, 1, 2.0), (None, 0, 1, 1, 1.0)],
     )
-    assert sorted(stored.folders(facts.FACTS, ["2024-01", "2024-02"])) == sorted(january + february)
+    assert sorted(stored.folders(facts.FACTS, ["2024-01-01", "2024-02-01"])) == sorted(january + february)
 
 
 def test_an_interrupted_customer_merge_leaves_the_earlier_table(spark, house):
@@ -130,7 +150,7 @@ def test_a_correction_that_arrives_after_a_newer_one_changes_nothing(spark, hous
 
     history = [line("1"), line("1"), line("2", time="2024-05-01")]
     facts.store_facts(house.layer("gold"), silver_of(spark, history))
-    may = house.layer("gold").folders(facts.FACTS, ["2024-05"])
+    may = house.layer("gold").folders(facts.FACTS, ["2024-05-01"])
     newer = (1, at("2025-01-02"), "upsert", *line("1", quantity=7, time="2024-03-01"))
     older, invalid = (2, at("2025-01-01"), "delete", *line("1")), (3, at("2025-01-03"), "purge", *line("2"))
 
@@ -144,15 +164,15 @@ def test_a_correction_that_arrives_after_a_newer_one_changes_nothing(spark, hous
     lines = stored.read(facts.FACTS).select("invoice_no", "quantity", "correction_id")
     assert_same_rows(lines, [("1", 7, 1), ("2", 1, None)])
     assert_same_rows(stored.read(facts.INVALID_CORRECTIONS), [invalid])
-    assert stored.folders(facts.FACTS, ["2024-05"]) == may
+    assert stored.folders(facts.FACTS, ["2024-05-01"]) == may
 
 
 def test_a_late_line_moves_a_customer_to_an_earlier_cohort(spark, house):
     layer = house.layer("gold")
     refresh.store_retention(layer, silver_of(spark, [line(time="2024-01-10"), line(customer=2.0, time="2024-02-10")]))
-    feed = frame(spark, as_feed([line(customer=2.0, time="2024-01-31 23:59")]), schemas.FEED)
+    late = silver_of(spark, [line(customer=2.0, time="2024-01-31 23:59")])
     assert_same_rows(
-        refresh.refresh_retention(layer, feed),
+        refresh.refresh_retention(layer, late),
         [("2024-01", 0, 1, 2, 100.0, 100.0), ("2024-01", 1, None, 1, None, 50.0), ("2024-02", 0, 1, None, 100.0, None)],
     )
-    assert refresh.refresh_retention(layer, feed).isEmpty()
+    assert refresh.refresh_retention(layer, late).isEmpty()

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.samples import at, frame, line
 from tillhouse.sources import schemas, scratch
 from tillhouse.sources.landing import MissingInputError, read_table
-from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths
+from tillhouse.sources.layers import UNDATED, Append, Layer, Replace, ReplaceMonths
 
 JANUARY, MARCH = at("2024-01-31 23:59"), at("2024-03-01")
 
@@ -67,10 +67,10 @@ def test_the_latest_of_any_number_of_commits_is_found(layer):
 
 def test_only_the_named_months_are_replaced(layer, events):
     layer.commit({"events": Replace(events((1, JANUARY), (2, MARCH), (3, None)), "time")})
-    january = layer.folders("events", ["2024-01"])
-    layer.commit({"events": ReplaceMonths(events((4, MARCH)), "time", ["2024-03", "undated"])})
+    january = layer.folders("events", ["2024-01-01"])
+    layer.commit({"events": ReplaceMonths(events((4, MARCH)), "time", ["2024-03-01", UNDATED])})
     assert_same_rows(layer.read("events"), [(1, JANUARY), (4, MARCH)])
-    assert layer.folders("events", ["2024-01"]) == january
+    assert layer.folders("events", ["2024-01-01"]) == january
 
 
 def test_an_append_can_bring_a_new_column(layer, events):
@@ -86,7 +86,7 @@ def test_compaction_joins_the_pieces_and_keeps_the_rows(layer, events):
         layer.commit({"monthly": Append(events((number, JANUARY)), "time"), "plain": Append(events((number, None)))})
     layer.compact(max_pieces=2)
     assert [len(layer.folders(name)) for name in layer] == [2, 1]
-    assert layer.folders("monthly", ["2024-03"]) == march
+    assert layer.folders("monthly", ["2024-03-01"]) == march
     assert_same_rows(layer.read("monthly"), [(0, MARCH), (1, JANUARY), (2, JANUARY), (3, JANUARY)])
     assert_same_rows(layer.read("plain"), [(1, None), (2, None), (3, None)])
 

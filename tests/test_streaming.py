@@ -12,8 +12,8 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.parallel import run_all, selected
 from tests.samples import RECEIVED, arrow, as_feed, at, frame, line, workbook
 from tillhouse.plans import stages
-from tillhouse.plans.feed import apply_feed
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.updates import apply_feed
 from tillhouse.sources import landing, schemas
 from tillhouse.streaming import ingest, revenue
 from tillhouse.streaming.jobs import JOBS, start_job

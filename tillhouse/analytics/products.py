@@ -34,10 +34,10 @@ def with_product_name(rows: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(rows, products.select("stock_code", "product_name"), ["stock_code"], "left")
 
 
-def leaderboards(named_totals: DataFrame, within: Sequence[str], limit: int, *extras: Column) -> DataFrame:
-    """From `code_totals` with names, the `limit` best names by revenue in each group, with `extras` aggregated."""
+def leaderboards(named_totals: DataFrame, within: Sequence[str], limit: int) -> DataFrame:
+    """From `code_totals` with names, the `limit` best names by revenue in each group."""
     names = named_totals.groupBy(*within, "product_name").agg(
-        sum_or_zero("units").alias("units_sold"), from_cents(sum_or_zero("cents")).alias("total_revenue"), *extras
+        sum_or_zero("units").alias("units_sold"), from_cents(sum_or_zero("cents")).alias("total_revenue")
     )
     best = top_per_group(names, "product_rank", limit, _best_first("total_revenue"), within)
     return best.select(*within, "product_rank", *names.drop(*within).columns)
@@ -70,11 +70,26 @@ def top_products_by_country_month(silver: DataFrame, products: DataFrame, limit:
 
 
 def top_products_by_segment(fact: DataFrame, products: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
-    """The products on which each customer segment spends most, and how many of its customers have them."""
-    segments = segments.select("customer_id", "customer_segment")
-    totals = lookup(code_totals(fact, "customer_id"), segments, ["customer_id"])
-    buyers = F.count_distinct("customer_id").alias("customer_count")
-    return leaderboards(with_product_name(totals, products), ["customer_segment"], limit, buyers)
+    """The products on which each customer segment spends most, and how many of its customers have them.
+
+    The ranking needs only sums. Distinct customers, which are far dearer, are counted afterwards for the winners.
+    """
+    segments = materialize(segments.select("customer_id", "customer_segment"))
+    totals = code_totals(lookup(fact, segments, ["customer_id"]), "customer_segment")
+    named = materialize(with_product_name(totals, products))
+    best = materialize(leaderboards(named, ["customer_segment"], limit))
+
+    # Structs compare nulls as equal, so the null name matches itself. There are `limit` rows for each segment.
+    name = F.struct("product_name").alias("name")
+    places = F.broadcast(best.select("*", name))
+    winners = named.select("stock_code", name).join(places, "name", "left_semi").distinct()
+    buyers = lookup(fact, winners, ["stock_code"]).select("customer_id", "name").distinct()
+    return (
+        lookup(buyers, segments, ["customer_id"])
+        .join(places, ["customer_segment", "name"])
+        .groupBy(*best.columns)
+        .agg(F.count("*").alias("customer_count"))
+    )
 
 
 def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.rfm import QUINTILES
 from tillhouse.functions.aggregates import sum_cents, sum_or_zero
-from tillhouse.functions.dates import days_between
+from tillhouse.functions.dates import day_of, days_between
 from tillhouse.functions.money import from_cents
-from tillhouse.model.lines import cancellations, coded, purchases
+from tillhouse.model.lines import cancellations, coded, dated, purchases
 from tillhouse.operators.asof import asof_join
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_tile
 
 
@@ -59,6 +60,37 @@ def customer_net_spend(fact: DataFrame) -> DataFrame:
     )
 
 
+def excess_returns(fact: DataFrame) -> DataFrame:
+    """The customers and products for which, at the end of some day, more units had come back than had been bought.
+
+    `excess_units` is the largest such shortfall: the returns that no earlier purchase can account for. A later
+    purchase does not excuse them. Undated lines are ignored.
+    """
+    pair, lines = ["customer_id", "stock_code"], coded(dated(fact))
+    returned = F.col("is_cancellation")
+    daily = (
+        lookup(lines, cancellations(lines).select(*pair).distinct(), pair, "left_semi")
+        .groupBy(*pair, day_of("invoice_timestamp").alias("day"))
+        .agg(
+            sum_or_zero(F.when(~returned, F.col("quantity"))).alias("bought"),
+            sum_or_zero(F.when(returned, F.abs("quantity"))).alias("returned"),
+        )
+    )
+    # The window sees one row per calendar day at most.
+    shortfall = F.sum(F.col("returned") - F.col("bought")).over(Window.partitionBy(*pair).orderBy("day"))
+    return (
+        daily.withColumn("shortfall", shortfall)
+        .groupBy(*pair)
+        .agg(
+            F.sum("bought").alias("units_bought"),
+            F.sum("returned").alias("units_returned"),
+            F.max("shortfall").alias("excess_units"),
+            F.min(F.when(F.col("shortfall") > 0, F.col("day"))).alias("first_excess_day"),
+        )
+        .where(F.col("excess_units") > 0)
+    )
+
+
 def match_to_purchases(fact: DataFrame) -> DataFrame:
     """Every cancellation line with the customer's latest purchase of that product at or before it, if there is one.
 

@@ -64,7 +64,8 @@ def rfm_scores(metrics: DataFrame, within: Sequence[str] = (), scores: Sequence[
     stacked = metrics.withColumns({score: merit(score) for score in scores}).unpivot(
         metrics.columns, list(scores), "score", "merit"
     )
-    ranked = with_tile(stacked, "quintile", QUINTILES, [F.asc_nulls_last("merit"), "customer_id"], [*within, "score"])
+    worst_first = [F.asc_nulls_last("merit"), "customer_id"]
+    ranked = with_tile(stacked, "quintile", QUINTILES, worst_first, [*within, "score"], few_groups=not within)
     quintiles = (F.max(F.when(F.col("score") == score, F.col("quintile"))).alias(score) for score in scores)
     # A customer's rows lie in different slices, so nothing could be combined before this shuffle.
     return ranked.repartition("customer_id").groupBy(*metrics.columns).agg(*quintiles)

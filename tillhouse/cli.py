@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import facts, stages
+from tillhouse.plans import stages
 from tillhouse.plans.dashboard import refresh_dashboard
-from tillhouse.plans.feed import apply_feed
 from tillhouse.plans.lakehouse import LINES, Lakehouse
 from tillhouse.plans.rebuild import SOURCE_KINDS, RebuildError, rebuild
+from tillhouse.plans.updates import apply_corrections, apply_feed
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
@@ -28,6 +28,9 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    if options.command is None:
+        print("\n".join(f"{name:32}{query.__doc__}" for name, query in all_queries().items()))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
@@ -70,9 +73,8 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply back-office corrections to the fact table."""
-    gold = Lakehouse(spark, options.root).layer("gold")
-    facts.merge_corrections(gold, read_table(spark, options.source, schemas.CORRECTIONS))
+    """Apply back-office corrections to gold."""
+    apply_corrections(Lakehouse(spark, options.root), read_table(spark, options.source, schemas.CORRECTIONS))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,8 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql).add_argument("statement", nargs="?", help="such as 'SELECT * FROM gold_dim_products'")
     add("superseded", _superseded).add_argument("layer")
 
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     arguments = add("query", _query, with_root=False)
-    arguments.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    arguments.add_argument("name", choices=sorted(all_queries()), metavar="name", help="see the command 'queries'")
     arguments.add_argument("--data", required=True, help="the folder with invoice_lines.parquet and its companions")
     arguments.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
     return parser

@@ -14,6 +14,8 @@ SPACE_SEPARATORS = (
 
 
 def trim_spaces(text: Column) -> Column:
-    """Strip space separators from both ends. ASCII text takes the much cheaper plain trim."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
+    """Strip space separators from both ends. Where the much cheaper plain trim leaves ASCII at both, it is enough."""
+    plain = F.trim(text)
+    encoded, beyond_ascii = plain.cast("binary"), F.lit(b"\x80")
+    is_done = (encoded < beyond_ascii) & (F.substring(encoded, -1, 1) < beyond_ascii)
+    return F.when(is_done, plain).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))

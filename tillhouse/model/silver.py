@@ -7,6 +7,7 @@ all stay. `clean` has no shuffle and works on batches and streams alike.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillhouse.sources import schemas
 from tillhouse.sources.landing import require_columns
 
 
+@cache
 def is_kept() -> Column:
     """True for the raw lines that reach silver; false or null for the others."""
     return is_finite("customerid") & is_finite("unitprice") & (F.col("unitprice") > 0)
@@ -34,22 +36,23 @@ def is_cancellation() -> Column:
 
 def clean(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The silver lines, preceded by the raw columns named in `carry`."""
+    kept = require_columns(bronze, schemas.BRONZE.names, "The bronze table").where(is_kept())
+    return kept.select(*carry, *_silver_columns())
+
+
+@cache
+def _silver_columns() -> tuple[Column, ...]:
     return (
-        require_columns(bronze, schemas.BRONZE.names, "The bronze table")
-        .where(is_kept())
-        .select(
-            *carry,
-            F.col("invoiceno").alias("invoice_no"),
-            F.col("stockcode").alias("stock_code"),
-            F.upper(trim_spaces(F.col("description"))).alias("product_description"),
-            F.col("quantity").alias("quantity"),
-            F.col("invoicedate").alias("invoice_timestamp"),
-            F.col("unitprice").alias("unit_price"),
-            line_amount().alias("total_amount"),
-            F.rint("customerid").cast("long").alias("customer_id"),
-            trim_spaces(F.col("country")).alias("country"),
-            is_cancellation().alias("is_cancellation"),
-        )
+        F.col("invoiceno").alias("invoice_no"),
+        F.col("stockcode").alias("stock_code"),
+        F.upper(trim_spaces(F.col("description"))).alias("product_description"),
+        F.col("quantity").alias("quantity"),
+        F.col("invoicedate").alias("invoice_timestamp"),
+        F.col("unitprice").alias("unit_price"),
+        line_amount().alias("total_amount"),
+        F.rint("customerid").cast("long").alias("customer_id"),
+        trim_spaces(F.col("country")).alias("country"),
+        is_cancellation().alias("is_cancellation"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tillhouse.sources.scratch import materialize
 SHARES = 4096
 KEY_SAMPLE = 0.02
 _UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
+_MEASURED: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def lookup(
@@ -34,7 +36,9 @@ def lookup(
     """
     on = list(on)
     table = materialize(table)
-    if measure_bytes(table) <= broadcast_limit(rows.sparkSession):
+    if table not in _MEASURED:
+        _MEASURED[table] = measure_bytes(table)
+    if _MEASURED[table] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
 
     if key_weights is None:

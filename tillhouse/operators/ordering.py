@@ -78,12 +78,18 @@ def fold_in_order(
 
 
 def with_rank(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = (), size: str | None = None
+    rows: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    size: str | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Number the rows of each group from 1, as `row_number` does. `size` names a column for the group's row count.
 
     `order` must have no ties within a group. The rows are shuffled once: a row's number is its place in its sorted
-    slice plus an offset.
+    slice plus an offset. There are no more offsets than slices and groups together. With `few_groups` the caller
+    vouches that the groups do not grow with the data, and the offsets are broadcast without being measured.
     """
     numbers = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     sliced = materialize(rows.orderBy(*within, *order).withColumns(numbers))
@@ -98,18 +104,26 @@ def with_rank(
         F.sum("rows").over(group).alias("_size"),
     )
     added = [(F.col("_row") + F.col("_offset")).alias(name), *([F.col("_size").alias(size)] if size else [])]
-    return lookup(sliced, offsets, ["_part"]).select(*rows.columns, *added)
+    is_bounded = few_groups or not within
+    placed = sliced.join(F.broadcast(offsets), "_part") if is_bounded else lookup(sliced, offsets, ["_part"])
+    return placed.select(*rows.columns, *added)
 
 
 def with_tile(
-    rows: DataFrame, name: str, tiles: int, order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    tiles: int,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add the result of `ntile(tiles)`: consecutive groups numbered from 1, the first ones taking the remainder."""
     place, remainder = F.col("_rank") - 1, F.col("_rows") % tiles
     small = _divide(F.col("_rows"), F.lit(tiles))
     in_large_tile = place < remainder * (small + 1)
     tile = F.when(in_large_tile, _divide(place, small + 1)).otherwise(_divide(place - remainder, small))
-    return with_rank(rows, "_rank", order, within, size="_rows").withColumn(name, tile + 1).drop("_rank", "_rows")
+    ranked = with_rank(rows, "_rank", order, within, size="_rows", few_groups=few_groups)
+    return ranked.withColumn(name, tile + 1).drop("_rank", "_rows")
 
 
 def top_per_group(rows: DataFrame, name: str, limit: int, order: Sequence[Column], within: Sequence[str]) -> DataFrame:

@@ -55,23 +55,34 @@ CUSTOMERS = Dimension("dim_customers", "customer_id", model.add_customer_tallies
 PRODUCTS = Dimension("dim_products", "stock_code", model.add_product_tallies, model.products_from_tallies)
 
 
+def customer_tables(silver: DataFrame) -> dict[str, Change]:
+    """The changes that replace the customer dimension, and the tables from which merges go on."""
+    tallies = materialize(model.customer_tallies(silver))
+    invoices = tallies.select(*CUSTOMER_INVOICE).dropna()
+    return _stored(CUSTOMERS, model.add_customer_tallies(tallies)) | {CUSTOMER_INVOICES: Replace(invoices)}
+
+
+def product_tables(silver: DataFrame) -> dict[str, Change]:
+    """The changes that replace the product dimension, and the tallies from which merges go on."""
+    return _stored(PRODUCTS, materialize(model.product_tallies(silver)))
+
+
 def store_customers(gold: Layer, silver: DataFrame) -> None:
     """Store the customer dimension of the history, ready for merges. Does nothing if that was done before."""
     if CUSTOMERS.tallies not in gold:
-        tallies = materialize(model.customer_tallies(silver))
-        invoices = tallies.select(*CUSTOMER_INVOICE).dropna()
-        gold.commit(_stored(CUSTOMERS, model.add_customer_tallies(tallies)) | {CUSTOMER_INVOICES: Replace(invoices)})
+        gold.commit(customer_tables(silver))
 
 
 def store_products(gold: Layer, silver: DataFrame) -> None:
     """Store the product dimension of the history, ready for merges. Does nothing if that was done before."""
     if PRODUCTS.tallies not in gold:
-        gold.commit(_stored(PRODUCTS, materialize(model.product_tallies(silver))))
+        gold.commit(product_tables(silver))
 
 
 def merge_customers(gold: Layer, feed: DataFrame) -> None:
     """Update and insert the customers of the feed lines that have not been merged yet."""
-    lines = CUSTOMERS.ledger.new_lines(gold.require(CUSTOMERS.name, CUSTOMERS.tallies, CUSTOMER_INVOICES), feed)
+    gold.require(CUSTOMERS.name, CUSTOMERS.tallies, CUSTOMER_INVOICES)
+    lines = CUSTOMERS.ledger.new_lines(gold, feed, without=["stock_code", "product_description"])
     if lines.isEmpty():
         return
     # The long list of stored invoices is filtered by the feed's, not the other way, so that it need not be shuffled.
@@ -84,7 +95,8 @@ def merge_customers(gold: Layer, feed: DataFrame) -> None:
 
 def merge_products(gold: Layer, feed: DataFrame) -> None:
     """Update and insert the products of the feed lines that have not been merged yet."""
-    lines = PRODUCTS.ledger.new_lines(gold.require(PRODUCTS.name, PRODUCTS.tallies), feed)
+    gold.require(PRODUCTS.name, PRODUCTS.tallies)
+    lines = PRODUCTS.ledger.new_lines(gold, feed, without=["invoice_no", "country"])
     if lines.isEmpty():
         return
     tallies = materialize(model.product_tallies(lines))

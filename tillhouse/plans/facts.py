@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import sum_cents
 from tillhouse.functions.dates import month_of, time_slot
 from tillhouse.functions.money import from_cents
+from tillhouse.model import corrections as model
 from tillhouse.model.gold import FACT_COLUMNS, fact_sales
-from tillhouse.model.silver import clean
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.ledger import Ledger
-from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, months_in
+from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, gather_months, months_in
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,9 +36,10 @@ def append_facts(gold: Layer, feed: DataFrame, load_id: str) -> None:
 
     Each line keeps its `line_id` and goes to the month in which it was sold, however late it comes.
     """
-    lines = LEDGER.new_lines(gold.require(FACTS), feed)
+    lines = LEDGER.new_lines(gold.require(FACTS), feed, without=["product_description", "country"])
+    added = gather_months(lines.select(*FACT_COLUMNS, "line_id"), FACT_TIME)
     gold.commit(
-        {FACTS: Append(lines.select(*FACT_COLUMNS, "line_id"), FACT_TIME), **LEDGER.entry(lines)},
+        {FACTS: Append(added, FACT_TIME), **LEDGER.entry(lines)},
         notes={"finished_loads": sorted({*gold.notes.get("finished_loads", []), load_id})},
     )
 
@@ -77,43 +78,32 @@ def load_summary(fact: DataFrame) -> DataFrame:
 def merge_corrections(gold: Layer, corrections: DataFrame) -> None:
     """Apply the latest correction of each invoice and stock code, and set invalid corrections aside.
 
-    A correction removes all rows of its invoice and code; an upsert then adds its own line, marked with its
-    `correction_id`. Corrections are remembered, so one that is delivered again, or after a newer one for the same
-    line, changes nothing.
+    An added line is marked with its `correction_id`. Corrections are remembered, so one that is delivered again, or
+    after a newer one for the same line, changes nothing.
     """
-    for seen in (VALID_CORRECTIONS, INVALID_CORRECTIONS):
-        if seen in gold:
-            corrections = corrections.join(gold.read(seen), "correction_id", "left_anti")
-    corrections = materialize(corrections)
-    if VALID_CORRECTIONS in gold and corrections.isEmpty():
-        return
-
-    has_kind = F.coalesce(F.col("change_kind").isin("upsert", "delete"), F.lit(False))
-    is_valid = F.isnotnull("invoiceno") & F.isnotnull("stockcode") & has_kind
-    deciding = materialize(_deciding_corrections(gold, corrections.where(is_valid)))
-    targets = deciding.select("invoiceno", "stockcode").toDF("invoice_no", "stock_code")
-    added = clean(deciding.where(F.col("change_kind") == "upsert"), carry=["correction_id"])
-    added = added.select(*FACT_COLUMNS, "correction_id")
-
-    removed = lookup(gold.read(FACTS), targets, targets.columns, "left_semi")
+    gold.require(FACTS)
+    rivals = corrections.withColumn("is_new", F.lit(True))
+    if VALID_CORRECTIONS in gold:
+        seen = gold.read(VALID_CORRECTIONS).unionByName(gold.read(INVALID_CORRECTIONS))
+        corrections = materialize(corrections.join(seen, "correction_id", "left_anti"))
+        if corrections.isEmpty():
+            return
+        rivals = corrections.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
+
+    deciding = materialize(model.latest(rivals).where("is_new"))
+    targets = materialize(model.targets(deciding))
+    added = model.added_lines(deciding).select(*FACT_COLUMNS, "correction_id")
+    removed = lookup(gold.read(FACTS), targets, model.TARGET, "left_semi")
     months = months_in(removed.select(FACT_TIME).unionByName(added.select(FACT_TIME)), FACT_TIME)
+
     stored = gold.read(FACTS, months)
-    kept = lookup(stored, targets, targets.columns, "left_anti").select(*stored.columns)
+    kept = lookup(stored, targets, model.TARGET, "left_anti").select(*stored.columns)
+    rewritten = kept.unionByName(gather_months(added, FACT_TIME), allowMissingColumns=True)
     gold.commit(
         {
-            FACTS: ReplaceMonths(kept.unionByName(added, allowMissingColumns=True), FACT_TIME, months),
-            VALID_CORRECTIONS: Append(corrections.where(is_valid)),
-            INVALID_CORRECTIONS: Append(corrections.where(~is_valid)),
+            FACTS: ReplaceMonths(rewritten, FACT_TIME, months),
+            VALID_CORRECTIONS: Append(corrections.where(model.is_valid())),
+            INVALID_CORRECTIONS: Append(corrections.where(~model.is_valid())),
         }
     )
     log.info("Corrections rewrote %d months", len(months))
-
-
-def _deciding_corrections(gold: Layer, new: DataFrame) -> DataFrame:
-    """The new corrections that are the latest ever seen for their invoice and code."""
-    line = ["invoiceno", "stockcode"]
-    rivals = new.select(*line, "issued_at", "correction_id")
-    if VALID_CORRECTIONS in gold:
-        rivals = rivals.unionByName(gold.read(VALID_CORRECTIONS).select(*rivals.columns))
-    latest = F.max(F.struct("issued_at", "correction_id"))["correction_id"]
-    return new.join(rivals.groupBy(*line).agg(latest.alias("correction_id")), "correction_id", "left_semi")

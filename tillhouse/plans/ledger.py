@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from tillhouse.model.silver import clean
 from tillhouse.sources.layers import Append, Change, Layer, months_in
 from tillhouse.sources.scratch import materialize
 
+RECEIPT = ("line_id", "received_at")
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -20,14 +23,18 @@ class Ledger:
     """
 
     name: str
+    whole_lines: bool = False
+
+    def new_lines(self, layer: Layer, feed: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+        """The feed's clean lines that are not in the ledger, each once, with `line_id` and `received_at`.
 
-    def new_lines(self, layer: Layer, feed: DataFrame) -> DataFrame:
-        """The feed's clean lines that are not in the ledger, each once, with `line_id` and `received_at`."""
-        lines = clean(feed, carry=["line_id", "received_at"]).distinct()
+        The columns named in `without` are left out before the lines are shuffled.
+        """
+        lines = clean(feed, carry=RECEIPT).drop(*without).distinct()
         if layer.write_count(self.name):
             lines = lines.join(layer.read(self.name, months_in(feed, "received_at")), "line_id", "left_anti")
         return materialize(lines)
 
     def entry(self, lines: DataFrame) -> dict[str, Change]:
         """The change that records `lines` as taken in."""
-        return {self.name: Append(lines.select("line_id", "received_at"), by_month_of="received_at")}
+        return {self.name: Append(lines if self.whole_lines else lines.select(*RECEIPT), by_month_of="received_at")}

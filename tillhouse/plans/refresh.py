@@ -7,32 +7,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import cohorts, rfm
 from tillhouse.model.lines import dated
-from tillhouse.model.silver import clean
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import CUSTOMERS
-from tillhouse.sources.layers import Append, Layer, Replace
+from tillhouse.sources.layers import Append, Change, Layer, Replace
 from tillhouse.sources.scratch import materialize
 
 RETENTION, ACTIVE_MONTHS, SEGMENTS = "cohort_retention", "active_months", "customer_segments"
 CELL = ["cohort", "month_number"]
 
 
+def retention_tables(lines: DataFrame) -> dict[str, Change]:
+    """The changes that replace the retention table, and each customer's active months from which it is refreshed."""
+    months = materialize(cohorts.active_months(dated(lines)))
+    return {RETENTION: Replace(cohorts.with_retention_rate(_cell_counts(months))), ACTIVE_MONTHS: Replace(months)}
+
+
 def store_retention(gold: Layer, lines: DataFrame) -> None:
-    """Store the history's retention table and each customer's active months. Does nothing if that was done before."""
+    """Store the retention table of the history. Does nothing if that was done before."""
     if RETENTION not in gold:
-        months = materialize(cohorts.active_months(dated(lines)))
-        retention = cohorts.with_retention_rate(_cell_counts(months))
-        gold.commit({RETENTION: Replace(retention), ACTIVE_MONTHS: Replace(months)})
+        gold.commit(retention_tables(lines))
 
 
-def refresh_retention(gold: Layer, feed: DataFrame) -> DataFrame:
-    """Take the feed into the stored retention table, and return the cells that changed with old and new values.
+def refresh_retention(gold: Layer, lines: DataFrame) -> DataFrame:
+    """Take new clean lines into the stored retention table, and return the changed cells with old and new values.
 
     Only customers with a new active month are recounted: their old cells are taken off and their new ones added.
     That also covers a late line which moves a customer to an earlier cohort.
     """
     before = gold.read(RETENTION)
-    reported = materialize(cohorts.active_months(dated(clean(feed))))
+    reported = materialize(cohorts.active_months(dated(lines)))
     customers = reported.select("customer_id").distinct()
     known = materialize(lookup(gold.read(ACTIVE_MONTHS), customers, ["customer_id"], "left_semi"))
     added = materialize(reported.join(known, reported.columns, "left_anti"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import cohorts, rfm
 from tillhouse.model import gold, silver
@@ -58,9 +60,9 @@ def build_quarantine(house: Lakehouse, bronze: DataFrame) -> RowCounts:
     return reasons
 
 
-def build_gold(house: Lakehouse) -> RowCounts:
-    """Store the star schema of the stored silver table. Earlier incremental loads go with the old tables."""
-    tables = gold.star_schema(house.layer("silver").read(LINES))
+def build_gold(house: Lakehouse, lines: DataFrame | None = None) -> RowCounts:
+    """Store the star schema of clean `lines`, by default stored silver. Earlier merges go with the old tables."""
+    tables = gold.star_schema(house.layer("silver").read(LINES) if lines is None else lines)
     return _replace_layer(
         house.layer("gold"),
         {
@@ -86,6 +88,7 @@ def build_reports(house: Lakehouse) -> RowCounts:
 
 def _replace_layer(layer: Layer, tables: dict[str, Change]) -> RowCounts:
     layer.commit(tables, fresh=True)
-    counts = {name: layer.read(name).count() for name in tables}
+    sizes = (layer.read(name).agg(F.lit(name), F.count("*")) for name in tables)
+    counts = dict(reduce(DataFrame.union, sizes).collect())
     log.info("Rows written to %s: %s", layer.path, counts)
     return counts

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.model.silver import clean
 from tillhouse.plans import dimensions, facts, refresh
 from tillhouse.queries.inputs import clean_lines, lakehouse
 from tillhouse.sources.landing import invoice_corrections, invoice_feed
@@ -48,7 +49,7 @@ def cohort_retention_refresh(spark: SparkSession, data_dir: str, root: str | Non
     """The cells of the stored retention table that the feed changes."""
     gold = lakehouse(spark, root).layer("gold")
     refresh.store_retention(gold, clean_lines(spark, data_dir))
-    return refresh.refresh_retention(gold, invoice_feed(spark, data_dir))
+    return refresh.refresh_retention(gold, clean(invoice_feed(spark, data_dir)))
 
 
 def rfm_segment_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -76,8 +76,7 @@ def gold_star_schema_build(spark: SparkSession, data_dir: str, root: str | None
 def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build gold, publish the dashboard's tables from it, and list every number they show."""
     house = lakehouse(spark, root)
-    stages.build_silver(house, landing.invoice_lines(spark, data_dir))
-    stages.build_gold(house)
+    stages.build_gold(house, clean_lines(spark, data_dir))
     return dashboard.dashboard_figures(dashboard.refresh_dashboard(house))
 
 

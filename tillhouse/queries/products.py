@@ -71,6 +71,11 @@ def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFram
     return returns.match_to_purchases(facts(spark, data_dir))
 
 
+def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who were credited for more units of a product than they had bought."""
+    return returns.excess_returns(facts(spark, data_dir))
+
+
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products most often bought with each product, with confidence and lift."""
     return baskets.pair_affinity(facts(spark, data_dir))

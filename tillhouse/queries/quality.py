@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import gold, quality, silver
+from tillhouse.model import corrections, gold, quality, silver
 from tillhouse.queries.inputs import clean_lines, facts
 from tillhouse.sources import landing, workbooks
 
@@ -55,6 +55,11 @@ def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_outlier_lines(facts(spark, data_dir))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and revenue that the back office's corrections would restate in each month."""
+    return corrections.monthly_impact(facts(spark, data_dir), landing.invoice_corrections(spark, data_dir))
+
+
 def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the feed repeats lines and how late they come, per day of receipt."""
     return quality.feed_delivery_profile(landing.invoice_feed(spark, data_dir))

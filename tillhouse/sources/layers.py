@@ -6,8 +6,8 @@ table::
 
     gold/_commits/0000000002.json
     gold/dim_customers/v2-6f1c0a9b/part-....parquet
-    gold/fact_sales/v1-03be77d2/month=2024-11/part-....parquet
-    gold/fact_sales/v2-6f1c0a9b/month=2024-11/part-....parquet
+    gold/fact_sales/v1-03be77d2/month=2024-11-01/part-....parquet
+    gold/fact_sales/v2-6f1c0a9b/month=2024-11-01/part-....parquet
 
 A job that stops halfway leaves folders that no commit names, and readers never see them. No file is changed
 or deleted; `Layer.superseded_folders` lists what a retention policy may remove.
@@ -25,21 +25,24 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import month_label, month_of
+from tillhouse.functions.dates import month_of
 from tillhouse.sources import files
 from tillhouse.sources.landing import MissingInputError
 
 MONTH = "month"
-UNDATED = "undated"
+# What Spark calls the folder of the rows without a month.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for one table. `by_month_of` names a time column by which to split them into monthly folders."""
+    """New rows for one table. `by_month_of` names a time column by which to split them into monthly folders.
+
+    Writing does not shuffle: every task writes one file for each month that it holds. See `gather_months`.
+    """
 
     rows: DataFrame
     by_month_of: str | None = None
@@ -76,11 +79,12 @@ class ReplaceMonths(Change):
 def months_in(rows: DataFrame, time_column: str) -> list[str]:
     """The monthly folders into which `rows` fall. The calendar bounds the length of the list."""
     months = rows.select(month_of(time_column).alias(MONTH)).distinct()
-    return sorted(row[0] for row in months.select(_folder_month(MONTH)).collect())
+    return sorted(row[0] or UNDATED for row in months.select(months[MONTH].cast("string")).collect())
 
 
-def _folder_month(time_column: str) -> Column:
-    return F.coalesce(month_label(time_column), F.lit(UNDATED))
+def gather_months(rows: DataFrame, time_column: str) -> DataFrame:
+    """Shuffle rows that would otherwise leave many tiny files. A busy month is split over several tasks."""
+    return rows.withColumn(MONTH, month_of(time_column)).hint("rebalance", MONTH).drop(MONTH)
 
 
 def month_of_folder(folder: str) -> str | None:
@@ -159,7 +163,8 @@ class Layer:
         for name, table in self._tables.items():
             pieces = Counter(month_of_folder(folder) for folder in table["folders"])
             if months := [month for month, count in pieces.items() if count > max_pieces]:
-                changes[name] = ReplaceMonths(self.read(name, months), table["by_month_of"], months)
+                rows, time = self.read(name, months), table["by_month_of"]
+                changes[name] = ReplaceMonths(gather_months(rows, time), time, months) if time else Replace(rows)
         if changes:
             self.commit(changes)
 
@@ -180,9 +185,7 @@ class Layer:
         if change.by_month_of is None:
             change.rows.write.parquet(target)
             return [folder]
-        # Rebalancing splits a busy month over many tasks and packs quiet months into few files.
-        dated = change.rows.withColumn(MONTH, _folder_month(change.by_month_of)).hint("rebalance", MONTH)
-        dated.write.partitionBy(MONTH).parquet(target)
+        change.rows.withColumn(MONTH, month_of(change.by_month_of)).write.partitionBy(MONTH).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if name.startswith(f"{MONTH}=")]
 
     def _latest_version(self) -> int:

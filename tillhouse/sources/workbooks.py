@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from tillhouse.functions.money import finite, round_to
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffle_tasks
 from tillhouse.sources import schemas, xlsx
 from tillhouse.sources.landing import require_path
 from tillhouse.sources.scratch import materialize
@@ -51,7 +51,8 @@ def decode(workbooks: DataFrame, file_id: str = "file_name") -> DataFrame:
     contents = workbooks.select(file_id, "file_bytes")
     if not contents.isStreaming:
         # Decoding costs about a hundred times as much per byte as a shuffle, so the files are evened out first.
-        contents = contents.hint("rebalance", file_id)
+        tasks = max(contents.rdd.getNumPartitions(), shuffle_tasks(contents.sparkSession))
+        contents = contents.repartition(tasks, file_id)
     return contents.mapInArrow(decoder, rows).select(file_id, "status", "sheet_row", *columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.layers import Append, Change, Layer, Replace
+from tillhouse.sources.layers import Append, Change, Layer, Replace, gather_months
 
 WRITES_BEFORE_COMPACTION = 32
 
@@ -19,7 +19,7 @@ def append_or_compact(
 ) -> dict[str, Change]:
     """Append `rows`. Once the table is in many pieces, rewrite it as `compact` of all its rows instead."""
     if layer.write_count(name) < WRITES_BEFORE_COMPACTION:
-        return {name: Append(rows, by_month_of)}
+        return {name: Append(gather_months(rows, by_month_of) if by_month_of else rows, by_month_of)}
     return {name: Replace(compact(layer.read(name).unionByName(rows)), by_month_of)}
 
 
