@@ -111,10 +111,10 @@ def members_of(spark, baskets):
     return frame(spark, rows, "basket long, item string")
 
 
-@pytest.mark.parametrize("narrow", [0, 8, 39, 1000])
-def test_top_partners_are_exact_whichever_baskets_count_as_wide(spark, monkeypatch, narrow):
-    monkeypatch.setattr(cooccurrence, "STRIPES_PER_PIECE", 15)
-    monkeypatch.setattr(cooccurrence, "ITEMS_PER_PIECE", 8)
+@pytest.mark.parametrize(("narrow", "group_size"), [(0, 90), (8, 90), (8, 9000), (39, 600), (39, 9000), (1000, 600)])
+def test_top_partners_are_exact_whichever_baskets_count_as_wide(spark, monkeypatch, narrow, group_size):
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_GROUP", group_size)
+    monkeypatch.setattr(cooccurrence, "ROWS_PER_BLOCK", 40)
     baskets = [set(basket) for basket in random_baskets(narrow)]
     holding = Counter(item for basket in baskets for item in basket)
     partners = defaultdict(list)

@@ -1,14 +1,12 @@
 """Each item's most frequent partners in baskets of any size, counted exactly and without a row per pair.
 
 *Narrow* baskets, which are nearly all, are counted as stripes (Lin and Dyer, "Data-Intensive Text Processing with
-MapReduce", 2010): an item is shuffled with the array of the items after it in the basket, and the arrays are tallied
-in NumPy. Only pairs that are frequent enough come back to Spark.
-
-That work is quadratic in a basket's size, so *wide* baskets take another way. The narrow counts give each item a
-*bar* that a partner must reach to be among its best. The few pairs that could still reach it are checked against
-bitmaps of the wide baskets. Partners met in wide baskets alone are found by prefix filtering (Chaudhuri, Ganti and
-Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006): such a partner shares at least `bar` of
-the item's wide baskets, so the `bar - 1` widest of them never have to be opened.
+MapReduce", 2010). The items are dealt into groups, and a basket is shuffled as one array to each group that owns any
+of its items. The group tallies the arrays in NumPy and returns only the best partners of the items that it owns.
+
+That work is quadratic in a basket's size, so *wide* baskets are kept out of it. An item's wide baskets can add no more
+than their number, its *slack*, to any count. The partners that come within the slack of a place are kept as
+candidates, and their counts are completed from bitmaps of the wide baskets.
 """
 
 from __future__ import annotations
@@ -17,22 +15,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.operators.joins import lookup, shuffle_tasks, spread
-from tillhouse.operators.ordering import top_per_group, with_rank
+from tillhouse.operators.joins import lookup, shuffle_tasks
+from tillhouse.operators.ordering import top_per_group
 from tillhouse.sources.scratch import materialize
 
 # The most rows that a narrow basket has.
-NARROW_BASKET = 2_000
-# One group tallies about this many partners, and at most about this many stripes of any one item.
-PARTNERS_PER_GROUP = 500_000
-STRIPES_PER_PIECE = 20_000
-# A wide basket that has to be opened is joined in pieces of about this many items.
-ITEMS_PER_PIECE = 200
+NARROW_BASKET = 10_000
+# The arrays that one group receives hold about this many items at most.
+ITEMS_PER_GROUP = 8_000_000
+# Wide baskets that have to be searched are cut into blocks, which hold about this many of their rows.
+ROWS_PER_BLOCK = 200_000
 
 
 def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int = NARROW_BASKET) -> DataFrame:
@@ -41,134 +36,122 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int =
     Columns: `item`, `rank`, `partner`, `shared`, and the counts `item_baskets`, `partner_baskets` and `all_baskets`.
     Repeated rows count once, and ties go to the smaller partner. `narrow` affects the cost only, never the result.
     """
-    rows, is_wide = F.col("count"), F.col("count") > narrow
     sizes = materialize(members.groupBy("basket").count())
-    all_baskets, wide_baskets, narrow_pairs = sizes.agg(
-        F.count("*"), F.count_if(is_wide), sum_or_zero(F.when(~is_wide, rows * (rows - 1) / 2))
-    ).first()
-    # Ids in item order keep the tie-break and are much cheaper to count than texts.
-    common = members.groupBy("item").count().where(rows >= min_shared).orderBy("item")
-    names = materialize(common.select("item", F.monotonically_increasing_id().alias("id")))
-    members = lookup(members, names, ["item"]).drop("item")
+    is_wide = F.col("count") > narrow
+    width = F.when(~is_wide, F.col("count").cast("double"))
+    totals = sizes.agg(F.count("*"), F.count_if(is_wide), F.max(width), F.sum(width), F.sum(width * width)).first()
+    all_baskets, wide_baskets, widest, lines, pairs = (total or 0 for total in totals)
 
-    wide = None
     if wide_baskets:
         numbers = sizes.where(is_wide).orderBy("basket").withColumn("wide_no", F.monotonically_increasing_id())
         members = lookup(members, numbers.drop("count"), ["basket"], "left")
-        wide = materialize(members.select("wide_no", "id").dropna().distinct())
-        members = members.where(F.isnull("wide_no"))
-    contents = materialize(members.groupBy("basket").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids"))
-    items = materialize(_count_baskets(contents, wide).join(names, "id"))
-
-    counts = _count_narrow(contents, items, min_shared, narrow_pairs)
-    if wide is not None:
-        counts = _add_wide(counts, wide, _bars(counts, items, limit, min_shared), limit)
+    wide_count = F.count_distinct("wide_no") if wide_baskets else F.lit(0)
+    common = members.groupBy("item").agg(F.count("*").alias("lines"), wide_count.alias("wide_count"))
+    common = materialize(common.where(F.col("lines") >= min_shared))
+    # Ids in item order keep the tie-break and are much cheaper to count than texts.
+    items = materialize(common.orderBy("item").withColumn("id", F.monotonically_increasing_id()))
+    members = lookup(members, items, ["item"])
 
-    best = lookup(_best(counts, limit, min_shared), items, ["id"]).withColumnRenamed("baskets", "item_baskets")
-    partners = items.select("id", "item", "baskets").toDF("other", "partner", "partner_baskets")
+    stripes = _stripes(members.where(F.isnull("wide_no")) if wide_baskets else members, widest, lines, pairs)
+    counts = _add_up(_tally(stripes, limit, min_shared))
+    if wide_baskets:
+        wide = materialize(members.select("wide_no", "id", "wide_count").dropna().distinct())
+        counts = _add_wide(counts, wide, limit, min_shared)
+    is_own, is_frequent = F.col("id") == F.col("other"), F.col("shared") >= min_shared
+    counts = materialize(counts.where(is_own | is_frequent))
+
+    named = materialize(counts.where(is_own).join(items, "id").select("id", "item", F.col("shared").alias("baskets")))
+    best = lookup(_best(counts, limit).withColumnsRenamed({"id": "owner", "other": "id"}), named, ["id"]).drop("id")
+    best = best.withColumnsRenamed({"item": "partner", "baskets": "partner_baskets", "owner": "id"})
     return (
-        lookup(best, partners, ["other"])
-        .select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")
+        lookup(best, named, ["id"])
+        .select("item", "rank", "partner", "shared", F.col("baskets").alias("item_baskets"), "partner_baskets")
         .withColumn("all_baskets", F.lit(all_baskets))
     )
 
 
-def _count_baskets(contents: DataFrame, wide: DataFrame | None) -> DataFrame:
-    """Each item's `baskets`, and the `wide_count` among them."""
-    places = contents.select(F.explode("ids").alias("id"), F.lit(None).cast("long").alias("wide_no"))
-    if wide is not None:
-        places = places.unionByName(wide)
-    return places.groupBy("id").agg(F.count("*").alias("baskets"), F.count("wide_no").alias("wide_count"))
+def _stripes(members: DataFrame, widest: float, lines: float, pairs: float) -> DataFrame:
+    """One row per narrow basket and `group`: the `owners` that the group counts for, and all items as `partners`."""
+    # The groups together get no more items than there are pairs, and none gets more than there are lines.
+    needed = math.ceil(pairs / ITEMS_PER_GROUP) if lines > ITEMS_PER_GROUP else 1
+    groups = max(needed, shuffle_tasks(members.sparkSession))
+    # A best seller is dealt out in pieces. None of them knows a total, so each gets the slack to report every partner.
+    pieces = F.ceil(F.least(F.col("lines") * widest, F.lit(lines)) / ITEMS_PER_GROUP)
+    slack = F.when(pieces > 1, F.col("lines")).otherwise(F.col("wide_count"))
+    group = F.pmod(F.xxhash64("id", F.pmod(F.xxhash64("basket"), pieces)), F.lit(groups)).cast("int")
 
+    contents = members.groupBy("basket").agg(
+        F.collect_list(F.struct("id", slack.alias("slack"), group.alias("group"))).alias("items")
+    )
+    return (
+        contents.withColumn("partners", F.array_distinct("items.id"))
+        .withColumn("group", F.explode(F.array_distinct("items.group")))
+        .select("group", F.filter("items", lambda item: item["group"] == F.col("group")).alias("owners"), "partners")
+    )
 
-def _best(counts: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    frequent = counts.where(F.col("shared") >= min_shared)
-    return top_per_group(frequent, "rank", limit, [F.desc("shared"), "other"], within=["id"])
 
+def _tally(stripes: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """The stripes `shared` by each owner (`id`) with itself and with every `other` that could be among its best."""
 
-def _count_narrow(contents: DataFrame, items: DataFrame, min_shared: int, pairs: float) -> DataFrame:
-    """Narrow baskets `shared` by `id` and `other`, and the `slack`: the most that wide baskets could add."""
+    def count_group(group: pa.Table) -> pa.Table:
+        partners, owners = group["partners"].combine_chunks(), group["owners"].combine_chunks()
+        places = pa.Table.from_struct_array(owners.flatten()).append_column("row", owners.value_parent_indices())
+        owned = places.group_by(["id", "slack"], use_threads=False).aggregate([("row", "distinct")])
+        found = []
+        for owner, slack, rows in zip(owned["id"].to_numpy(), owned["slack"].to_numpy(), owned["row_distinct"]):
+            others, shared = np.unique(partners.take(rows.values).flatten().to_numpy(), return_counts=True)
+            best = np.flatnonzero((shared + slack >= min_shared) & (others != owner))
+            best = best[np.argsort(-shared[best], kind="stable")]
+            if len(best) > limit:
+                best = best[shared[best] + slack >= shared[best[limit - 1]]] if slack else best[:limit]
+            found += [[[owner], [owner], [len(rows)]], [np.full(len(best), owner), others[best], shared[best]]]
+        return pa.table(list(np.hstack(found)), names=["id", "other", "shared"])
 
-    def tally(stripes: pa.Table) -> pa.Table:
-        _, first_stripe, owner_no = np.unique(stripes["id"].to_numpy(), return_index=True, return_inverse=True)
-        partners = pc.list_flatten(stripes["partners"]).combine_chunks().dictionary_encode()
-        owners = np.repeat(owner_no, pc.list_value_length(stripes["partners"]).to_numpy())
-        cells, shared = np.unique(owners * len(partners.dictionary) + partners.indices.to_numpy(), return_counts=True)
-        owners, others = np.divmod(cells, len(partners.dictionary))
-        keep = shared >= stripes["needed"].to_numpy()[first_stripe[owners]]
-        counts = stripes.select(["id", "slack"]).take(first_stripe[owners[keep]])
-        return counts.append_column("other", partners.dictionary.take(others[keep])).append_column(
-            "shared", pa.array(shared[keep])
-        )
+    # Hashing would give some tasks several groups and others none.
+    dealt = stripes.repartitionById(shuffle_tasks(stripes.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(count_group, "id long, other long, shared long")
 
-    # A best seller is tallied in several pieces. None of them knows a pair's total, so each reports every pair.
-    pieces = F.ceil(F.col("baskets") / STRIPES_PER_PIECE)
-    needed = F.when(pieces > 1, 1).otherwise(min_shared - F.col("wide_count"))
-    plans = items.select("id", pieces.alias("pieces"), F.col("wide_count").alias("slack"), needed.alias("needed"))
 
-    firsts = contents.withColumn("basket_no", F.monotonically_increasing_id()).select(
-        "*", F.posexplode(F.slice("ids", 1, F.size("ids") - 1)).alias("place", "id")
-    )
-    stripes = firsts.select("id", "basket_no", F.slice("ids", F.col("place") + 2, F.size("ids")).alias("partners"))
-    groups = max(math.ceil(pairs / PARTNERS_PER_GROUP), 4 * shuffle_tasks(contents.sparkSession))
-    group = F.pmod(F.xxhash64("id", F.col("basket_no") % F.col("pieces")), F.lit(groups))
-    grouped = lookup(stripes, plans, ["id"]).select(group.alias("group"), "id", "slack", "needed", "partners")
-    counts = materialize(
-        spread(grouped, "group")
-        .groupBy("group")
-        .applyInArrow(tally, "id long, slack long, other long, shared long")
-        .groupBy("id", "other", "slack")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") + F.col("slack") >= min_shared)
-    )
-    return counts.unionByName(counts.toDF("other", "id", "slack", "shared"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("id", "other").agg(F.sum("shared").alias("shared"))
 
 
-def _bars(counts: DataFrame, items: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """Each item's `bar` and `wide_count`."""
-    last_places = _best(counts, limit, min_shared).where(F.col("rank") == limit)
-    bar = F.coalesce("shared", F.lit(min_shared)).alias("bar")
-    return materialize(items.join(last_places, "id", "left").select("id", bar, "wide_count"))
+def _best(counts: DataFrame, limit: int) -> DataFrame:
+    others = counts.where(F.col("id") != F.col("other"))
+    return top_per_group(others, "rank", limit, [F.desc("shared"), "other"], within=["id"])
 
 
-def _add_wide(counts: DataFrame, wide: DataFrame, bars: DataFrame, limit: int) -> DataFrame:
-    """Full counts for every pair that can reach its item's bar."""
-    hopeful = lookup(counts, bars, ["id"]).where(F.col("shared") + F.col("slack") >= F.col("bar"))
-    candidates = hopeful.select("id", "other", "shared")
-    if not bars.where(F.col("wide_count") >= F.col("bar")).isEmpty():
-        met = _met_in_wide(lookup(wide, bars, ["id"]), limit).withColumn("shared", F.lit(0))
-        candidates = candidates.unionByName(met).groupBy("id", "other").agg(F.max("shared").alias("shared"))
-    candidates = materialize(candidates)
+def _add_wide(counts: DataFrame, wide: DataFrame, limit: int, min_shared: int) -> DataFrame:
+    """Complete the narrow counts, and add the partners that are met in wide baskets alone."""
+    regulars = wide.where(F.col("wide_count") >= min_shared)
+    if rows := regulars.count():
+        met = _best(_tally(_blocks(regulars, rows, limit), limit, min_shared), limit).select("id", "other")
+        met = met.union(regulars.select("id", "id")).withColumn("shared", F.lit(0))
+        counts = _add_up(counts.unionByName(met))
+    counts = materialize(counts)
 
     # One row per item and 64 wide baskets, so that any number of them spreads over many tasks.
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("wide_no") % 64).cast("int"))
     bitmaps = materialize(wide.groupBy("id", F.shiftright("wide_no", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
-    probes = lookup(bitmaps, candidates, ["id"])
-    overlaps = lookup(probes, bitmaps.toDF("other", "word", "other_bits"), ["other", "word"]).select(
-        "id", "other", F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared")
-    )
-    return candidates.unionByName(overlaps).groupBy("id", "other").agg(F.sum("shared").alias("shared"))
+    probes = lookup(lookup(counts, bitmaps, ["id"]), bitmaps.toDF("other", "word", "other_bits"), ["other", "word"])
+    overlaps = probes.select("id", "other", F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared"))
+    return _add_up(counts.unionByName(overlaps))
 
 
-def _met_in_wide(wide: DataFrame, limit: int) -> DataFrame:
-    """Pairs that might reach the bar through wide baskets alone."""
-    wide = materialize(lookup(wide, wide.groupBy("wide_no").agg(F.count("*").alias("width")), ["wide_no"]))
-    seekers = wide.where(F.col("wide_count") >= F.col("bar"))
-    ranked = with_rank(seekers, "by_width", [F.desc("width"), "wide_no"], within=["id"])
-    opened = ranked.where(F.col("by_width") >= F.col("bar"))
-
+def _blocks(wide: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Wide baskets as stripes, with a `group` for each block of owners and block of partners."""
     # Items in the very same wide baskets tie as partners, so only the smallest of them can win a place.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "wide_no")) for seed in (1, 2)))
     twins = wide.groupBy("id").agg(fingerprint.alias("fingerprint"))
     eligible = lookup(wide, top_per_group(twins, "place", limit + 1, ["id"], ["fingerprint"]).select("id"), ["id"])
 
-    pieces = F.ceil(F.col("width") / ITEMS_PER_PIECE)
-    partners = eligible.select(
-        "wide_no", F.pmod(F.xxhash64("id"), pieces).alias("piece"), F.col("id").alias("other"), "wide_count"
-    )
-    return (
-        opened.select("id", "bar", "wide_no", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
-        .join(partners, ["wide_no", "piece"])
-        .where((F.col("other") != F.col("id")) & (F.col("wide_count") >= F.col("bar")))
-        .select("id", "other")
-    )
+    blocks = max(math.ceil(rows / ROWS_PER_BLOCK), math.isqrt(4 * shuffle_tasks(wide.sparkSession)))
+
+    def cut(side: DataFrame, content: Column, own_block: str, other_block: str) -> DataFrame:
+        parts = side.groupBy("wide_no", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(own_block)).agg(content)
+        return parts.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    owners = cut(wide, F.collect_list(F.struct("id", F.lit(0).alias("slack"))).alias("owners"), "row", "column")
+    partners = cut(eligible, F.collect_list("id").alias("partners"), "column", "row")
+    cells = owners.join(partners.hint("merge"), ["wide_no", "row", "column"])
+    return cells.select((F.col("row") * blocks + F.col("column")).cast("int").alias("group"), "owners", "partners")

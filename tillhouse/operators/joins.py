@@ -47,13 +47,13 @@ def lookup(
 
     def with_splits(side: DataFrame) -> DataFrame:
         # Matching by hash covers a hot null key too, and keeps the broadcast rows at a fixed width.
-        return side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left").fillna({"_splits": 1})
+        hashed = side.withColumn("_key_hash", F.xxhash64(*on))
+        return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash").fillna({"_splits": 1})
 
     # Dealing by input partition also spreads rows that are exact copies, and a retried task deals alike.
     dealt = with_splits(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_splits")))
     copied = with_splits(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
-    copied = copied.drop("_key", "_splits").hint("merge")
-    return dealt.drop("_key", "_splits").join(copied, [*on, "_salt"], how).drop("_salt")
+    return dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -91,9 +91,9 @@ def _width(value: Column, data_type: DataType) -> Column:
 
 
 def _hot_keys(key_weights: DataFrame, on: list[str]) -> DataFrame:
-    weights = materialize(key_weights.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("weight").alias("weight")))
+    weights = materialize(key_weights.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.sum("weight").alias("weight")))
     shares = F.try_divide(F.col("weight"), weights.agg(F.sum("weight")).scalar()) * SHARES
     # More splits than tasks would only add copies.
     tasks = shuffle_tasks(weights.sparkSession)
-    splits = weights.select("_key", F.least(F.ceil(shares), F.lit(tasks)).cast("int").alias("_splits"))
+    splits = weights.select("_key_hash", F.least(F.ceil(shares), F.lit(tasks)).cast("int").alias("_splits"))
     return materialize(splits.where(F.col("_splits") > 1))
