@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import at, frame, line
 from tillhouse.analytics import cohorts, kpis, products, rfm
-from tillhouse.model import gold, silver
+from tillhouse.model import gold, quality, silver
 from tillhouse.sources.scratch import materialize
 
 LINES = [
@@ -82,6 +82,18 @@ def test_product_dimension(star):
     assert rows_of(gold.audit(star)) == [(6, 4, 13)]
 
 
+def test_integrity_checks_find_doubled_and_missing_keys(star):
+    customers, catalogue = star.dim_customers, star.dim_products
+    broken = star._replace(
+        dim_customers=customers.where("customer_id != 2").union(customers.where("customer_id = 1")),
+        dim_products=catalogue.where("stock_code != 'B'"),
+    )
+    assert_same_rows(
+        quality.integrity_checks(broken).where("NOT passed").drop("passed"),
+        [("customer_key", 6, 2), ("fact_customer", 13, 2), ("fact_product", 13, 5), ("product_name", 3, 1)],
+    )
+
+
 def test_headline_figures_are_net_of_returns(star):
     assert rows_of(kpis.sales_kpis(star.fact_sales)) == [(206.0, 12, 6, 17.17)]
 

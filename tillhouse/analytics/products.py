@@ -29,9 +29,9 @@ def code_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
     return coded(lines).groupBy(*keys, "stock_code").agg(*sums)
 
 
-def with_product_name(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each stock code's `product_name`; null for a code that the dimension lacks."""
-    return lookup(rows, products.select("stock_code", "product_name"), ["stock_code"], "left")
+def with_product_name(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `product_name` to `code_totals`, in which no code is hot; null for a code that the dimension lacks."""
+    return totals.join(products.select("stock_code", "product_name"), "stock_code", "left")
 
 
 def leaderboards(named_totals: DataFrame, within: Sequence[str], limit: int) -> DataFrame:
@@ -75,7 +75,7 @@ def top_products_by_segment(fact: DataFrame, products: DataFrame, segments: Data
     The ranking needs only sums. Distinct customers, which are far dearer, are counted afterwards for the winners.
     """
     segments = materialize(segments.select("customer_id", "customer_segment"))
-    totals = code_totals(lookup(fact, segments, ["customer_id"]), "customer_segment")
+    totals = code_totals(lookup(coded(fact), segments, ["customer_id"]), "customer_segment")
     named = materialize(with_product_name(totals, products))
     best = materialize(leaderboards(named, ["customer_segment"], limit))
 
@@ -85,7 +85,7 @@ def top_products_by_segment(fact: DataFrame, products: DataFrame, segments: Data
     winners = named.select("stock_code", name).join(places, "name", "left_semi").distinct()
     buyers = lookup(fact, winners, ["stock_code"]).select("customer_id", "name").distinct()
     return (
-        lookup(buyers, segments, ["customer_id"])
+        buyers.join(segments, "customer_id")
         .join(places, ["customer_segment", "name"])
         .groupBy(*best.columns)
         .agg(F.count("*").alias("customer_count"))
@@ -157,11 +157,11 @@ def identity_groups(silver: DataFrame) -> DataFrame:
     named = listings.where(F.col("product_description") != "")
     # Linking each code to the first code of a description connects them all without pairing them.
     shared = named.groupBy("product_description").agg(F.min("stock_code").alias("first"), F.count("*").alias("codes"))
-    links = lookup(named, shared.where(F.col("codes") > 1), ["product_description"]).select("stock_code", "first")
+    links = lookup(named, shared.where(F.col("codes") > 1), ["product_description"], weight="codes")
 
-    followers = connected_components(links).toDF("stock_code", "group_code")
+    followers = connected_components(links.select("stock_code", "first")).toDF("stock_code", "group_code")
     sizes = followers.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     codes = listings.select("stock_code").distinct().join(followers, "stock_code", "left")
     grouped = codes.withColumn("group_code", F.coalesce("group_code", "stock_code"))
-    sized = lookup(grouped, sizes, ["group_code"], "left").fillna({"group_size": 1})
+    sized = lookup(grouped, sizes, ["group_code"], "left", weight="group_size").fillna({"group_size": 1})
     return sized.select("stock_code", "group_code", "group_size")

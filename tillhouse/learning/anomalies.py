@@ -64,12 +64,13 @@ def _with_deviations(rows: DataFrame, peers: Sequence[str], signals: Sequence[st
     The row is taken out of its group's moments first, so an extreme value cannot make itself look usual.
     """
     moments = rows.groupBy(*peers).agg(
+        F.count("*").alias("peers"),
         *(
             F.struct(
                 F.count(signal).alias("rows"), F.avg(signal).alias("mean"), F.var_pop(signal).alias("variance")
             ).alias(f"usual_{signal}")
             for signal in signals
-        )
+        ),
     )
     deviations = {}
     for signal in signals:
@@ -81,4 +82,4 @@ def _with_deviations(rows: DataFrame, peers: Sequence[str], signals: Sequence[st
         # Without a floor, a small discount on a product with one long-standing price would top the list.
         spread = F.greatest(F.sqrt(variance), F.lit(PRIOR_SPREAD[signal] / 2))
         deviations[f"{signal}_deviation"] = F.coalesce(F.rint(1e3 * F.abs(from_others) / spread) / 1e3, F.lit(0.0))
-    return lookup(rows, moments, peers, "left").withColumns(deviations)
+    return lookup(rows, moments, peers, "left", weight="peers").withColumns(deviations)

@@ -35,9 +35,9 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
     words = F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"\p{L}{2,}+"), 0))
     in_names = products.select("stock_code", F.explode(words).alias("word"))
     vocabulary = in_names.groupBy("word").count().where(F.col("count") >= min_products)
-    # Numbers in word order are cheaper to count than the words.
-    vocabulary = vocabulary.orderBy("word").select("word", F.monotonically_increasing_id().alias("word_no"))
-    in_names = materialize(lookup(in_names, vocabulary, ["word"]))
+    # Numbers are cheaper to count than the words.
+    vocabulary = vocabulary.withColumn("word_no", F.monotonically_increasing_id())
+    in_names = materialize(lookup(in_names, vocabulary, ["word"], weight="count").drop("count"))
 
     best = F.max(F.struct("cohesion", "word"))
     by_name = materialize(
@@ -64,22 +64,26 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
 def _word_cohesion(members: DataFrame, in_names: DataFrame) -> DataFrame:
     """The words whose products meet in baskets more often than their share of all purchases would explain."""
     # A huge basket is dealt out into random parts, each of which is a fair picture of it and fits one task.
-    parts = F.ceil(F.col("count") / LINES_PER_PART).alias("parts")
-    huge = members.groupBy("basket").count().where(F.col("count") > LINES_PER_PART).select("basket", parts)
-    part = F.xxhash64("basket", F.pmod(F.xxhash64("stock_code"), F.coalesce("parts", F.lit(1))))
+    huge = members.groupBy("basket").count().where(F.col("count") > LINES_PER_PART)
+    parts = F.coalesce(F.ceil(F.col("count") / LINES_PER_PART), F.lit(1))
+    part = F.xxhash64("basket", F.pmod(F.xxhash64("stock_code"), parts))
     names = in_names.groupBy("stock_code").agg(F.collect_list("word_no").alias("words"))
-    lines = lookup(lookup(members, huge, ["basket"], "left"), names, ["stock_code"], "left")
+    lines = lookup(lookup(members, huge, ["basket"], "left", weight="count"), names, ["stock_code"], "left")
     contents = (
         lines.groupBy(part.alias("part"))
         .agg(F.collect_set(F.struct("stock_code", "words")).alias("products"))
         .where(F.size("products") > 1)
     )
-    # Grouping by part again needs no shuffle. The null word counts all purchases.
-    words = F.flatten(F.transform("products", lambda product: F.coalesce(product["words"], F.array())))
+    # Sorted, a part's words form runs, whose lengths are their counts. The null word past the last run stands for all.
+    edges = F.filter(
+        F.sequence(F.lit(0), F.size("words")), lambda place: ~F.get("words", place).eqNullSafe(F.get("words", place - 1))
+    )
     carriers = (
-        contents.withColumn("word_no", F.explode(F.array_append(words, F.lit(None).cast("long"))))
-        .groupBy("part", F.size("products").alias("width"), "word_no")
-        .count()
+        contents.select(F.size("products").alias("width"), F.array_compact("products.words").alias("names"))
+        .withColumn("words", F.sort_array(F.flatten("names")))
+        .withColumn("edges", edges)
+        .select("*", F.posexplode_outer("edges").alias("run", "start"))
+        .withColumns({"word_no": F.get("words", "start"), "count": F.get("edges", F.col("run") + 1) - F.col("start")})
     )
     # For each purchase, the share of the rest of its basket that has the word, in millionths that add up exactly.
     alike = F.rint(1e6 * F.col("count") * (F.col("count") - 1) / (F.col("width") - 1))

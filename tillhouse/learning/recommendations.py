@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.baskets import basket_members
 from tillhouse.functions.dates import day_of
 from tillhouse.model.lines import coded, purchases
 from tillhouse.operators.cooccurrence import top_partners
@@ -41,40 +42,32 @@ class Recommender:
         self._history = history
         self._offers = offers
         owned = materialize(history.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines")))
-        chart = with_rank(owned.groupBy("stock_code").count(), "place", [F.desc("count"), "stock_code"])
-        self._chart = materialize(chart.drop("count"))
-        self._owned = with_rank(self._placed(owned), "own_no", ["place"], within=["customer_id"])
+        buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+        self._chart = materialize(with_rank(buyers, "place", [F.desc("buyers"), "stock_code"]))
+        self._owned = materialize(self._in_chart(owned, "stock_code").select(*OFFER, "lines"))
         self._popular = materialize(self._popular_offers())
 
     def recommend(self) -> DataFrame:
         """The offers by `recommendation_rank`. Popular products fill the places for which there are no votes."""
-        members = self._placed(self._history).select("invoice_no", "place").toDF("basket", "item").dropna()
-        # Votes are whole numbers so that they add up alike in any order.
-        confidence = F.ceil(10_000 * F.col("shared") / F.col("item_baskets"))
-        neighbours = (
-            top_partners(members, NEIGHBOURS, MIN_SHARED)
-            .groupBy(F.col("item").alias("place"))
-            .agg(F.collect_list(F.struct("partner", confidence.alias("confidence"))).alias("neighbours"))
-        )
         votes = (
-            lookup(self._owned, neighbours, ["place"])
-            .select("customer_id", "lines", F.inline("neighbours").alias("place", "confidence"))
+            lookup(self._owned, self._neighbours(), ["place"], weight="buyers")
+            .select("customer_id", "lines", F.inline("neighbours"))
             .select(*OFFER, (F.col("lines") * F.col("confidence")).alias("votes"))
         )
         candidates = (
             votes.unionByName(self._popular, allowMissingColumns=True)
-            .unionByName(self._owned.select(*OFFER, "own_no"), allowMissingColumns=True)
+            .unionByName(self._owned, allowMissingColumns=True)
             .groupBy(*OFFER)
-            .agg(F.sum("votes").alias("votes"), F.count("own_no").alias("owned"))
+            .agg(F.sum("votes").alias("votes"), F.count("lines").alias("owned"))
             .where(F.col("owned") == 0)
         )
         best_first = [F.desc_nulls_last("votes"), "place"]
         ranked = top_per_group(candidates, "recommendation_rank", self._offers, best_first, within=["customer_id"])
-        return lookup(ranked, self._chart, ["place"]).select("customer_id", "recommendation_rank", "stock_code")
+        return self._in_chart(ranked, "place").select("customer_id", "recommendation_rank", "stock_code")
 
     def quality(self, recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
         """One row: how many recommendations were bought later, and how many offers of popular products were."""
-        popular = lookup(self._popular, self._chart, ["place"])
+        popular = self._in_chart(self._popular, "place")
         bought = later_purchases.select("customer_id", "stock_code").distinct()
         return (
             recommendations.unionByName(popular, allowMissingColumns=True)
@@ -82,8 +75,21 @@ class Recommender:
             .agg(F.count("recommendation_rank").alias("hits"), F.count("place").alias("popular_hits"))
         )
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._chart, ["stock_code"]).drop("stock_code")
+    def _in_chart(self, rows: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, self._chart, [key], weight="buyers")
+
+    def _neighbours(self) -> DataFrame:
+        """The model: for each place, the places that it votes for and how strongly."""
+        # Votes are whole numbers so that they add up alike in any order.
+        confidence = F.ceil(10_000 * F.col("shared") / F.col("item_baskets")).alias("confidence")
+        partners = top_partners(basket_members(self._history), NEIGHBOURS, MIN_SHARED)
+        return (
+            self._in_chart(partners.withColumnRenamed("partner", "stock_code"), "stock_code")
+            .groupBy(F.col("item").alias("stock_code"))
+            .agg(F.collect_list(F.struct("place", confidence)).alias("neighbours"))
+            .join(self._chart, "stock_code")
+            .drop("stock_code")
+        )
 
     def _popular_offers(self) -> DataFrame:
         """The first places of the chart that each customer has not bought; they can lie beyond its end.
@@ -92,5 +98,6 @@ class Recommender:
         """
         unbought_above = F.col("place") - F.col("own_no")
         places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
-        free = self._owned.groupBy("customer_id").agg(places.alias("places"))
+        numbered = with_rank(self._owned.select(*OFFER), "own_no", ["place"], within=["customer_id"])
+        free = numbered.groupBy("customer_id").agg(places.alias("places"))
         return free.select("customer_id", F.explode("places").alias("place"))

@@ -20,6 +20,8 @@ from tillhouse.operators.ordering import fold_in_order, total
 from tillhouse.sources import schemas
 from tillhouse.sources.scratch import materialize
 
+# Names of checks, each with the condition under which a row fails it.
+Checks = Mapping[str, Column]
 # The classes of a feed line's delay, with the most minutes that each allows.
 DELAY_CLASSES = {"within_hour": 60, "within_day": MINUTES_PER_DAY, "within_30_days": 30 * MINUTES_PER_DAY}
 
@@ -84,50 +86,45 @@ def layer_reconciliation(bronze: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def integrity_checks(gold: StarSchema) -> DataFrame:
-    """Nine checks of the star schema's keys, links and required values, with the number of rows that fail each.
-
-    The fact table is reduced to counts per key before it meets a dimension.
+    """Nine checks of the star schema's keys, links and required values, with the number of rows that fail each."""
+    no_country = {"customer_country": F.isnull("country")}
+    no_name = {"product_name": F.coalesce("product_name", F.lit("")) == ""}
+    incomplete = {
+        "fact_invoice": F.isnull("invoice_no"),
+        "fact_timestamp": F.isnull("invoice_timestamp"),
+        "fact_amount": F.isnull("total_amount"),
+    }
+    customers = _check_link("customer", "customer_id", gold.dim_customers, no_country, gold.fact_sales, incomplete)
+    products = _check_link("product", "stock_code", gold.dim_products, no_name, gold.fact_sales, {})
+    return customers.unionByName(products).withColumn("passed", F.col("violations") == 0)
+
+
+def _check_link(
+    entity: str, key: str, dimension: DataFrame, dimension_checks: Checks, fact: DataFrame, fact_checks: Checks
+) -> DataFrame:
+    """The given checks, and those of the dimension's key and the facts' link to it.
+
+    Both tables are counted per key in one aggregation, so there is no join and each is read once.
     """
 
-    def rows_by(table: DataFrame, key: str, **failures: Column) -> DataFrame:
-        counts = (F.count_if(failure).alias(name) for name, failure in failures.items())
-        return table.groupBy(key).agg(F.count("*").alias("rows"), *counts)
-
-    def bad_key(key: str) -> Column:
-        return F.when(F.col(key).isNull() | (F.col("rows") > 1), F.col("rows"))
-
-    def matched(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-        return facts.join(dimension.select(key, F.lit(True).alias("known")), key, "left")
-
-    no_name = F.coalesce("product_name", F.lit("")) == ""
-    customers = rows_by(gold.dim_customers, "customer_id", no_country=F.isnull("country"))
-    products = rows_by(gold.dim_products, "stock_code", no_name=no_name)
-    facts_by_product = rows_by(gold.fact_sales, "stock_code")
-    facts_by_customer = rows_by(
-        gold.fact_sales,
-        "customer_id",
-        no_invoice=F.isnull("invoice_no"),
-        no_time=F.isnull("invoice_timestamp"),
-        no_amount=F.isnull("total_amount"),
-    )
-    orphans = F.when(F.isnull("known"), F.col("rows"))
-    required = {"fact_invoice": "no_invoice", "fact_timestamp": "no_time", "fact_amount": "no_amount"}
-    results = [
-        _verdicts(customers, {"customer_key": bad_key("customer_id"), "customer_country": "no_country"}),
-        _verdicts(products, {"product_key": bad_key("stock_code"), "product_name": "no_name"}),
-        _verdicts(matched(facts_by_product, products, "stock_code"), {"fact_product": orphans}),
-        _verdicts(matched(facts_by_customer, customers, "customer_id"), {"fact_customer": orphans, **required}),
+    def flagged(table: DataFrame, rows: str, checks: Checks) -> DataFrame:
+        failures = (fails.cast("long").alias(name) for name, fails in checks.items())
+        return table.select(key, F.lit(1).alias(rows), *failures)
+
+    def verdict(name: str, rows: str, failed: Column | str) -> Column:
+        counts = sum_or_zero(rows).alias("rows_checked"), sum_or_zero(failed).alias("violations")
+        return F.struct(F.lit(name).alias("check_name"), *counts)
+
+    members, facts = flagged(dimension, "members", dimension_checks), flagged(fact, "facts", fact_checks)
+    both = members.unionByName(facts, allowMissingColumns=True)
+    per_key = both.groupBy(key).agg(*(sum_or_zero(name).alias(name) for name in both.columns[1:]))
+    verdicts = [
+        verdict(f"{entity}_key", "members", F.when(F.isnull(key) | (F.col("members") > 1), F.col("members"))),
+        verdict(f"fact_{entity}", "facts", F.when(F.isnull(key) | (F.col("members") == 0), F.col("facts"))),
+        *(verdict(name, "members", name) for name in dimension_checks),
+        *(verdict(name, "facts", name) for name in fact_checks),
     ]
-    return reduce(DataFrame.unionByName, results)
-
-
-def _verdicts(counts: DataFrame, checks: Mapping[str, Column | str]) -> DataFrame:
-    totals = counts.agg(
-        sum_or_zero("rows").alias("rows_checked"), *(sum_or_zero(failed).alias(name) for name, failed in checks.items())
-    )
-    return totals.unpivot("rows_checked", list(checks), "check_name", "violations").select(
-        "check_name", "rows_checked", "violations", (F.col("violations") == 0).alias("passed")
-    )
+    return per_key.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def invoice_conflicts(silver: DataFrame) -> DataFrame:
@@ -163,7 +160,7 @@ def product_name_conflicts(silver: DataFrame) -> DataFrame:
         F.sum("line_count").alias("code_lines"),
         most_frequent("product_description", "line_count").alias("chosen"),
     )
-    return lookup(names, codes.where(F.col("names") > 1), ["stock_code"]).select(
+    return lookup(names, codes.where(F.col("names") > 1), ["stock_code"], weight="code_lines").select(
         "stock_code",
         "product_description",
         "line_count",
@@ -175,19 +172,20 @@ def product_name_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def median_prices(fact: DataFrame) -> DataFrame:
-    """The exact `median_price` of each stock code's lines, from running counts over its different prices."""
+    """The exact `median_price` of each stock code's `lines`, from running counts over its different prices."""
     prices = coded(fact).groupBy("stock_code", "unit_price").count()
     lines = total("count")
     placed = fold_in_order(prices, ["unit_price"], {"below": lines}, overall={"lines": lines}, within=["stock_code"])
     # One price spans the middle, or two meet exactly at it.
     middle = placed.where(F.col("lines").between(2 * F.col("below"), 2 * (F.col("below") + F.col("count"))))
-    return middle.groupBy("stock_code").agg(((F.min("unit_price") + F.max("unit_price")) / 2).alias("median_price"))
+    median = (F.min("unit_price") + F.max("unit_price")) / 2
+    return middle.groupBy("stock_code", "lines").agg(median.alias("median_price"))
 
 
 def price_outlier_lines(fact: DataFrame, factor: float = 5.0) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's median: likely typing errors."""
     return (
-        lookup(coded(fact), median_prices(fact), ["stock_code"])
+        lookup(coded(fact), median_prices(fact), ["stock_code"], weight="lines")
         .select("invoice_no", "stock_code", "invoice_timestamp", "unit_price", "median_price")
         .withColumn("price_ratio", F.col("unit_price") / F.col("median_price"))
         .where((F.col("price_ratio") > factor) | (F.col("price_ratio") < 1 / factor))

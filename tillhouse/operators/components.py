@@ -25,30 +25,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    # All components are stars once every node that has a lower neighbour has no other edge.
+    while not (inner := materialize(_inner_nodes(edges))).isEmpty():
+        edges = materialize(_small_star(materialize(_large_star(edges, inner))))
     return edges.toDF("node", "root")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a `lowest` neighbour below them and a `degree` above 1."""
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours to its lowest one."""
-    handed = lookup(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["low"], "left")
-    return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    handed = lookup(edges.withColumnRenamed("low", "node"), inner, ["node"], "left", weight="degree")
+    return handed.select("high", F.coalesce("lowest", "node").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps its lowest neighbour and hands its other lower neighbours to it."""
-    handed = lookup(edges, _lowest_neighbours(edges), ["high"])
+    nodes = edges.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+    handed = lookup(edges, nodes, ["high"], weight="degree")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return handed.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

@@ -44,13 +44,13 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int =
 
     if wide_baskets:
         numbers = sizes.where(is_wide).orderBy("basket").withColumn("wide_no", F.monotonically_increasing_id())
-        members = lookup(members, numbers.drop("count"), ["basket"], "left")
+        members = lookup(members, numbers, ["basket"], "left", weight="count")
     wide_count = F.count_distinct("wide_no") if wide_baskets else F.lit(0)
     common = members.groupBy("item").agg(F.count("*").alias("lines"), wide_count.alias("wide_count"))
     common = materialize(common.where(F.col("lines") >= min_shared))
     # Ids in item order keep the tie-break and are much cheaper to count than texts.
     items = materialize(common.orderBy("item").withColumn("id", F.monotonically_increasing_id()))
-    members = lookup(members, items, ["item"])
+    members = lookup(members, items, ["item"], weight="lines")
 
     stripes = _stripes(members.where(F.isnull("wide_no")) if wide_baskets else members, widest, lines, pairs)
     counts = _add_up(_tally(stripes, limit, min_shared))
@@ -60,12 +60,11 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int =
     is_own, is_frequent = F.col("id") == F.col("other"), F.col("shared") >= min_shared
     counts = materialize(counts.where(is_own | is_frequent))
 
-    named = materialize(counts.where(is_own).join(items, "id").select("id", "item", F.col("shared").alias("baskets")))
-    best = lookup(_best(counts, limit).withColumnsRenamed({"id": "owner", "other": "id"}), named, ["id"]).drop("id")
-    best = best.withColumnsRenamed({"item": "partner", "baskets": "partner_baskets", "owner": "id"})
+    named = materialize(counts.where(is_own).join(items, "id").select("id", "item", "shared"))
+    best = _best(counts, limit).join(named.toDF("id", "item", "item_baskets"), "id")
     return (
-        lookup(best, named, ["id"])
-        .select("item", "rank", "partner", "shared", F.col("baskets").alias("item_baskets"), "partner_baskets")
+        lookup(best, named.toDF("other", "partner", "partner_baskets"), ["other"], weight="partner_baskets")
+        .select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")
         .withColumn("all_baskets", F.lit(all_baskets))
     )
 

@@ -21,18 +21,14 @@ _MEASURED: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    key_weights: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", weight: str | None = None
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
     The table is computed once and measured. Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast and
     `rows` stay where they are. Beyond it the join is shuffled, and each hot key is dealt out over as many tasks
-    as its share of the rows calls for. The shares come from a sample of `rows`, or from `key_weights` (the key
-    columns and `weight`), which a stream needs. They affect the balance only, never the result.
+    as its share of the rows calls for. The shares come from the table's column `weight`, which a stream needs, or
+    else from an extra pass that samples the keys of `rows`. They affect the balance only, never the result.
     """
     on = list(on)
     table = materialize(table)
@@ -41,9 +37,8 @@ def lookup(
     if _MEASURED[table] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
 
-    if key_weights is None:
-        key_weights = rows.select(*on).sample(KEY_SAMPLE, seed=0).groupBy(*on).agg(F.count("*").alias("weight"))
-    hot_keys = F.broadcast(_hot_keys(key_weights, on))
+    evidence = table if weight else rows.select(*on).sample(KEY_SAMPLE, seed=0)
+    hot_keys = F.broadcast(_hot_keys(evidence, on, F.col(weight) if weight else F.lit(1)))
 
     def with_splits(side: DataFrame) -> DataFrame:
         # Matching by hash covers a hot null key too, and keeps the broadcast rows at a fixed width.
@@ -90,8 +85,9 @@ def _width(value: Column, data_type: DataType) -> Column:
     return slot
 
 
-def _hot_keys(key_weights: DataFrame, on: list[str]) -> DataFrame:
-    weights = materialize(key_weights.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.sum("weight").alias("weight")))
+def _hot_keys(evidence: DataFrame, on: list[str], weight: Column) -> DataFrame:
+    """Fewer than `SHARES` rows: the hash of each hot key, and the number of `_splits` that it needs."""
+    weights = materialize(evidence.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.sum(weight).alias("weight")))
     shares = F.try_divide(F.col("weight"), weights.agg(F.sum("weight")).scalar()) * SHARES
     # More splits than tasks would only add copies.
     tasks = shuffle_tasks(weights.sparkSession)

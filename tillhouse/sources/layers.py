@@ -18,6 +18,7 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -38,7 +39,7 @@ UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Change:
+class Change(ABC):
     """New rows for one table. `by_month_of` names a time column by which to split them into monthly folders.
 
     Writing does not shuffle: every task writes one file for each month that it holds. See `gather_months`.
@@ -47,9 +48,9 @@ class Change:
     rows: DataFrame
     by_month_of: str | None = None
 
+    @abstractmethod
     def keeps(self, month: str | None) -> bool:
         """Whether the table's earlier folders of this month stay."""
-        raise NotImplementedError
 
 
 class Replace(Change):

@@ -92,7 +92,7 @@ def landing_audit(workbooks: DataFrame) -> DataFrame:
     )
     duplicate_of = F.nullif("original", "file_name").alias("duplicate_of")
     return (
-        lookup(deliveries, originals, ["content_sha256"], "left")
+        lookup(deliveries, originals, ["content_sha256"], "left", weight="copies")
         .join(contents, "file_name")
         .select("file_name", "size_bytes", *contents.columns[1:], duplicate_of)
     )

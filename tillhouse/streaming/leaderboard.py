@@ -27,6 +27,7 @@ def start_leaderboard(feed: DataFrame, output: StreamOutput, products: DataFrame
     names = output.pin("products", products.select("stock_code", "product_name"))
 
     def changes(tables: Layer, batch: DataFrame) -> dict[str, Change]:
+        # The whole batch must pass through the state store, so it is computed before a join could cut that short.
         sold = materialize(code_totals(batch, "invoice_day"))
         added = current = materialize(_add_up(with_product_name(sold, names)))
         if TOTALS in tables:

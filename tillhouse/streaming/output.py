@@ -17,6 +17,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report costs a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 

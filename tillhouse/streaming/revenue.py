@@ -90,8 +90,7 @@ def start_by_segment(feed: DataFrame, output: StreamOutput, segments: DataFrame)
     """Keep revenue, orders and customers per day and segment, by the `segments` as of the first start."""
     segments = output.pin("segments", segments.select("customer_id", "customer_segment", "frequency"))
     # Customers who ordered most in the past are the likely hot keys of the stream.
-    weights = segments.select("customer_id", F.col("frequency").alias("weight"))
-    lines = lookup(dated(clean_feed(feed)), segments.drop("frequency"), ["customer_id"], "left", weights).select(
+    lines = lookup(dated(clean_feed(feed)), segments, ["customer_id"], "left", weight="frequency").select(
         day_of("invoice_timestamp").alias("invoice_day"),
         F.coalesce("customer_segment", F.lit(UNSCORED)).alias("customer_segment"),
         "line_id",
