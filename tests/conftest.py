@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The jobs are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

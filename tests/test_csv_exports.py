@@ -61,7 +61,7 @@ def test_every_kind_of_damage_is_found(spark):
         ("mug", '"mug'),
         ("mug", '"mug"s'),
         (",UK", ',"UK'),
-        *((",2,", f",{quantity},") for quantity in ["2.0", "+2", " 2", "two", str(2**63), "\N{ARABIC-INDIC DIGIT TWO}"]),
+        *((",2,", f",{units},") for units in ["2.0", "+2", " 2", "two", str(2**63), "\N{ARABIC-INDIC DIGIT TWO}"]),
         *(("1.5", price) for price in ["1e3", "NaN", "1.5.0", "-", '"1,5"']),
         *(("2024-03-14", day) for day in ["2023-02-29", "2024-3-14", "14/03/2024"]),
         *((" 09:40:00", time) for time in ["", " 24:00:00", "T09:40:00", " 09:40:00Z"]),

@@ -143,7 +143,8 @@ def test_recommendations_beat_the_popular_products(fitted, medium_dir):
 
 
 def test_a_small_catalogue_gives_fewer_recommendations(spark, odd_dir):
-    assert_offers_are_new_and_complete(rows_of(models.product_recommendations(spark, odd_dir)), bought_pairs(odd_dir)[0])
+    owned, _ = bought_pairs(odd_dir)
+    assert_offers_are_new_and_complete(rows_of(models.product_recommendations(spark, odd_dir)), owned)
 
 
 def test_clusters_are_repeatable_and_tighter_than_the_segments(spark, strained, medium_dir):

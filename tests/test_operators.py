@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -38,6 +39,12 @@ def test_lookup_gives_the_rows_of_a_plain_join(rows, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
+def test_lookup_gives_the_same_rows_however_wrong_the_weights(strained):
+    rows = frame(strained, skewed_rows(300), "id long, _key long, value long")
+    table = frame(strained, [(0, 1), (3, 900), (4, None), (99, 500)], "_key long, guess long")
+    assert_same_rows(lookup(rows, table, ["_key"], "left", weight="guess"), rows.join(table, "_key", "left"))
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_lookup_spreads_a_hot_key_beyond_the_broadcast_limit(strained, hot_key):
     key = F.when(F.col("id") % 10 < 9, F.lit(hot_key).cast("long")).otherwise(F.col("id"))
@@ -59,6 +66,17 @@ def test_ranks_and_tiles_equal_those_of_a_window(rows, within):
     assert_same_rows(with_tile(ranked, "tile", 7, order, within), expected)
 
 
+def test_ranks_and_salted_joins_survive_the_loss_of_an_executors_files(strained):
+    rows = frame(strained, skewed_rows(300), "id long, key long, value long")
+    ranked = with_rank(rows, "rank", ["value", "id"], ["key"])
+    before = ranked.collect()
+    lost = list(Path(strained.conf.get("spark.local.dir")).rglob("shuffle_*"))
+    for path in lost:
+        path.unlink(missing_ok=True)
+    assert lost
+    assert_same_rows(ranked.collect(), before)
+
+
 def test_tiles_of_groups_of_every_small_size(spark):
     rows = frame(spark, [(size, number) for size in range(1, 24) for number in range(size)], "size long, id long")
     expected = rows.select("*", F.ntile(5).over(Window.partitionBy("size").orderBy("id")))

@@ -50,10 +50,16 @@ def test_a_report_scans_its_columns_once_and_aggregates_before_it_shuffles(spark
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 
-@pytest.mark.parametrize(("width", "is_shuffled"), [(10, False), (20_000, True)])
-def test_a_table_is_broadcast_by_its_measured_size(spark, plan_of, width, is_shuffled):
-    table = spark.range(1_000).withColumn("text", F.repeat(F.lit("x"), width))
-    assert ("SortMergeJoin" in plan_of(lookup(spark.range(10), table, ["id"]))) == is_shuffled
+@pytest.mark.parametrize(
+    ("threshold", "width", "is_shuffled"),
+    [("10MB", 10, False), ("10MB", 20_000, True), (None, 20_000, False), (None, 70_000, True)],
+)
+def test_a_table_is_broadcast_by_its_measured_size(spark, plan_of, threshold, width, is_shuffled):
+    session = spark.newSession()
+    if threshold:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    table = session.range(1_000).withColumn("text", F.repeat(F.lit("x"), width))
+    assert ("SortMergeJoin" in plan_of(lookup(session.range(10), table, ["id"]))) == is_shuffled
 
 
 def test_the_best_of_a_group_are_picked_before_the_shuffle(spark, plan_of):

@@ -25,9 +25,10 @@ from tillhouse.sources.layers import Replace
 def test_every_output_of_a_rebuild_follows_from_its_bronze_table(spark, house, small_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tillhouse"):
         totals = full_rebuild_run(spark, small_dir, house.root)
-    bronze_dir = write_tables(tmp_path, rows_of(house.layer("bronze").read(LINES).select(*schemas.BRONZE.names)))
+    raw = rows_of(house.layer("bronze").read(LINES).select(*schemas.BRONZE.names))
+    bronze_dir = write_tables(tmp_path, raw)
 
-    expected = [("bronze_ingest_workbooks", "bronze", "SUCCESS", rows_of(run_sql(bronze_dir, "silver_audit"))[0][0], None)]
+    expected = [("bronze_ingest_workbooks", "bronze", "SUCCESS", len(raw), None)]
     for output, (stage, table, money) in list(OUTPUTS.items())[1:]:
         assert_matches_sql(house.layer(stage).read(table), bronze_dir, output)
         control = f"SELECT count(*), round(sum({money or 'NULL::DOUBLE'}), 2) FROM result"

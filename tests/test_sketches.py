@@ -105,7 +105,7 @@ def test_threshold_scores_are_near_the_ideal_and_alike_for_equal_values(spark, f
     result = customers.approx_rfm_scores(spark, folder).toArrow()
     assert_same_rows(result.select(range(5)), run_sql(folder, "rfm_metrics", "FROM result WHERE recency_days > 0"))
     scored, count = records_of(result), result.num_rows
-    for score, metric, sign in [("r_score", "recency_days", -1), ("f_score", "frequency", 1), ("m_score", "monetary", 1)]:
+    for score, metric, sign in zip(rfm.SCORES, ("recency_days", "frequency", "monetary"), (-1, 1, 1)):
         values, scores = zip(*sorted((sign * row[metric], row[score]) for row in scored))
         assert list(scores) == sorted(scores)
         for value, given in zip(values, scores):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections import Counter
 from datetime import timedelta
@@ -50,6 +51,32 @@ def test_a_sheet_longer_than_a_read_and_a_batch_comes_back_whole(spark):
     assert decoded(spark, workbook(lines)) == [(number, *raw) for number, raw in enumerate(lines, 2)]
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+@pytest.mark.parametrize("bytes_per_read", [7, 300, 2_000])
+def test_the_shares_of_a_sheet_hold_each_row_once(monkeypatch, numbered, bytes_per_read):
+    monkeypatch.setattr(xlsx, "ROWS_PER_TURN", 90)
+    monkeypatch.setattr(xlsx, "BYTES_PER_READ", bytes_per_read)
+    rows = '<row r="1"><c t="str"><v>a</v></c></row>'
+    rows += "".join(f'<row r="{number}"><c><v>{number}</v></c></row>' for number in range(2, 1_000))
+    content = workbook_from_xml(rows if numbered else re.sub(r' r="\d+"', "", rows))
+    shares = [xlsx.read_first_sheet(content, "a", share, 3)[2] for share in range(3)]
+    assert sorted(sum(shares, [])) == [(number, number) for number in range(2, 1_000)]
+    assert max(map(len, shares)) < 400
+
+
+def test_a_file_that_several_tasks_share_has_one_verdict(spark, monkeypatch):
+    lines = [line(str(number)) for number in range(5_000)]
+    # The word is written into a number cell, far enough down that only one of the tasks comes across it.
+    damaged = workbook([*lines[:3_000], line(quantity=Ellipsis), *lines[3_000:]])
+    contents = [workbook(lines), damaged, workbook(lines, header="abcdefgh"), workbook([line()]), workbook([]), b""]
+    landed = frame(spark, [(str(number), RECEIVED, data) for number, data in enumerate(contents)], schemas.WORKBOOKS)
+    whole = workbooks.decode(landed).toArrow()
+    monkeypatch.setattr(workbooks, "SMALLEST_SHARE", 1)
+    monkeypatch.setattr(workbooks, "BYTES_PER_TASK", len(damaged) // 4)
+    assert Counter(whole["status"].to_pylist()) == {"ok": 5_001, "unreadable": 2, "missing_columns": 1, "empty": 1}
+    assert_same_rows(workbooks.decode(landed), whole)
+
+
 def test_cells_take_the_type_of_their_column(spark):
     time = at("2024-02-29 23:59:59")
     rows = [
@@ -80,7 +107,8 @@ def test_rich_text_escapes_and_cells_without_addresses():
 
 def test_dates_of_the_1904_system(spark):
     header = "".join(f'<c t="inlineStr"><is><t>{title}</t></is></c>' for title in schemas.HEADERS)
-    content = workbook_from_xml(f'<row>{header}</row><row><c r="E2"><v>1.5</v></c></row>', "", '<workbookPr date1904="1"/>')
+    rows = f'<row>{header}</row><row><c r="E2"><v>1.5</v></c></row>'
+    content = workbook_from_xml(rows, "", '<workbookPr date1904="1"/>')
     assert decoded(spark, content)[0][5] == at("1904-01-02 12:00")
 
 

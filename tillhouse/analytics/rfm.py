@@ -44,7 +44,6 @@ def rfm_metrics(customers: DataFrame, fact: DataFrame | None = None) -> DataFram
     the same date, so without `fact` it is taken from there and no facts are read.
     """
     if fact is None:
-        customers = materialize(customers)
         fact = customers.select(F.col("last_order_timestamp").alias("invoice_timestamp"))
     return customers.where(F.col("lifetime_spend") > 0).select(
         "customer_id",

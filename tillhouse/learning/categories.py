@@ -75,9 +75,8 @@ def _word_cohesion(members: DataFrame, in_names: DataFrame) -> DataFrame:
         .where(F.size("products") > 1)
     )
     # Sorted, a part's words form runs, whose lengths are their counts. The null word past the last run stands for all.
-    edges = F.filter(
-        F.sequence(F.lit(0), F.size("words")), lambda place: ~F.get("words", place).eqNullSafe(F.get("words", place - 1))
-    )
+    places = F.sequence(F.lit(0), F.size("words"))
+    edges = F.filter(places, lambda place: ~F.get("words", place).eqNullSafe(F.get("words", place - 1)))
     carriers = (
         contents.select(F.size("products").alias("width"), F.array_compact("products.words").alias("names"))
         .withColumn("words", F.sort_array(F.flatten("names")))

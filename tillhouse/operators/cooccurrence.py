@@ -12,6 +12,7 @@ candidates, and their counts are completed from bitmaps of the wide baskets.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,16 @@ ITEMS_PER_GROUP = 8_000_000
 ROWS_PER_BLOCK = 200_000
 
 
+class _Baskets(NamedTuple):
+    """How many baskets there are and how many are wide; of the narrow ones, the largest, all rows and all pairs."""
+
+    total: int
+    wide: int
+    largest: float
+    lines: float
+    pairs: float
+
+
 def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int = NARROW_BASKET) -> DataFrame:
     """From rows of `basket` and `item`, each item's `limit` best partners that share `min_shared` baskets or more.
 
@@ -37,45 +48,54 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int =
     Repeated rows count once, and ties go to the smaller partner. `narrow` affects the cost only, never the result.
     """
     sizes = materialize(members.groupBy("basket").count())
-    is_wide = F.col("count") > narrow
-    width = F.when(~is_wide, F.col("count").cast("double"))
-    totals = sizes.agg(F.count("*"), F.count_if(is_wide), F.max(width), F.sum(width), F.sum(width * width)).first()
-    all_baskets, wide_baskets, widest, lines, pairs = (total or 0 for total in totals)
-
-    if wide_baskets:
-        numbers = sizes.where(is_wide).orderBy("basket").withColumn("wide_no", F.monotonically_increasing_id())
+    baskets = _measure(sizes, narrow)
+    if baskets.wide:
+        numbers = sizes.where(F.col("count") > narrow).withColumn("wide_no", F.monotonically_increasing_id())
         members = lookup(members, numbers, ["basket"], "left", weight="count")
-    wide_count = F.count_distinct("wide_no") if wide_baskets else F.lit(0)
-    common = members.groupBy("item").agg(F.count("*").alias("lines"), wide_count.alias("wide_count"))
-    common = materialize(common.where(F.col("lines") >= min_shared))
-    # Ids in item order keep the tie-break and are much cheaper to count than texts.
-    items = materialize(common.orderBy("item").withColumn("id", F.monotonically_increasing_id()))
+    items = _number_items(members, min_shared, F.count_distinct("wide_no") if baskets.wide else F.lit(0))
     members = lookup(members, items, ["item"], weight="lines")
 
-    stripes = _stripes(members.where(F.isnull("wide_no")) if wide_baskets else members, widest, lines, pairs)
-    counts = _add_up(_tally(stripes, limit, min_shared))
-    if wide_baskets:
-        wide = materialize(members.select("wide_no", "id", "wide_count").dropna().distinct())
-        counts = _add_wide(counts, wide, limit, min_shared)
-    is_own, is_frequent = F.col("id") == F.col("other"), F.col("shared") >= min_shared
-    counts = materialize(counts.where(is_own | is_frequent))
+    in_narrow = members.where(F.isnull("wide_no")) if baskets.wide else members
+    counts = _add_up(_tally(_stripes(in_narrow, baskets), limit, min_shared))
+    if baskets.wide:
+        in_wide = materialize(members.select("wide_no", "id", "wide_count").dropna().distinct())
+        counts = _add_wide(counts, in_wide, limit, min_shared)
 
+    # An item shares all of its baskets with itself.
+    is_own = F.col("id") == F.col("other")
+    counts = materialize(counts.where(F.col("shared") >= min_shared))
     named = materialize(counts.where(is_own).join(items, "id").select("id", "item", "shared"))
     best = _best(counts, limit).join(named.toDF("id", "item", "item_baskets"), "id")
     return (
         lookup(best, named.toDF("other", "partner", "partner_baskets"), ["other"], weight="partner_baskets")
         .select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")
-        .withColumn("all_baskets", F.lit(all_baskets))
+        .withColumn("all_baskets", F.lit(baskets.total))
     )
 
 
-def _stripes(members: DataFrame, widest: float, lines: float, pairs: float) -> DataFrame:
+def _measure(sizes: DataFrame, narrow: int) -> _Baskets:
+    is_wide = F.col("count") > narrow
+    size = F.when(~is_wide, F.col("count").cast("double"))
+    totals = sizes.agg(F.count("*"), F.count_if(is_wide), F.max(size), F.sum(size), F.sum(size * size)).first()
+    return _Baskets(*(total or 0 for total in totals))
+
+
+def _number_items(members: DataFrame, min_shared: int, wide_count: Column) -> DataFrame:
+    """The items on enough `lines`. Their ids keep the order of the items and are much cheaper to count than texts."""
+    counted = members.groupBy("item").agg(F.count("*").alias("lines"), wide_count.alias("wide_count"))
+    common = counted.where(F.col("lines") >= min_shared).orderBy("item")
+    return materialize(common.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _stripes(members: DataFrame, baskets: _Baskets) -> DataFrame:
     """One row per narrow basket and `group`: the `owners` that the group counts for, and all items as `partners`."""
     # The groups together get no more items than there are pairs, and none gets more than there are lines.
-    needed = math.ceil(pairs / ITEMS_PER_GROUP) if lines > ITEMS_PER_GROUP else 1
+    needed = math.ceil(baskets.pairs / ITEMS_PER_GROUP) if baskets.lines > ITEMS_PER_GROUP else 1
     groups = max(needed, shuffle_tasks(members.sparkSession))
+    # Three upper bounds on the size of all an item's baskets; the second is the Cauchy-Schwarz inequality.
+    load = F.least(F.col("lines") * baskets.largest, F.sqrt(F.col("lines") * baskets.pairs), F.lit(baskets.lines))
     # A best seller is dealt out in pieces. None of them knows a total, so each gets the slack to report every partner.
-    pieces = F.ceil(F.least(F.col("lines") * widest, F.lit(lines)) / ITEMS_PER_GROUP)
+    pieces = F.ceil(load / ITEMS_PER_GROUP)
     slack = F.when(pieces > 1, F.col("lines")).otherwise(F.col("wide_count"))
     group = F.pmod(F.xxhash64("id", F.pmod(F.xxhash64("basket"), pieces)), F.lit(groups)).cast("int")
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.sources.scratch import materialize
 
+# Spark's own default is lower because it goes by estimates. Here the size is measured.
+DEFAULT_BROADCAST_LIMIT = "64m"
 # A key is hot if it holds more than one of this many equal shares of the rows, so fewer keys than this can be.
 SHARES = 4096
 KEY_SAMPLE = 0.02
@@ -25,10 +27,10 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
-    The table is computed once and measured. Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast and
-    `rows` stay where they are. Beyond it the join is shuffled, and each hot key is dealt out over as many tasks
-    as its share of the rows calls for. The shares come from the table's column `weight`, which a stream needs, or
-    else from an extra pass that samples the keys of `rows`. They affect the balance only, never the result.
+    The table is computed once and measured. Within the `broadcast_limit` it is broadcast and `rows` stay where they
+    are. Beyond it the join is shuffled, and each hot key is dealt out over as many tasks as its share of the rows
+    calls for. The shares come from the table's column `weight`, which a stream needs, or else from an extra pass
+    that samples the keys of `rows`. They affect the balance only, never the result.
     """
     on = list(on)
     table = materialize(table)
@@ -63,8 +65,8 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most bytes to broadcast: the session's threshold where it sets one, negative if broadcasting is off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) << _UNITS[unit]
 

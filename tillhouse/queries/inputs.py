@@ -8,7 +8,7 @@ from tillhouse.analytics import rfm
 from tillhouse.model import gold, silver
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.sources import landing
-from tillhouse.sources.scratch import new_workspace
+from tillhouse.sources.scratch import materialize, new_workspace
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_of(lines: DataFrame) -> DataFrame:
-    """The RFM metrics of silver lines."""
-    return rfm.rfm_metrics(gold.dim_customers(lines))
+    """The RFM metrics of silver lines, from a single pass over them."""
+    return rfm.rfm_metrics(materialize(gold.dim_customers(lines)))
 
 
 def segments_of(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import gold, silver
+from tillhouse.model import gold
 from tillhouse.plans import dashboard, drill, rebuild, stages
 from tillhouse.plans.lakehouse import LINES, read_star_schema
 from tillhouse.queries.inputs import clean_lines, facts, lakehouse

@@ -1,5 +1,7 @@
 WITH activity AS {cohort_activity},
-shifted AS (SELECT customer_id, (activity_month + INTERVAL 1 MONTH)::DATE AS activity_month, true AS was_active FROM activity),
+shifted AS (
+    SELECT customer_id, (activity_month + INTERVAL 1 MONTH)::DATE AS activity_month, true AS was_active FROM activity
+),
 states AS (FROM activity FULL JOIN shifted USING (customer_id, activity_month))
 SELECT invoice_month AS activity_month,
        count(month_number) AS active_customers,

@@ -1,7 +1,8 @@
 WITH balances AS (
-    SELECT *, sum(if(is_cancellation, -units, units)) OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_day) AS held
+    SELECT *, sum(if(is_cancellation, -units, units)) OVER so_far AS held
     FROM (SELECT *, coalesce(abs(quantity), 0) AS units FROM {clean_lines})
     WHERE stock_code IS NOT NULL AND invoice_day IS NOT NULL
+    WINDOW so_far AS (PARTITION BY customer_id, stock_code ORDER BY invoice_day)
 )
 SELECT customer_id, stock_code,
        sum(if(is_cancellation, 0, units))::BIGINT AS units_bought,

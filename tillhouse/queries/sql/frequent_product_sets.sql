@@ -8,5 +8,6 @@ held AS (
     FROM held JOIN members USING (invoice_no) WHERE stock_code > stock_codes[-1]
     QUALIFY count(*) OVER (PARTITION BY stock_codes, stock_code) >= (SELECT needed FROM size)
 )
-SELECT stock_codes, len(stock_codes) AS set_size, count(*) AS basket_count, count(*) / (SELECT baskets FROM size) AS support
+SELECT stock_codes, len(stock_codes) AS set_size, count(*) AS basket_count,
+       count(*) / (SELECT baskets FROM size) AS support
 FROM held WHERE len(stock_codes) > 1 GROUP BY stock_codes

@@ -7,7 +7,8 @@ facts AS (
 )
 SELECT *, violations = 0 AS passed
 FROM (
-    SELECT 'customer_key' AS check_name, count(*) AS rows_checked, count(*) FILTER (holders <> 1) AS violations FROM customers
+    SELECT 'customer_key' AS check_name, count(*) AS rows_checked, count(*) FILTER (holders <> 1) AS violations
+    FROM customers
     UNION ALL SELECT 'customer_country', count(*), count(*) - count(country) FROM customers
     UNION ALL SELECT 'product_key', count(*), count(*) FILTER (holders <> 1) FROM products
     UNION ALL SELECT 'product_name', count(*), count(*) - count(nullif(product_name, '')) FROM products

@@ -5,7 +5,8 @@ WITH raw AS (
            (starts_with(invoiceno, 'C') OR quantity < 0) IS TRUE AS cancelled
     FROM invoice_lines
 )
-SELECT invoice_month, count(*) AS raw_lines, count(*) FILTER (NOT kept) AS dropped_lines, count(*) FILTER (kept) AS fact_lines,
+SELECT invoice_month, count(*) AS raw_lines, count(*) FILTER (NOT kept) AS dropped_lines,
+       count(*) FILTER (kept) AS fact_lines,
        sum(amount)::DOUBLE AS raw_amount,
        sum(if(kept, 0, amount))::DOUBLE AS dropped_amount,
        sum(if(kept AND NOT cancelled, amount, 0))::DOUBLE AS gross_revenue,

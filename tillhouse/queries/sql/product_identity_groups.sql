@@ -1,5 +1,6 @@
 WITH RECURSIVE listings AS (
-    SELECT DISTINCT stock_code, nullif(product_description, '') AS description FROM {silver_clean} WHERE stock_code IS NOT NULL
+    SELECT DISTINCT stock_code, nullif(product_description, '') AS description
+    FROM {silver_clean} WHERE stock_code IS NOT NULL
 ),
 reach AS (
     SELECT stock_code, stock_code AS reached FROM listings

@@ -8,7 +8,10 @@ islands AS (
               - row_number() OVER (PARTITION BY stock_code, unit_price ORDER BY invoice_day) AS island
     FROM daily
 ),
-runs AS (SELECT stock_code, unit_price, island, min(invoice_day) AS valid_from, count(*) AS selling_days FROM islands GROUP BY ALL)
+runs AS (
+    SELECT stock_code, unit_price, island, min(invoice_day) AS valid_from, count(*) AS selling_days
+    FROM islands GROUP BY ALL
+)
 SELECT stock_code, valid_from, lead(valid_from) OVER in_order AS valid_to,
        unit_price, lag(unit_price) OVER in_order AS previous_price, selling_days
 FROM runs

@@ -1,4 +1,6 @@
-WITH sold AS (SELECT invoice_day AS sold_on, invoice_no, customer_id, sum(amount) AS amount FROM {clean_lines} GROUP BY ALL),
+WITH sold AS (
+    SELECT invoice_day AS sold_on, invoice_no, customer_id, sum(amount) AS amount FROM {clean_lines} GROUP BY ALL
+),
 calendar AS (SELECT unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE AS invoice_day FROM sold)
 SELECT invoice_day,
        coalesce(sum(amount) FILTER (sold_on = invoice_day), 0)::DOUBLE AS day_revenue,

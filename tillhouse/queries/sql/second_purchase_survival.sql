@@ -2,7 +2,8 @@ WITH customers AS (
     SELECT list(invoice_day ORDER BY invoice_day) AS dates FROM {purchase_days} GROUP BY customer_id
 ),
 durations AS (
-    SELECT coalesce(dates[2], (SELECT max(invoice_day) FROM {clean_lines})) - dates[1] AS duration_days, len(dates) > 1 AS again
+    SELECT coalesce(dates[2], (SELECT max(invoice_day) FROM {clean_lines})) - dates[1] AS duration_days,
+           len(dates) > 1 AS again
     FROM customers
 ),
 counts AS (

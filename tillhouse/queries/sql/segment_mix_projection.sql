@@ -1,7 +1,8 @@
 WITH RECURSIVE moves AS {rfm_segment_migration},
 segments AS (SELECT DISTINCT customer_segment FROM {segment_grid}),
 chances AS (
-    SELECT from_segment, to_segment, sum(customer_count) / sum(sum(customer_count)) OVER (PARTITION BY from_segment) AS chance
+    SELECT from_segment, to_segment,
+           sum(customer_count) / sum(sum(customer_count)) OVER (PARTITION BY from_segment) AS chance
     FROM moves WHERE from_segment IS NOT NULL GROUP BY from_segment, to_segment
     UNION ALL
     SELECT customer_segment, customer_segment, (NOT EXISTS (FROM moves WHERE from_segment = customer_segment))::DOUBLE

@@ -1,4 +1,5 @@
-SELECT invoice_day, row_number() OVER (PARTITION BY invoice_day ORDER BY total_revenue DESC, product_name) AS product_rank,
+SELECT invoice_day,
+       row_number() OVER (PARTITION BY invoice_day ORDER BY total_revenue DESC, product_name) AS product_rank,
        product_name, units_sold, total_revenue
 FROM (
     SELECT invoice_day, product_name,

@@ -1,5 +1,6 @@
 SELECT country, invoice_month,
-       row_number() OVER (PARTITION BY country, invoice_month ORDER BY total_revenue DESC, product_name) AS product_rank,
+       row_number() OVER (PARTITION BY country, invoice_month ORDER BY total_revenue DESC, product_name)
+           AS product_rank,
        product_name, units_sold, total_revenue
 FROM (
     SELECT country, invoice_month, product_name,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark import cloudpickle
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from tillhouse.functions.money import finite, round_to
-from tillhouse.operators.joins import lookup, shuffle_tasks
+from tillhouse.operators.joins import lookup
 from tillhouse.sources import schemas, xlsx
 from tillhouse.sources.landing import require_path
 from tillhouse.sources.scratch import materialize
@@ -19,6 +20,8 @@ from tillhouse.sources.scratch import materialize
 # Executors then need no installed copy of the package.
 cloudpickle.register_pickle_by_value(xlsx)
 
+# A file that is more than a task's fair part of all the bytes is shared among several, down to the smallest share.
+BYTES_PER_TASK, SMALLEST_SHARE = 128 * 1024**2, 1024**2
 SECONDS_PER_DAY = 86_400
 # Serial dates count days from 1899-12-30, or from 1,462 days later in workbooks that use the 1904 system.
 SERIAL_EPOCH = "1899-12-30"
@@ -43,19 +46,42 @@ def decode(workbooks: DataFrame, file_id: str = "file_name") -> DataFrame:
     A file that is unreadable, lacks a header or has no data gives one row with that status and nothing else.
     `bronze_rows` and `rejected_files` split the result.
     """
+    contents = workbooks.select(file_id, "file_bytes", F.lit(0).alias("share"), F.lit(1).alias("shares"))
+    if contents.isStreaming:
+        return _decode_shares(contents, file_id)
+
+    # Decoding costs about a hundred times as much per byte as a scan or a shuffle, so the work is evened out first.
+    size = F.octet_length("file_bytes")
+    total, largest = (measure or 0 for measure in workbooks.agg(F.sum(size), F.max(size)).first())
+    tasks = max(math.ceil(total / BYTES_PER_TASK), workbooks.sparkSession.sparkContext.defaultParallelism)
+    fair_size = max(total / tasks, SMALLEST_SHARE)
+    if largest <= fair_size:
+        return _decode_shares(contents.repartition(tasks, file_id), file_id)
+
+    shared = contents.withColumn("shares", F.greatest(F.ceil(size / fair_size).cast("int"), F.lit(1)))
+    shared = shared.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    next_tasks = F.pmod(F.hash(file_id), F.lit(tasks)) + F.col("share")
+    return _join_shares(materialize(_decode_shares(shared.repartitionById(tasks, next_tasks), file_id)), file_id)
+
+
+def _decode_shares(contents: DataFrame, file_id: str) -> DataFrame:
     cells = ", ".join(f"{name}_text string, {name}_number double" for name in schemas.BRONZE.names)
     rows = StructType.fromDDL(f"{file_id} string, status string, dates_from_1904 boolean, sheet_row bigint, {cells}")
     decoder = partial(xlsx.decode_batches, headers=schemas.HEADERS, schema=to_arrow_schema(rows))
     readers = {StringType: _as_text, LongType: _as_whole, DoubleType: _as_number, TimestampNTZType: _as_time}
     columns = (readers[type(field.dataType)](field.name).alias(field.name) for field in schemas.BRONZE)
-    contents = workbooks.select(file_id, "file_bytes")
-    if not contents.isStreaming:
-        # Decoding costs about a hundred times as much per byte as a shuffle, so the files are evened out first.
-        tasks = max(contents.rdd.getNumPartitions(), shuffle_tasks(contents.sparkSession))
-        contents = contents.repartition(tasks, file_id)
     return contents.mapInArrow(decoder, rows).select(file_id, "status", "sheet_row", *columns)
 
 
+def _join_shares(decoded: DataFrame, file_id: str) -> DataFrame:
+    """Give each file one status: damage in any share rejects them all, and it is empty only if they all are."""
+    precedence = F.array_position(F.lit([xlsx.UNREADABLE, xlsx.MISSING_COLUMNS, xlsx.OK, xlsx.EMPTY]), F.col("status"))
+    verdicts = materialize(decoded.groupBy(file_id).agg(F.min_by("status", precedence).alias("status")))
+    is_sound = F.col("status") == xlsx.OK
+    sound = lookup(decoded.where(is_sound), verdicts.where(~is_sound), [file_id], "left_anti")
+    return sound.unionByName(verdicts.where(~is_sound), allowMissingColumns=True)
+
+
 def bronze_rows(decoded: DataFrame) -> DataFrame:
     """The invoice lines of the decoded files, uncleaned."""
     return decoded.where(F.col("status") == xlsx.OK).drop("status")

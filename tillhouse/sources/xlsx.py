@@ -12,7 +12,7 @@ import re
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -22,10 +22,13 @@ import pyarrow as pa
 OK, EMPTY, MISSING_COLUMNS, UNREADABLE = "ok", "empty", "missing_columns", "unreadable"
 ROWS_PER_BATCH = 10_000
 BYTES_PER_READ = 16 * 1024
+# Tasks that share a sheet take turns at this many rows.
+ROWS_PER_TURN = 2_000
 # What a damaged, encrypted or foreign file can raise. Anything else, such as lack of memory, fails the task.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 # Control characters and the underscore are stored as _xHHHH_.
 _ESCAPE = re.compile("_x(00[01][0-9A-F]|005F)_")
+_ROW_START = re.compile(rb'<(?:\w+:)?row r="(\d+)"')
 
 Cell = str | float | None
 
@@ -33,7 +36,7 @@ Cell = str | float | None
 def decode_batches(
     batches: Iterator[pa.RecordBatch], headers: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of (file id, bytes) into one row per filled sheet row, or one for a file that has none.
+    """Turn rows of (file id, bytes, share, shares) into one row per filled sheet row, or one if there is none.
 
     The columns are the file id, its status, its 1904 flag and the row number, then a text and a number per header.
     """
@@ -48,8 +51,9 @@ def decode_batches(
     no_data = [(None,) * (1 + len(headers))]
     pending = []
     for batch in batches:
-        for file_id, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            status, dates_from_1904, rows = read_first_sheet(content.as_py(), headers)
+        for task in zip(*batch.columns):
+            file_id, content, share, shares = (value.as_py() for value in task)
+            status, dates_from_1904, rows = read_first_sheet(content, headers, share, shares)
             for row in rows or no_data:
                 pending.append((file_id, status, dates_from_1904, *row))
                 if len(pending) == ROWS_PER_BATCH:
@@ -59,24 +63,31 @@ def decode_batches(
         yield as_batch(pending)
 
 
-def read_first_sheet(content: bytes, headers: Sequence[str]) -> tuple[str, bool, list[tuple]]:
+def read_first_sheet(
+    content: bytes, headers: Sequence[str], share: int = 0, shares: int = 1
+) -> tuple[str, bool, list[tuple]]:
     """The file's status, whether its dates count from 1904, and its filled rows: the row number, then the `headers`.
 
-    Rows are held back until the sheet has been read to its end, so a file damaged halfway gives none.
-    The format limits a sheet to 1,048,576 rows.
+    Rows are held back until the sheet has been read to its end, so a file damaged halfway gives none. The format
+    limits a sheet to 1,048,576 rows. Of several `shares`, each gives its own part of them.
     """
+
+    def is_own(row_no: int) -> bool:
+        return row_no // ROWS_PER_TURN % shares == share
+
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             book_part = _related_parts(archive, "")["officeDocument"]
             book, parts = ElementTree.fromstring(archive.read(book_part)), _related_parts(archive, book_part)
             first_tab = {key.rpartition("}")[2]: link for key, link in book.findall("{*}sheets/{*}sheet")[0].items()}
-            strings = _children(archive, parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
+            strings = _children(_pieces(archive, parts["sharedStrings"]), "*") if "sharedStrings" in parts else ()
+            sheet = _skip_rows(_pieces(archive, parts[first_tab["id"]]), is_own)
             wanted, rows = [None], []
-            for row_no, cells in _sheet_rows(archive, parts[first_tab["id"]], [_text(item) for item in strings]):
+            for row_no, cells in _sheet_rows(sheet, [_text(item) for item in strings]):
                 if row_no == 1:
                     columns = {title: column_no for column_no, title in reversed(cells.items())}
                     wanted = [columns.get(header) for header in headers]
-                elif not cells.keys().isdisjoint(wanted):
+                elif is_own(row_no) and not cells.keys().isdisjoint(wanted):
                     rows.append((row_no, *map(cells.get, wanted)))
     except _DAMAGE:
         return UNREADABLE, False, []
@@ -96,11 +107,30 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _sheet_rows(archive: zipfile.ZipFile, part: str, strings: list[str | None]) -> Iterator[tuple[int, dict]]:
+def _pieces(archive: zipfile.ZipFile, part: str) -> Iterator[bytes]:
+    with archive.open(part) as xml:
+        while piece := xml.read(BYTES_PER_READ):
+            yield piece
+
+
+def _skip_rows(sheet: Iterable[bytes], is_own: Callable[[int], bool]) -> Iterator[bytes]:
+    """Cut out, unparsed, most rows of other shares. A cut runs from the start of one numbered row to another's."""
+    held, first_row = b"", 0
+    for piece in sheet:
+        start = _ROW_START.search(piece)
+        cut, next_row = (start.start(), int(start[1])) if start else (len(piece), 0)
+        same_turn = 1 < first_row < next_row and first_row // ROWS_PER_TURN == next_row // ROWS_PER_TURN
+        if is_own(first_row) or not same_turn:
+            yield held + piece[:cut]
+        held, first_row = piece[cut:], next_row
+    yield held
+
+
+def _sheet_rows(sheet: Iterable[bytes], strings: list[str | None]) -> Iterator[tuple[int, dict]]:
     """Each row's number and its filled cells by column number. Without an address, one follows the one before."""
     column_number = lru_cache(maxsize=None)(_column_number)
     row_no = 0
-    for row in _children(archive, part, "*/{*}sheetData"):
+    for row in _children(sheet, "*/{*}sheetData"):
         row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
         value_tag = row.tag.removesuffix("row") + "v"
         for cell in row:
@@ -127,18 +157,17 @@ def _text(item: Element) -> str | None:
     return (_ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text) or None
 
 
-def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+def _children(xml: Iterable[bytes], parent_path: str) -> Iterator[Element]:
     """The children of one element of a part. Each is dropped once it is read, so the tree is never whole."""
     builder = ElementTree.TreeBuilder()
     # The document grows inside this element, which gives access to it before its end is parsed.
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)
-    with archive.open(part) as xml:
-        while piece := xml.read(BYTES_PER_READ):
-            parser.feed(piece)
-            for parent in document.findall(parent_path):
-                yield from parent[:-1]
-                del parent[:-1]
+    for piece in xml:
+        parser.feed(piece)
+        for parent in document.findall(parent_path):
+            yield from parent[:-1]
+            del parent[:-1]
     parser.close()
     yield from document.findall(f"{parent_path}/*")
 

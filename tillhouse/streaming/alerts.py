@@ -11,15 +11,15 @@ from tillhouse.streaming.dedup import clean_feed, once
 from tillhouse.streaming.output import StreamOutput
 
 WITHIN_MINUTES = 60
-SALTS = 8
 
 
-def start_quick_cancellations(feed: DataFrame, output: StreamOutput) -> None:
+def start_quick_cancellations(feed: DataFrame, output: StreamOutput, salts: int = 8) -> None:
     """Append each pair of a purchase and a cancellation of the same customer and product within the hour after it.
 
     This is a join of two streams, so either line may come first. Besides customer and product, its key has the
     hour, which keeps a line from meeting the whole history, and a salt, which spreads a burst of purchases. The
     cancellations, by far the rarer side, are copied to both hours that can hold a match and to every salt.
+    The number of `salts` is part of the stored state, so it must stay the same when the job is resumed.
     """
     lines = coded(dated(clean_feed(feed)))
     columns = ("line_id", "customer_id", "stock_code", "invoice_timestamp", "total_amount")
@@ -27,14 +27,14 @@ def start_quick_cancellations(feed: DataFrame, output: StreamOutput) -> None:
         once(purchases(lines).select(*columns))
         .toDF("purchase_line_id", "customer_id", "stock_code", "purchased_at", "purchase_amount")
         .withColumn("slot", time_slot("purchased_at", WITHIN_MINUTES))
-        .withColumn("salt", F.pmod(F.hash("purchase_line_id"), F.lit(SALTS)))
+        .withColumn("salt", F.pmod(F.hash("purchase_line_id"), F.lit(salts)))
     )
     slot = time_slot("cancelled_at", WITHIN_MINUTES)
     cancelled = (
         once(cancellations(lines).select(*columns))
         .toDF("cancellation_line_id", "customer_id", "stock_code", "cancelled_at", "cancellation_amount")
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     soon_after = F.col("cancelled_at").between(F.col("purchased_at"), F.col("purchased_at") + minutes(WITHIN_MINUTES))
     pairs = bought.join(cancelled, ["customer_id", "stock_code", "slot", "salt"]).where(soon_after)
