@@ -19,7 +19,7 @@ from tillhouse.operators.ordering import top_per_group, with_rank
 from tillhouse.sources.scratch import materialize
 
 HELD_OUT_DAYS = 90
-# A product votes for this many neighbours, each of which was in at least this many of its baskets.
+# The size of the model: a product's k nearest neighbours, found exactly among all that share enough baskets with it.
 NEIGHBOURS, MIN_SHARED = 10, 5
 OFFER = ["customer_id", "place"]
 

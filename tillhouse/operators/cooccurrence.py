@@ -91,7 +91,7 @@ def _stripes(members: DataFrame, baskets: _Baskets) -> DataFrame:
     """One row per narrow basket and `group`: the `owners` that the group counts for, and all items as `partners`."""
     # The groups together get no more items than there are pairs, and none gets more than there are lines.
     needed = math.ceil(baskets.pairs / ITEMS_PER_GROUP) if baskets.lines > ITEMS_PER_GROUP else 1
-    groups = max(needed, shuffle_tasks(members.sparkSession))
+    groups = max(needed, members.sparkSession.sparkContext.defaultParallelism)
     # Three upper bounds on the size of all an item's baskets; the second is the Cauchy-Schwarz inequality.
     load = F.least(F.col("lines") * baskets.largest, F.sqrt(F.col("lines") * baskets.pairs), F.lit(baskets.lines))
     # A best seller is dealt out in pieces. None of them knows a total, so each gets the slack to report every partner.
@@ -164,7 +164,7 @@ def _blocks(wide: DataFrame, rows: int, limit: int) -> DataFrame:
     twins = wide.groupBy("id").agg(fingerprint.alias("fingerprint"))
     eligible = lookup(wide, top_per_group(twins, "place", limit + 1, ["id"], ["fingerprint"]).select("id"), ["id"])
 
-    blocks = max(math.ceil(rows / ROWS_PER_BLOCK), math.isqrt(4 * shuffle_tasks(wide.sparkSession)))
+    blocks = max(math.ceil(rows / ROWS_PER_BLOCK), math.isqrt(4 * wide.sparkSession.sparkContext.defaultParallelism))
 
     def cut(side: DataFrame, content: Column, own_block: str, other_block: str) -> DataFrame:
         parts = side.groupBy("wide_no", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(own_block)).agg(content)

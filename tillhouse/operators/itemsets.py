@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, spread
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -30,8 +30,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
         .where(F.size("rest") > 1)
     )
     # A row stands for the `baskets` that hold a `prefix`, with the `rest` of their items that could still extend it.
-    branches = spread(contents, "rest").groupBy("rest").agg(F.count("*").alias("baskets"))
-    branches = branches.withColumn("prefix", F.slice("rest", 1, 0))
+    branches = contents.groupBy("rest").agg(F.count("*").alias("baskets")).withColumn("prefix", F.slice("rest", 1, 0))
 
     levels = []
     while True:

@@ -53,11 +53,6 @@ def lookup(
     return dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into the full number of tasks, ahead of work that is far greater than the size of its input suggests."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -80,6 +80,7 @@ def rebuild(house: Lakehouse, source: str, kind: str, run_id: str | None = None,
     carry it and goes on from the first that does not. A failure ends the run and is returned, not raised.
     """
     run = Run(run_id or uuid.uuid4().hex, [])
+    log.info("Run %s: rebuilding %s from %s", run.run_id, house.root, source)
     for stage, work in _stages(house, source, kind, deduplicate).items():
         notes = house.layer(stage).notes
         if notes.get("run_id") == run.run_id and all(result.status == SKIPPED for result in run.results):

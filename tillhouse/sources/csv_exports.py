@@ -6,13 +6,14 @@ bronze looking sound. Each line is matched against the format instead, with buil
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
 
-from tillhouse.operators.ordering import with_rank
+from tillhouse.operators.joins import lookup
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import require_path
+from tillhouse.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A field is quoted with inner quotes doubled, or unquoted, or empty. Possessive repeats rule out backtracking.
@@ -28,7 +29,7 @@ _FORMATS = {
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the .csv files in and below `folder`: `file_name`, `line_no` and `raw_line`.
 
-    A large file is read and numbered by many tasks.
+    A large file is read in blocks by many tasks. Each block's lines are numbered from an offset, without a sort.
     """
     text = spark.read.text(require_path(spark, folder), pathGlobFilter="*.csv", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -36,14 +37,19 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("raw_line"),
     )
-    return with_rank(text, "line_no", ["block", "place"], within=["file_name"]).select(*schemas.TEXT_LINES.names)
+    # Another scan could split the files differently, so the places are fixed before they are used twice.
+    text, block = materialize(text), ["file_name", "block"]
+    blocks = text.groupBy(*block).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    offset = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("last_place")
+    placed = lookup(text, blocks.withColumn("offset", offset), block, weight="lines")
+    return placed.select("file_name", (F.col("place") + F.col("offset")).alias("line_no"), "raw_line")
 
 
 def parse(text_lines: DataFrame) -> DataFrame:
     """Add the bronze columns and `is_malformed` to every line that is neither empty nor a header.
 
     A line is malformed if a quote is unclosed, it has other than eight fields, or a number or time is not in the
-    export's format. Its bronze columns are then all null.
+    export's format. Its bronze columns are then all null, and only such a line keeps its `raw_line`.
     """
     line, header = F.col("raw_line"), f"{schemas.HEADERS[0]},"
     records = text_lines.where((line != "") & ~line.startswith(header) & ~line.startswith(BYTE_ORDER_MARK + header))
@@ -57,6 +63,7 @@ def parse(text_lines: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("is_malformed", F.greatest(F.array_size("_fields") != len(values), F.isnull("_fields"), *failures))
         .withColumns({name: F.when(~F.col("is_malformed"), F.col(name)) for name in values})
+        .withColumn("raw_line", F.when(F.col("is_malformed"), line))
         .drop("_fields", *texts)
     )
 

@@ -13,7 +13,6 @@ from tillhouse.functions.dates import MINUTES_PER_DAY, day_of, hour_of, minutes
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.model.lines import dated
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.landing import stream_table
 from tillhouse.sources.layers import Replace
 from tillhouse.streaming.dedup import clean_feed, markers, once
 from tillhouse.streaming.output import StreamOutput
@@ -29,7 +28,7 @@ COUNTED = {"invoice_no": "total_orders", "customer_id": "active_customers"}
 def start_kpis(feed: DataFrame, output: StreamOutput, history: DataFrame) -> None:
     """Publish the headline figures over the fact table `history` and the feed after every batch.
 
-    The history's revenue, orders and customers enter the stream once, as a second source. They reach the state
+    The history's revenue, orders and customers enter with the first batch, as a second source. They reach the state
     store like any other, and the history is never read again. Feed lines that it already holds enter under their
     `line_id`, so they are not counted twice.
     """
@@ -37,7 +36,7 @@ def start_kpis(feed: DataFrame, output: StreamOutput, history: DataFrame) -> Non
     opening = [by_line.agg(F.sum(to_cents("total_amount")).alias("cents"))]
     opening += [history.select(name).dropna().distinct() for name in COUNTED]
     pinned = output.pin("opening", reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), opening))
-    replayed = stream_table(output.spark, output.tables().folders("opening")[0], pinned.schema)
+    replayed = output.spark.readStream.schema(pinned.schema).parquet(*output.tables().folders("opening"))
 
     lines = clean_feed(feed).select("line_id", to_cents("total_amount").alias("cents"), *COUNTED)
     events = markers(lines, [], list(COUNTED)).unionByName(replayed, allowMissingColumns=True)
