@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ NARROW_BASKET = 10_000
 ITEMS_PER_GROUP = 8_000_000
 # Wide baskets that have to be searched are cut into blocks, which hold about this many of their rows.
 ROWS_PER_BLOCK = 200_000
+# Sorting one partner takes about as long as clearing and reading this many counters.
+SORT_COST = 32
 
 
 class _Baskets(NamedTuple):
@@ -112,17 +115,29 @@ def _stripes(members: DataFrame, baskets: _Baskets) -> DataFrame:
 def _tally(stripes: DataFrame, limit: int, min_shared: int) -> DataFrame:
     """The stripes `shared` by each owner (`id`) with itself and with every `other` that could be among its best."""
 
+    def count_codes(codes: np.ndarray, different: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(codes) * SORT_COST < different:
+            return np.unique(codes, return_counts=True)
+        counters = np.bincount(codes)
+        met = np.flatnonzero(counters > 0)
+        return met, counters[met]
+
     def count_group(group: pa.Table) -> pa.Table:
         partners, owners = group["partners"].combine_chunks(), group["owners"].combine_chunks()
+        ids = partners.values.unique().sort()
+        coded = pa.ListArray.from_arrays(partners.offsets, pc.index_in(partners.values, ids))
+        ids, coded = ids.to_numpy(), coded.to_numpy(zero_copy_only=False)
         places = pa.Table.from_struct_array(owners.flatten()).append_column("row", owners.value_parent_indices())
         owned = places.group_by(["id", "slack"], use_threads=False).aggregate([("row", "distinct")])
         found = []
         for owner, slack, rows in zip(owned["id"].to_numpy(), owned["slack"].to_numpy(), owned["row_distinct"]):
-            others, shared = np.unique(partners.take(rows.values).flatten().to_numpy(), return_counts=True)
+            met, shared = count_codes(np.concatenate(coded[rows.values.to_numpy()]), len(ids))
+            others = ids[met]
             best = np.flatnonzero((shared + slack >= min_shared) & (others != owner))
-            best = best[np.argsort(-shared[best], kind="stable")]
             if len(best) > limit:
-                best = best[shared[best] + slack >= shared[best[limit - 1]]] if slack else best[:limit]
+                best = best[shared[best] + slack >= np.partition(shared[best], -limit)[-limit]]
+            if not slack:
+                best = best[np.argsort(-shared[best], kind="stable")[:limit]]
             found += [[[owner], [owner], [len(rows)]], [np.full(len(best), owner), others[best], shared[best]]]
         return pa.table(list(np.hstack(found)), names=["id", "other", "shared"])
 
