@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators.joins import lookup, shuffle_tasks
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.sources.scratch import materialize
@@ -167,9 +168,10 @@ def _add_wide(counts: DataFrame, wide: DataFrame, limit: int, min_shared: int) -
     # One row per item and 64 wide baskets, so that any number of them spreads over many tasks.
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("wide_no") % 64).cast("int"))
     bitmaps = materialize(wide.groupBy("id", F.shiftright("wide_no", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
-    probes = lookup(lookup(counts, bitmaps, ["id"]), bitmaps.toDF("other", "word", "other_bits"), ["other", "word"])
-    overlaps = probes.select("id", "other", F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))).alias("shared"))
-    return _add_up(counts.unionByName(overlaps))
+    probes = lookup(counts, bitmaps, ["id"], "left")
+    probes = lookup(probes, bitmaps.toDF("other", "word", "other_bits"), ["other", "word"], "left")
+    overlap = sum_or_zero(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
+    return probes.groupBy("id", "other").agg((F.max("shared") + overlap).alias("shared"))
 
 
 def _blocks(wide: DataFrame, rows: int, limit: int) -> DataFrame:
