@@ -42,15 +42,15 @@ class Recommender:
         self._history = history
         self._offers = offers
         owned = materialize(history.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines")))
-        buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-        self._chart = materialize(with_rank(buyers, "place", [F.desc("buyers"), "stock_code"]))
-        self._owned = materialize(self._in_chart(owned, "stock_code").select(*OFFER, "lines"))
+        buyers = owned.groupBy("stock_code").count()
+        self._chart = materialize(with_rank(buyers, "place", [F.desc("count"), "stock_code"]).drop("count"))
+        self._owned = materialize(lookup(owned, self._chart, ["stock_code"]).select(*OFFER, "lines"))
         self._popular = materialize(self._popular_offers())
 
     def recommend(self) -> DataFrame:
         """The offers by `recommendation_rank`. Popular products fill the places for which there are no votes."""
         votes = (
-            lookup(self._owned, self._neighbours(), ["place"], weight="buyers")
+            lookup(self._owned, self._neighbours(), ["place"])
             .select("customer_id", "lines", F.inline("neighbours"))
             .select(*OFFER, (F.col("lines") * F.col("confidence")).alias("votes"))
         )
@@ -63,11 +63,12 @@ class Recommender:
         )
         best_first = [F.desc_nulls_last("votes"), "place"]
         ranked = top_per_group(candidates, "recommendation_rank", self._offers, best_first, within=["customer_id"])
-        return self._in_chart(ranked, "place").select("customer_id", "recommendation_rank", "stock_code")
+        named = lookup(materialize(ranked.select(*OFFER, "recommendation_rank")), self._chart, ["place"])
+        return named.select("customer_id", "recommendation_rank", "stock_code")
 
     def quality(self, recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
         """One row: how many recommendations were bought later, and how many offers of popular products were."""
-        popular = self._in_chart(self._popular, "place")
+        popular = lookup(self._popular, self._chart, ["place"])
         bought = later_purchases.select("customer_id", "stock_code").distinct()
         return (
             recommendations.unionByName(popular, allowMissingColumns=True)
@@ -75,16 +76,13 @@ class Recommender:
             .agg(F.count("recommendation_rank").alias("hits"), F.count("place").alias("popular_hits"))
         )
 
-    def _in_chart(self, rows: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, self._chart, [key], weight="buyers")
-
     def _neighbours(self) -> DataFrame:
         """The model: for each place, the places that it votes for and how strongly."""
         # Votes are whole numbers so that they add up alike in any order.
         confidence = F.ceil(10_000 * F.col("shared") / F.col("item_baskets")).alias("confidence")
         partners = top_partners(basket_members(self._history), NEIGHBOURS, MIN_SHARED)
         return (
-            self._in_chart(partners.withColumnRenamed("partner", "stock_code"), "stock_code")
+            lookup(partners.withColumnRenamed("partner", "stock_code"), self._chart, ["stock_code"])
             .groupBy(F.col("item").alias("stock_code"))
             .agg(F.collect_list(F.struct("place", confidence)).alias("neighbours"))
             .join(self._chart, "stock_code")

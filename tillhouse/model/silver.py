@@ -7,9 +7,9 @@ all stay. `clean` has no shuffle and works on batches and streams alike.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, is_finite, round_to
@@ -18,7 +18,6 @@ from tillhouse.sources import schemas
 from tillhouse.sources.landing import require_columns
 
 
-@cache
 def is_kept() -> Column:
     """True for the raw lines that reach silver; false or null for the others."""
     return is_finite("customerid") & is_finite("unitprice") & (F.col("unitprice") > 0)
@@ -37,11 +36,12 @@ def is_cancellation() -> Column:
 def clean(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The silver lines, preceded by the raw columns named in `carry`."""
     kept = require_columns(bronze, schemas.BRONZE.names, "The bronze table").where(is_kept())
-    return kept.select(*carry, *_silver_columns())
+    return kept.select(*carry, *_silver_columns(bronze.sparkSession))
 
 
-@cache
-def _silver_columns() -> tuple[Column, ...]:
+@lru_cache(maxsize=1)
+def _silver_columns(_session: SparkSession) -> tuple[Column, ...]:
+    """Building these takes hundreds of calls to the JVM, so they are kept for as long as the session is the same."""
     return (
         F.col("invoiceno").alias("invoice_no"),
         F.col("stockcode").alias("stock_code"),

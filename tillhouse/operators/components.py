@@ -40,7 +40,7 @@ def _inner_nodes(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours to its lowest one."""
-    handed = lookup(edges.withColumnRenamed("low", "node"), inner, ["node"], "left", weight="degree")
+    handed = lookup(edges.withColumnRenamed("low", "node"), inner, ["node"], "left")
     return handed.select("high", F.coalesce("lowest", "node").alias("low")).distinct()
 
 

@@ -71,7 +71,7 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int =
     named = materialize(counts.where(is_own).join(items, "id").select("id", "item", "shared"))
     best = _best(counts, limit).join(named.toDF("id", "item", "item_baskets"), "id")
     return (
-        lookup(best, named.toDF("other", "partner", "partner_baskets"), ["other"], weight="partner_baskets")
+        lookup(best, named.toDF("other", "partner", "partner_baskets"), ["other"])
         .select("item", "rank", "partner", "shared", "item_baskets", "partner_baskets")
         .withColumn("all_baskets", F.lit(baskets.total))
     )

@@ -29,8 +29,9 @@ def lookup(
 
     The table is computed once and measured. Within the `broadcast_limit` it is broadcast and `rows` stay where they
     are. Beyond it the join is shuffled, and each hot key is dealt out over as many tasks as its share of the rows
-    calls for. The shares come from the table's column `weight`, which a stream needs, or else from an extra pass
-    that samples the keys of `rows`. They affect the balance only, never the result.
+    calls for. The shares affect the balance only, never the result. They come from an extra pass that samples the
+    keys of `rows`. If the table has every key that can be hot, and counts its rows in a column, naming that as the
+    `weight` saves the pass. A stream cannot be sampled and needs one.
     """
     on = list(on)
     table = materialize(table)
