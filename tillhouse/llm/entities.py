@@ -19,8 +19,9 @@ GIVEN_NAMES = {
     ("latin", "female"): """Alice Ana Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima
         Hannah Isabel Jane Jennifer Julia Katharina Laura Linda Lucía Maria Marie Mary Olivia Priya Sarah Sophie
         Susan""".split(),
-    ("latin", "male"): """Ahmed Andreas Antonio Bob Carlos Charles Daniel David François George Hans Jacques James Javier
-        John José Joseph Juan Klaus Louis Luis Michael Miguel Paul Peter Pierre Richard Robert Thomas William""".split(),
+    ("latin", "male"): """Ahmed Andreas Antonio Bob Carlos Charles Daniel David François George Hans Jacques James
+        Javier John José Joseph Juan Klaus Louis Luis Michael Miguel Paul Peter Pierre Richard Robert Thomas
+        William""".split(),
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
@@ -52,7 +53,8 @@ SHAPES = {
     "ip_address": Shape(r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
     "phone": Shape(
         r"(?:\+\d{1,3}[ .-]|\+(?:[17]|\d\d)|1-)?",
-        r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}|(?<=\+\d{1,3}[ .-]?)\(?\d(?:[ .()-]{0,2}\d){6,11}",
+        r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4}"
+        r"|(?<=\+\d{1,3}[ .-]?)\(?\d(?:[ .()-]{0,2}\d){6,11}",
     ),
 }
 _SURNAME = Shape("", r".{2,}?", f"(?:{'|'.join(SURNAME_ENDINGS)})?")
@@ -73,12 +75,20 @@ def mention_pattern(text: Column) -> Column:
 
 
 def parse_mention(mention: Column) -> Column:
-    """A struct of the mention's `kind`, `lead`, `body` and `tail`."""
+    """A struct of the mention's `kind`, `lead`, `body` and `tail`. A number that fails the Luhn check has no kind."""
 
     def parsed(kind: str, shape: Shape) -> Column:
         whole = rf"(?s)\A({shape.lead})({shape.body})({shape.tail})\z"
         parts = (F.regexp_extract(mention, whole, group).alias(name) for group, name in enumerate(Shape._fields, 1))
-        return F.when(mention.rlike(whole), F.struct(F.lit(kind).alias("kind"), *parts))
+        is_valid = luhn_sum(mention) % 10 == 0 if kind == "card" else F.lit(True)
+        return F.when(mention.rlike(whole), F.struct(F.when(is_valid, kind).alias("kind"), *parts))
 
     given = F.when(mention.isin(ALL_GIVEN_NAMES), parsed("given_name", Shape("", ".+")))
     return F.coalesce(*(parsed(kind, shape) for kind, shape in SHAPES.items()), given, parsed("surname", _SURNAME))
+
+
+def luhn_sum(number: Column) -> Column:
+    """The weighted sum of the digits, which is a multiple of ten for a card number."""
+    digits = F.regexp_extract_all(F.reverse(number), F.lit(r"\d"), 0).cast("array<int>")
+    weighted = F.transform(digits, lambda digit, place: digit * (1 + place % 2))
+    return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ROW_KEY, bind, doc_id, row_key, text_or_empty
-from tillhouse.llm.entities import ALL_GIVEN_NAMES, GIVEN_NAMES, mention_pattern, parse_mention
+from tillhouse.llm.entities import ALL_GIVEN_NAMES, GIVEN_NAMES, luhn_sum, mention_pattern, parse_mention
 from tillhouse.llm.runtime import store
 from tillhouse.operators.joins import lookup
 
@@ -27,8 +27,9 @@ DRAWS_IN_FORMAT = 6
 MAX_DRAWS = 64
 _NUMBERS = ("card", "national_id", "phone")
 # Characters that may stand for one another. Any other letter is replaced by a common one of its script.
-_LOWER_CASE = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäéèêíïóôöúü", "аеиоуыя", "бвгдзклмнпрстфхчш", "αεηιουω", "άέήίόύώ")
-_ALPHABETS = (string.digits, *_LOWER_CASE, *map(str.upper, _LOWER_CASE), "βγδθκλμνπρτφχ", "ΒΓΔΘΚΛΜΝΠΡΤΦΧ")
+_VOWELS = ("aeiou", "áàâäéèêíïóôöúü", "аеиоуыя", "αεηιουω", "άέήίόύώ")
+_CONSONANTS = ("bcdfghjklmnpqrstvwxyz",)
+_ALPHABETS = (string.digits, *_VOWELS, *_CONSONANTS, *map(str.upper, _VOWELS + _CONSONANTS))
 _SCRIPT_LETTERS = {
     "Cyrillic": "бвгдзклмнпрст",
     "Greek": "βγδθκλμνπρτφχ",
@@ -57,21 +58,24 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     mentions = mentions.select(*ROW_KEY, "number", F.inline(F.transform(F.array("mention"), parse_mention)))
     mentions = store(mentions.distinct().withColumn("value", _canonical(F.col("kind"), F.col("body"))))
 
-    surrogates = assign_surrogates(mentions.groupBy(*_ENTITY).agg(F.count("*").alias("uses")), key)
-    replaced = lookup(mentions, surrogates, _ENTITY, weight="uses")
-    changes = replaced.select(*ROW_KEY, F.struct("number", "kind", _dressed().alias("text")).alias("change"))
+    real, look_alikes = mentions.where(F.isnotnull("kind")), mentions.where(F.isnull("kind"))
+    surrogates = assign_surrogates(real.groupBy(*_ENTITY).agg(F.count("*").alias("uses")), key)
+    replaced = lookup(real, surrogates, _ENTITY, weight="uses").withColumn("text", _dressed())
+    changes = replaced.unionByName(look_alikes.withColumn("text", F.col("body")), allowMissingColumns=True)
+    changes = changes.select(*ROW_KEY, F.struct("number", "kind", "text").alias("change"))
     changes = store(changes.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("change")).alias("changes")))
 
     gaps = F.split(text_or_empty(), mention_pattern(text_or_empty()))
     text = F.when(F.col("changes").isNull(), F.col("text")).otherwise(_interleaved(gaps, F.col("changes.text")))
+    kinds = F.coalesce(F.array_compact("changes.kind"), F.array())
     return (
         docs.select(doc_id(), *row_key(), "text")
         .join(changes, ROW_KEY, "left")
         .select(
             "doc_id",
             text.alias("text"),
-            F.coalesce(F.array_size("changes"), F.lit(0)).cast("long").alias("n_entities"),
-            F.coalesce(F.array_sort(F.array_distinct("changes.kind")), F.array()).alias("kinds"),
+            F.size(kinds).cast("long").alias("n_entities"),
+            F.array_sort(F.array_distinct(kinds)).alias("kinds"),
         )
     )
 
@@ -169,7 +173,8 @@ def _scrambled(value: Column, seed: Column, is_hex: Column, is_secret: Column) -
         return bind(alphabet, lambda choices: F.substring(choices, _pick(seed, place, F.length(choices)) + 1, F.lit(1)))
 
     def scrambled(hexadecimal: Column) -> Column:
-        return F.array_join(F.transform(_characters(value), lambda old, place: replacement(old, place, hexadecimal)), "")
+        replaced = F.transform(_characters(value), lambda old, place: replacement(old, place, hexadecimal))
+        return F.array_join(replaced, "")
 
     return bind(is_hex, scrambled)
 
@@ -182,10 +187,7 @@ def _pick(seed: Column, place: Column, choices: Column) -> Column:
 def _with_luhn_digit(number: Column) -> Column:
     """The number with its last digit set so that it passes the Luhn check."""
     payload = F.left(number, F.length(number) - 1)
-    digits = _characters(F.reverse(payload)).cast("array<int>")
-    weighted = F.transform(digits, lambda digit, place: F.when(place % 2 == 0, 2 * digit).otherwise(digit))
-    total = F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
-    return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.concat(payload, F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _without_check(account: Column) -> Column:
