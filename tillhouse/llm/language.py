@@ -36,8 +36,8 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each `lang`, from the middle `sample_chars` characters of at most `samples` of its texts.
 
-    The texts are drawn by hash, and copies count once. Rows without a language or without a letter are ignored.
-    Raises ValueError beyond `MAX_LANGUAGES`, which together with the two parameters bounds the model.
+    The commonest language comes first. The texts are drawn by hash, and copies count once. Rows without a language or
+    without a letter are ignored. Raises ValueError beyond `MAX_LANGUAGES`, so the size of the model is bounded.
     """
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty())
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -51,7 +51,7 @@ def fit_dictionaries(
     start = F.greatest(((F.length("text") - sample_chars) / 2).cast("int"), F.lit(1))
     excerpts = thinned.select("lang", F.substring("text", start, sample_chars).alias("text")).distinct()
     drawn = top_per_group(excerpts, "draw", samples, [F.xxhash64("text"), F.col("text")], ["lang"]).toArrow()
-    drawn = drawn.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    drawn = drawn.join(sizes, "lang").sort_by([("texts", "descending"), ("lang", "ascending"), ("draw", "ascending")])
 
     parts: dict[str, list[bytes]] = {}
     for language, excerpt in zip(drawn["lang"].to_pylist(), _normalised(drawn["text"])):
@@ -62,8 +62,8 @@ def fit_dictionaries(
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Per row: `doc_id`, `language`, `best_language`, `margin` and `rejected`, from the whole text and nothing else.
 
-    `margin`, from 0 to 1, is the share of the second-best size that the best language saves; ties go to the first
-    language by name, and a sole language has margin 1. Below `min_margin` the guess is rejected and `language` is
+    `margin`, from 0 to 1, is the share of the second-best size that the best language saves; ties go to the earlier
+    dictionary, and a sole language has margin 1. Below `min_margin` the guess is rejected and `language` is
     "und". If the text is null or has no letter, or if there is no dictionary, `best_language` is "und" too. Null and
     repeated ids pass through.
     """
@@ -106,8 +106,6 @@ def _classify(text: bytes, compressors: Mapping[str, zstandard.ZstdCompressor])
     if not text or not compressors:
         return UNDETERMINED, 0.0
     blocks = [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
-    (smallest, language), *others = sorted(
-        (sum(len(compressor.compress(block)) for block in blocks), language)
-        for language, compressor in compressors.items()
-    )
-    return language, 1 - smallest / others[0][0] if others else 1.0
+    sizes = {name: sum(len(compressor.compress(block)) for block in blocks) for name, compressor in compressors.items()}
+    best, *others = sorted(sizes, key=sizes.get)
+    return best, 1 - sizes[best] / sizes[others[0]] if others else 1.0
