@@ -16,6 +16,8 @@ from tillhouse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    # Where this variable is set, it overrides spark.local.dir.
+    os.environ["SPARK_LOCAL_DIRS"] = local_dir = str(tmp_path_factory.mktemp("executor"))
     session = build_session(
         "local[*]",
         {
@@ -24,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The jobs are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
-            "spark.local.dir": str(tmp_path_factory.mktemp("executor")),
+            "spark.local.dir": local_dir,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
