@@ -18,6 +18,7 @@ from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.ordering import fold_in_order, largest, total, with_rank, with_tile
 
 
@@ -55,6 +56,26 @@ def test_lookup_spreads_a_hot_key_beyond_the_broadcast_limit(strained, hot_key):
     assert max(sizes.values()) < 22_000
 
 
+def test_lookup_spreads_a_hot_key_that_lies_in_one_input_partition(strained):
+    session = strained.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = session.range(0, 150_000, 1, 3).selectExpr("id", "if(id < 50000, 0, id) AS key")
+    joined = lookup(rows, session.range(100).toDF("key"), ["key"], "left")
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2 * 150_000 / 16
+
+
+@pytest.mark.parametrize("words", [1, 8, 1 << 21])
+def test_a_key_filter_splits_the_rows_and_loses_no_match_however_small_it_is(rows, words):
+    keys = rows.where("id < 20").select("key", "value")
+    wanted, key_filter = set(rows_of(keys)), KeyFilter(keys, words)
+    candidates, others = rows_of(key_filter.candidates(rows)), rows_of(key_filter.others(rows))
+    assert_same_rows(candidates + others, rows)
+    assert not wanted & {row[1:] for row in others}
+    assert words < 1_000 or {row[1:] for row in candidates} == wanted
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_ranks_and_tiles_equal_those_of_a_window(rows, within):
     order = [F.desc_nulls_last("value"), F.col("id")]

@@ -17,6 +17,8 @@ from tillhouse.sources.scratch import materialize
 DEFAULT_BROADCAST_LIMIT = "64m"
 # A key is hot if it holds more than one of this many equal shares of the rows, so fewer keys than this can be.
 SHARES = 4096
+# Splits reach the tasks by hash, so it takes a few per task to load them evenly. More would only add copies.
+SPLITS_PER_TASK = 4
 KEY_SAMPLE = 0.02
 _UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40, "p": 50}
 _MEASURED: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
@@ -31,7 +33,7 @@ def lookup(
     are. Beyond it the join is shuffled, and each hot key is dealt out over as many tasks as its share of the rows
     calls for. The shares affect the balance only, never the result. They come from an extra pass that samples the
     keys of `rows`. If the table has every key that can be hot, and counts its rows in a column, naming that as the
-    `weight` saves the pass. A stream cannot be sampled and needs one.
+    `weight` saves the pass. Rows are dealt by all their columns, so pass only those that are needed.
     """
     on = list(on)
     table = materialize(table)
@@ -48,8 +50,9 @@ def lookup(
         hashed = side.withColumn("_key_hash", F.xxhash64(*on))
         return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash").fillna({"_splits": 1})
 
-    # Dealing by input partition also spreads rows that are exact copies, and a retried task deals alike.
-    dealt = with_splits(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_splits")))
+    # The content spreads the rows of one partition, and the partition spreads exact copies. A retried task deals alike.
+    content = (F.col(f"`{name}`") for name, kind in rows.dtypes if name not in on and "map<" not in kind)
+    dealt = with_splits(rows).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), F.col("_splits")))
     copied = with_splits(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
     return dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -87,7 +90,6 @@ def _hot_keys(evidence: DataFrame, on: list[str], weight: Column) -> DataFrame:
     """Fewer than `SHARES` rows: the hash of each hot key, and the number of `_splits` that it needs."""
     weights = materialize(evidence.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(F.sum(weight).alias("weight")))
     shares = F.try_divide(F.col("weight"), weights.agg(F.sum("weight")).scalar()) * SHARES
-    # More splits than tasks would only add copies.
-    tasks = shuffle_tasks(weights.sparkSession)
-    splits = weights.select("_key_hash", F.least(F.ceil(shares), F.lit(tasks)).cast("int").alias("_splits"))
+    most = SPLITS_PER_TASK * shuffle_tasks(weights.sparkSession)
+    splits = weights.select("_key_hash", F.least(F.ceil(shares), F.lit(most)).cast("int").alias("_splits"))
     return materialize(splits.where(F.col("_splits") > 1))
