@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ROW_KEY, bind, doc_id, keyed_rows, row_key, text_or_empty, with_text
 from tillhouse.llm.runtime import store
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 
 WILDCARD = "<*>"
+_PLACE = [*ROW_KEY, "line_no"]
 _LINE = ["leaf", "line_hash"]
 _TEMPLATE = ["leaf", "template_hash"]
 
@@ -28,12 +30,14 @@ class TemplateTree:
 
     A line is generalised only if a `similarity` share of its tokens, and `min_constants` at least, stay as they are.
     Otherwise it is its own template. A template recurs if `min_documents` different texts have it.
+    `task_tokens` is the largest leaf that one task counts, and never changes a result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
     min_documents: int = 3
+    task_tokens: int = 1 << 20
 
 
 def deduplicate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -77,43 +81,35 @@ def _dropped_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
     dropped = lookup(uses, _recurring(uses, tree), _TEMPLATE, weight="uses")
     if keep_first:
         dropped = dropped.where(F.col("text_hash") != F.col("first.text_hash"))
-    return store(dropped.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("dropped")))
+    # The table grows with the corpus, and its compressed size says little about what a broadcast would take.
+    return store(dropped.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("dropped"))).hint("merge")
 
 
 def _crowded_places(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Hashes and places of the lines whose leaf is full enough for a template to recur in it."""
-    lines = docs.select(*row_key(), text_or_empty())
-    lines = lines.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = lines.where(_has_token(F.col("line"))).withColumn("line", _masked(F.col("line")))
-    token_count = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(" ")))
-    leaf = F.xxhash64(token_count, F.substring_index("line", " ", tree.leading_tokens))
-    places = store(masked.select(*ROW_KEY, "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("line_hash")))
+    masked = _lines(docs).where(_has_token(F.col("line"))).withColumn("line", _masked(F.col("line")))
+    leaf = F.xxhash64(_token_count(F.col("line")), F.substring_index("line", " ", tree.leading_tokens))
+    places = store(masked.select(*_PLACE, leaf.alias("leaf"), F.xxhash64("line").alias("line_hash")))
 
     leaves = places.groupBy("leaf").agg(
-        F.count("*").alias("lines"),
+        F.count("*").alias("leaf_lines"),
         (F.min("text_hash") != F.max("text_hash")).alias("is_shared"),
         (F.min("line_hash") != F.max("line_hash")).alias("is_mixed"),
     )
-    crowded = leaves.where((F.col("lines") >= tree.min_documents) & F.col("is_shared")).drop("is_shared")
-    return store(lookup(places, crowded, ["leaf"], weight="lines").drop("lines"))
+    crowded = leaves.where((F.col("leaf_lines") >= tree.min_documents) & F.col("is_shared")).drop("is_shared")
+    return store(lookup(places, crowded, ["leaf"], weight="leaf_lines"))
 
 
 def _templates(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each different line that can recur. A line is read from the first document that has it."""
-    variants = places.groupBy(*_LINE, "is_mixed").agg(
+    variants = places.groupBy(*_LINE, "is_mixed", "leaf_lines").agg(
         F.count("*").alias("uses"),
         F.count_distinct("text_hash").alias("documents"),
-        F.min(F.struct(*ROW_KEY, "line_no")).alias("first"),
+        F.min(F.struct(*_PLACE)).alias("first"),
     )
-    wanted = variants.select("first.*", F.struct(*_LINE, "is_mixed", "uses", "documents", "first.line_no").alias("line"))
-    wanted = wanted.groupBy(*ROW_KEY).agg(F.collect_list("line").alias("wanted"))
-
-    def spelled_out(lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("line", F.get(lines, line["line_no"])))
-
-    texts = docs.select(*row_key(), text_or_empty()).join(wanted, ROW_KEY).dropDuplicates(ROW_KEY)
-    lines = texts.select(F.inline(bind(F.split("text", "\n"), spelled_out)))
-    lines = store(lines.withColumn("line", _masked(F.col("line"))).withColumn("variant", F.monotonically_increasing_id()))
+    variants = store(variants.select("*", "first.*", F.monotonically_increasing_id().alias("variant")).drop("first"))
+    wanted = KeyFilter(variants.select(*_PLACE)).candidates(_lines(docs)).dropDuplicates(_PLACE)
+    lines = store(wanted.join(variants.hint("merge"), _PLACE).withColumn("line", _masked(F.col("line"))).drop(*_PLACE))
 
     supported = lines.join(_token_supports(lines, tree), "variant", "left")
     supported = supported.where(F.col("supports").isNotNull() | (F.col("documents") >= tree.min_documents))
@@ -123,15 +119,28 @@ def _templates(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> DataFr
 
 
 def _token_supports(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For the lines with enough tokens that recur in their leaf and position: in how many documents each does."""
-    split = lines.where("is_mixed").select("variant", "leaf", "documents", F.split("line", " ").alias("tokens"))
-    tokens = split.select("*", F.posexplode_outer("tokens").alias("position", "token"))
-    tokens = tokens.withColumns({"cell": F.xxhash64("leaf", "position", "token"), "length": F.size("tokens")})
-    cells = tokens.groupBy("cell").agg(F.sum("documents").alias("support"))
-    frequent = cells.where(F.col("support") >= tree.min_documents)
-    supported = lookup(tokens.select("cell", "variant", "length", "position"), frequent, ["cell"], weight="support")
-    supports = supported.groupBy("variant", "length").agg(F.collect_list(F.struct("support", "position")).alias("supports"))
-    return supports.where(F.size("supports") >= _constants_needed(F.col("length"), tree)).drop("length")
+    """For the lines with enough tokens that recur in their leaf and position: in how many documents each does.
+
+    A leaf that fits a task is counted there, so that its tokens are never shuffled. A larger one is counted by all.
+    """
+
+    def tokens(leaves: DataFrame) -> DataFrame:
+        split = leaves.select("*", F.posexplode_outer(F.split("line", " ")).alias("position", "token"))
+        cell = F.xxhash64("position", "token").alias("cell")
+        return split.select("leaf", cell, "variant", "length", "position", "documents")
+
+    def gathered(supported: DataFrame) -> DataFrame:
+        supports = F.collect_list(F.struct("support", "position")).alias("supports")
+        return supported.where(is_frequent).groupBy("leaf", "variant", "length").agg(supports)
+
+    mixed = lines.where("is_mixed").withColumn("length", _token_count(F.col("line")))
+    fits = F.col("leaf_lines") * F.col("length") <= tree.task_tokens
+    is_frequent = F.col("support") >= tree.min_documents
+    small, large = tokens(mixed.where(fits).repartition("leaf")), tokens(mixed.where(~fits))
+    small = small.withColumn("support", F.sum("documents").over(Window.partitionBy("leaf", "cell")))
+    cells = large.groupBy("leaf", "cell").agg(F.sum("documents").alias("support")).where(is_frequent)
+    supports = gathered(small).union(gathered(lookup(large, cells, ["leaf", "cell"], weight="support")))
+    return supports.where(F.size("supports") >= _constants_needed(F.col("length"), tree)).select("variant", "supports")
 
 
 def _generalised(line: Column, supports: Column, tree: TemplateTree) -> Column:
@@ -154,7 +163,7 @@ def _constants_needed(tokens: Column, tree: TemplateTree) -> Column:
 
 def _uses(places: DataFrame, templates: DataFrame) -> DataFrame:
     used = lookup(places, templates.drop("template"), _LINE, weight="uses")
-    return store(used.select(*ROW_KEY, "line_no", *_TEMPLATE))
+    return store(used.select(*_PLACE, *_TEMPLATE))
 
 
 def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -166,6 +175,15 @@ def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
     return templates.where(F.col("documents") >= tree.min_documents)
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    texts = docs.select(*row_key(), text_or_empty())
+    return texts.select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _token_count(masked: Column) -> Column:
+    return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
+
+
 def _has_token(line: Column) -> Column:
     return line.rlike(r"[^ \t-\r]")
 
