@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_cents
 from tillhouse.functions.dates import day_of, days_between
-from tillhouse.functions.money import from_cents
+from tillhouse.functions.money import from_cents, ratio
 from tillhouse.model.lines import dated, last_day, purchases
 from tillhouse.operators.ordering import with_tile
 
@@ -26,7 +26,7 @@ def spend_concentration(customers: DataFrame) -> DataFrame:
         )
     )
     # These windows see at most a hundred rows.
-    share = F.sum("cents").over(Window.orderBy("spend_percentile")) / F.sum("cents").over(Window.partitionBy())
+    share = ratio(F.sum("cents").over(Window.orderBy("spend_percentile")), F.sum("cents").over(Window.partitionBy()))
     return groups.withColumns({"total_spend": from_cents("cents"), "cumulative_share": share}).drop("cents")
 
 

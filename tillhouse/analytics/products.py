@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_cents, sum_or_zero
+from tillhouse.functions.aggregates import most_frequent, sum_cents, sum_or_zero
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import from_cents, round_to, to_cents
+from tillhouse.functions.money import from_cents, ratio, round_to, to_cents, to_whole
 from tillhouse.model.lines import coded, dated, purchases
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -34,10 +34,10 @@ def with_product_name(totals: DataFrame, products: DataFrame) -> DataFrame:
     return totals.join(products.select("stock_code", "product_name"), "stock_code", "left")
 
 
-def leaderboards(named_totals: DataFrame, within: Sequence[str], limit: int) -> DataFrame:
-    """From `code_totals` with names, the `limit` best names by revenue in each group."""
+def leaderboards(named_totals: DataFrame, within: Sequence[str], limit: int, *extras: Column) -> DataFrame:
+    """From `code_totals` with names, the `limit` best names by revenue in each group, with any further aggregates."""
     names = named_totals.groupBy(*within, "product_name").agg(
-        sum_or_zero("units").alias("units_sold"), from_cents(sum_or_zero("cents")).alias("total_revenue")
+        sum_or_zero("units").alias("units_sold"), from_cents(sum_or_zero("cents")).alias("total_revenue"), *extras
     )
     best = top_per_group(names, "product_rank", limit, _best_first("total_revenue"), within)
     return best.select(*within, "product_rank", *names.drop(*within).columns)
@@ -51,16 +51,38 @@ def top_products(
     fact: DataFrame, products: DataFrame, limit: int = 10, by: str = "total_revenue", gross: bool = False
 ) -> DataFrame:
     """The best products `by` 'total_revenue' or 'units_sold', net of returns or, with `gross`, before them."""
+    return _best_names(code_totals(purchases(fact) if gross else fact).join(products, "stock_code"), limit, by)
+
+
+def top_products_of_lines(
+    silver: DataFrame, limit: int = 10, by: str = "total_revenue", gross: bool = False
+) -> DataFrame:
+    """As `top_products`, where no dimension is stored: one pass over the clean lines gives both names and sums."""
+    counts = ~F.col("is_cancellation") if gross else F.lit(True)
+    tallies = (
+        coded(silver)
+        .groupBy("stock_code", "product_description")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max(counts).alias("is_ranked"),
+            F.sum(F.when(counts, F.col("quantity"))).alias("units"),
+            F.sum(F.when(counts, to_cents("total_amount"))).alias("cents"),
+        )
+    )
+    codes = tallies.groupBy("stock_code").agg(
+        most_frequent("product_description", "lines").alias("product_name"),
+        F.max("is_ranked").alias("is_ranked"),
+        F.sum("units").alias("units"),
+        F.sum("cents").alias("cents"),
+    )
+    return _best_names(codes.where("is_ranked"), limit, by)
+
+
+def _best_names(named_totals: DataFrame, limit: int, by: str) -> DataFrame:
     if by not in RANKING_MEASURES:
         raise ValueError(f"Products can be ranked by {' or '.join(RANKING_MEASURES)}, not {by!r}")
-    return (
-        code_totals(purchases(fact) if gross else fact)
-        .join(products, "stock_code")
-        .groupBy("product_name")
-        .agg(F.sum("units").alias("units_sold"), from_cents(F.sum("cents")).alias("total_revenue"))
-        .orderBy(*_best_first(by))
-        .limit(limit)
-    )
+    sums = F.sum("units").alias("units_sold"), from_cents(F.sum("cents")).alias("total_revenue")
+    return named_totals.groupBy("product_name").agg(*sums).orderBy(*_best_first(by)).limit(limit)
 
 
 def top_products_by_country_month(silver: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
@@ -70,26 +92,11 @@ def top_products_by_country_month(silver: DataFrame, products: DataFrame, limit:
 
 
 def top_products_by_segment(fact: DataFrame, products: DataFrame, segments: DataFrame, limit: int = 10) -> DataFrame:
-    """The products on which each customer segment spends most, and how many of its customers have them.
-
-    The ranking needs only sums. Distinct customers, which are far dearer, are counted afterwards for the winners.
-    """
-    segments = materialize(segments.select("customer_id", "customer_segment"))
-    totals = code_totals(lookup(coded(fact), segments, ["customer_id"]), "customer_segment")
-    named = materialize(with_product_name(totals, products))
-    best = materialize(leaderboards(named, ["customer_segment"], limit))
-
-    # Structs compare nulls as equal, so the null name matches itself. There are `limit` rows for each segment.
-    name = F.struct("product_name").alias("name")
-    places = F.broadcast(best.select("*", name))
-    winners = named.select("stock_code", name).join(places, "name", "left_semi").distinct()
-    buyers = lookup(fact, winners, ["stock_code"]).select("customer_id", "name").distinct()
-    return (
-        buyers.join(segments, "customer_id")
-        .join(places, ["customer_segment", "name"])
-        .groupBy(*best.columns)
-        .agg(F.count("*").alias("customer_count"))
-    )
+    """The products on which each customer segment spends most, and how many of its customers have them."""
+    bought = materialize(code_totals(fact, "customer_id"))
+    scored = lookup(bought, segments.select("customer_id", "customer_segment"), ["customer_id"])
+    named = lookup(scored, products.select("stock_code", "product_name"), ["stock_code"], "left")
+    return leaderboards(named, ["customer_segment"], limit, F.count_distinct("customer_id").alias("customer_count"))
 
 
 def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -103,13 +110,13 @@ def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> Da
     )
 
     def starts_below(percent: int) -> Column:
-        return F.col("cents_before").cast("decimal(20)") * 100 < F.col("all_cents").cast("decimal(20)") * percent
+        return F.col("cents_before") * 100 < F.col("all_cents") * percent
 
     return ranked.select(
         "stock_code",
         from_cents("cents").alias("total_revenue"),
         (F.col("better") + 1).alias("revenue_rank"),
-        ((F.col("cents_before") + F.col("cents")) / F.col("all_cents")).alias("cumulative_share"),
+        ratio(F.col("cents_before") + F.col("cents"), "all_cents").alias("cumulative_share"),
         F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C").alias("abc_class"),
     )
 
@@ -135,8 +142,8 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
             F.sum(F.when(is_earlier, F.col("cents"))).alias("earlier_cents"),
         )
     )
-    earlier_price = F.col("earlier_cents") / F.col("earlier_units")
-    volume = round_to((F.col("units") - F.col("earlier_units")) * earlier_price, 0).cast("long")
+    earlier_price = ratio("earlier_cents", "earlier_units")
+    volume = to_whole(round_to((F.col("units") - F.col("earlier_units")) * earlier_price, 0))
     effects = {
         "volume_effect": volume,
         "price_effect": F.col("cents") - F.col("earlier_cents") - volume,

@@ -66,8 +66,8 @@ def excess_returns(fact: DataFrame) -> DataFrame:
     `excess_units` is the largest such shortfall: the returns that no earlier purchase can account for. A later
     purchase does not excuse them. Undated lines are ignored.
     """
-    pair, lines = ["customer_id", "stock_code"], coded(dated(fact))
-    returned = F.col("is_cancellation")
+    pair, returned = ["customer_id", "stock_code"], F.col("is_cancellation")
+    lines = coded(dated(fact)).select(*pair, "invoice_timestamp", "quantity", returned)
     daily = (
         lookup(lines, cancellations(lines).select(*pair).distinct(), pair, "left_semi")
         .groupBy(*pair, day_of("invoice_timestamp").alias("day"))

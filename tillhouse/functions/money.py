@@ -2,7 +2,7 @@
 
 Amounts are stored as doubles, and a sum of doubles depends on the order of addition. Every job therefore
 adds whole cents and converts back at the end, which gives the same total under any partitioning.
-A total beyond 9.2e16 currency units overflows.
+Cents have 38 digits, so even a barcode typed as a price adds up exactly.
 """
 
 from __future__ import annotations
@@ -42,9 +42,16 @@ def round_to(value: Column | str, places: int) -> Column:
     return whole / scale + 0.0
 
 
+def to_whole(value: Column) -> Column:
+    """The nearest whole number, as a decimal of 38 digits."""
+    nearest = F.rint(value)
+    # Spark turns a double into a decimal by way of its text, so the short cut through a long is taken where it fits.
+    return F.coalesce(nearest.try_cast("long").cast("decimal(38,0)"), nearest.cast("decimal(38,0)"))
+
+
 def to_cents(amount: Column | str) -> Column:
     """An amount with at most two decimals as a whole number of cents."""
-    return F.rint(as_column(amount) * 100.0).cast("long")
+    return to_whole(as_column(amount) * 100.0)
 
 
 def from_cents(cents: Column | str) -> Column:
@@ -52,6 +59,11 @@ def from_cents(cents: Column | str) -> Column:
     return as_column(cents) / 100.0
 
 
+def ratio(dividend: Column | str, divisor: Column | str) -> Column:
+    """The quotient as a double. As a decimal, that of cents would keep only six places."""
+    return as_column(dividend).cast("double") / as_column(divisor)
+
+
 def average_order_value(revenue: Column | str, orders: Column | str) -> Column:
     """Revenue per order to two places; null without orders."""
     return round_to(F.try_divide(revenue, orders), 2)

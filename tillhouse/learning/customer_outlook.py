@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_money, sum_or_zero
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import from_cents, round_to
+from tillhouse.functions.money import from_cents, ratio, round_to
 from tillhouse.learning.evaluation import area_under_roc, correlation, with_mean_rank
 from tillhouse.model.gold import spend_cents
 from tillhouse.model.lines import dated
@@ -57,7 +57,7 @@ def spend_forecast(fact: DataFrame, horizon: int = HORIZON_DAYS, holdout: bool =
     snapshots = _snapshots(fact, horizon, holdout)
     buying_days = F.least(_learn(snapshots, F.col("days_after"), "poisson", without_data=1.0), F.lit(horizon))
     # One mistyped order can dominate a customer's mean, so the median reins it in.
-    usual_spend = from_cents(F.least(F.col("cents") / F.col("days"), 3 * F.col("median_cents")))
+    usual_spend = from_cents(F.least(ratio("cents", "days"), 3 * F.col("median_cents")))
     scored = _present(snapshots).select(
         "customer_id",
         round_to(buying_days * usual_spend, 2).alias("predicted_spend"),

@@ -44,7 +44,8 @@ def added_lines(corrections: DataFrame) -> DataFrame:
 def monthly_impact(fact: DataFrame, corrections: DataFrame) -> DataFrame:
     """What merging the corrections would do to each month that they touch, so that restatements can be approved."""
     deciding = materialize(latest(corrections))
-    removed = lookup(fact, targets(deciding), TARGET, "left_semi").withColumn("is_added", F.lit(False))
+    booked = fact.select(*TARGET, "invoice_timestamp", "total_amount")
+    removed = lookup(booked, targets(deciding), TARGET, "left_semi").withColumn("is_added", F.lit(False))
     changed = removed.unionByName(added_lines(deciding).withColumn("is_added", F.lit(True)), allowMissingColumns=True)
     is_added, amount = F.col("is_added"), F.col("total_amount")
     cents_out, cents_in = sum_cents(F.when(~is_added, amount)), sum_cents(F.when(is_added, amount))

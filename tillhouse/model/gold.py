@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import most_frequent
-from tillhouse.functions.money import from_cents, round_to, to_cents
+from tillhouse.functions.money import from_cents, round_to, to_cents, to_whole
 
 MILLION = 1e6
 FACT_COLUMNS = (
@@ -25,6 +25,8 @@ FACT_COLUMNS = (
     "total_amount",
     "is_cancellation",
 )
+# The money column of each table, whose sum shows whether two copies of it agree.
+CONTROL_COLUMNS = {"dim_customers": "lifetime_spend", "dim_products": "avg_unit_price", "fact_sales": "total_amount"}
 
 
 class StarSchema(NamedTuple):
@@ -108,11 +110,8 @@ def dim_products(silver: DataFrame) -> DataFrame:
 
 def product_tallies(silver: DataFrame) -> DataFrame:
     """Lines, and the exact sum of their prices in millionths, per stock code and description."""
-    millionths = F.rint(F.col("unit_price") * MILLION)
-    # Spark turns a double into a decimal by way of its text, so the short cut through a long is taken where it fits.
-    exact = F.coalesce(millionths.try_cast("long").cast("decimal(38,0)"), millionths.cast("decimal(38,0)"))
     return silver.groupBy("stock_code", "product_description").agg(
-        F.count("*").alias("line_count"), F.sum(exact).alias("price_millionths")
+        F.count("*").alias("line_count"), F.sum(to_whole(F.col("unit_price") * MILLION)).alias("price_millionths")
     )
 
 

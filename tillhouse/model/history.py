@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import most_frequent
 from tillhouse.functions.dates import day_of
 from tillhouse.model.lines import coded, dated, purchases
-from tillhouse.operators.ordering import fold_in_order, largest, row_count
+from tillhouse.operators.ordering import fold_in_order, largest, with_rank
 
 
 def customer_country_history(silver: DataFrame) -> DataFrame:
@@ -29,10 +29,10 @@ def customer_country_history(silver: DataFrame) -> DataFrame:
         .where(~F.col("previous.country").eqNullSafe(F.col("country")))
         .drop("previous")
     )
-    runs = fold_in_order(moves, ["valid_from"], before={"earlier_runs": row_count()}, within=["customer_id"])
-    ends = runs.select("customer_id", F.col("earlier_runs").alias("version_no"), F.col("valid_from").alias("valid_to"))
+    runs = with_rank(moves, "version_no", ["valid_from"], within=["customer_id"])
+    ends = runs.selectExpr("customer_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
     return (
-        runs.select("customer_id", (F.col("earlier_runs") + 1).alias("version_no"), "country", "valid_from")
+        runs.select("customer_id", "version_no", "country", "valid_from")
         .join(ends, ["customer_id", "version_no"], "left")
         .withColumn("is_current", F.col("valid_to").isNull())
     )

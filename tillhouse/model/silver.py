@@ -17,10 +17,23 @@ from tillhouse.functions.text import trim_spaces
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import require_columns
 
+# No account number is as large as this, and none could be stored as a long.
+CUSTOMER_ID_LIMIT = 2.0**63
+
+
+def has_customer() -> Column:
+    """Whether a raw line has a possible account number. Written as plain bounds, which reach the Parquet scan."""
+    return (F.col("customerid") > -CUSTOMER_ID_LIMIT) & (F.col("customerid") < CUSTOMER_ID_LIMIT)
+
+
+def customer_id() -> Column:
+    """A raw line's account number made whole; null without one."""
+    return F.when(has_customer(), F.rint("customerid").cast("long")).alias("customer_id")
+
 
 def is_kept() -> Column:
     """True for the raw lines that reach silver; false or null for the others."""
-    return is_finite("customerid") & is_finite("unitprice") & (F.col("unitprice") > 0)
+    return has_customer() & is_finite("unitprice") & (F.col("unitprice") > 0)
 
 
 def line_amount() -> Column:
@@ -50,7 +63,7 @@ def _silver_columns(_session: SparkSession) -> tuple[Column, ...]:
         F.col("invoicedate").alias("invoice_timestamp"),
         F.col("unitprice").alias("unit_price"),
         line_amount().alias("total_amount"),
-        F.rint("customerid").cast("long").alias("customer_id"),
+        customer_id(),
         trim_spaces(F.col("country")).alias("country"),
         is_cancellation().alias("is_cancellation"),
     )
@@ -66,6 +79,7 @@ def quarantine(bronze: DataFrame) -> DataFrame:
     price = finite("unitprice")
     reason = (
         F.when(finite("customerid").isNull(), "no_customer")
+        .when(~has_customer(), "impossible_customer")
         .when(price.isNull(), "no_price")
         .when(price == 0, "zero_price")
         .otherwise("negative_price")

@@ -18,7 +18,7 @@ def refresh_dashboard(house: Lakehouse) -> Layer:
     """Replace the dashboard's tables from the latest commit of gold, and return their layer."""
     gold = house.layer("gold")
     tables = read_star_schema(gold)
-    segments = materialize(rfm.rfm_segments(rfm.rfm_metrics(tables.dim_customers, tables.fact_sales)))
+    segments = materialize(rfm.rfm_segments(rfm.rfm_metrics(tables.dim_customers)))
     panels = {
         "kpis": kpis.sales_kpis(tables.fact_sales),
         "customer_segments": segments,

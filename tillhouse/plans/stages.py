@@ -76,7 +76,7 @@ def build_gold(house: Lakehouse, lines: DataFrame | None = None) -> RowCounts:
 def build_reports(house: Lakehouse) -> RowCounts:
     """Store the segment report and the cohort summary of the stored gold tables."""
     tables = read_star_schema(house.layer("gold"))
-    segments = rfm.rfm_segments(rfm.rfm_metrics(tables.dim_customers, tables.fact_sales), scores=rfm.SEGMENT_SCORES)
+    segments = rfm.rfm_segments(rfm.rfm_metrics(tables.dim_customers), scores=rfm.SEGMENT_SCORES)
     return _replace_layer(
         house.layer("analytics"),
         {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers, migration, returns, rfm, sketches
 from tillhouse.model import history
-from tillhouse.model.gold import dim_customers, fact_sales
+from tillhouse.model.gold import dim_customers
 from tillhouse.queries.inputs import clean_lines, facts, metrics_of, segments_of
 
 
@@ -32,9 +32,7 @@ def rfm_segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, recency, orders and spend of each segment."""
-    lines = clean_lines(spark, data_dir)
-    metrics = rfm.rfm_metrics(dim_customers(lines), fact_sales(lines))
-    return rfm.segment_report(rfm.rfm_segments(metrics, scores=rfm.SEGMENT_SCORES))
+    return rfm.segment_report(segments_of(clean_lines(spark, data_dir)))
 
 
 def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,20 +12,17 @@ from tillhouse.queries.inputs import clean_lines, facts, segments_of
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products by revenue net of returns."""
-    lines = clean_lines(spark, data_dir)
-    return products.top_products(fact_sales(lines), dim_products(lines))
+    return products.top_products_of_lines(clean_lines(spark, data_dir))
 
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products by units net of returns."""
-    lines = clean_lines(spark, data_dir)
-    return products.top_products(fact_sales(lines), dim_products(lines), by="units_sold")
+    return products.top_products_of_lines(clean_lines(spark, data_dir), by="units_sold")
 
 
 def top_products_gross(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products by revenue before returns."""
-    lines = clean_lines(spark, data_dir)
-    return products.top_products(fact_sales(lines), dim_products(lines), gross=True)
+    return products.top_products_of_lines(clean_lines(spark, data_dir), gross=True)
 
 
 def top_products_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:

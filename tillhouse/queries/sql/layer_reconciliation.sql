@@ -1,7 +1,7 @@
 WITH raw AS (
     SELECT date_trunc('month', invoicedate)::DATE AS invoice_month,
            coalesce(try_cast(round(quantity * unitprice * 100) / 100 AS DECIMAL(18, 2)), 0) AS amount,
-           (isfinite(customerid) AND isfinite(unitprice) AND unitprice > 0) IS TRUE AS kept,
+           (abs(customerid) < 2 ** 63 AND isfinite(unitprice) AND unitprice > 0) IS TRUE AS kept,
            (starts_with(invoiceno, 'C') OR quantity < 0) IS TRUE AS cancelled
     FROM invoice_lines
 )

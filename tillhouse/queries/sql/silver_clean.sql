@@ -9,4 +9,4 @@ SELECT invoiceno AS invoice_no,
        regexp_replace(country, '^\p{Zs}+|\p{Zs}+$', '', 'g') AS country,
        coalesce(starts_with(invoiceno, 'C') OR quantity < 0, false) AS is_cancellation
 FROM invoice_lines
-WHERE isfinite(customerid) AND isfinite(unitprice) AND unitprice > 0
+WHERE abs(customerid) < 2 ** 63 AND isfinite(unitprice) AND unitprice > 0
