@@ -14,9 +14,10 @@ import pytest
 from tests.compare import assert_same_rows, records_of, rows_of, run_sql
 from tests.parallel import run_all
 from tests.samples import arrow, line, silver_of
-from tillhouse.learning import anomalies, categories, customer_outlook, demand
+from tillhouse.learning import anomalies, categories, customer_outlook, demand, recommendations
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.queries import models
+from tillhouse.queries.inputs import clean_lines
 from tillhouse.sources import schemas
 
 # Each predictive query's stored name, the days that it holds out, and its columns that tell what happened in them.
@@ -142,6 +143,25 @@ def test_recommendations_beat_the_popular_products(fitted, medium_dir):
     assert quality == {"hits": hits, "popular_hits": popular_hits}
 
 
+def test_offers_are_the_best_ten_of_scoring_the_whole_catalogue(spark, small_dir):
+    recommender = recommendations.Recommender(recommendations.split_purchases(clean_lines(spark, small_dir))[0])
+    category = dict(rows_of(recommender.products.select("stock_code", "category")))
+    owned, _ = bought_pairs(small_dir)
+    buyers, sizes = Counter(code for _, code in owned), Counter(category[code] for _, code in owned)
+    tastes = Counter((buyer, category[code]) for buyer, code in owned)
+
+    def order(buyer: int, code: str) -> tuple:
+        taste = tastes[buyer, category[code]] / sizes[category[code]] + recommendations.PRIOR_PRODUCTS / len(owned)
+        return -buyers[code] * taste, -buyers[code], code
+
+    expected = [
+        (buyer, rank, code)
+        for buyer in {int(buyer) for buyer, _ in owned}
+        for rank, (*_, code) in enumerate(sorted(order(buyer, c) for c in buyers if (buyer, c) not in owned)[:10], 1)
+    ]
+    assert_same_rows(recommender.recommend(), expected)
+
+
 def test_a_small_catalogue_gives_fewer_recommendations(spark, odd_dir):
     owned, _ = bought_pairs(odd_dir)
     assert_offers_are_new_and_complete(rows_of(models.product_recommendations(spark, odd_dir)), owned)
@@ -207,3 +227,31 @@ def test_categories_follow_the_words_that_hold_baskets_together(any_session):
     found = categories.discover_categories(silver, products).select("stock_code", "category", "evidence")
     expected = [(f"{theme}-{colour}", theme, "name") for theme in themes for colour in colours]
     assert_same_rows(found, [*expected, ("PARTY-nameless", "PARTY", "baskets"), ("stray", "(none)", "none")])
+
+
+def categories_of(spark, lines: list[tuple]) -> list[tuple]:
+    silver = silver_of(spark, lines)
+    products = silver.selectExpr("stock_code", "product_description AS product_name").distinct()
+    return rows_of(categories.discover_categories(silver, products).select("stock_code", "category", "cohesion"))
+
+
+def test_repeating_a_line_changes_no_category(spark):
+    lines = [line(theme, f"{theme}{number}", theme) for theme in ("GARDEN", "PARTY") for number in range(3)]
+    expected = [(code, name, 1.5 / 23) for _, code, name, *_ in lines]
+    assert_same_rows(categories_of(spark, lines + lines[:1] * 60_000), expected)
+
+
+def test_cohesion_in_a_basket_of_thousands_equals_brute_force(spark):
+    words = {f"P{number}": "GARDEN" if number < 3_000 else "PARTY" for number in range(5_000)}
+    codes = list(words)
+    baskets = [codes, *(codes[start : start + 4] for start in range(0, 5_000, 10))]
+    lines = [line(str(number), code, words[code]) for number, basket in enumerate(baskets) for code in basket]
+
+    def cohesion(word: str) -> float:
+        counts = [(sum(words[code] == word for code in basket), len(basket)) for basket in baskets]
+        bought = sum(count for count, _ in counts)
+        alike = sum(round(count * (count - 1) / (width - 1), 6) for count, width in counts)
+        return (alike - bought * bought / len(lines)) / (bought + categories.PRIOR_PURCHASES)
+
+    expected = {word: cohesion(word) for word in ("GARDEN", "PARTY")}
+    assert_same_rows(categories_of(spark, lines), [(code, word, expected[word]) for code, word in words.items()])

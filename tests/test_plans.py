@@ -14,6 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group, with_rank
 from tillhouse.queries.catalog import all_queries
 from tillhouse.queries.inputs import clean_lines
+from tillhouse.sources import landing
 
 FILTERED = {"unitprice", "customerid"}
 COLUMNS_READ = {
@@ -21,9 +22,17 @@ COLUMNS_READ = {
     "sales_kpis": FILTERED | {"invoiceno", "quantity"},
     "dim_customers": FILTERED | {"invoiceno", "quantity", "invoicedate", "country"},
     "dim_products": FILTERED | {"stockcode", "description"},
+    "top_products": FILTERED | {"stockcode", "description", "quantity"},
     "cohort_matrix": FILTERED | {"invoicedate"},
     "cohort_summary_report": FILTERED | {"invoicedate"},
 }
+MOST_PASSES = {
+    "top_products_gross": 1,
+    "rfm_segment_report": 1,
+    "top_products_by_segment": 3,
+    "product_category_discovery": 2,
+    "product_recommendations": 3,
+}
 
 
 @pytest.fixture
@@ -73,3 +82,17 @@ def test_one_large_group_is_ranked_by_all_tasks(strained):
     ranked = with_rank(rows, "rank", ["tied", "id"], ["group"], few_groups=True)
     sizes = Counter(rows_of(ranked.select(F.spark_partition_id())))
     assert max(sizes.values()) < 15_000
+
+
+@pytest.mark.parametrize("name", MOST_PASSES)
+def test_raw_lines_are_read_only_a_few_times_even_if_nothing_is_broadcast(strained, odd_dir, monkeypatch, name):
+    raw, rows_read = landing.invoice_lines(strained, odd_dir), strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(landing, "invoice_lines", lambda *_: raw.mapInArrow(counted, raw.schema))
+    all_queries()[name](strained, odd_dir).collect()
+    assert 0 < rows_read.value <= MOST_PASSES[name] * raw.count()

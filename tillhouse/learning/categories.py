@@ -20,7 +20,6 @@ from tillhouse.sources.scratch import materialize
 UNCATEGORISED = "(none)"
 # Cohesion is shrunk as if the word had this many more purchases that say nothing for it.
 PRIOR_PURCHASES = 20
-LINES_PER_PART = 2_000
 
 
 def discover_categories(fact: DataFrame, products: DataFrame, min_products: int = 3) -> DataFrame:
@@ -31,7 +30,7 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
     category that leads most of its 'baskets'. Failing that it is uncategorised, with evidence 'none'.
     """
     products = materialize(coded(products).select("stock_code", "product_name"))
-    members = basket_members(fact).toDF("basket", "stock_code")
+    members = materialize(basket_members(fact).toDF("basket", "stock_code").distinct())
     words = F.array_distinct(F.regexp_extract_all("product_name", F.lit(r"\p{L}{2,}+"), 0))
     in_names = products.select("stock_code", F.explode(words).alias("word"))
     vocabulary = in_names.groupBy("word").count().where(F.col("count") >= min_products)
@@ -58,47 +57,35 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
         )
     )
     sizes = filed.groupBy("category").agg(F.count("*").alias("category_size"))
-    return lookup(filed, sizes, ["category"]).select(*filed.columns, "category_size")
+    return lookup(filed, sizes, ["category"], weight="category_size").select(*filed.columns, "category_size")
 
 
 def _word_cohesion(members: DataFrame, in_names: DataFrame) -> DataFrame:
     """The words whose products meet in baskets more often than their share of all purchases would explain."""
-    # A huge basket is dealt out into random parts, each of which is a fair picture of it and fits one task.
-    huge = members.groupBy("basket").count().where(F.col("count") > LINES_PER_PART)
-    parts = F.coalesce(F.ceil(F.col("count") / LINES_PER_PART), F.lit(1))
-    part = F.xxhash64("basket", F.pmod(F.xxhash64("stock_code"), parts))
+    widths = materialize(members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1))
     names = in_names.groupBy("stock_code").agg(F.collect_list("word_no").alias("words"))
-    lines = lookup(lookup(members, huge, ["basket"], "left", weight="count"), names, ["stock_code"], "left")
-    contents = (
-        lines.groupBy(part.alias("part"))
-        .agg(F.collect_set(F.struct("stock_code", "words")).alias("products"))
-        .where(F.size("products") > 1)
-    )
-    # Sorted, a part's words form runs, whose lengths are their counts. The null word past the last run stands for all.
-    places = F.sequence(F.lit(0), F.size("words"))
-    edges = F.filter(places, lambda place: ~F.get("words", place).eqNullSafe(F.get("words", place - 1)))
+    sales = members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
+    named = lookup(members, names.join(sales, "stock_code"), ["stock_code"], weight="baskets")
     carriers = (
-        contents.select(F.size("products").alias("width"), F.array_compact("products.words").alias("names"))
-        .withColumn("words", F.sort_array(F.flatten("names")))
-        .withColumn("edges", edges)
-        .select("*", F.posexplode_outer("edges").alias("run", "start"))
-        .withColumns({"word_no": F.get("words", "start"), "count": F.get("edges", F.col("run") + 1) - F.col("start")})
+        lookup(named, widths, ["basket"], weight="width")
+        .select("basket", "width", F.explode("words").alias("word_no"))
+        .groupBy("basket", "width", "word_no")
+        .count()
     )
     # For each purchase, the share of the rest of its basket that has the word, in millionths that add up exactly.
     alike = F.rint(1e6 * F.col("count") * (F.col("count") - 1) / (F.col("width") - 1))
-    bought = F.when(F.isnull("word_no"), F.col("width")).otherwise(F.col("count"))
-    totals = materialize(carriers.groupBy("word_no").agg(F.sum(bought).alias("bought"), F.sum(alike).alias("alike")))
-    chance = F.col("bought") / totals.agg(F.max("bought")).scalar()
+    totals = carriers.groupBy("word_no").agg(F.sum("count").alias("bought"), F.sum(alike).alias("alike"))
+    chance = F.col("bought") / widths.agg(F.sum("width")).scalar()
     cohesion = (F.col("alike") / 1e6 - chance * F.col("bought")) / (F.col("bought") + PRIOR_PURCHASES)
     return totals.select("word_no", cohesion.alias("cohesion")).where(F.col("cohesion") > 0)
 
 
 def _by_baskets(members: DataFrame, by_name: DataFrame) -> DataFrame:
     """For each product that its name does not place, the category that is the `leader` of most of its baskets."""
-    labelled = lookup(members, by_name.select("stock_code", "category"), ["stock_code"], "left")
-    unplaced = materialize(labelled.where(F.isnull("category")).drop("category").distinct())
+    labelled = materialize(lookup(members, by_name.select("stock_code", "category"), ["stock_code"], "left"))
+    unplaced = labelled.where(F.isnull("category")).drop("category")
     company = lookup(labelled, unplaced.select("basket").distinct(), ["basket"], "left_semi")
-    shares = company.groupBy("basket", "category").agg(F.count_distinct("stock_code").alias("products"))
+    shares = company.groupBy("basket", "category").agg(F.count("*").alias("products"))
     leaders = shares.groupBy("basket").agg(most_frequent("category", "products").alias("leader"))
     votes = lookup(unplaced, leaders, ["basket"]).groupBy("stock_code", "leader").count()
     return votes.groupBy("stock_code").agg(most_frequent("leader", "count").alias("leader"))

@@ -1,8 +1,12 @@
-"""New products to offer each customer, by item-to-item collaborative filtering.
+"""New products to offer each customer, from their taste for each category and each product's standing in it.
 
-Linden, Smith and York, "Item-to-Item Collaborative Filtering" (IEEE Internet Computing, 2003). Every product that
-a customer has bought votes for its usual basket partners. The work grows with the number of purchases; customers
-are never scored against the whole catalogue.
+Categories are learned from names and baskets. A product's score for a customer is
+
+    buyers of the product * (their products in its category / buyers in the category + PRIOR_PRODUCTS / all buyers)
+
+so every purchase counts. Within a category the order is the same for everyone. A customer's best offers are therefore
+among the first unbought places in the charts of their own categories and in the overall chart. Only those are
+scored, which finds the best exactly without pairing customers with the catalogue.
 """
 
 from __future__ import annotations
@@ -10,92 +14,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import basket_members
+from tillhouse.functions.aggregates import most_frequent
 from tillhouse.functions.dates import day_of
+from tillhouse.learning.categories import discover_categories
 from tillhouse.model.lines import coded, purchases
-from tillhouse.operators.cooccurrence import top_partners
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_per_group, with_rank
 from tillhouse.sources.scratch import materialize
 
 HELD_OUT_DAYS = 90
-# The size of the model: a product's k nearest neighbours, found exactly among all that share enough baskets with it.
-NEIGHBOURS, MIN_SHARED = 10, 5
-OFFER = ["customer_id", "place"]
+# A customer's taste is shrunk as if they had this many more products, spread like everyone's.
+PRIOR_PRODUCTS = 5
+OFFER = ["customer_id", "stock_code"]
 
 
-def split_purchases(fact: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
+def split_purchases(silver: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
     """The dated purchases of known products up to a cutoff `held_out_days` before the latest line, and after it."""
-    cutoff = fact.agg(F.date_sub(day_of(F.max("invoice_timestamp")), held_out_days)).first()[0]
+    cutoff = silver.agg(F.date_sub(day_of(F.max("invoice_timestamp")), held_out_days)).first()[0]
     is_history = day_of("invoice_timestamp") <= F.lit(cutoff).cast("date")
-    return coded(purchases(fact)).where(is_history), coded(purchases(fact)).where(~is_history)
+    return coded(purchases(silver)).where(is_history), coded(purchases(silver)).where(~is_history)
 
 
 class Recommender:
-    """Makes up to `offers` offers to each customer in `history`, a table of purchase lines with stock codes.
+    """Makes up to `offers` offers to each customer in `history`, a table of clean purchase lines with stock codes.
 
-    Products are known by their `place` in the chart of most buyers, which is cheaper to shuffle than the stock code
-    and settles ties.
+    `products` is the model: each stock code's `category`, its `buyers` and those of its category.
     """
 
     def __init__(self, history: DataFrame, offers: int = 10):
-        self._history = history
         self._offers = offers
-        owned = materialize(history.groupBy("customer_id", "stock_code").agg(F.count("*").alias("lines")))
-        buyers = owned.groupBy("stock_code").count()
-        self._chart = materialize(with_rank(buyers, "place", [F.desc("count"), "stock_code"]).drop("count"))
-        self._owned = materialize(lookup(owned, self._chart, ["stock_code"]).select(*OFFER, "lines"))
-        self._popular = materialize(self._popular_offers())
+        history = materialize(history.select(*OFFER, "invoice_no", "product_description", "is_cancellation"))
+        spellings = history.groupBy("stock_code", "product_description").count()
+        names = spellings.groupBy("stock_code").agg(most_frequent("product_description", "count").alias("product_name"))
+        categories = discover_categories(history, names).select("stock_code", "category")
+
+        self._owned = materialize(history.select(*OFFER).distinct())
+        buyers = self._owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+        filed = materialize(buyers.join(categories, "stock_code"))
+        sizes = filed.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
+        self.products = materialize(lookup(filed, sizes, ["category"], weight="category_buyers"))
+        self._popular = materialize(self._first_unbought([]))
 
     def recommend(self) -> DataFrame:
-        """The offers by `recommendation_rank`. Popular products fill the places for which there are no votes."""
-        votes = (
-            lookup(self._owned, self._neighbours(), ["place"])
-            .select("customer_id", "lines", F.inline("neighbours"))
-            .select(*OFFER, (F.col("lines") * F.col("confidence")).alias("votes"))
-        )
-        candidates = (
-            votes.unionByName(self._popular, allowMissingColumns=True)
-            .unionByName(self._owned, allowMissingColumns=True)
-            .groupBy(*OFFER)
-            .agg(F.sum("votes").alias("votes"), F.count("lines").alias("owned"))
-            .where(F.col("owned") == 0)
-        )
-        best_first = [F.desc_nulls_last("votes"), "place"]
-        ranked = top_per_group(candidates, "recommendation_rank", self._offers, best_first, within=["customer_id"])
-        named = lookup(materialize(ranked.select(*OFFER, "recommendation_rank")), self._chart, ["place"])
-        return named.select("customer_id", "recommendation_rank", "stock_code")
+        """The offers by `recommendation_rank`. Ties go to the product with more buyers, then to the smaller code."""
+        # If the customer has a taste for a popular product's category, its chart yields that product or better ones.
+        candidates = self._first_unbought(["category"]).unionByName(self._popular.withColumn("owned", F.lit(0)))
+        all_buyers = self.products.agg(F.sum("buyers")).scalar()
+        score = F.col("buyers") * (F.col("owned") / F.col("category_buyers") + PRIOR_PRODUCTS / all_buyers)
+        scored = candidates.withColumn("score", score).groupBy(*OFFER, "buyers").agg(F.max("score").alias("score"))
+        best_first = [F.desc("score"), F.desc("buyers"), F.col("stock_code")]
+        ranked = top_per_group(scored, "recommendation_rank", self._offers, best_first, within=["customer_id"])
+        return ranked.select("customer_id", "recommendation_rank", "stock_code")
 
     def quality(self, recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
         """One row: how many recommendations were bought later, and how many offers of popular products were."""
-        popular = lookup(self._popular, self._chart, ["place"])
-        bought = later_purchases.select("customer_id", "stock_code").distinct()
-        return (
-            recommendations.unionByName(popular, allowMissingColumns=True)
-            .join(bought, bought.columns)
-            .agg(F.count("recommendation_rank").alias("hits"), F.count("place").alias("popular_hits"))
-        )
-
-    def _neighbours(self) -> DataFrame:
-        """The model: for each place, the places that it votes for and how strongly."""
-        # Votes are whole numbers so that they add up alike in any order.
-        confidence = F.ceil(10_000 * F.col("shared") / F.col("item_baskets")).alias("confidence")
-        partners = top_partners(basket_members(self._history), NEIGHBOURS, MIN_SHARED)
         return (
-            lookup(partners.withColumnRenamed("partner", "stock_code"), self._chart, ["stock_code"])
-            .groupBy(F.col("item").alias("stock_code"))
-            .agg(F.collect_list(F.struct("place", confidence)).alias("neighbours"))
-            .join(self._chart, "stock_code")
-            .drop("stock_code")
+            recommendations.unionByName(self._popular, allowMissingColumns=True)
+            .join(later_purchases.select(*OFFER).distinct(), OFFER)
+            .agg(F.count("recommendation_rank").alias("hits"), F.count("buyers").alias("popular_hits"))
         )
 
-    def _popular_offers(self) -> DataFrame:
-        """The first places of the chart that each customer has not bought; they can lie beyond its end.
+    def _first_unbought(self, within: list[str]) -> DataFrame:
+        """The first products that a customer lacks in each chart of most buyers in which they have `owned` some.
 
-        The n-th of them is n plus the number of their own products that have fewer than n unbought places above.
+        The n-th of them has the place n plus the number of their own products with fewer than n unbought places above.
         """
+        chart = materialize(with_rank(self.products, "place", [F.desc("buyers"), "stock_code"], within))
+        owned = lookup(self._owned, chart, ["stock_code"], weight="buyers").select("customer_id", *within, "place")
+        numbered = with_rank(materialize(owned), "own_no", ["place"], within=["customer_id", *within])
         unbought_above = F.col("place") - F.col("own_no")
         places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
-        numbered = with_rank(self._owned.select(*OFFER), "own_no", ["place"], within=["customer_id"])
-        free = numbered.groupBy("customer_id").agg(places.alias("places"))
-        return free.select("customer_id", F.explode("places").alias("place"))
+        free = numbered.groupBy("customer_id", *within).agg(F.count("*").alias("owned"), places.alias("places"))
+        free = free.select("customer_id", *within, "owned", F.explode("places").alias("place"))
+        offers = lookup(free, chart, [*within, "place"], weight="buyers")
+        return offers.select(*OFFER, "owned", "buyers", "category_buyers")

@@ -31,7 +31,7 @@ def customer_spend_forecast(spark: SparkSession, data_dir: str, root: str | None
 
 def product_recommendations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ten products to offer each customer that they have not bought yet."""
-    history, later = recommendations.split_purchases(facts(spark, data_dir))
+    history, later = recommendations.split_purchases(clean_lines(spark, data_dir))
     recommender = recommendations.Recommender(history)
     measure = partial(recommender.quality, later_purchases=later)
     return publish_predictions(lakehouse(spark, root), "recommendations", recommender.recommend(), measure)
