@@ -1,4 +1,4 @@
-"""Merging new lines into the stored dimensions, with the same result as a full rebuild.
+"""Taking new and corrected lines into the stored dimensions, with the same result as a full rebuild.
 
 A usual country or a rounded mean cannot be updated from itself, so each dimension is stored along with the tallies
 it follows from. A merge adds to the tallies and recomputes only the keys that the feed mentions; it never reads the
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import gold as model
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.ledger import Ledger
 from tillhouse.sources.layers import Append, Change, Layer, Replace
 from tillhouse.sources.scratch import materialize
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+DELETED, CHANGED, UNCHANGED = "deleted", "changed", "unchanged"
 # Every invoice number of every customer, by which an invoice that goes on in a later load is counted once.
 CUSTOMER_INVOICES = "dim_customers_invoices"
 CUSTOMER_INVOICE = ["customer_id", "invoice_no"]
@@ -45,6 +47,11 @@ class Dimension:
         """The table of the keys that the latest merge inserted or updated."""
         return f"{self.name}_actions"
 
+    @property
+    def restated(self) -> str:
+        """The table of the keys that the latest corrections inserted, deleted or changed."""
+        return f"{self.name}_restated"
+
     @property
     def ledger(self) -> Ledger:
         """The feed lines that have been merged."""
@@ -79,18 +86,19 @@ def store_products(gold: Layer, silver: DataFrame) -> None:
         gold.commit(product_tables(silver))
 
 
-def merge_customers(gold: Layer, feed: DataFrame) -> None:
-    """Update and insert the customers of the feed lines that have not been merged yet."""
+def merge_customers(gold: Layer, feed: DataFrame) -> bool:
+    """Update and insert the customers of the feed lines that have not been merged yet. False if there are none."""
     gold.require(CUSTOMERS.name, CUSTOMERS.tallies, CUSTOMER_INVOICES)
     lines = CUSTOMERS.ledger.new_lines(gold, feed, without=["stock_code", "product_description"])
     if lines.isEmpty():
-        return
+        return False
     # The long list of stored invoices is filtered by the feed's, not the other way, so that it need not be shuffled.
     reported = lines.select(*CUSTOMER_INVOICE).distinct()
     known = lookup(gold.read(CUSTOMER_INVOICES), reported, CUSTOMER_INVOICE, "left_semi")
     tallies = materialize(model.customer_tallies(lines).join(known, CUSTOMER_INVOICE, "left_anti"))
     invoices = {CUSTOMER_INVOICES: Append(tallies.select(*CUSTOMER_INVOICE).dropna())}
     gold.commit(_merged(gold, CUSTOMERS, tallies) | invoices | CUSTOMERS.ledger.entry(lines))
+    return True
 
 
 def merge_products(gold: Layer, feed: DataFrame) -> None:
@@ -103,6 +111,26 @@ def merge_products(gold: Layer, feed: DataFrame) -> None:
     gold.commit(_merged(gold, PRODUCTS, tallies) | PRODUCTS.ledger.entry(lines))
 
 
+def restate_customers(gold: Layer, touched: KeyFilter, lines: DataFrame) -> None:
+    """Recompute the `touched` customers from all their `lines`, since a first order cannot be undone line by line."""
+    tallies = materialize(model.customer_tallies(lines))
+    invoices = tallies.select(*CUSTOMER_INVOICE).dropna()
+    _restate(gold, CUSTOMERS, touched, model.add_customer_tallies(tallies), {CUSTOMER_INVOICES: invoices})
+
+
+def restate_products(gold: Layer, touched: KeyFilter, lines: DataFrame) -> None:
+    """Recompute the `touched` products from all their `lines`."""
+    _restate(gold, PRODUCTS, touched, materialize(model.product_tallies(lines)), {})
+
+
+def with_row_change(gold: Layer, dimension: Dimension) -> DataFrame:
+    """A stored dimension and its deleted keys, with what the latest corrections did to each as `row_change`."""
+    rows = gold.read(dimension.name)
+    changes = _keyed(gold.read(dimension.restated), dimension).drop(dimension.key)
+    joined = _keyed(rows, dimension).join(changes, "_key", "full")
+    return joined.select("_key.*", *rows.columns[1:], F.coalesce("row_change", F.lit(UNCHANGED)).alias("row_change"))
+
+
 def with_merge_action(gold: Layer, dimension: Dimension) -> DataFrame:
     """A stored dimension, with what the latest merge did to each row: 'inserted', 'updated' or 'kept'."""
     rows = gold.read(dimension.name)
@@ -132,6 +160,25 @@ def _merged(gold: Layer, dimension: Dimension, tallies: DataFrame) -> dict[str,
     }
 
 
+def _restate(
+    gold: Layer, dimension: Dimension, touched: KeyFilter, tallies: DataFrame, companions: dict[str, DataFrame]
+) -> None:
+    """Swap the touched keys' rows in the dimension and in those of the tables beside it that are stored."""
+
+    def whole(rows: DataFrame, name: str) -> DataFrame:
+        return _keyed(rows, dimension).select("_key", F.struct(*rows.columns).alias(name))
+
+    before, after = touched.candidates(gold.read(dimension.name)), dimension.from_tallies(tallies)
+    differing = whole(before, "old").join(whole(after, "new"), "_key", "full").where("NOT old <=> new")
+    row_change = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).otherwise(CHANGED)
+    swapped = {
+        name: Replace(touched.others(gold.read(name)).unionByName(rows))
+        for name, rows in {dimension.name: after, dimension.tallies: tallies, **companions}.items()
+        if name in gold
+    }
+    gold.commit(swapped | {dimension.restated: Replace(differing.select("_key.*", row_change.alias("row_change")))})
+
+
 def _keyed(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """Add the key wrapped in a struct. Structs compare nulls as equal, so the null stock code matches itself."""
     return rows.withColumn("_key", F.struct(dimension.key))

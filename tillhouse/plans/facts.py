@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_cents
-from tillhouse.functions.dates import month_of, time_slot
+from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import from_cents
 from tillhouse.model import corrections as model
 from tillhouse.model.gold import FACT_COLUMNS, fact_sales
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.operators.ordering import with_tile
 from tillhouse.plans.ledger import Ledger
 from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, gather_months, months_in
 from tillhouse.sources.scratch import materialize
@@ -31,37 +33,36 @@ def store_facts(gold: Layer, silver: DataFrame) -> None:
         gold.commit({FACTS: Replace(fact_sales(silver), FACT_TIME)})
 
 
-def append_facts(gold: Layer, feed: DataFrame, load_id: str) -> None:
-    """Add the feed's lines that the table does not have yet, and record `load_id` as finished.
+def append_facts(gold: Layer, feed: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Add and return the feed's lines that the table does not have yet, and record `load_id` as finished.
 
     Each line keeps its `line_id` and goes to the month in which it was sold, however late it comes.
     """
     lines = LEDGER.new_lines(gold.require(FACTS), feed, without=["product_description", "country"])
-    added = gather_months(lines.select(*FACT_COLUMNS, "line_id"), FACT_TIME)
-    gold.commit(
-        {FACTS: Append(added, FACT_TIME), **LEDGER.entry(lines)},
-        notes={"finished_loads": sorted({*gold.notes.get("finished_loads", []), load_id})},
-    )
+    notes = {"finished_loads": sorted({*gold.notes.get("finished_loads", []), load_id})} if load_id else {}
+    if notes or not lines.isEmpty():
+        added = gather_months(lines.select(*FACT_COLUMNS, "line_id"), FACT_TIME)
+        gold.commit({FACTS: Append(added, FACT_TIME), **LEDGER.entry(lines)}, notes)
+    return lines
 
 
 def load_feed(gold: Layer, feed: DataFrame, loads: int = 2) -> None:
-    """Add a backlog in `loads` steps of equal time, in the order received, skipping the steps that are finished.
+    """Add a backlog in `loads` steps of equally many lines, in the order received, skipping the finished steps.
 
     A step is known by a checksum of its line ids, so one that has gained lines since is run again.
     """
-    minute = time_slot("received_at", 1)
-    first, last = feed.agg(F.min(minute), F.max(minute)).first()
-    if first is None:
-        return
-    step = F.floor((minute - first) * loads / (last - first + 1))
-    checksum = F.sum(F.xxhash64("line_id").cast("decimal(38)"))
-    for number, rows, digest in sorted(feed.groupBy(step).agg(F.count("*"), checksum).collect()):
-        load_id = f"{rows}:{digest}"
+    receipt = F.struct("received_at", "line_id")
+    numbered = with_tile(feed.select("received_at", "line_id").distinct(), "load", loads, ["received_at", "line_id"])
+    checksum = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("line_id").cast("decimal(38)")))
+    bounds = F.min(receipt).alias("first"), F.max(receipt).alias("last")
+    steps = materialize(numbered.groupBy("load").agg(checksum.alias("load_id"), *bounds))
+    for number, load_id in sorted(steps.select("load", "load_id").collect()):
         if load_id in gold.notes.get("finished_loads", []):
-            log.info("Load %d of %d was finished earlier", number + 1, loads)
+            log.info("Load %d of %d was finished earlier", number, loads)
         else:
-            append_facts(gold, feed.where(step == number), load_id)
-            log.info("Load %d of %d is finished: %d rows received", number + 1, loads, rows)
+            first, last = (steps.where(F.col("load") == number).select(end).scalar() for end in ("first", "last"))
+            append_facts(gold, feed.where(receipt.between(first, last)), load_id)
+            log.info("Load %d of %d is finished", number, loads)
 
 
 def load_summary(fact: DataFrame) -> DataFrame:
@@ -75,11 +76,12 @@ def load_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def merge_corrections(gold: Layer, corrections: DataFrame) -> None:
+def merge_corrections(gold: Layer, corrections: DataFrame) -> DataFrame | None:
     """Apply the latest correction of each invoice and stock code, and set invalid corrections aside.
 
     An added line is marked with its `correction_id`. Corrections are remembered, so one that is delivered again, or
-    after a newer one for the same line, changes nothing.
+    after a newer one for the same line, changes nothing. Only lines that may be corrected are shuffled. Returns the
+    lines removed and added, or None if no correction is new.
     """
     gold.require(FACTS)
     rivals = corrections.withColumn("is_new", F.lit(True))
@@ -87,18 +89,21 @@ def merge_corrections(gold: Layer, corrections: DataFrame) -> None:
         seen = gold.read(VALID_CORRECTIONS).unionByName(gold.read(INVALID_CORRECTIONS))
         corrections = materialize(corrections.join(seen, "correction_id", "left_anti"))
         if corrections.isEmpty():
-            return
+            return None
         rivals = corrections.withColumn("is_new", F.lit(True)).unionByName(seen, allowMissingColumns=True)
 
     deciding = materialize(model.latest(rivals).where("is_new"))
-    targets = materialize(model.targets(deciding))
+    targets = model.targets(deciding)
+    targeted = KeyFilter(targets)
+    candidates = materialize(targeted.candidates(gold.read(FACTS)))
+    checked = materialize(lookup(candidates, targets.withColumn("is_removed", F.lit(True)), model.TARGET, "left"))
     added = model.added_lines(deciding).select(*FACT_COLUMNS, "correction_id")
-    removed = lookup(gold.read(FACTS), targets, model.TARGET, "left_semi")
-    months = months_in(removed.select(FACT_TIME).unionByName(added.select(FACT_TIME)), FACT_TIME)
+    changed = fact_sales(checked.where("is_removed")).unionByName(fact_sales(added))
+    months = months_in(checked.select(FACT_TIME).unionByName(added.select(FACT_TIME)), FACT_TIME)
 
-    stored = gold.read(FACTS, months)
-    kept = lookup(stored, targets, model.TARGET, "left_anti").select(*stored.columns)
-    rewritten = kept.unionByName(gather_months(added, FACT_TIME), allowMissingColumns=True)
+    spared = checked.where(F.isnull("is_removed")).drop("is_removed")
+    moved = gather_months(spared.unionByName(added, allowMissingColumns=True), FACT_TIME)
+    rewritten = targeted.others(gold.read(FACTS, months)).unionByName(moved, allowMissingColumns=True)
     gold.commit(
         {
             FACTS: ReplaceMonths(rewritten, FACT_TIME, months),
@@ -107,3 +112,4 @@ def merge_corrections(gold: Layer, corrections: DataFrame) -> None:
         }
     )
     log.info("Corrections rewrote %d months", len(months))
+    return changed

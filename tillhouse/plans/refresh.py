@@ -1,4 +1,8 @@
-"""Bringing the stored retention and segment tables up to date, and telling what changed."""
+"""Bringing the stored retention and segment tables up to date, and telling what changed.
+
+Each update adds its list of changes, marked with the `gold_version` that publishes it, to a table in the same commit.
+Whoever acts on the lists can therefore read them at any time, and misses none.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import cohorts, rfm
 from tillhouse.model.lines import dated
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.dimensions import CUSTOMERS
 from tillhouse.sources.layers import Append, Change, Layer, Replace
 from tillhouse.sources.scratch import materialize
 
 RETENTION, ACTIVE_MONTHS, SEGMENTS = "cohort_retention", "active_months", "customer_segments"
+RETENTION_CHANGES, SEGMENT_CHANGES = "cohort_retention_changes", "customer_segment_changes"
 CELL = ["cohort", "month_number"]
 
 
@@ -28,28 +34,49 @@ def store_retention(gold: Layer, lines: DataFrame) -> None:
         gold.commit(retention_tables(lines))
 
 
-def refresh_retention(gold: Layer, lines: DataFrame) -> DataFrame:
-    """Take new clean lines into the stored retention table, and return the changed cells with old and new values.
+def refresh_retention(gold: Layer, lines: DataFrame) -> None:
+    """Take new clean lines into the stored retention table, and list the changed cells with old and new values.
 
     Only customers with a new active month are recounted: their old cells are taken off and their new ones added.
     That also covers a late line which moves a customer to an earlier cohort.
     """
-    before = gold.read(RETENTION)
     reported = materialize(cohorts.active_months(dated(lines)))
     customers = reported.select("customer_id").distinct()
     known = materialize(lookup(gold.read(ACTIVE_MONTHS), customers, ["customer_id"], "left_semi"))
     added = materialize(reported.join(known, reported.columns, "left_anti"))
-    if not added.isEmpty():
-        counts = (
-            before.drop("retention_rate")
-            .unionByName(_cell_counts(known).withColumn("active_users", -F.col("active_users")))
-            .unionByName(_cell_counts(known.unionByName(added)))
-            .groupBy(*CELL)
-            .agg(F.sum("active_users").alias("active_users"))
-            .where(F.col("active_users") > 0)
-        )
-        gold.commit({RETENTION: Replace(cohorts.with_retention_rate(counts)), ACTIVE_MONTHS: Append(added)})
-    return _changed_cells(before, gold.read(RETENTION))
+    if RETENTION_CHANGES not in gold or not added.isEmpty():
+        _recount(gold, known, known.unionByName(added), Append(added))
+
+
+def restate_retention(gold: Layer, touched: KeyFilter, fact: DataFrame) -> None:
+    """Recount the `touched` customers from the corrected `fact` table, and list the changed cells."""
+    stored, current = gold.read(ACTIVE_MONTHS), materialize(cohorts.active_months(dated(touched.candidates(fact))))
+    _recount(gold, touched.candidates(stored), current, Replace(touched.others(stored).unionByName(current)))
+
+
+def latest_changes(gold: Layer, name: str) -> DataFrame:
+    """The list that the latest update added to `RETENTION_CHANGES` or `SEGMENT_CHANGES`."""
+    return gold.read(name).where(F.col("gold_version") == gold.notes[name]).drop("gold_version")
+
+
+def _recount(gold: Layer, old_months: DataFrame, new_months: DataFrame, active_months: Change) -> None:
+    before = gold.read(RETENTION)
+    counts = (
+        before.drop("retention_rate")
+        .unionByName(_cell_counts(old_months).withColumn("active_users", -F.col("active_users")))
+        .unionByName(_cell_counts(new_months))
+        .groupBy(*CELL)
+        .agg(F.sum("active_users").alias("active_users"))
+        .where(F.col("active_users") > 0)
+    )
+    with gold.transaction():
+        gold.commit({RETENTION: Replace(cohorts.with_retention_rate(counts)), ACTIVE_MONTHS: active_months})
+        _list_changes(gold, RETENTION_CHANGES, _changed_cells(before, gold.read(RETENTION)))
+
+
+def _list_changes(gold: Layer, name: str, changes: DataFrame) -> None:
+    version = gold.version + 1
+    gold.commit({name: Append(changes.withColumn("gold_version", F.lit(version)))}, notes={name: version})
 
 
 def _changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,21 +100,28 @@ def _cell_counts(months: DataFrame) -> DataFrame:
 
 
 def store_segments(gold: Layer) -> None:
-    """Store the scores and segments of the stored customer dimension."""
-    gold.commit({SEGMENTS: Replace(rfm.rfm_segments(rfm.rfm_metrics(gold.read(CUSTOMERS.name))))})
+    """Store the scores and segments of the stored customer dimension. Does nothing if that was done before."""
+    if SEGMENTS not in gold:
+        _score(gold)
 
 
-def refresh_segments(gold: Layer) -> DataFrame:
-    """Rescore the stored customer dimension after a merge, and return the customers whose segment changed.
+def refresh_segments(gold: Layer) -> None:
+    """Rescore the stored customer dimension after a change, and list the customers whose segment changed.
 
     Quintiles are relative, so everyone is rescored: a customer can move without having bought anything.
     """
     before = gold.read(SEGMENTS).select("customer_id", F.col("customer_segment").alias("old_segment"))
-    store_segments(gold)
-    return (
-        gold.read(SEGMENTS)
-        .withColumnRenamed("customer_segment", "new_segment")
-        .join(before, "customer_id", "full")
-        .where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
-        .select("customer_id", "old_segment", "new_segment", "recency_days", "frequency", "monetary")
-    )
+    with gold.transaction():
+        _score(gold)
+        moved = (
+            gold.read(SEGMENTS)
+            .withColumnRenamed("customer_segment", "new_segment")
+            .join(before, "customer_id", "full")
+            .where(~F.col("old_segment").eqNullSafe(F.col("new_segment")))
+            .select("customer_id", "old_segment", "new_segment", "recency_days", "frequency", "monetary")
+        )
+        _list_changes(gold, SEGMENT_CHANGES, moved)
+
+
+def _score(gold: Layer) -> None:
+    gold.commit({SEGMENTS: Replace(rfm.rfm_segments(rfm.rfm_metrics(gold.read(CUSTOMERS.name))))})

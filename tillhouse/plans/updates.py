@@ -1,70 +1,99 @@
 """The routine updates between rebuilds, which keep all the gold tables in step with each other.
 
-Every step can be repeated without effect, so after a failure the whole call is simply made again.
+An update reaches readers in a single commit of gold. Repeating it has no effect, so after a failure the whole call is
+simply made again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillhouse.model import corrections as model
+from tillhouse.model.gold import StarSchema
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans import dimensions, facts, refresh
 from tillhouse.plans.lakehouse import LINES, Lakehouse
 from tillhouse.plans.ledger import Ledger
 from tillhouse.sources.layers import Layer
+from tillhouse.sources.scratch import materialize
 
 # Every delivery adds a folder to each table and month that it touches. Beyond this many they are rewritten as one.
 MAX_PIECES = 32
 # Silver keeps the feed's lines whole, because the facts lack the texts from which the dimensions are made.
 FEED_LINES = Ledger("feed_lines", whole_lines=True)
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
-def apply_feed(house: Lakehouse, feed: DataFrame) -> None:
-    """Take one delivery of the feed into silver, the dimensions, the facts, and the retention and segment tables.
+def apply_feed(house: Lakehouse, feed: DataFrame, with_reports: bool = True) -> None:
+    """Take one delivery of the feed into silver, the facts and the dimensions.
 
-    Dimensions go before facts, so that no reader meets a fact whose customer or product is missing.
+    The retention and segment tables follow if they are stored. `with_reports` stores them first where they are not.
     """
-    silver, gold = house.layer("silver"), house.layer("gold").require(facts.FACTS)
-    history = silver.read(LINES)
-    dimensions.store_customers(gold, history)
-    dimensions.store_products(gold, history)
-    refresh.store_retention(gold, history)
-
-    silver.commit(FEED_LINES.entry(FEED_LINES.new_lines(silver, feed)))
-    dimensions.merge_customers(gold, feed)
-    dimensions.merge_products(gold, feed)
-    refresh.refresh_retention(gold, facts.LEDGER.new_lines(gold, feed))
-    facts.load_feed(gold, feed, loads=1)
-    refresh.store_segments(gold)
-    silver.compact(MAX_PIECES)
-    gold.compact(MAX_PIECES)
+    silver, gold = house.layer("silver").require(LINES), house.layer("gold").require(*StarSchema._fields)
+    if not (received := FEED_LINES.new_lines(silver, feed)).isEmpty():
+        silver.commit(FEED_LINES.entry(received))
+        silver.compact(MAX_PIECES)
+    with gold.transaction():
+        if dimensions.CUSTOMERS.tallies not in gold or dimensions.PRODUCTS.tallies not in gold:
+            history = _booked_lines(silver, gold)(lambda rows: rows)
+            dimensions.store_customers(gold, history)
+            dimensions.store_products(gold, history)
+        if with_reports:
+            refresh.store_retention(gold, gold.read(facts.FACTS))
+            refresh.store_segments(gold)
+        if (added := facts.append_facts(gold, feed)).isEmpty():
+            return
+        dimensions.merge_customers(gold, feed)
+        dimensions.merge_products(gold, feed)
+        if refresh.RETENTION in gold:
+            refresh.refresh_retention(gold, added)
+        _finish(gold)
 
 
 def apply_corrections(house: Lakehouse, corrections: DataFrame) -> None:
-    """Merge corrections into the facts, then recompute the dimensions and the retention and segment tables.
+    """Merge corrections into the facts, and recompute the customers and products of the lines that they change.
 
-    A first order or a count of invoices cannot be undone line by line, so this takes a pass over silver.
+    The retention and segment tables follow if they are stored.
     """
-    silver, gold = house.layer("silver").require(LINES), house.layer("gold")
-    facts.merge_corrections(gold, corrections)
-    lines = _booked_lines(silver, gold)
-    retention = refresh.retention_tables(gold.read(facts.FACTS))
-    gold.commit(dimensions.customer_tables(lines) | dimensions.product_tables(lines) | retention)
-    refresh.store_segments(gold)
+    silver, gold = house.layer("silver").require(LINES), house.layer("gold").require(*StarSchema._fields)
+    with gold.transaction():
+        if (changed := facts.merge_corrections(gold, corrections)) is None:
+            return
+        customers, products = (KeyFilter(changed.select(key)) for key in ("customer_id", "stock_code"))
+        lines_of = _booked_lines(silver, gold)
+        dimensions.restate_customers(gold, customers, lines_of(customers.candidates))
+        dimensions.restate_products(gold, products, lines_of(products.candidates))
+        if refresh.RETENTION in gold:
+            refresh.restate_retention(gold, customers, gold.read(facts.FACTS))
+        _finish(gold)
+
+
+def _finish(gold: Layer) -> None:
+    if refresh.SEGMENTS in gold:
+        refresh.refresh_segments(gold)
     gold.compact(MAX_PIECES)
 
 
-def _booked_lines(silver: Layer, gold: Layer) -> DataFrame:
-    """The lines of the corrected fact table, with their descriptions and countries."""
-    history = silver.read(LINES).drop("copies")
-    fact, applied = gold.read(facts.FACTS), gold.read(facts.VALID_CORRECTIONS)
-
-    def still_booked(lines: DataFrame, id_column: str) -> DataFrame:
-        return lines.join(fact.select(id_column).dropna(), id_column, "left_semi").select(*history.columns)
-
-    booked = lookup(history, model.targets(applied).distinct(), model.TARGET, "left_anti")
-    booked = booked.unionByName(still_booked(model.added_lines(applied), "correction_id"))
-    if "line_id" in fact.columns:
-        booked = booked.unionByName(still_booked(silver.read(FEED_LINES.name), "line_id"))
-    return booked
+def _booked_lines(silver: Layer, gold: Layer) -> Callable[[Selection], DataFrame]:
+    """A function that gives any selection of the fact table's lines, with their descriptions and countries."""
+    history, fact = silver.read(LINES).drop("copies"), gold.read(facts.FACTS)
+    later = {"line_id": silver.read(FEED_LINES.name)} if "line_id" in fact.columns else {}
+    if facts.VALID_CORRECTIONS in gold:
+        applied = gold.read(facts.VALID_CORRECTIONS)
+        targets, later["correction_id"] = model.targets(applied).distinct(), model.added_lines(applied)
+        targeted = KeyFilter(targets)
+        spared = lookup(materialize(targeted.candidates(history)), targets, model.TARGET, "left_anti")
+        history = targeted.others(history).unionByName(spared)
+
+    def selected(select: Selection) -> DataFrame:
+        booked = select(history)
+        for id_column, lines in later.items():
+            still_booked = select(lines).join(select(fact).select(id_column).dropna(), id_column, "left_semi")
+            booked = booked.unionByName(still_booked.select(*history.columns))
+        return booked
+
+    return selected

@@ -1,4 +1,7 @@
-"""Small files and folder listings on any file system that Spark can reach."""
+"""Small files and folder listings on any file system that Spark can reach.
+
+Nothing is ever removed that the running application did not make itself.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_MADE_IN_THIS_RUN: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -79,4 +89,24 @@ def create_transient_folder(spark: SparkSession, parent: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    note_as_own(path)
     return path
+
+
+def note_as_own(path: str) -> None:
+    """Record that this run has made the file or folder at `path`."""
+    _MADE_IN_THIS_RUN.add(path)
+
+
+def is_own(path: str) -> bool:
+    """Whether this run has made `path`."""
+    return path in _MADE_IN_THIS_RUN
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run has made. Raises PermissionError for any other."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this run")
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    _MADE_IN_THIS_RUN.remove(path)

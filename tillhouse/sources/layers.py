@@ -9,8 +9,8 @@ table::
     gold/fact_sales/v1-03be77d2/month=2024-11-01/part-....parquet
     gold/fact_sales/v2-6f1c0a9b/month=2024-11-01/part-....parquet
 
-A job that stops halfway leaves folders that no commit names, and readers never see them. No file is changed
-or deleted; `Layer.superseded_folders` lists what a retention policy may remove.
+A job that stops halfway leaves folders that no commit names, and readers never see them. A commit changes or
+deletes no file; `Layer.superseded_folders` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -49,21 +50,21 @@ class Change(ABC):
     by_month_of: str | None = None
 
     @abstractmethod
-    def keeps(self, month: str | None) -> bool:
-        """Whether the table's earlier folders of this month stay."""
+    def keeps(self, folder: str) -> bool:
+        """Whether this earlier folder of the table stays."""
 
 
 class Replace(Change):
     """The rows become the whole table."""
 
-    def keeps(self, month: str | None) -> bool:
+    def keeps(self, folder: str) -> bool:
         return False
 
 
 class Append(Change):
     """The rows are added; no stored file is rewritten."""
 
-    def keeps(self, month: str | None) -> bool:
+    def keeps(self, folder: str) -> bool:
         return True
 
 
@@ -73,8 +74,18 @@ class ReplaceMonths(Change):
 
     months: Collection[str | None] = ()
 
-    def keeps(self, month: str | None) -> bool:
-        return month not in self.months
+    def keeps(self, folder: str) -> bool:
+        return month_of_folder(folder) not in self.months
+
+
+@dataclass(frozen=True)
+class ReplaceFolders(Change):
+    """The rows take the place of `folders`, as `Layer.folders` names them; other folders are not rewritten."""
+
+    folders: Collection[str] = ()
+
+    def keeps(self, folder: str) -> bool:
+        return folder not in self.folders
 
 
 def months_in(rows: DataFrame, time_column: str) -> list[str]:
@@ -106,6 +117,7 @@ class Layer:
         self.version = self._latest_version()
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, dict[str, Any]] = {}
+        self._in_transaction = False
         if self.version:
             latest = json.loads(files.read_text(spark, self._commit_file(self.version)))
             self.notes, self._tables = latest["notes"], latest["tables"]
@@ -129,7 +141,10 @@ class Layer:
 
     def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its months. Later commits do not change what the DataFrame returns."""
-        folders = self.folders(name, months)
+        return self.read_folders(name, self.folders(name, months))
+
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's `folders`."""
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
 
     def write_count(self, name: str) -> int:
@@ -143,20 +158,36 @@ class Layer:
 
         With `fresh`, the layer afterwards holds only these tables and notes.
         """
-        version = self.version + 1
-        write_id = f"v{version}-{uuid.uuid4().hex[:8]}"
+        write_id = f"v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         writes = {}
         with ThreadPoolExecutor() as pool:
             for name, change in changes.items():
+                files.note_as_own(f"{self.path}/{name}/{write_id}")
                 # The threads keep the caller's job group, so that cancelling it stops them too.
                 write = inheritable_thread_target(self.spark)(self.write_folder)
                 writes[name] = pool.submit(write, f"{name}/{write_id}", change)
         tables = {} if fresh else dict(self._tables)
         for name, change in changes.items():
-            tables[name] = _changed_table(tables.get(name), change, writes[name].result())
-        notes = {**({} if fresh else self.notes), **(notes or {})}
-        files.create_text(self.spark, self._commit_file(version), json.dumps({"tables": tables, "notes": notes}))
-        self.version, self._tables, self.notes = version, tables, notes
+            tables[name] = self._changed_table(tables.get(name), change, writes[name].result())
+        with self.transaction():
+            self._tables, self.notes = tables, {**({} if fresh else self.notes), **(notes or {})}
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish the commits inside as one, or after a failure not at all. Until then only this object sees them."""
+        is_outermost, tables, notes = not self._in_transaction, self._tables, self.notes
+        self._in_transaction = True
+        try:
+            yield
+            if is_outermost and self._tables is not tables:
+                state = json.dumps({"tables": self._tables, "notes": self.notes})
+                files.create_text(self.spark, self._commit_file(self.version + 1), state)
+                self.version += 1
+        except BaseException:
+            self._tables, self.notes = tables, notes
+            raise
+        finally:
+            self._in_transaction = not is_outermost
 
     def compact(self, max_pieces: int) -> None:
         """Rewrite the tables, or their months, that appends have left in more than `max_pieces` folders."""
@@ -203,11 +234,10 @@ class Layer:
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
-
-def _changed_table(earlier: dict[str, Any] | None, change: Change, written: list[str]) -> dict[str, Any]:
-    """A table's entry after a change. Columns that only some of its folders have read as null in the others."""
-    kept = [folder for folder in earlier["folders"] if change.keeps(month_of_folder(folder))] if earlier else []
-    fields = (earlier["schema"]["fields"] if kept else []) + change.rows.schema.jsonValue()["fields"]
-    by_name = {field["name"]: field for field in fields}
-    schema = {"type": "struct", "fields": list(by_name.values())}
-    return {"schema": schema, "by_month_of": change.by_month_of, "folders": kept + written}
+    def _changed_table(self, earlier: dict[str, Any] | None, change: Change, written: list[str]) -> dict[str, Any]:
+        """A table's entry after a change. Columns that only some of its folders have read as null in the others."""
+        kept = [folder for folder in earlier["folders"] if change.keeps(f"{self.path}/{folder}")] if earlier else []
+        fields = (earlier["schema"]["fields"] if kept else []) + change.rows.schema.jsonValue()["fields"]
+        by_name = {field["name"]: field for field in fields}
+        schema = {"type": "struct", "fields": list(by_name.values())}
+        return {"schema": schema, "by_month_of": change.by_month_of, "folders": kept + written}
