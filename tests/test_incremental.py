@@ -2,48 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.failures import stop_at_commit
 from tests.parallel import run_all, selected
-from tests.samples import as_feed, at, frame, line, silver_of
+from tests.samples import RECEIVED, as_feed, at, frame, line, silver_of
 from tillhouse.analytics import cohorts, rfm
 from tillhouse.model import gold, silver
 from tillhouse.plans import dimensions, facts, refresh, stages
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.updates import apply_corrections, apply_feed
 from tillhouse.queries import incremental
-from tillhouse.sources import files, landing, schemas
+from tillhouse.queries.inputs import with_gold
+from tillhouse.sources import landing, schemas
 
 REPEATABLE = (
     "fact_sales_incremental_load",
     "fact_sales_corrections_merge",
     "dim_customers_upsert",
     "dim_products_upsert",
+    "cohort_retention_refresh",
+    "rfm_segment_refresh",
+    "dimensions_after_corrections",
+    "reports_from_stored_gold",
 )
 
 
-@contextmanager
-def stop_at_commit(number: int = 1) -> Iterator[None]:
-    """Fail the job inside once it has written the data of its `number`th commit, but before it publishes that."""
-    create, calls = files.create_text, []
-
-    def create_or_fail(*arguments) -> None:
-        calls.append(arguments)
-        if len(calls) == number:
-            raise OSError("power cut")
-        create(*arguments)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(files, "create_text", create_or_fail)
-        yield
-
-
 @pytest.fixture(scope="module")
 def repeated(request, spark, odd_dir, tmp_path_factory):
     roots = tmp_path_factory.mktemp("repeated")
@@ -171,8 +160,65 @@ def test_a_late_line_moves_a_customer_to_an_earlier_cohort(spark, house):
     layer = house.layer("gold")
     refresh.store_retention(layer, silver_of(spark, [line(time="2024-01-10"), line(customer=2.0, time="2024-02-10")]))
     late = silver_of(spark, [line(customer=2.0, time="2024-01-31 23:59")])
+    refresh.refresh_retention(layer, late)
+    version = layer.version
+    refresh.refresh_retention(layer, late)
+    assert layer.version == version
     assert_same_rows(
-        refresh.refresh_retention(layer, late),
+        refresh.latest_changes(house.layer("gold"), refresh.RETENTION_CHANGES),
         [("2024-01", 0, 1, 2, 100.0, 100.0), ("2024-01", 1, None, 1, None, 50.0), ("2024-02", 0, 1, None, 100.0, None)],
     )
-    assert refresh.refresh_retention(layer, late).isEmpty()
+
+
+def test_a_feed_received_within_one_second_makes_two_even_loads(spark, house):
+    facts.store_facts(house.layer("gold"), silver_of(spark, []))
+    feed = frame(spark, as_feed([line()] * 6), schemas.FEED)
+    with stop_at_commit(2):
+        facts.load_feed(house.layer("gold"), feed)
+    assert_same_rows(house.layer("gold").read(facts.FACTS).select("line_id"), [(1,), (2,), (3,)])
+
+
+def test_an_update_reaches_readers_in_one_commit_with_its_change_lists(spark, house):
+    with_gold(house, frame(spark, [line("1"), line("2", "B", customer=2.0)]))
+    feed = frame(spark, as_feed([line("3", time="2024-02-01", customer=3.0)]), schemas.FEED)
+    corrections = frame(spark, [(1, RECEIVED, "upsert", *line("2", "B", customer=4.0))], schemas.CORRECTIONS)
+    # The feed reaches silver in a commit of its own before it reaches gold.
+    updates = [(lambda: apply_feed(house, feed), 2), (lambda: apply_corrections(house, corrections), 1)]
+    for version, (update, commits) in enumerate(updates, 1):
+        with stop_at_commit(commits):
+            update()
+        assert house.layer("gold").version == version
+        update()
+        written = sorted(Path(house.root).rglob("*"))
+        update()
+        assert (house.layer("gold").version, sorted(Path(house.root).rglob("*"))) == (version + 1, written)
+
+    stored = house.layer("gold")
+    assert_equals_rebuild(house, frame(spark, [line("1"), line("2", "B", customer=4.0), rows_of(feed)[0][2:]]))
+    assert_same_rows(stored.read(refresh.RETENTION_CHANGES), [("2024-02", 0, None, 1, None, 100.0, 2)])
+    assert_same_rows(
+        stored.read(refresh.SEGMENT_CHANGES).select("gold_version", "customer_id", "new_segment"),
+        [(2, 3, "Loyal Customers"), (3, 2, None), (3, 3, "Standard Buyers"), (3, 4, "At Risk")],
+    )
+
+
+def test_corrections_recompute_only_the_customers_and_products_that_they_touch(spark, house):
+    with_gold(house, frame(spark, [line("1"), line("2"), line("3", "B", customer=2.0)]))
+    # Silver is made to disagree with gold, which would show in any row that is recomputed from it.
+    stages.build_silver(house, frame(spark, [line("1"), line("2"), line("3", "B", price=99.0, customer=2.0)]))
+    apply_corrections(house, frame(spark, [(1, RECEIVED, "delete", *line("2"))], schemas.CORRECTIONS))
+    stored = house.layer("gold")
+    assert_same_rows(stored.read("dim_customers").select("customer_id", "lifetime_spend"), [(1, 1.0), (2, 1.0)])
+    assert_same_rows(stored.read("dim_products"), [("A", "MUG", 1.0), ("B", "MUG", 1.0)])
+
+
+def test_a_merge_beyond_the_broadcast_limit_does_not_scatter_untouched_lines(strained, tmp_path):
+    session = strained.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    layer = Lakehouse(session, str(tmp_path)).layer("gold")
+    facts.store_facts(layer, silver_of(session, [line(str(number)) for number in range(500)]).coalesce(1))
+    facts.merge_corrections(layer, frame(session, [(1, RECEIVED, "upsert", *line("7"))], schemas.CORRECTIONS))
+    (month,) = layer.folders(facts.FACTS)
+    assert (len(list(Path(month).glob("*.parquet"))), layer.read(facts.FACTS).count()) == (2, 500)

@@ -5,12 +5,25 @@ Given the same `root` again, it finds the stored table and applies only what is
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.silver import clean
-from tillhouse.plans import dimensions, facts, refresh
-from tillhouse.queries.inputs import clean_lines, lakehouse
-from tillhouse.sources.landing import invoice_corrections, invoice_feed
+from tillhouse.plans import dimensions, facts, refresh, reports, updates
+from tillhouse.plans.export import export_gold
+from tillhouse.queries.inputs import clean_lines, lakehouse, with_gold
+from tillhouse.sources.landing import invoice_corrections, invoice_feed, invoice_lines
+
+# The reports that are read back from stored gold, with the column that names their rows.
+REPORT_KEYS = {
+    "sales_kpis": None,
+    "rfm_segments": "customer_id",
+    "cohort_matrix": "cohort",
+    "top_products": "product_name",
+    "product_return_rates": "stock_code",
+}
 
 
 def fact_sales_incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,14 +62,48 @@ def cohort_retention_refresh(spark: SparkSession, data_dir: str, root: str | Non
     """The cells of the stored retention table that the feed changes."""
     gold = lakehouse(spark, root).layer("gold")
     refresh.store_retention(gold, clean_lines(spark, data_dir))
-    return refresh.refresh_retention(gold, clean(invoice_feed(spark, data_dir)))
+    refresh.refresh_retention(gold, clean(invoice_feed(spark, data_dir)))
+    return refresh.latest_changes(gold, refresh.RETENTION_CHANGES)
 
 
 def rfm_segment_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customers whose segment the feed changes."""
     gold = lakehouse(spark, root).layer("gold")
     dimensions.store_customers(gold, clean_lines(spark, data_dir))
-    if refresh.SEGMENTS not in gold:
-        refresh.store_segments(gold)
-    dimensions.merge_customers(gold, invoice_feed(spark, data_dir))
-    return refresh.refresh_segments(gold)
+    refresh.store_segments(gold)
+    with gold.transaction():
+        if dimensions.merge_customers(gold, invoice_feed(spark, data_dir)) or refresh.SEGMENT_CHANGES not in gold:
+            refresh.refresh_segments(gold)
+    return refresh.latest_changes(gold, refresh.SEGMENT_CHANGES)
+
+
+def dimensions_after_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Both stored dimensions after the corrections, with what happened to each customer and product."""
+    house = with_gold(lakehouse(spark, root), invoice_lines(spark, data_dir))
+    updates.apply_corrections(house, invoice_corrections(spark, data_dir))
+    gold = house.layer("gold")
+    customers = dimensions.with_row_change(gold, dimensions.CUSTOMERS).withColumn("dimension", F.lit("customer"))
+    products = dimensions.with_row_change(gold, dimensions.PRODUCTS).withColumn("dimension", F.lit("product"))
+    both, key = customers.unionByName(products, allowMissingColumns=True), ["dimension", "customer_id", "stock_code"]
+    return both.select(*key, *both.drop(*key, "row_change").columns, "row_change")
+
+
+def reports_from_stored_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every cell of five reports, each answered from stored gold after the corrections and the feed."""
+    house = with_gold(lakehouse(spark, root), invoice_lines(spark, data_dir))
+    updates.apply_corrections(house, invoice_corrections(spark, data_dir))
+    updates.apply_feed(house, invoice_feed(spark, data_dir), with_reports=False)
+    cells = (reports.report_cells(name, reports.stored_report(house, name), key) for name, key in REPORT_KEYS.items())
+    return reduce(DataFrame.unionByName, cells)
+
+
+def gold_plain_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export gold as plain Parquet before and after the corrections, and total what each export's paths hold."""
+    house = with_gold(lakehouse(spark, root), invoice_lines(spark, data_dir))
+
+    def exported(number: int) -> DataFrame:
+        return export_gold(house, f"{house.root}/export").select(F.lit(number).cast("long").alias("export_no"), "*")
+
+    first = exported(1)
+    updates.apply_corrections(house, invoice_corrections(spark, data_dir))
+    return first.unionByName(exported(2))

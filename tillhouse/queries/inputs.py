@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import rfm
 from tillhouse.model import gold, silver
-from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans import stages
+from tillhouse.plans.lakehouse import LINES, Lakehouse
 from tillhouse.sources import landing
 from tillhouse.sources.scratch import materialize, new_workspace
 
@@ -34,3 +35,12 @@ def segments_of(lines: DataFrame) -> DataFrame:
 def lakehouse(spark: SparkSession, root: str | None) -> Lakehouse:
     """The layers under `root`, or under a new folder."""
     return Lakehouse(spark, root or new_workspace(spark))
+
+
+def with_gold(house: Lakehouse, bronze: DataFrame) -> Lakehouse:
+    """The lakehouse, after building silver and gold from `bronze` where they are not stored yet."""
+    if LINES not in house.layer("silver"):
+        stages.build_silver(house, bronze)
+    if not house.layer("gold").version:
+        stages.build_gold(house)
+    return house

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model import gold
-from tillhouse.plans import dashboard, drill, rebuild, stages
+from tillhouse.plans import dashboard, drill, erasure, rebuild, stages
 from tillhouse.plans.lakehouse import LINES, read_star_schema
-from tillhouse.queries.inputs import clean_lines, facts, lakehouse
+from tillhouse.queries.inputs import clean_lines, facts, lakehouse, with_gold
 from tillhouse.sources import landing
+from tillhouse.sources.layers import Replace
 
 
 def bronze_ingest_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -74,9 +75,10 @@ def gold_star_schema_build(spark: SparkSession, data_dir: str, root: str | None
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build gold, publish the dashboard's tables from it, and list every number they show."""
+    """Publish the dashboard from the gold under `root`, or without one from a new gold, and list its numbers."""
     house = lakehouse(spark, root)
-    stages.build_gold(house, clean_lines(spark, data_dir))
+    if root is None:
+        stages.build_gold(house, clean_lines(spark, data_dir))
     return dashboard.dashboard_figures(dashboard.refresh_dashboard(house))
 
 
@@ -90,3 +92,12 @@ def full_rebuild_run(spark: SparkSession, data_dir: str, root: str | None = None
 def rebuild_restart_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rehearse a failure in the gold stage and the restart after it."""
     return drill.restart_drill(lakehouse(spark, root), f"{data_dir}/invoice_lines.parquet")
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store every layer, erase the customers inactive for over a year from all of them, and tell what went."""
+    house = lakehouse(spark, root)
+    if LINES not in (bronze := house.layer("bronze")):
+        bronze.commit({LINES: Replace(landing.invoice_lines(spark, data_dir))})
+    erasure.erase_inactive(with_gold(house, bronze.read(LINES)))
+    return erasure.erasure_report(house)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import corrections, gold, quality, silver
+from tillhouse.model import corrections, drift, gold, quality, silver
 from tillhouse.queries.inputs import clean_lines, facts
 from tillhouse.sources import landing, workbooks
 
@@ -63,3 +63,8 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the feed repeats lines and how late they come, per day of receipt."""
     return quality.feed_delivery_profile(landing.invoice_feed(spark, data_dir))
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's newly received values differ from the history, to notice a changed source."""
+    return drift.feed_drift(landing.invoice_lines(spark, data_dir), landing.invoice_feed(spark, data_dir))
