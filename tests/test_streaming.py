@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.parallel import run_all, selected
@@ -15,9 +18,11 @@ from tillhouse.plans import stages
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.updates import apply_feed
 from tillhouse.sources import landing, schemas
+from tillhouse.sources.layers import Layer
 from tillhouse.streaming import ingest, revenue
 from tillhouse.streaming.jobs import JOBS, start_job
 from tillhouse.streaming.output import StreamOutput
+from tillhouse.streaming.tables import KeyedTable
 
 STATEMENTS = {
     "silver": "stream_silver_clean",
@@ -142,3 +147,56 @@ def test_a_workbook_is_loaded_once_under_any_name(house):
     expected = [(digest(first), 2, *line("1")), (digest(first), 3, *line("1")), (digest(second), 2, *line("2"))]
     assert_same_rows(ingest.read_bronze(output), expected)
     assert_same_rows(ingest.read_rejected_files(output), [(digest(damaged), "unreadable")])
+
+
+@pytest.mark.parametrize("job", ["sessions", "leaderboard", "segments"])
+def test_a_batch_neither_reads_nor_rewrites_a_month_that_it_does_not_touch(spark, house, job, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.tables.WRITES_BEFORE_COMPACTION", 2)
+    inbox = Inbox(build_gold(house, frame(spark, [line()])), job)
+    january, *june = as_feed(line(time=time) for time in ("2024-01-10", "2024-06-10", "2024-06-11", "2024-06-12"))
+    tables = Path(inbox.run([january, june[0]]).path) / "tables"
+    contents = {path: path.read_bytes() for path in tables.glob("*/*/month=2024-01-01/*.parquet")}
+    for path in contents:
+        # Made unreadable on purpose.
+        path.write_bytes(b"not Parquet")
+    output = inbox.run(june[1:2], june[2:])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert contents and set(tables.glob("*/*/month=2024-01-01/*.parquet")) == set(contents)
+    assert JOBS[job].read(output).count() == 4
+
+
+def test_compaction_leaves_a_large_base_alone_and_remembers_removals(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.tables.WRITES_BEFORE_COMPACTION", 3)
+    layer, table = Layer(spark, str(tmp_path)), KeyedTable("totals", ("id",))
+    layer.commit(table.upsert(layer, spark.range(20_000).withColumn("total", F.lit(0))))
+    (base,) = layer.folders("totals")
+    for number in range(1, 7):
+        layer.commit(table.upsert(layer, spark.range(1).withColumn("total", F.lit(number)), spark.range(number, 7, 9)))
+    assert layer.folders("totals")[0] == base and len(layer.folders("totals")) <= 3
+    assert_same_rows(table.read(layer).where("id < 8"), [(0, 6), (7, 0)])
+
+
+def test_the_history_stays_out_of_the_state_store_whose_split_is_a_parameter(spark, house):
+    inbox = Inbox(build_gold(house, frame(spark, [line(str(n), customer=float(n)) for n in range(50)])), "kpis")
+    inbox.deliver(as_feed([line("7", customer=99.0)]))
+    output = start_job(house, "kpis", str(inbox.folder), state_partitions=2).wait()
+    assert rows_of(revenue.read_kpis(output)) == [(51.0, 50, 51, 1.02)]
+    (state,) = output.queries[0].lastProgress["stateOperators"]
+    assert (state["numRowsUpdated"], state["numShufflePartitions"]) == (3, 2)
+
+
+def test_a_new_customer_who_floods_a_batch_is_spread(strained):
+    orders = strained.range(0, 30_000, 1, 1).selectExpr("id AS invoice_no", "if(id % 10 < 9, -1, id) AS customer_id")
+    segments = frame(strained, [(9, "Champions")], "customer_id long, customer_segment string")
+    sizes = Counter(rows_of(revenue.with_segment(orders, segments).select(F.spark_partition_id())))
+    assert sum(sizes.values()) == 30_000 and max(sizes.values()) < 18_000
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream_until_it_is_mended(house):
+    inbox, rows = Inbox(house, "silver"), arrow(as_feed([line()]), schemas.FEED)
+    pq.write_table(rows.drop_columns(["customerid", "invoicedate", "country", "line_id"]), inbox.folder / "a.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the columns: line_id, invoicedate, customerid, country"):
+        inbox.run()
+    pq.write_table(rows, inbox.folder / "a.parquet")
+    assert len(inbox.table_after()) == 1

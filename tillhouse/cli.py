@@ -6,13 +6,16 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans import stages
 from tillhouse.plans.dashboard import refresh_dashboard
+from tillhouse.plans.erasure import INACTIVE_DAYS, ErasureError, erase_inactive, erasure_report
+from tillhouse.plans.export import export_gold
 from tillhouse.plans.lakehouse import LINES, Lakehouse
 from tillhouse.plans.rebuild import SOURCE_KINDS, RebuildError, rebuild
+from tillhouse.plans.reports import REPORTS, stored_report
 from tillhouse.plans.updates import apply_corrections, apply_feed
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
@@ -35,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (MissingInputError, RebuildError) as error:
+    except (MissingInputError, RebuildError, ErasureError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -55,6 +58,25 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     analytics.read("cohort_summary_report").orderBy("cohort").show(truncate=False)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer one report from stored gold, corrections and merged lines included."""
+    _deliver(stored_report(Lakehouse(spark, options.root), options.name), options)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the gold tables as plain Parquet for other tools."""
+    export_gold(Lakehouse(spark, options.root), options.output).drop("column_names").show()
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase inactive customers from bronze, silver and gold."""
+    house = Lakehouse(spark, options.root)
+    left = erase_inactive(house, options.days)
+    erasure_report(house).show()
+    if left:
+        raise ErasureError("To complete the erasure, remove these earlier versions:\n" + "\n".join(left))
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the dashboard's tables from gold."""
     refresh_dashboard(Lakehouse(spark, options.root)).read("kpis").show()
@@ -81,7 +103,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job, or without a source just print its table."""
     house = Lakehouse(spark, options.root)
     if options.source:
-        start_job(house, options.job, options.source, options.every).wait()
+        start_job(house, options.job, options.source, options.every, state_partitions=options.state_partitions).wait()
     JOBS[options.job].read(job_output(house, options.job)).show(options.rows, truncate=False)
 
 
@@ -94,6 +116,11 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
         print("\n".join(views))
 
 
+def _folders(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the plain Parquet folders that make up a stored table now."""
+    print("\n".join(Lakehouse(spark, options.root).layer(options.layer).folders(options.table)))
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of a layer that its current tables no longer use."""
     for folder in Lakehouse(spark, options.root).layer(options.layer).superseded_folders():
@@ -102,7 +129,10 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of raw tables."""
-    result = all_queries()[options.name](spark, options.data)
+    _deliver(all_queries()[options.name](spark, options.data), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -129,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--deduplicate", action="store_true", help="keep repeated lines only once")
 
     add("reports", _reports)
+    arguments = add("report", _report)
+    arguments.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
+    arguments.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
+
+    add("export", _export).add_argument("--output", required=True, help="the folder that gets one folder per table")
+    add("erase", _erase).add_argument("--days", type=int, default=INACTIVE_DAYS, help="the longest inactivity allowed")
     add("dashboard", _dashboard)
     add("quarantine", _quarantine).add_argument("--source", help="a Parquet table of raw lines; by default bronze")
     add("feed", _feed).add_argument("--source", required=True, help="a Parquet table of received lines")
@@ -138,9 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("job", choices=JOBS)
     arguments.add_argument("--source", help="the folder in which Parquet files arrive")
     arguments.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    arguments.add_argument("--state-partitions", type=int, help="how many ways the first start splits the job's state")
 
     add("sql", _sql).add_argument("statement", nargs="?", help="such as 'SELECT * FROM gold_dim_products'")
     add("superseded", _superseded).add_argument("layer")
+    arguments = add("folders", _folders)
+    arguments.add_argument("layer")
+    arguments.add_argument("table")
 
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     arguments = add("query", _query, with_root=False)

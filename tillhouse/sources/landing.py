@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.sources import files, schemas
 
 # Keeps a micro-batch bounded when a stream has a long backlog to work through.
 BYTES_PER_BATCH = 16 * 1024**3
+# What a stream reads for a column of each type that its file lacks. No real line has these values.
+_ABSENT = {
+    "string": "'<the file lacks this column>'",
+    "binary": "X'00ab5e4700'",
+    "bigint": "9223372036854775783L",
+    "double": "1.7976931348623E308D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+}
 
 
 class MissingInputError(Exception):
@@ -38,14 +47,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files keep arriving; a single file is a stream of one batch."""
+    """Follow a folder in which Parquet files keep arriving; a single file is a stream of one batch.
+
+    A file that lacks a column fails its batch with the column's name, so the stream does not move past it.
+    """
     if files.is_file(spark, require_path(spark, path)):
         # The file source takes a folder or a pattern, so the file is named by a pattern of one choice.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in schema}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": absent[field.name]}) for field in schema]
     # By default a file is ignored if it is a week older than the newest one seen.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
+    rows = spark.readStream.schema(StructType(marked)).options(maxFileAge="36500d", **limit).parquet(path)
+    missing = F.concat_ws(", ", *(F.when(F.col(name) == F.expr(value), name) for name, value in absent.items()))
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the columns: "), missing)
+    complete = rows.where(F.assert_true(missing == "", complaint).isNull())
+    return complete.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def start_workbooks(landed: DataFrame, output: StreamOutput) -> None:
 
     Rows are filed by status, so one write both loads the sound files and lists the others.
     """
-    contents = once(landed.select(workbooks.content_hash(), "file_bytes"), ["content_sha256"])
+    contents = landed.select(workbooks.content_hash(), "file_bytes").dropDuplicates(["content_sha256"])
     output.append("bronze", workbooks.decode(contents, "content_sha256"), partition_by=["status"])
 
 

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.analytics import rfm
 from tillhouse.model.gold import StarSchema
 from tillhouse.plans.lakehouse import Lakehouse, read_star_schema
+from tillhouse.plans.reports import segments
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import stream_table
 from tillhouse.streaming import alerts, ingest, leaderboard, profiles, revenue, sessions
@@ -26,16 +26,12 @@ class Job(NamedTuple):
     schema: StructType = schemas.FEED
 
 
-def _segments(gold: StarSchema) -> DataFrame:
-    return rfm.rfm_segments(rfm.rfm_metrics(gold.dim_customers), scores=rfm.SEGMENT_SCORES)
-
-
 JOBS = {
     "workbooks": Job(ingest.start_workbooks, ingest.read_bronze, schema=schemas.WORKBOOKS),
     "silver": Job(ingest.start_silver, ingest.read_silver),
     "kpis": Job(revenue.start_kpis, revenue.read_kpis, lambda gold: gold.fact_sales),
     "hourly": Job(revenue.start_hourly, revenue.read_hourly),
-    "segments": Job(revenue.start_by_segment, revenue.read_by_segment, _segments),
+    "segments": Job(revenue.start_by_segment, revenue.read_by_segment, segments),
     "profiles": Job(profiles.start_profiles, profiles.read_profiles),
     "leaderboard": Job(leaderboard.start_leaderboard, leaderboard.read_leaderboard, lambda gold: gold.dim_products),
     "sessions": Job(sessions.start_sessions, sessions.read_sessions),
@@ -43,16 +39,24 @@ JOBS = {
 }
 
 
-def job_output(house: Lakehouse, name: str, every: str | None = None) -> StreamOutput:
+def job_output(
+    house: Lakehouse, name: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamOutput:
     """A job's folder in the lakehouse."""
-    return StreamOutput(house.spark, f"{house.root}/streams/{name}", every)
+    return StreamOutput(house.spark, f"{house.root}/streams/{name}", every, state_partitions)
 
 
 def start_job(
-    house: Lakehouse, name: str, source: str, every: str | None = None, files_per_batch: int | None = None
+    house: Lakehouse,
+    name: str,
+    source: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+    **options,
 ) -> StreamOutput:
-    """Start or resume a job on the Parquet files that arrive in `source`."""
-    job, output = JOBS[name], job_output(house, name, every)
+    """Start or resume a job on the Parquet files that arrive in `source`. `options` go to the job, as `salts` does."""
+    job, output = JOBS[name], job_output(house, name, every, state_partitions)
     static = [job.from_gold(read_star_schema(house.layer("gold")))] if job.from_gold else []
-    job.start(stream_table(house.spark, source, job.schema, files_per_batch), output, *static)
+    job.start(stream_table(house.spark, source, job.schema, files_per_batch), output, *static, **options)
     return output

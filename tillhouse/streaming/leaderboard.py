@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.products import code_totals, leaderboards, with_product_name
 from tillhouse.functions.dates import day_of
 from tillhouse.model.lines import coded, dated
-from tillhouse.sources.layers import Change, Layer, months_in
+from tillhouse.sources.layers import Change, Layer
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.dedup import clean_feed, once
 from tillhouse.streaming.output import StreamOutput
-from tillhouse.streaming.tables import KeyedTable, append_or_compact
+from tillhouse.streaming.tables import KeyedTable, append_or_compact, read_days
 
 # A day only ever gains products, so each new ranking overwrites all the places of the one before.
 LEADERBOARD = KeyedTable("daily_top_products", ("invoice_day", "product_rank"))
@@ -31,10 +31,7 @@ def start_leaderboard(feed: DataFrame, output: StreamOutput, products: DataFrame
         sold = materialize(code_totals(batch, "invoice_day"))
         added = current = materialize(_add_up(with_product_name(sold, names)))
         if TOTALS in tables:
-            # One row per calendar day at most.
-            days = F.broadcast(added.select("invoice_day").distinct())
-            stored = tables.read(TOTALS, months_in(added, "invoice_day")).join(days, "invoice_day", "left_semi")
-            current = stored.unionByName(added)
+            current = read_days(tables, TOTALS, added, "invoice_day").unionByName(added)
         ranking = LEADERBOARD.upsert(tables, leaderboards(current, ["invoice_day"], limit))
         return ranking | append_or_compact(tables, TOTALS, added, _add_up, by_month_of="invoice_day")
 

@@ -27,13 +27,15 @@ class StreamOutput:
     """The folder of one streaming job, with its tables and checkpoints. Starting the job on it again resumes it.
 
     With `every`, such as '1 minute', the job runs until stopped. Without, it ends once it has caught up.
+    The first start splits its state for good into `state_partitions`, by default the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, every: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, every: str | None = None, state_partitions: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         self._schemas: dict[str, StructType] = {}
 
     def tables(self) -> Layer:
@@ -87,20 +89,23 @@ class StreamOutput:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.path}/_checkpoints/{name}").trigger(**self._trigger)
-        # State is split for good at the first start, and adaptive execution does not resize it.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _STARTING, _where_unset(self.spark, STATE_SETTINGS | partitions):
-            self.queries.append(writer.start())
+        with _STARTING:
+            defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+            with _applied(self.spark, defaults | self._partitions):
+                self.queries.append(writer.start())
 
 
 @contextmanager
-def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings that the user has not made. A query keeps the ones it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A query keeps the ones it starts with."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,50 +1,80 @@
-"""Live revenue figures. Totals are kept in Spark's state store, so a batch costs its own size, not the history's."""
+"""Live revenue figures. A batch reads and writes only the totals and the days that it touches."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.kpis import with_order_value
+from tillhouse.analytics.kpis import order_parts, with_order_value
 from tillhouse.functions.aggregates import sum_cents, sum_or_zero
 from tillhouse.functions.dates import MINUTES_PER_DAY, day_of, hour_of, minutes
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.model.lines import dated
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.layers import Replace
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.sources.layers import Change, Layer, Replace
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.dedup import clean_feed, markers, once
 from tillhouse.streaming.output import StreamOutput
-from tillhouse.streaming.tables import KeyedTable
+from tillhouse.streaming.tables import KeyedTable, append_or_compact, read_days
 
 HOURLY = KeyedTable("hourly_revenue", ("hour_start", "country"))
 BY_SEGMENT = KeyedTable("segment_revenue", ("invoice_day", "customer_segment"))
+HISTORY_KEYS, SEGMENT_ORDERS = "history_keys", "segment_orders"
 UNSCORED = "Unscored"
 # The columns that are counted distinctly, and the names of those counts.
 COUNTED = {"invoice_no": "total_orders", "customer_id": "active_customers"}
+MARKED = ("line_id", *COUNTED)
+# A batch with more different keys scans all of the history's, which gives the same result.
+BUCKETS_PROBED = 500
 
 
 def start_kpis(feed: DataFrame, output: StreamOutput, history: DataFrame) -> None:
     """Publish the headline figures over the fact table `history` and the feed after every batch.
 
-    The history's revenue, orders and customers enter with the first batch, as a second source. They reach the state
-    store like any other, and the history is never read again. Feed lines that it already holds enter under their
-    `line_id`, so they are not counted twice.
+    At the first start the history becomes one row of totals and a stored table of its orders, customers and feed
+    lines. The state store holds only what the feed brings. Whatever is new to it is looked up in that table, and
+    counts if it is not there.
     """
-    by_line = history.groupBy(*{"line_id"}.intersection(history.columns))
-    opening = [by_line.agg(F.sum(to_cents("total_amount")).alias("cents"))]
-    opening += [history.select(name).dropna().distinct() for name in COUNTED]
-    pinned = output.pin("opening", reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), opening))
-    replayed = output.spark.readStream.schema(pinned.schema).parquet(*output.tables().folders("opening"))
-
+    if "totals" not in (tables := output.tables()):
+        _open_kpis(tables, history)
     lines = clean_feed(feed).select("line_id", to_cents("total_amount").alias("cents"), *COUNTED)
-    events = markers(lines, [], list(COUNTED)).unionByName(replayed, allowMissingColumns=True)
-    totals = once(events, ["line_id", *COUNTED]).agg(
-        from_cents(F.sum("cents")).alias("total_revenue"),
-        *(F.count(column).alias(name) for column, name in COUNTED.items()),
-    )
-    output.maintain(with_order_value(totals), "complete", lambda _, figures: {"kpis": Replace(figures)})
+    output.maintain(once(markers(lines, [], list(COUNTED)), MARKED), "append", _add_to_kpis)
+
+
+def _open_kpis(tables: Layer, history: DataFrame) -> None:
+    line_id = F.col("line_id") if "line_id" in history.columns else F.lit(None).cast("long")
+    parts = materialize(order_parts(history, line_id.alias("line_id")))
+    marks = _with_mark(parts.groupingSets([[name] for name in MARKED], *MARKED).count())
+    with tables.transaction():
+        tables.commit({HISTORY_KEYS: Replace(marks.select("bucket", "mark").orderBy("bucket"))})
+        cents = parts.agg(F.sum("cents")).scalar().alias("cents")
+        tables.commit(_published(tables.read(HISTORY_KEYS).select("mark.*").agg(*_counts()).select(cents, "*")))
+
+
+def _add_to_kpis(tables: Layer, batch: DataFrame) -> dict[str, Change]:
+    batch, stored = materialize(_with_mark(batch)), tables.read(HISTORY_KEYS)
+    # The table is sorted by bucket, so a small batch reads only the pages that can hold its keys.
+    buckets = [row.bucket for row in batch.select("bucket").distinct().take(BUCKETS_PROBED + 1)]
+    stored = stored.where(F.col("bucket").isin(buckets)) if len(buckets) <= BUCKETS_PROBED else stored
+    new = batch.join(KeyFilter(batch.select("mark")).candidates(stored), "mark", "left_anti")
+    both = tables.read("totals").unionByName(new.agg(F.sum("cents").alias("cents"), *_counts()))
+    return _published(both.agg(*(F.sum(name).alias(name) for name in both.columns)))
+
+
+def _with_mark(rows: DataFrame) -> DataFrame:
+    """Structs compare nulls as equal, so a `mark` matches another of its own kind and value."""
+    return rows.withColumns({"mark": F.struct(*MARKED), "bucket": F.hash(*MARKED)})
+
+
+def _counts() -> list[Column]:
+    return [F.count(column).alias(name) for column, name in COUNTED.items()]
+
+
+def _published(totals: DataFrame) -> dict[str, Change]:
+    totals = materialize(totals)
+    figures = with_order_value(totals.select(from_cents("cents").alias("total_revenue"), *COUNTED.values()))
+    return {"totals": Replace(totals), "kpis": Replace(figures)}
 
 
 def read_kpis(output: StreamOutput) -> DataFrame:
@@ -86,25 +116,36 @@ def read_late_lines(output: StreamOutput) -> DataFrame:
 
 
 def start_by_segment(feed: DataFrame, output: StreamOutput, segments: DataFrame) -> None:
-    """Keep revenue, orders and customers per day and segment, by the `segments` as of the first start."""
-    segments = output.pin("segments", segments.select("customer_id", "customer_segment", "frequency"))
-    # Customers who ordered most in the past are the likely hot keys of the stream.
-    lines = lookup(dated(clean_feed(feed)), segments, ["customer_id"], "left", weight="frequency").select(
-        day_of("invoice_timestamp").alias("invoice_day"),
-        F.coalesce("customer_segment", F.lit(UNSCORED)).alias("customer_segment"),
-        "line_id",
-        to_cents("total_amount").alias("cents"),
-        *COUNTED,
-    )
-    totals = (
-        once(markers(lines, BY_SEGMENT.key, list(COUNTED)), [*BY_SEGMENT.key, "line_id", *COUNTED])
-        .groupBy(*BY_SEGMENT.key)
-        .agg(
+    """Keep revenue, orders and customers per day and segment, by the `segments` as of the first start.
+
+    A batch is reduced to its orders before it meets the segments, and its own busiest customers are spread. The days
+    that it touches are then counted again from their stored orders.
+    """
+    segments = output.pin("segments", segments.select("customer_id", "customer_segment"))
+
+    def changes(tables: Layer, batch: DataFrame) -> dict[str, Change]:
+        added = current = materialize(with_segment(materialize(order_parts(batch, "invoice_day")), segments))
+        if SEGMENT_ORDERS in tables:
+            current = read_days(tables, SEGMENT_ORDERS, added, "invoice_day").unionByName(added)
+        totals = current.groupBy(*BY_SEGMENT.key).agg(
             from_cents(sum_or_zero("cents")).alias("total_revenue"),
-            *(F.count(column).alias(name) for column, name in COUNTED.items()),
+            *(F.count_distinct(column).alias(name) for column, name in COUNTED.items()),
         )
-    )
-    output.maintain(totals, "update", BY_SEGMENT.upsert)
+        orders = append_or_compact(tables, SEGMENT_ORDERS, added, _add_orders, by_month_of="invoice_day")
+        return BY_SEGMENT.upsert(tables, totals) | orders
+
+    lines = dated(clean_feed(feed)).withColumn("invoice_day", day_of("invoice_timestamp"))
+    output.maintain(once(lines.select("line_id", "invoice_day", "total_amount", *COUNTED)), "append", changes)
+
+
+def with_segment(orders: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add each customer's `customer_segment`, which is 'Unscored' if they have none."""
+    of_buyers = KeyFilter(orders.select("customer_id")).candidates(segments)
+    return lookup(orders, of_buyers, ["customer_id"], "left").fillna({"customer_segment": UNSCORED})
+
+
+def _add_orders(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(*BY_SEGMENT.key, *COUNTED).agg(F.sum("cents").alias("cents"))
 
 
 def read_by_segment(output: StreamOutput) -> DataFrame:

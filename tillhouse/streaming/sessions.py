@@ -3,6 +3,8 @@
 Spark's session window needs a watermark before it emits, and here a line counts however late it comes. Lines are
 instead stored per customer, invoice and *slot* of time as long as the gap. All lines of a slot are in one session,
 and a new line can only affect the sessions in its own and the two neighbouring slots. Just those are rebuilt.
+Both tables are split by month, and a batch reads only the months around its lines. So that it finds a session which
+began earlier, a session is stored in every month that it spans.
 """
 
 from __future__ import annotations
@@ -11,18 +13,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.functions.dates import minutes, time_slot
+from tillhouse.functions.dates import each_month, minutes, month_of, time_slot
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.model.lines import dated
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.layers import Change, Layer
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.sources.layers import Change, Layer, months_in
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.dedup import clean_feed, once
 from tillhouse.streaming.output import StreamOutput
 from tillhouse.streaming.tables import KeyedTable, append_or_compact
 
 GAP_MINUTES = 30
-SESSIONS = KeyedTable("order_sessions", ("customer_id", "session_start"))
+SESSIONS = KeyedTable("order_sessions", ("customer_id", "session_start", "stored_in"), by_month_of="stored_in")
 SLOTS = "order_slots"
 SLOT = ["customer_id", "slot"]
 
@@ -44,21 +47,33 @@ def start_sessions(feed: DataFrame, output: StreamOutput) -> None:
 
 def read_sessions(output: StreamOutput) -> DataFrame:
     """The current sessions, open ones included, with their orders, lines and net revenue."""
-    return SESSIONS.read(output.tables())
+    return SESSIONS.read(output.tables()).where(F.col("stored_in") == month_of("session_start")).drop("stored_in")
 
 
 def _changes(tables: Layer, batch: DataFrame) -> dict[str, Change]:
     added = affected = materialize(_add_up(batch))
-    reopened = None
+    removed = None
     if SESSIONS.name in tables:
-        neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-        stored = _slots_of(SESSIONS.read(tables, only=added.select("customer_id").distinct()))
-        touched = lookup(stored, added.select("customer_id", neighbours).distinct(), SLOT, "left_semi")
-        reopened = materialize(touched.drop("slot").distinct())
-        earlier = lookup(tables.read(SLOTS), _slots_of(reopened).select(*SLOT), SLOT, "left_semi")
-        affected = materialize(earlier.unionByName(added))
-    sessions = SESSIONS.upsert(tables, _sessions(affected), remove=reopened)
-    return sessions | append_or_compact(tables, SLOTS, added, _add_up)
+        reopened = materialize(_sessions_near(tables, added))
+        removed, spanned = _in_each_month(reopened), _slots_of(reopened).select(*SLOT)
+        stored = KeyFilter(spanned).candidates(tables.read(SLOTS, months_in(removed, "stored_in")))
+        affected = materialize(lookup(materialize(stored), spanned, SLOT, "left_semi").unionByName(added))
+    sessions = SESSIONS.upsert(tables, _in_each_month(_sessions(affected)), remove=removed)
+    return sessions | append_or_compact(tables, SLOTS, added, _add_up, by_month_of="first")
+
+
+def _sessions_near(tables: Layer, added: DataFrame) -> DataFrame:
+    """The stored sessions with a line in one of the `added` slots or next to it."""
+    reach = F.array(F.col("first") - minutes(GAP_MINUTES), F.col("first") + minutes(GAP_MINUTES))
+    months = months_in(added.select(F.explode(reach).alias("moment")), "moment")
+    stored = materialize(SESSIONS.read(tables, months, only=KeyFilter(added.select("customer_id"))))
+    neighbours = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+    touched = _slots_of(stored).join(added.select("customer_id", neighbours).distinct(), SLOT, "left_semi")
+    return touched.drop("slot").distinct()
+
+
+def _in_each_month(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("stored_in", F.explode(each_month(month_of("session_start"), month_of("session_end"))))
 
 
 def _add_up(slots: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def _sessions(slots: DataFrame) -> DataFrame:
     )
     return (
         lookup(slots, starts, SLOT)
-        .groupBy(*SESSIONS.key)
+        .groupBy("customer_id", "session_start")
         .agg(
             F.max("last").alias("session_end"),
             F.count_distinct("invoice_no").alias("order_count"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.layers import Append, Change, Layer, Replace, gather_months
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.sources import files
+from tillhouse.sources.layers import Change, Layer, ReplaceFolders, gather_months, month_of_folder
 
 WRITES_BEFORE_COMPACTION = 32
 
@@ -17,25 +19,47 @@ WRITES_BEFORE_COMPACTION = 32
 def append_or_compact(
     layer: Layer, name: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], by_month_of: str | None = None
 ) -> dict[str, Change]:
-    """Append `rows`. Once the table is in many pieces, rewrite it as `compact` of all its rows instead."""
-    if layer.write_count(name) < WRITES_BEFORE_COMPACTION:
-        return {name: Append(gather_months(rows, by_month_of) if by_month_of else rows, by_month_of)}
-    return {name: Replace(compact(layer.read(name).unionByName(rows)), by_month_of)}
+    """Append `rows`. Where the table or a month of it is in many pieces, the small ones are merged with `compact`."""
+    merged = _small_pieces(layer, name) if name in layer else []
+    if merged:
+        rows = compact(layer.read_folders(name, merged).unionByName(rows))
+    return {name: ReplaceFolders(gather_months(rows, by_month_of) if by_month_of else rows, by_month_of, merged)}
+
+
+def read_days(layer: Layer, name: str, batch: DataFrame, day: str) -> DataFrame:
+    """The rows of a table split by month that fall on the batch's days, of which the calendar bounds the number."""
+    days = [row[0] for row in batch.select(day).distinct().collect()]
+    return layer.read(name, {each.replace(day=1).isoformat() for each in days}).where(F.col(day).isin(days))
+
+
+def _small_pieces(layer: Layer, name: str) -> list[str]:
+    """A piece is left alone until the newer ones together rival its size, so a row is rewritten only a few times."""
+    by_month, small = defaultdict(list), []
+    for folder in layer.folders(name):
+        by_month[month_of_folder(folder)].append(folder)
+    for pieces in (pieces for pieces in by_month.values() if len(pieces) >= WRITES_BEFORE_COMPACTION):
+        sizes = [files.folder_bytes(layer.spark, piece) for piece in pieces]
+        rivalled = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        small += pieces[next(rivalled, -1) :]
+    return small
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per `key`. Each batch appends its changes, and the latest one of a key counts."""
+    """A table with one current row per `key`. Each batch appends its changes, and the latest one of a key counts.
+
+    `by_month_of` names a column of the key by which the table is split into months.
+    """
 
     name: str
     key: tuple[str, ...]
+    by_month_of: str | None = None
 
-    def read(self, layer: Layer, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; `only` restricts them to the given values of some of the key's columns."""
-        changes = layer.read(self.name)
-        if only is not None:
-            changes = lookup(changes, only, only.columns, "left_semi")
-        return self._current(changes).drop("_version", "_removed")
+    def read(self, layer: Layer, months: Collection[str] | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, of all or some `months`. `only` is a filter on some of the key's columns."""
+        changes = layer.read(self.name, months)
+        latest = self._latest(only.candidates(changes) if only else changes)
+        return latest.where(~F.col("_removed")).drop("_version", "_removed")
 
     def upsert(self, layer: Layer, rows: DataFrame, remove: DataFrame | None = None) -> dict[str, Change]:
         """The change that takes out the keys in `remove`, then inserts or replaces `rows`."""
@@ -43,8 +67,10 @@ class KeyedTable:
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return append_or_compact(layer, self.name, changes.withColumn("_version", F.lit(layer.version)), self._current)
+        versioned = changes.withColumn("_version", F.lit(layer.version))
+        return append_or_compact(layer, self.name, versioned, self._latest, self.by_month_of)
 
-    def _current(self, changes: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """Removals stay, since the rows that they take out may lie in a piece that is not being merged."""
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version"), "_removed"))
-        return changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_removed")).drop("_age")
+        return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
