@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ROW_KEY, bind, doc_id, keyed_rows, plain_words, row_key, text_or_empty
 from tillhouse.llm.runtime import store
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 
 MASKS = ("1110111", "11100010101", "11010001101", "1101001000011")
 WINDOW = 17
@@ -34,7 +36,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: in
     alignment and `item_words`. Words are runs of letters and digits, compared in lower case. Null and empty texts
     overlap with nothing, and an item under `MIN_ITEM_WORDS` words is too common a phrase to count. Repeated rows on
     either side count once, and null ids pass through. Benchmark seeds are broadcast if their measured number allows
-    it; otherwise both sides are shuffled, with the same result.
+    it. Otherwise the documents' seeds pass a filter of bounded size and then a salted join, with the same result.
     """
     return _overlaps(docs, benchmark, max_broadcast_seeds).drop(*ROW_KEY)
 
@@ -64,13 +66,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: int = MAX_BROADCAST_SEEDS) -> DataFrame:
     items = benchmark.select("item_id", _word_hashes(text_or_empty()).alias("words")).distinct()
     items = store(items.where(F.size("words") >= MIN_ITEM_WORDS).withColumn("item", F.monotonically_increasing_id()))
-    item_seeds = _seeds(items, ["item"]).withColumnRenamed("place", "item_place")
+    item_seeds = _seeds(items, ["item"]).withColumnRenamed("place", "item_place").dropna()
+    seeds = _seeds(docs.select(*row_key(), _word_hashes(text_or_empty()).alias("words")), ROW_KEY)
     if (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(MASKS) <= max_broadcast_seeds:
-        item_seeds, items = F.broadcast(item_seeds), F.broadcast(items)
+        hits, items = seeds.join(F.broadcast(item_seeds), "seed"), F.broadcast(items)
     else:
-        item_seeds = item_seeds.hint("merge")
-
-    hits = _seeds(docs.select(*row_key(), _word_hashes(text_or_empty()).alias("words")), ROW_KEY).join(item_seeds, "seed")
+        hits = lookup(store(KeyFilter(item_seeds.select("seed")).candidates(seeds)), item_seeds, ["seed"])
     alignments = store(hits.select(*ROW_KEY, "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
     suspects = docs.select(doc_id(), *row_key(), text_or_empty()).join(alignments, ROW_KEY, "left_semi")
