@@ -39,7 +39,8 @@ def by_every_alignment(texts: list[str | None], items: list[str]) -> list[tuple]
         for item_id, item in enumerate(map(str.split, items)):
             for shift in range(-len(item), len(words)):
                 equal = [place for place, word in enumerate(item) if words.get(place + shift) == word]
-                if len(item) >= 8 and any(last - first < 17 for first, last in zip(equal, equal[needed(len(item)) - 1 :])):
+                spans = zip(equal, equal[needed(len(item)) - 1 :])
+                if len(item) >= 8 and any(last - first < 17 for first, last in spans):
                     found.add((doc_id, item_id, equal[0] + shift, len(equal), len(item)))
     return list(found)
 

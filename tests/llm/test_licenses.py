@@ -41,7 +41,7 @@ def test_rewrapped_edited_and_embedded_licences_are_found(spark):
 def test_texts_without_a_licence_have_no_match(spark):
     scattered = f"released under {prose(1, 9)} under the {prose(2, 9)} the MIT license is short"
     found = scanned(spark, [*ODD_TEXTS, scattered, TEXTS["MIT"][:400]])
-    assert {(row["license"], row["category"], row["dice"], len(row["matches"])) for row in found} == {(None, None, 0, 0)}
+    assert all(list(row.values())[1:] == [None, None, 0.0, []] for row in found)
     assert scanned(spark, [TEXTS["MIT"]], templates=[])[0]["matches"] == []
 
 

@@ -42,9 +42,10 @@ def test_recurring_lines_stay_in_the_first_document_and_its_exact_copies_only(sp
 
     docs = documents(spark, texts.items())
     assert_same_rows(line_templates.deduplicate_lines(docs), [(number, *row) for number, row in expected.items()])
+    del expected[11]
     assert_same_rows(
         line_templates.drop_recurring_lines(docs.selectExpr("*", "-1L AS n_chars")),
-        [(number, text, None if text is None else len(text)) for number, (text, *_) in expected.items() if number != 11],
+        [(number, text, None if text is None else len(text)) for number, (text, *_) in expected.items()],
     )
 
 

@@ -62,7 +62,8 @@ def test_components_equal_those_of_all_pairs(spark, corpus):
 
 
 def test_groups_that_exceed_a_task_lose_no_link(strained, corpus):
-    found = near_duplicates(documents(strained, corpus.items()), MinHash(part_signatures=12, part_texts=6, part_bytes=9_000))
+    search = MinHash(part_signatures=12, part_texts=6, part_bytes=9_000)
+    found = near_duplicates(documents(strained, corpus.items()), search)
     assert_same_rows(found, by_all_pairs(corpus, 5))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ def model_of(docs: DataFrame):
 
 
 def benchmark_of(docs: DataFrame) -> DataFrame:
-    return frame(docs.sparkSession, [(1, prose(3, 40), 5), (None, None, None)], "item_id long, text string, doc_id long")
+    items = [(1, prose(3, 40), 5), (None, None, None)]
+    return frame(docs.sparkSession, items, "item_id long, text string, doc_id long")
 
 
 def round_trip(docs: DataFrame) -> DataFrame:
@@ -85,6 +87,6 @@ def outcomes(request, spark):
     return run_all(check, selected(request, "case"))
 
 
-@pytest.mark.parametrize("case", [(name, table) for name in REPORTS | FILTERS for table in ("odd", "empty")], ids="-".join)
+@pytest.mark.parametrize("case", list(product(REPORTS | FILTERS, ("odd", "empty"))), ids="-".join)
 def test_operator(outcomes, case):
     outcomes[case].result()

@@ -47,7 +47,8 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 
 
 def test_pieces_take_their_places_by_rank(any_session):
-    pieces = frame(any_session, [(1, 0, 3), (2, 0, 7), (3, 0, 3), (3, 0, 3), (4, 0, 10)], "doc_id long, start long, length long")
+    rows = [(1, 0, 3), (2, 0, 7), (3, 0, 3), (3, 0, 3), (4, 0, 10)]
+    pieces = frame(any_session, rows, "doc_id long, start long, length long")
     expected = [(1, 0, 3, 1, 7), (2, 0, 7, 1, 0), (3, 0, 3, 2, 0), (3, 0, 3, 2, 3), (4, 0, 10, 0, 0)]
     assert_same_rows(packing.place_pieces(pieces, 10), expected)
 

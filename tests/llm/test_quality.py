@@ -19,6 +19,7 @@ from tillhouse.llm.boosting import fit_forest
 from tillhouse.llm.queries import read_table
 
 WORD = re.compile(r"[^ \t-\r]+")
+FRAGMENTS = st.sampled_from(["a ", "a a a a ", "é\n", "#", "\n", "\x0b", "\xa0"])
 LABELS = "doc_id long, quality int"
 
 
@@ -33,7 +34,7 @@ def counted_plainly(text: str) -> tuple:
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é\n", "#", "\n", "\x0b", "\xa0"])).map("".join), min_size=1))
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
 @example([text or "" for text in ODD_TEXTS] + [prose(1, 8)] * 2)
 def test_counts_equal_brute_force(texts):
     statistics = quality.text_statistics(pa.array(texts))
@@ -66,7 +67,8 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 3 == 0
     scores = quality.score_quality(docs, quality.fit_quality_model(docs, labels.where(~is_held_out)))
-    verdicts = rows_of(scores.join(labels.where(is_held_out), "doc_id").where("NOT base_failed").select("kept", "quality"))
+    judged = scores.join(labels.where(is_held_out), "doc_id").where("NOT base_failed")
+    verdicts = rows_of(judged.select("kept", "quality"))
     assert sum(kept == good for kept, good in verdicts) >= 0.97 * len(verdicts)
     assert verdicts.count((False, 0)) > 3 * verdicts.count((True, 0))
 

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, token_ids, tokenizer,
 from tillhouse.llm import rans, token_files, tokens
 from tillhouse.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, Encoder, vocabulary_path
 
-FRAGMENTS = [*" \n\t\r.,!'sAb1é×Σ茶\x85\xa0 　́", "'ll", "  ", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \n\t\r.,!'sAb1é×Σ茶\x85\xa0\u2003\u3000\u0301", "'ll", "  ", "<|endoftext|>", "word"]
 
 
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
@@ -95,7 +95,8 @@ def test_files_hold_every_document_in_id_order(strained, tmp_path):
     expected = [token_ids(WORD_VOCABULARY, text) + [2] for _, text in rows]
     table = rans.FrequencyTable.from_bytes((folder / "frequencies.bin").read_bytes())
     shards = sorted((folder / "shards").iterdir())
-    assert [id for shard in shards for id in token_files.decode_shard(shard.read_bytes(), table)[1]] == sum(expected, [])
+    in_name_order = [token_files.decode_shard(shard.read_bytes(), table)[1] for shard in shards]
+    assert np.concatenate(in_name_order).tolist() == sum(expected, [])
 
     (folder / "shards" / "left-by-a-lost-executor.rans").write_bytes(b"unfinished")
     found = rows_of(token_files.read_token_files(strained, str(folder)).orderBy("start"))

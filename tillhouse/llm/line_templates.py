@@ -148,7 +148,7 @@ def _generalised(line: Column, supports: Column, tree: TemplateTree) -> Column:
 
     def template(tokens: Column) -> Column:
         usual = F.get(F.sort_array(supports["support"], asc=False), _constants_needed(F.size(tokens), tree) - 1)
-        constants = bind(usual, lambda level: F.filter(supports, lambda token: 2 * token["support"] > level))["position"]
+        constants = bind(usual, lambda level: F.filter(supports, lambda each: 2 * each["support"] > level)["position"])
         kept = F.transform(constants, lambda place: F.struct(place.alias("place"), F.get(tokens, place).alias("token")))
         variables = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constants)
         wild = F.transform(variables, lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token")))

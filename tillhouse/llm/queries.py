@@ -6,7 +6,7 @@ The folder holds `documents.parquet`, and where needed `labels.parquet`, `benchm
 
 from __future__ import annotations
 
-import secrets
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,39 @@ from tillhouse.llm import (
 from tillhouse.llm.runtime import working_folder
 from tillhouse.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 
+log = logging.getLogger(__name__)
+
 SURROGATE_SECRET_SETTING = "spark.tillhouse.surrogates.secret"
+TRIAL_SECRET = "public, and so only for trials"
+
+# The components of near copies in DuckDB's SQL, from the intersections of all pairs, as an independent check.
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT one.doc_id AS here, other.doc_id AS there
+    FROM sized AS one JOIN sized AS other USING (shingle)
+    GROUP BY here, there, one.size, other.size
+    HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS member FROM documents
+    UNION
+    SELECT doc_id, there FROM reached JOIN links ON member = here
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+       min(member) AS component_id, doc_id = min(member) AS kept
+FROM reached GROUP BY doc_id
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,11 +107,11 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with surrogates for its personal data. Without a configured secret, the session draws its own."""
-    if not spark.conf.get(SURROGATE_SECRET_SETTING, None):
-        spark.conf.set(SURROGATE_SECRET_SETTING, secrets.token_hex())
-    key = spark.conf.get(SURROGATE_SECRET_SETTING).encode()
-    return surrogates.replace_entities(read_table(spark, data_dir, "documents"), key)
+    """Each document with surrogates for its personal data, keyed by the setting `SURROGATE_SECRET_SETTING`."""
+    secret = spark.conf.get(SURROGATE_SECRET_SETTING, TRIAL_SECRET)
+    if secret == TRIAL_SECRET:
+        log.warning("%s is not set, so anyone can test guesses about the replaced values", SURROGATE_SECRET_SETTING)
+    return surrogates.replace_entities(read_table(spark, data_dir, "documents"), secret.encode())
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
