@@ -135,7 +135,8 @@ def invoice_totals():
 
 @example
 def monthly_kpi_trend():
-    sales = [("2023-11-30", 10, 1), ("2023-12-01", 10, 1), ("2023-12-31", 5, 2), ("2024-02-29", 4, 1), ("2024-11-01", 30, 1)]
+    sales = [("2023-11-30", 10, 1), ("2023-12-01", 10, 1), ("2023-12-31", 5, 2)]
+    sales += [("2024-02-29", 4, 1), ("2024-11-01", 30, 1)]
     lines = [line(time, time=time, price=float(price), customer=float(who)) for time, price, who in sales]
     return {"lines": lines}, [
         (date(2023, 11, 1), 10.0, 1, 1, 10.0, None, None, 10.0),
@@ -319,7 +320,11 @@ def second_purchase_survival():
 def cohort_retention_by_country():
     lines = visits((1, "2023-01-31"), (2, "2023-01-01"), (3, "2023-01-15"), (1, "2024-01-01"))
     lines += [line(time="2023-12-31", country="Spain"), line(time="2023-01-01", customer=4.0, country=None)]
-    return {"lines": lines}, [("UK", "2023-01", 0, 3, 100.0), ("UK", "2023-01", 11, 1, 33.3), (None, "2023-01", 0, 1, 100.0)]
+    return {"lines": lines}, [
+        ("UK", "2023-01", 0, 3, 100.0),
+        ("UK", "2023-01", 11, 1, 33.3),
+        (None, "2023-01", 0, 1, 100.0),
+    ]
 
 
 @example
@@ -378,7 +383,8 @@ def inactive_customer_erasure():
 @example
 def stream_segment_revenue():
     shared = [line("7", price=2.0), line("7", price=3.0, customer=2.0)]
-    feed = as_feed([*shared, line(time=None), line(None, quantity=None, time=jan(2)), line("8", price=4.0, customer=9.0)])
+    incomplete = [line(time=None), line(None, quantity=None, time=jan(2))]
+    feed = as_feed([*shared, *incomplete, line("8", price=4.0, customer=9.0)])
     return {"lines": visits((1, jan(1)), (2, jan(1))), "feed": feed + feed[-1:]}, [
         (JAN, LOST, 5.0, 1, 2),
         (JAN, "Unscored", 4.0, 1, 1),
@@ -397,7 +403,8 @@ def stream_customer_profiles():
 @example
 def stream_quick_cancellations():
     ten, eleven = at("2024-01-01 10:00"), at("2024-01-01 11:00")
-    cancelled = [line("C1", quantity=-1, time=time) for time in (ten, eleven, "2024-01-01 11:00:01", "2024-01-01 09:59")]
+    times = (ten, eleven, "2024-01-01 11:00:01", "2024-01-01 09:59")
+    cancelled = [line("C1", quantity=-1, time=time) for time in times]
     strangers = [line(code=None, time=ten), line("C2", None, time=ten), line("C3", time=ten, customer=2.0)]
     return {"feed": as_feed([line(time=ten), *cancelled, *strangers]) * 2}, [
         (1, 2, 1, "A", ten, ten, 1.0, -1.0),
