@@ -184,8 +184,9 @@ def median_prices(fact: DataFrame) -> DataFrame:
 
 def price_outlier_lines(fact: DataFrame, factor: float = 5.0) -> DataFrame:
     """Lines priced more than `factor` times above or below their product's median: likely typing errors."""
+    lines = coded(fact).select("invoice_no", "stock_code", "invoice_timestamp", "unit_price")
     return (
-        lookup(coded(fact), median_prices(fact), ["stock_code"], weight="lines")
+        lookup(lines, median_prices(fact), ["stock_code"], weight="lines")
         .select("invoice_no", "stock_code", "invoice_timestamp", "unit_price", "median_price")
         .withColumn("price_ratio", F.col("unit_price") / F.col("median_price"))
         .where((F.col("price_ratio") > factor) | (F.col("price_ratio") < 1 / factor))

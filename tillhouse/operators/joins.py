@@ -30,18 +30,26 @@ def lookup(
     """Join `rows` to a `table` with few rows per key; `how` is inner, left, left_semi or left_anti.
 
     The table is computed once and measured. Within the `broadcast_limit` it is broadcast and `rows` stay where they
-    are. Beyond it the join is shuffled, and each hot key is dealt out over as many tasks as its share of the rows
-    calls for. The shares affect the balance only, never the result. They come from an extra pass that samples the
-    keys of `rows`. If the table has every key that can be hot, and counts its rows in a column, naming that as the
-    `weight` saves the pass. Rows are dealt by all their columns, so pass only those that are needed.
+    are. Beyond it this is a `salted_join`.
     """
-    on = list(on)
     table = materialize(table)
     if table not in _MEASURED:
         _MEASURED[table] = measure_bytes(table)
     if _MEASURED[table] <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), on, how)
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how, weight)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", weight: str | None = None
+) -> DataFrame:
+    """A shuffled `lookup`, in which each hot key is dealt out over as many tasks as its share of the rows calls for.
+
+    The shares affect the balance only, never the result. They come from an extra pass that samples the keys of `rows`.
+    If the table has every key that can be hot, and counts its rows in a column, naming that as the `weight` saves the
+    pass. Rows are dealt by their content, so pass only the columns that are needed.
+    """
+    on, table = list(on), materialize(table)
     evidence = table if weight else rows.select(*on).sample(KEY_SAMPLE, seed=0)
     hot_keys = F.broadcast(_hot_keys(evidence, on, F.col(weight) if weight else F.lit(1)))
 
@@ -50,8 +58,9 @@ def lookup(
         hashed = side.withColumn("_key_hash", F.xxhash64(*on))
         return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash").fillna({"_splits": 1})
 
-    # The content spreads the rows of one partition, and the partition spreads exact copies. A retried task deals alike.
-    content = (F.col(f"`{name}`") for name, kind in rows.dtypes if name not in on and "map<" not in kind)
+    # The content spreads the rows of one partition, and the partition spreads exact copies. A retried task must deal
+    # alike, so lists and fractions are left out: their order or last digits can depend on how rows arrived.
+    content = (F.col(f"`{name}`") for name, kind in rows.dtypes if not re.search("array<|map<|double|float", kind))
     dealt = with_splits(rows).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), F.col("_splits")))
     copied = with_splits(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
     return dealt.drop("_splits").join(copied.drop("_splits").hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -12,6 +12,8 @@ from tillhouse.sources.scratch import materialize
 # The filter has at most this many rows of two numbers, however many keys there are.
 WORDS = 1 << 21
 BITS_PER_KEY = 4
+# With more keys than this, over a third of all other rows are candidates too.
+USEFUL_KEYS = 24 * WORDS
 
 
 class KeyFilter:
