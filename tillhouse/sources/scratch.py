@@ -8,18 +8,23 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import create_transient_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MATERIALIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session falls back to a temporary one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session falls back to a temporary one, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = create_transient_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
