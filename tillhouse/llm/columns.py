@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.key_filter import USEFUL_KEYS, KeyFilter
+
 # Tells rows apart even where ids are null or repeated. Unlike the text alone, it spreads copies over all tasks.
 ROW_KEY = ["row_id", "text_hash"]
 NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
@@ -32,6 +34,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join a stored table about few documents on `ROW_KEY`. While a filter can tell, the rest are not shuffled."""
+    if findings.count() > USEFUL_KEYS:
+        return rows.join(findings, ROW_KEY, "left")
+    listed = KeyFilter(findings.select(*ROW_KEY))
+    joined = listed.candidates(rows).join(findings, ROW_KEY, "left")
+    return joined.unionByName(listed.others(rows), allowMissingColumns=True)
+
+
 def with_text(keyed: DataFrame, text: Column) -> DataFrame:
     """Unpack the struct `row` with a new text. If it has `n_chars`, that follows the text."""
     rows = keyed.select("row", text.alias("text"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import ROW_KEY, bind, doc_id, keyed_rows, plain_words, row_key, text_or_empty
+from tillhouse.llm.columns import ROW_KEY, bind, doc_id, keyed_rows, plain_words, row_key, text_or_empty, with_findings
 from tillhouse.llm.runtime import store
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.key_filter import KeyFilter
@@ -59,8 +59,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows, with all their columns, for which `find_overlaps` finds nothing."""
-    contaminated = store(_overlaps(docs, benchmark).select(*ROW_KEY).distinct())
-    return keyed_rows(docs).join(contaminated, ROW_KEY, "left_anti").select("row.*")
+    overlaps = store(_overlaps(docs, benchmark).groupBy(*ROW_KEY).count())
+    return with_findings(keyed_rows(docs), overlaps).where(F.isnull("count")).select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: int = MAX_BROADCAST_SEEDS) -> DataFrame:
@@ -74,8 +74,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: int =
         hits = lookup(store(KeyFilter(item_seeds.select("seed")).candidates(seeds)), item_seeds, ["seed"])
     alignments = store(hits.select(*ROW_KEY, "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
-    suspects = docs.select(doc_id(), *row_key(), text_or_empty()).join(alignments, ROW_KEY, "left_semi")
-    suspects = suspects.select("doc_id", *ROW_KEY, _word_hashes(F.col("text")).alias("doc_words"))
+    texts = KeyFilter(alignments.select(*ROW_KEY)).candidates(docs.select(doc_id(), *row_key(), text_or_empty()))
+    suspects = texts.join(alignments, ROW_KEY, "left_semi").withColumn("doc_words", _word_hashes(F.col("text")))
     aligned = suspects.join(alignments, ROW_KEY).join(items, "item")
     verified = F.inline(_verified(F.col("doc_words"), F.col("words"), F.col("shift")))
     return aligned.select("doc_id", *ROW_KEY, "item_id", verified).distinct()

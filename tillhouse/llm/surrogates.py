@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import ROW_KEY, bind, doc_id, row_key, text_or_empty
+from tillhouse.llm.columns import ROW_KEY, bind, doc_id, row_key, text_or_empty, with_findings
 from tillhouse.llm.entities import ALL_GIVEN_NAMES, GIVEN_NAMES, luhn_sum, mention_pattern, parse_mention
 from tillhouse.llm.runtime import store
 from tillhouse.operators.joins import lookup
@@ -68,15 +68,11 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     gaps = F.split(text_or_empty(), mention_pattern(text_or_empty()))
     text = F.when(F.col("changes").isNull(), F.col("text")).otherwise(_interleaved(gaps, F.col("changes.text")))
     kinds = F.coalesce(F.array_compact("changes.kind"), F.array())
-    return (
-        docs.select(doc_id(), *row_key(), "text")
-        .join(changes, ROW_KEY, "left")
-        .select(
-            "doc_id",
-            text.alias("text"),
-            F.size(kinds).cast("long").alias("n_entities"),
-            F.array_sort(F.array_distinct(kinds)).alias("kinds"),
-        )
+    return with_findings(docs.select(doc_id(), *row_key(), "text"), changes).select(
+        "doc_id",
+        text.alias("text"),
+        F.size(kinds).cast("long").alias("n_entities"),
+        F.array_sort(F.array_distinct(kinds)).alias("kinds"),
     )
 
 
