@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ROW_KEY, bind, doc_id, keyed_rows, row_key, text_or_empty, with_text
 from tillhouse.llm.runtime import store
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 from tillhouse.operators.key_filter import KeyFilter
 
 WILDCARD = "<*>"
@@ -97,7 +97,7 @@ def _crowded_places(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         (F.min("line_hash") != F.max("line_hash")).alias("is_mixed"),
     )
     crowded = leaves.where((F.col("leaf_lines") >= tree.min_documents) & F.col("is_shared")).drop("is_shared")
-    return store(lookup(places, crowded, ["leaf"], weight="leaf_lines"))
+    return store(salted_join(places, crowded, ["leaf"], weight="leaf_lines"))
 
 
 def _templates(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> DataFrame:
