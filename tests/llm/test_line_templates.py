@@ -84,6 +84,6 @@ def test_random_lines_equal_the_plain_rules(strained):
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(120)] * 2
     # Some leaves fit a task and some do not.
-    tree = TemplateTree(task_tokens=300)
+    tree = TemplateTree(task_lines=40)
     found = line_templates.deduplicate_lines(documents(strained, enumerate(texts)), tree, keep_first=False)
     assert_same_rows(found.select("doc_id", "text"), list(enumerate(cleaned_plainly(texts, tree))))

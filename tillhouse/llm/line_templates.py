@@ -30,14 +30,14 @@ class TemplateTree:
 
     A line is generalised only if a `similarity` share of its tokens, and `min_constants` at least, stay as they are.
     Otherwise it is its own template. A template recurs if `min_documents` different texts have it.
-    `task_tokens` is the largest leaf that one task counts, and never changes a result.
+    `task_lines` is the largest leaf that one task counts, and never changes a result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
     min_documents: int = 3
-    task_tokens: int = 1 << 20
+    task_lines: int = 256
 
 
 def deduplicate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -134,7 +134,7 @@ def _token_supports(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         return supported.where(is_frequent).groupBy("leaf", "variant", "length").agg(supports)
 
     mixed = lines.where("is_mixed").withColumn("length", _token_count(F.col("line")))
-    fits = F.col("leaf_lines") * F.col("length") <= tree.task_tokens
+    fits = F.col("leaf_lines") <= tree.task_lines
     is_frequent = F.col("support") >= tree.min_documents
     small, large = tokens(mixed.where(fits).repartition("leaf")), tokens(mixed.where(~fits))
     small = small.withColumn("support", F.sum("documents").over(Window.partitionBy("leaf", "cell")))
