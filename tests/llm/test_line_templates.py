@@ -83,7 +83,7 @@ def test_random_lines_equal_the_plain_rules(strained):
         return " ".join(rng.choices("abcdefghij", [30, 9, 3, *[1] * 7], k=rng.randint(1, 8)))
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(120)] * 2
-    # Some leaves fit a task and some do not.
-    tree = TemplateTree(task_lines=40)
+    # Some leaves are one part and some several.
+    tree = TemplateTree(part_lines=20)
     found = line_templates.deduplicate_lines(documents(strained, enumerate(texts)), tree, keep_first=False)
     assert_same_rows(found.select("doc_id", "text"), list(enumerate(cleaned_plainly(texts, tree))))

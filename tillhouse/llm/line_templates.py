@@ -30,14 +30,14 @@ class TemplateTree:
 
     A line is generalised only if a `similarity` share of its tokens, and `min_constants` at least, stay as they are.
     Otherwise it is its own template. A template recurs if `min_documents` different texts have it.
-    `task_lines` is the largest leaf that one task counts, and never changes a result.
+    A leaf is shared among tasks in parts of `part_lines`, which never changes a result.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
     min_documents: int = 3
-    task_lines: int = 256
+    part_lines: int = 128
 
 
 def deduplicate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -121,26 +121,34 @@ def _templates(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> DataFr
 def _token_supports(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """For the lines with enough tokens that recur in their leaf and position: in how many documents each does.
 
-    A leaf that fits a task is counted there, so that its tokens are never shuffled. A larger one is counted by all.
+    Lines are dealt into parts of their leaf and split into tokens only there, so tokens are never shuffled. A part of
+    a large leaf also receives, as one more row, the counts that its tokens have in the other parts.
     """
 
-    def tokens(leaves: DataFrame) -> DataFrame:
-        split = leaves.select("*", F.posexplode_outer(F.split("line", " ")).alias("position", "token"))
-        cell = F.xxhash64("position", "token").alias("cell")
-        return split.select("leaf", cell, "variant", "length", "position", "documents")
-
-    def gathered(supported: DataFrame) -> DataFrame:
-        supports = F.collect_list(F.struct("support", "position")).alias("supports")
-        return supported.where(is_frequent).groupBy("leaf", "variant", "length").agg(supports)
-
-    mixed = lines.where("is_mixed").withColumn("length", _token_count(F.col("line")))
-    fits = F.col("leaf_lines") <= tree.task_lines
-    is_frequent = F.col("support") >= tree.min_documents
-    small, large = tokens(mixed.where(fits).repartition("leaf")), tokens(mixed.where(~fits))
-    small = small.withColumn("support", F.sum("documents").over(Window.partitionBy("leaf", "cell")))
-    cells = large.groupBy("leaf", "cell").agg(F.sum("documents").alias("support")).where(is_frequent)
-    supports = gathered(small).union(gathered(lookup(large, cells, ["leaf", "cell"], weight="support")))
-    return supports.where(F.size("supports") >= _constants_needed(F.col("length"), tree)).select("variant", "supports")
+    def cell(token: Column, position: Column) -> Column:
+        return F.struct(F.xxhash64(position, token).alias("cell"), F.col("documents"))
+
+    part, parts = ["leaf", "part"], F.ceil(F.col("leaf_lines") / tree.part_lines)
+    mixed = lines.where("is_mixed").withColumn("part", F.pmod("line_hash", parts))
+    cells = F.transform(F.split("line", " "), cell)
+
+    own = mixed.where(parts > 1).select(*part, F.inline(cells))
+    own = store(own.groupBy(*part, "cell").agg(F.sum("documents").alias("own")))
+    totals = own.groupBy("leaf", "cell").agg(F.sum("own").alias("total"), F.count("*").alias("parts"))
+    shared = salted_join(own, totals.where(F.col("parts") > 1), ["leaf", "cell"], weight="parts")
+    elsewhere = F.collect_list(F.struct("cell", (F.col("total") - F.col("own")).alias("documents"))).alias("elsewhere")
+
+    dealt = mixed.unionByName(shared.groupBy(*part).agg(elsewhere), allowMissingColumns=True).repartition(*part)
+    dealt = dealt.withColumn("needed", _constants_needed(_token_count(F.col("line")), tree))
+    tokens = F.posexplode(F.coalesce("elsewhere", cells)).alias("position", "token")
+    supports = (
+        dealt.select(*part, "variant", "needed", tokens)
+        .withColumn("support", F.sum("token.documents").over(Window.partitionBy(*part, "token.cell")))
+        .where(F.isnotnull("variant") & (F.col("support") >= tree.min_documents))
+        .groupBy(*part, "variant", "needed")
+        .agg(F.collect_list(F.struct("support", "position")).alias("supports"))
+    )
+    return supports.where(F.size("supports") >= F.col("needed")).select("variant", "supports")
 
 
 def _generalised(line: Column, supports: Column, tree: TemplateTree) -> Column:
