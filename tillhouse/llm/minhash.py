@@ -30,7 +30,7 @@ from tillhouse.llm.components import star_components
 from tillhouse.llm.linking import spanning_links
 from tillhouse.llm.runtime import map_batches, store
 from tillhouse.llm.words import Words, text_batches, window_hashes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 
 _SIGNED = "row_id long, text_hash long, n_shingles long, n_bytes long, fingerprint binary, signature binary"
 _SHINGLES_AT_ONCE = 512
@@ -150,7 +150,7 @@ def _bucket_members(sets: DataFrame, search: MinHash) -> DataFrame:
     bands = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(search.bands))
     entries = sets.select("node", F.explode(F.array(*bands)).alias("group"))
     buckets = _groups(entries, F.count("*") / search.part_signatures).where(F.col("size") > 1)
-    members = lookup(entries, buckets, ["group"], weight="size")
+    members = salted_join(entries, buckets, ["group"], weight="size")
     return members.join(sets.select("node", F.col("signature").alias("payload")), "node")
 
 

@@ -129,7 +129,9 @@ def _verdict(docs: DataFrame, model: Forest, min_score: float) -> Column:
 
     def judge(texts: pa.Array) -> pa.Array:
         ranges = bounded_ranges(pc.binary_length(texts).to_numpy())
-        return pa.concat_arrays([_judge(texts[rows], model, min_score) for rows in ranges])
+        verdicts = pa.concat_arrays([_judge(texts[rows], model, min_score) for rows in ranges])
+        pa.default_memory_pool().release_unused()
+        return verdicts
 
     return F.arrow_udf(judge, _VERDICT)(text_or_empty())
 

@@ -53,6 +53,8 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
         for result in work(batches):
             build = pa.RecordBatch.from_pydict if isinstance(result, dict) else pa.RecordBatch.from_pylist
             yield build(result, schema=arrow_schema)
+        # The worker outlives the task, and would otherwise sit idle on the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, columns)
 
