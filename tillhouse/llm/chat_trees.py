@@ -96,7 +96,8 @@ def build_prefix_trees(
     The loss mask covers the assistant's texts, and their end markers if asked. A null role or text is empty. Every row
     is a turn: null turn numbers come last, and ties go by role and text. Rows without a `conv_id` are left out, since
     nothing says that they belong together. Like a document, a conversation is never cut and has to fit in a task; one
-    that exceeds `max_tokens` is a tree of its own. Where trees are divided depends on the partitioning.
+    that exceeds `max_tokens` is a tree of its own. Where trees are divided depends on the partitioning. Other columns
+    are ignored, and an empty table gives no trees.
     """
     encoder = share_encoder(turns.sparkSession, vocabulary)
     turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", text_or_empty("role"), text_or_empty())

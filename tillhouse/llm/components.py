@@ -16,7 +16,7 @@ from tillhouse.operators.joins import shuffle_tasks
 def star_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes, give each `node` the `root` of its component, which is the smallest node.
 
-    Roots have no row. Each round is stored, so the loss of an executor never repeats an earlier one.
+    Roots have no row. Each pass is stored, so the loss of an executor never repeats an earlier one.
     """
     one, other = links.columns
     oriented = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))

@@ -35,8 +35,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: in
     Gives `doc_id`, `item_id`, the document's `first_word` that matches (from 0), `matched_words` along the whole
     alignment and `item_words`. Words are runs of letters and digits, compared in lower case. Null and empty texts
     overlap with nothing, and an item under `MIN_ITEM_WORDS` words is too common a phrase to count. Repeated rows on
-    either side count once, and null ids pass through. Benchmark seeds are broadcast if their measured number allows
-    it. Otherwise the documents' seeds pass a filter of bounded size and then a salted join, with the same result.
+    either side count once, and null ids pass through. Long texts are searched in full, other columns are ignored, and
+    an empty table on either side gives no rows.
+
+    Benchmark seeds are broadcast if their measured number allows it. Otherwise the documents' seeds pass a filter of
+    bounded size and then a salted join, with the same result.
     """
     return _overlaps(docs, benchmark, max_broadcast_seeds).drop(*ROW_KEY)
 

@@ -65,7 +65,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     `margin`, from 0 to 1, is the share of the second-best size that the best language saves; ties go to the earlier
     dictionary, and a sole language has margin 1. Below `min_margin` the guess is rejected and `language` is
     "und". If the text is null or has no letter, or if there is no dictionary, `best_language` is "und" too. Null and
-    repeated ids pass through.
+    repeated ids pass through, other columns are ignored, and an empty table gives no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 

@@ -31,7 +31,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A match also has its passage's `first_word` and `end_word`. Where passages overlap, the one that shares the most
     bigrams with its template, weighted by its coefficient, is the match; ties go to the first licence by name. Each
     template is reported at its best place only. Without a match, as in a null or empty text, `license` and `category`
-    are null and `dice` is 0. Null and repeated ids pass through.
+    are null and `dice` is 0. Null and repeated ids pass through. A long text is searched in full, other columns are
+    ignored, and an empty table gives no rows.
     """
     prepared = _prepare(docs.sparkSession, templates, min_dice)
     known = {bigram for template in prepared for bigram in template["bigrams"]}

@@ -45,7 +45,8 @@ def deduplicate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep
 
     Lines end at a line feed, and tokens at ASCII white space. With `keep_first`, the document with the smallest id
     keeps a template's lines, so that no content leaves the corpus altogether; null ids come last. Exact copies and
-    repeated rows count as one text and are all treated alike. Blank lines stay, and a null text stays null.
+    repeated rows count as one text and are all treated alike. Blank lines stay, and a null text stays null. Lines of
+    any length are parsed in full, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(doc_id(), *row_key(), "text").join(_dropped_lines(docs, tree, keep_first), ROW_KEY, "left")
     line_feeds = F.octet_length("text") - F.octet_length(F.replace(F.col("text"), F.lit("\n")))

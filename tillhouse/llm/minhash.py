@@ -90,7 +90,8 @@ def near_duplicates(docs: DataFrame, search: MinHash = MinHash()) -> DataFrame:
     Words are runs without ASCII white space, with A to Z in lower case. Two documents are linked if the Jaccard
     similarity of their shingle sets reaches the threshold. `component_id` is the smallest id reachable by links, and
     that document is kept. A null or wordless text is linked with nothing. Rows that share an id are one document,
-    with the text whose hash is smallest. Rows without an id are left out.
+    with the text whose hash is smallest. Rows without an id are left out. A long text counts in full, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _components(docs, search).select(
         F.col("row_id").alias("doc_id"),
@@ -119,7 +120,7 @@ def _components(docs: DataFrame, search: MinHash) -> DataFrame:
 
     labels = sets.join(components, "node", "left").where((F.col("copies") > 1) | F.col("root").isNotNull())
     labels = labels.select("fingerprint", "copies", F.coalesce("root", "node").alias("root"))
-    labelled = lookup(signed, labels, ["fingerprint"], "left", weight="copies")
+    labelled = lookup(signed.drop("signature"), labels, ["fingerprint"], "left", weight="copies")
     return labelled.select(*ROW_KEY, "n_shingles", F.coalesce("root", "row_id").alias("component_id"))
 
 

@@ -46,6 +46,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, sequence_length
 
     Gives `doc_id`, the piece's `start` in the document, `length`, `doc_tokens`, and `ids` as little-endian uint32
     bytes. A null or empty text is `end_id` alone. Every row is a document, even if its id is null or repeated.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = share_encoder(docs.sparkSession, vocabulary)
 

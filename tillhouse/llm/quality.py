@@ -84,7 +84,8 @@ def score_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     """Per row: `doc_id`, the `COUNTS` of `text_statistics`, `base_failed`, `kept` and `quality_score`.
 
     `base_failed` means fewer than `MIN_WORDS` words, as in a null or empty text, or more than `MAX_REPEATED_PERCENT`
-    of them in repeated windows. Any other document is kept if it scores at least `min_score`.
+    of them in repeated windows. Any other document is kept if it scores at least `min_score`. A long text is counted in
+    full, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select(doc_id(), _verdict(docs, model, min_score).alias("verdict")).select("doc_id", "verdict.*")
 

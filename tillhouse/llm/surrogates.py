@@ -49,8 +49,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Per row: `doc_id`, the `text` with surrogates, `n_entities` (mentions replaced) and their sorted `kinds`.
 
     Different entities never share a surrogate. A text without entities, a null or an empty one too, is returned as it
-    is. Null and repeated ids pass through. Whoever holds `key`, or can read this job's query plans or working tables,
-    can test guesses about the originals.
+    is. Null and repeated ids pass through. A long text is searched in full, other columns are ignored, and an empty
+    table gives no rows. The job's query plans reveal `key` and its working tables hold the originals, so guard both.
     """
     texts = docs.select(*row_key(), text_or_empty())
     found = F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)

@@ -45,8 +45,9 @@ def write_token_files(
 
     The texts are tokenized once, and the frequency table counts all of them. A null or empty text is `end_id` alone.
     Every row is written: null ids come first, and rows that share an id are ordered by a hash of their tokens. A
-    document longer than `shard_tokens` is a shard of its own. Executors write through PyArrow, which has to know the
-    folder's file system. Raises FileExistsError if the folder already holds a corpus.
+    document longer than `shard_tokens` is a shard of its own. Other columns are ignored, and an empty table gives a
+    corpus without shards. Executors write through PyArrow, which has to know the folder's file system. Raises
+    FileExistsError if the folder already holds a corpus.
     """
     spark = docs.sparkSession
     folder = folder.rstrip("/")
