@@ -85,6 +85,5 @@ class Recommender:
         unbought_above = F.col("place") - F.col("own_no")
         places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
         free = numbered.groupBy("customer_id", *within).agg(F.count("*").alias("owned"), places.alias("places"))
-        free = free.select("customer_id", *within, "owned", F.explode("places").alias("place"))
-        offers = lookup(free, chart, [*within, "place"], weight="buyers")
-        return offers.select(*OFFER, "owned", "buyers", "category_buyers")
+        free = materialize(free).select("customer_id", *within, "owned", F.explode("places").alias("place"))
+        return lookup(free, chart, [*within, "place"]).select(*OFFER, "owned", "buyers", "category_buyers")

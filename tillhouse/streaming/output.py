@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys for the progress report costs a read before every write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Adaptive execution does not merge state partitions, and each costs a checkpoint in every batch.
+    "spark.sql.shuffle.partitions": "32",
 }
 _STARTING = threading.Lock()
 
@@ -27,7 +29,8 @@ class StreamOutput:
     """The folder of one streaming job, with its tables and checkpoints. Starting the job on it again resumes it.
 
     With `every`, such as '1 minute', the job runs until stopped. Without, it ends once it has caught up.
-    The first start splits its state for good into `state_partitions`, by default the session's shuffle partitions.
+    The first start splits its state for good into `state_partitions`; by default into the shuffle partitions that
+    the session sets, or else those of `STATE_SETTINGS`.
     """
 
     def __init__(self, spark: SparkSession, path: str, every: str | None = None, state_partitions: int | None = None):
