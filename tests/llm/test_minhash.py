@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, substituted
 from tests.samples import frame
+from tillhouse.llm import linking
 from tillhouse.llm.components import star_components
-from tillhouse.llm.linking import spanning_links
 from tillhouse.llm.minhash import MinHash, near_duplicates
 
 
@@ -74,11 +74,27 @@ def test_a_huge_group_of_near_copies_takes_linear_work_in_bounded_tiles(spark):
 
     group = {"group": 1, "payload": 0, "size": 10_000, "first": 0, "parts": 100}
     members = spark.range(10_000).toDF("node").withColumns({name: F.lit(n).cast("long") for name, n in group.items()})
-    links = rows_of(spanning_links(members, all_alike))
+    links = rows_of(linking.spanning_links(members, all_alike))
     assert set(links) == {(node, 0) for node in range(1, 10_000)}
     assert len(links) < 12_000
 
 
+def test_documents_that_mostly_consist_of_one_passage_are_not_all_compared(spark, monkeypatch):
+    # Any two have a similarity of 0.73, except that each tenth has one near copy.
+    texts = {number: f"{prose(0, 114)} {prose(number + 1, 20)}" for number in range(2_000)}
+    texts |= {2_000 + number: substituted(texts[number], [133]) for number in range(0, 2_000, 10)}
+    link_tiles, texts_sent = linking._link_tiles, []
+
+    def counted(tiled, *arguments, **options):
+        texts_sent.append(tiled.count() if ("payload", "string") in tiled.dtypes else 0)
+        return link_tiles(tiled, *arguments, **options)
+
+    monkeypatch.setattr(linking, "_link_tiles", counted)
+    found = near_duplicates(documents(spark, texts.items()), MinHash(part_texts=50)).select("doc_id", "component_id")
+    assert_same_rows(found, [(number, number % 2_000) for number in texts])
+    assert sum(texts_sent) < 2 * len(texts)
+
+
 def test_signatures_agree_as_often_as_the_sets_do():
     search, agreements = MinHash(), []
     for seed in range(200):

@@ -2,7 +2,8 @@
 
 A task takes a tile of bounded size and returns only a spanning forest of it. A group that exceeds a tile is dealt
 into parts, with a few anchor members copied into each. That connects a large group of near copies in linear work.
-The members left outside its largest component then meet every part, so no connection is lost.
+The strays, which are left outside its largest component, then meet every part, so no connection is lost. That would
+be quadratic for a group with very many strays, which is handed to a method of the caller's instead.
 """
 
 from __future__ import annotations
@@ -20,17 +21,21 @@ from tillhouse.llm.runtime import map_batches, store
 from tillhouse.operators.joins import lookup
 
 ANCHORS = 8
+MAX_STRAY_BLOCKS = 4
 _LINKS_PER_BATCH = 50_000
 
 # From the payloads of a tile, a function that tells which of some members are linked to a given one.
 PairTest = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
+def spanning_links(
+    members: DataFrame, test: PairTest, link_scattered: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Links (`node`, `root`) that connect exactly what `test` connects within each group.
 
     `members` has `group`, `node` and the `payload` that is tested, and for the group its `size`, its `first` node
-    and the number of `parts` in which it fits a task.
+    and the number of `parts` in which it fits a task. `link_scattered`, if given, makes the links for the members of
+    the groups whose strays fill more than `MAX_STRAY_BLOCKS` parts.
     """
     members = store(members.select("group", "node", "payload", "size", "first", "parts"))
     is_split = F.col("parts") > 1
@@ -38,9 +43,14 @@ def spanning_links(members: DataFrame, test: PairTest) -> DataFrame:
     tiles = F.when(is_anchor, _range(F.col("parts"))).otherwise(F.array(_dealt("parts")))
     links = store(_link_tiles(members.withColumn("tile", F.explode(tiles)), test, leading=is_anchor))
     split = members.where(is_split)
-    if not split.isEmpty():
-        links = links.unionByName(_link_tiles(_tiles_with_strays(split, links), test, leading=F.col("in_core")))
-    return links.select("node", "root")
+    if split.isEmpty():
+        return links.drop("group")
+
+    unsettled = _with_cores(split, links)
+    is_scattered = (F.col("stray_blocks") > MAX_STRAY_BLOCKS) & F.lit(link_scattered is not None)
+    more = _link_tiles(_tiles_with_strays(unsettled.where(~is_scattered)), test, leading=F.col("in_core"))
+    links, scattered = links.union(more).drop("group"), unsettled.where(is_scattered)
+    return links if scattered.isEmpty() else links.union(link_scattered(scattered))
 
 
 def spanning_forest(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -57,21 +67,28 @@ def spanning_forest(count: int, linked: Callable[[int, np.ndarray], np.ndarray])
             waiting = waiting[~found]
 
 
-def _tiles_with_strays(split: DataFrame, links: DataFrame) -> DataFrame:
-    """Tiles in which each member outside its group's core, the largest component so far, meets all other members."""
+def _with_cores(split: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that have strays: whether a member is `in_core`, and how many blocks the core and the strays fill."""
     roots = links.groupBy("group", "node").agg(F.min("root").alias("root"))
     labelled = store(split.join(roots, ["group", "node"], "left").withColumn("root", F.coalesce("root", "node")))
-    components = labelled.groupBy("group", "root").count()
-    cores = components.groupBy("group").agg(F.max(F.struct("count", "root")).alias("core"), F.sum("count").alias("all"))
-    rows = lookup(labelled, cores.where(F.col("core.count") < F.col("all")), ["group"])
-
-    # The strays fill the first blocks and the core the others. A tile is two blocks, at least one of them of strays.
-    stray_blocks = F.ceil(F.col("parts") * (F.col("all") - F.col("core.count")) / F.col("all"))
-    core_blocks = F.ceil(F.col("parts") * F.col("core.count") / F.col("all"))
-    in_core = F.col("root") == F.col("core.root")
+    components = labelled.groupBy("group", "size", "root").count()
+    cores = components.groupBy("group", "size").agg(F.max(F.struct("count", "root")).alias("core"))
+    in_core, strays = F.col("core.count"), F.col("size") - F.col("core.count")
+    return lookup(labelled, cores.where(strays > 0), ["group", "size"]).withColumns(
+        {
+            "in_core": F.col("root") == F.col("core.root"),
+            "core_blocks": F.ceil(F.col("parts") * in_core / F.col("size")),
+            "stray_blocks": F.ceil(F.col("parts") * strays / F.col("size")),
+        }
+    )
+
+
+def _tiles_with_strays(rows: DataFrame) -> DataFrame:
+    """The strays fill the first blocks and the core the others. A tile is two blocks, at least one of them strays."""
+    in_core, stray_blocks, core_blocks = F.col("in_core"), F.col("stray_blocks"), F.col("core_blocks")
     block = F.when(in_core, stray_blocks + _dealt(core_blocks)).otherwise(_dealt(stray_blocks))
     partners = F.array_remove(_range(F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)), block)
-    paired = rows.withColumns({"in_core": in_core, "block": block}).withColumn("partner", F.explode(partners))
+    paired = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
     return paired.withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))
 
 

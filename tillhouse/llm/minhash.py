@@ -6,6 +6,10 @@
    well enough are joined into families.
 3. Within each family, links are confirmed on the full shingle sets, and their components are the result.
 
+A passage that very many documents share makes a huge bucket or family of documents that are not near copies. Those
+are regrouped by their rarest shingles, which loses no link (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for
+Near Duplicate Detection", 2008).
+
 Texts travel only in step 3, and no step lists the pairs of a bucket or family. With the default parameters, a pair
 exactly at the threshold is overlooked less than once in a million, and a closer pair far more rarely.
 """
@@ -16,6 +20,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -115,8 +120,10 @@ def _components(docs: DataFrame, search: MinHash) -> DataFrame:
     sets = signed.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
     sets = store(sets.select("fingerprint", "copies", "first.*", F.col("first.row_id").alias("node")))
 
-    families = star_components(spanning_links(_bucket_members(sets, search), _signature_test(search)))
-    components = star_components(spanning_links(_family_members(families, sets, texts, search), _set_test(search)))
+    families = star_components(spanning_links(_bucket_members(sets, search), _signature_test(search), _as_one_family))
+    members = _family_members(families, sets.select("node", "n_bytes", *ROW_KEY), search)
+    members = _once_each(texts.join(members, ROW_KEY)).withColumnRenamed("text", "payload")
+    components = star_components(spanning_links(members, _set_test(search), partial(_link_by_rare_shingles, search)))
 
     labels = sets.join(components, "node", "left").where((F.col("copies") > 1) | F.col("root").isNotNull())
     labels = labels.select("fingerprint", "copies", F.coalesce("root", "node").alias("root"))
@@ -155,12 +162,44 @@ def _bucket_members(sets: DataFrame, search: MinHash) -> DataFrame:
     return members.join(sets.select("node", F.col("signature").alias("payload")), "node")
 
 
-def _family_members(families: DataFrame, sets: DataFrame, texts: DataFrame, search: MinHash) -> DataFrame:
+def _as_one_family(members: DataFrame) -> DataFrame:
+    return members.select("node", "first")
+
+
+def _family_members(families: DataFrame, sized: DataFrame, search: MinHash) -> DataFrame:
     nodes = families.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
-    entries = store(nodes.join(sets.select("node", "n_bytes", *ROW_KEY), "node"))
+    entries = store(nodes.join(sized, "node"))
     parts = F.greatest(F.count("*") / search.part_texts, F.sum("n_bytes") / search.part_bytes)
-    members = lookup(entries, _groups(entries, parts), ["group"], weight="size")
-    return _once_each(texts.join(members, ROW_KEY)).withColumnRenamed("text", "payload")
+    return lookup(entries, _groups(entries, parts), ["group"], weight="size")
+
+
+def _link_by_rare_shingles(search: MinHash, members: DataFrame) -> DataFrame:
+    """The confirmed links among `members`, found in families of those that share an early shingle.
+
+    With shingles ordered rarest first, the first that two linked sets share is followed by all the others that they
+    share. Those make up a part t of either set, and 2t / (1 + t) of the smaller, where t is the threshold.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in text_batches(batches):
+            sets = list(search.shingle_sets(batch["text"]))
+            sizes = [len(shingles) for shingles in sets]
+            nodes = np.repeat(batch["node"].to_numpy(), sizes)
+            yield {"node": nodes, "size": np.repeat(sizes, sizes), "shingle": np.concatenate(sets).view(np.int64)}
+
+    def is_early(part: float) -> Column:
+        return F.col("from_end") >= F.col("size") * part - 1e-6
+
+    texts = members.select("node", "payload", F.octet_length("payload").alias("n_bytes"))
+    shingles = map_batches(texts.selectExpr("node", "payload AS text"), shingled, "node long, size long, shingle long")
+    shared = salted_join(shingles, shingles.groupBy("shingle").count().where("count > 1"), ["shingle"], weight="count")
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    early = store(shared.withColumn("from_end", from_end).where(is_early(search.threshold)).drop("count"))
+
+    hub = F.min(F.when(is_early(2 * search.threshold / (1 + search.threshold)), F.col("node"))).alias("hub")
+    hubs = early.groupBy("shingle").agg(hub, F.count("*").alias("count")).where("count > 1")
+    families = star_components(salted_join(early, hubs, ["shingle"], weight="count").select("node", "hub").dropna())
+    return spanning_links(_family_members(families, texts, search), _set_test(search))
 
 
 def _groups(entries: DataFrame, parts: Column) -> DataFrame:
