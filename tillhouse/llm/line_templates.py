@@ -103,11 +103,7 @@ def _crowded_places(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _templates(docs: DataFrame, places: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each different line that can recur. A line is read from the first document that has it."""
-    variants = places.groupBy(*_LINE, "is_mixed", "leaf_lines").agg(
-        F.count("*").alias("uses"),
-        F.count_distinct("text_hash").alias("documents"),
-        F.min(F.struct(*_PLACE)).alias("first"),
-    )
+    variants = _occurrences(places, [*_LINE, "is_mixed", "leaf_lines"])
     variants = store(variants.select("*", "first.*", F.monotonically_increasing_id().alias("variant")).drop("first"))
     wanted = KeyFilter(variants.select(*_PLACE)).candidates(_lines(docs)).dropDuplicates(_PLACE)
     lines = store(wanted.join(variants.hint("merge"), _PLACE).withColumn("line", _masked(F.col("line"))).drop(*_PLACE))
@@ -176,12 +172,16 @@ def _uses(places: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
-    templates = uses.groupBy(*_TEMPLATE).agg(
-        F.count("*").alias("uses"),
-        F.count_distinct("text_hash").alias("documents"),
-        F.min(F.struct(*ROW_KEY)).alias("first"),
+    return _occurrences(uses, _TEMPLATE).where(F.col("documents") >= tree.min_documents)
+
+
+def _occurrences(places: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: its `uses`, the different texts that have it as `documents`, and its `first` place."""
+    first = F.min("row_id").alias("row_id"), F.min("line_no").alias("line_no")
+    per_text = places.groupBy(*keys, "text_hash").agg(F.count("*").alias("uses"), *first)
+    return per_text.groupBy(*keys).agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("documents"), F.min(F.struct(*_PLACE)).alias("first")
     )
-    return templates.where(F.col("documents") >= tree.min_documents)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
