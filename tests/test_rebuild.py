@@ -76,6 +76,13 @@ def test_a_refresh_after_a_rebuild_replaces_the_dashboard(spark, house):
     assert dashboard.read("retention_matrix").columns == ["cohort", *(f"M+{number}" for number in range(12))]
 
 
+def test_facts_from_many_files_are_gathered_by_month(spark, house, monkeypatch):
+    monkeypatch.setattr(stages, "MANY_FILES", 2)
+    stages.build_silver(house, frame(spark, [line(time=f"2024-0{month}-01") for month in (1, 2)] * 20).repartition(4))
+    stages.build_gold(house)
+    assert [len(list(Path(month).glob("*.parquet"))) for month in house.layer("gold").folders("fact_sales")] == [1, 1]
+
+
 def test_a_working_day_on_the_command_line(house, tmp_path, capsys):
     def run(*arguments: str) -> str:
         assert main([*arguments, "--root", house.root]) == 0
@@ -86,10 +93,14 @@ def test_a_working_day_on_the_command_line(house, tmp_path, capsys):
         tmp_path / "data", feed=as_feed([line("3", price=10.0)]), corrections=[(1, RECEIVED, "delete", *line("2"))]
     )
     assert "Lost Customers" in run("rebuild", "--source", str(tmp_path))
+    assert "dim_customers" in run("erase")
     run("quarantine")
     run("feed", "--source", f"{data}/invoice_feed.parquet")
     run("correct", "--source", f"{data}/invoice_corrections.parquet")
     assert "12.5" in run("dashboard")
+    assert "12.5" in run("report", "sales_kpis")
+    assert "12.5" in run("export", "--output", str(tmp_path / "export"))
+    assert sum(pq.read_table(folder).num_rows for folder in run("folders", "gold", "fact_sales").split()) == 2
     assert "no_customer" in run("sql", "SELECT reject_reason FROM quarantine_lines")
     assert "gold_fact_sales" in run("sql").split()
     assert "10.0" in run("stream", "silver", "--source", f"{data}/invoice_feed.parquet")

@@ -51,6 +51,17 @@ def test_when_one_write_fails_no_table_changes(layer, events):
     assert_same_rows(reopened(layer).read("one"), [(1, None)])
 
 
+def test_a_transaction_publishes_its_commits_together_or_not_at_all(layer, events):
+    with pytest.raises(OSError), layer.transaction():
+        layer.commit({"abandoned": Replace(events((1, None)))})
+        raise OSError
+    with layer.transaction():
+        layer.commit({"one": Replace(events((2, None)))})
+        layer.commit({"two": Replace(layer.read("one"))})
+        assert not list(reopened(layer))
+    assert (reopened(layer).version, list(reopened(layer))) == (1, ["one", "two"])
+
+
 def test_a_writer_that_has_fallen_behind_is_refused(layer):
     rival = reopened(layer)
     layer.commit({}, notes={"by": "first"})

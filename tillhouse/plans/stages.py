@@ -12,7 +12,7 @@ from tillhouse.analytics import cohorts, rfm
 from tillhouse.model import gold, silver
 from tillhouse.plans.lakehouse import LINES, Lakehouse, read_star_schema
 from tillhouse.sources import csv_exports, workbooks
-from tillhouse.sources.layers import Change, Layer, Replace
+from tillhouse.sources.layers import Change, Layer, Replace, gather_months
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 RowCounts = dict[str, int]
 # The log names this many rejected files; the stored table has them all.
 FILES_LOGGED = 20
+# Late invoices make each task write a tiny file into many months. Beyond this many input files, a shuffle costs less.
+MANY_FILES = 256
 
 
 def ingest_workbooks(house: Lakehouse, landed: DataFrame) -> RowCounts:
@@ -63,6 +65,8 @@ def build_quarantine(house: Lakehouse, bronze: DataFrame) -> RowCounts:
 def build_gold(house: Lakehouse, lines: DataFrame | None = None) -> RowCounts:
     """Store the star schema of clean `lines`, by default stored silver. Earlier merges go with the old tables."""
     tables = gold.star_schema(house.layer("silver").read(LINES) if lines is None else lines)
+    if len(tables.fact_sales.inputFiles()) > MANY_FILES:
+        tables = tables._replace(fact_sales=gather_months(tables.fact_sales, "invoice_timestamp"))
     return _replace_layer(
         house.layer("gold"),
         {
