@@ -12,8 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import bind
-
 # Common given names, by script and gender.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Ana Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima
@@ -41,10 +39,14 @@ class Shape(NamedTuple):
     tail: str = ""
 
 
+_IN_SECRET = r"""[^\s"',;]"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # The first shape that fits a mention gives its kind.
 SHAPES = {
-    "secret": Shape(r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""", r"""[^\s"',;]{6,}+"""),
+    "secret": Shape(
+        r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",
+        rf"(?={_IN_SECRET}*?[\p{{L}}\p{{N}}]){_IN_SECRET}{{6,}}(?<!\.)",
+    ),
     "email": Shape("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}.-]{1,253}", r"\.\p{L}{2,24}"),
     "access_key": Shape(r"(?:AKIA|ASIA|AIza|gh[pousr]_|[sp]k_live_|xox[abp]-)", r"[A-Za-z0-9_-]{16,}+"),
     "iban": Shape(r"[A-Z]{2}", r"\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),

@@ -77,7 +77,10 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """Add a `surrogate` to distinct rows of (`kind`, `value`). Of entities that draw alike, the smallest value wins."""
+    """Add a `surrogate` to distinct rows of (`kind`, `value`). Of entities that draw alike, the smallest value wins.
+
+    Raises ValueError if some have none after `MAX_DRAWS`, which takes over a billion different IP addresses.
+    """
     entities = store(entities)
     is_given = F.col("kind") == "given_name"
     settled = [entities.where(is_given).withColumn("surrogate", _name_exchange(key)[F.col("value")])]
@@ -130,9 +133,10 @@ def _drawn(kind: Column, value: Column, key: bytes, draw: int) -> Column:
     is_secret = kind.isin("secret", "access_key")
 
     def checked(scrambled: Column) -> Column:
-        # A card keeps the digit of its network. An account's check digits depend on its country and come later.
-        card = _with_luhn_digit(F.overlay(scrambled, F.substring(value, 1, 1), 1))
-        return F.when(kind == "card", card).when(kind == "iban", _without_check(scrambled)).otherwise(scrambled)
+        # The first digit tells a card's network or a trunk prefix. An account's check digits depend on its country.
+        alike = F.overlay(scrambled, F.substring(value, 1, 1), 1)
+        numbers = F.when(kind == "card", _with_luhn_digit(alike)).when(kind == "phone", alike)
+        return numbers.when(kind == "iban", _without_check(scrambled)).otherwise(scrambled)
 
     def offer(seed: Column) -> Column:
         octets = (_pick(seed, F.lit(place), F.lit(most)) + 1 for place, most in enumerate((223, 254, 254, 254)))
