@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import top_per_group, with_rank
+from tillhouse.operators.ordering import fold_in_order, row_count, top_per_group, with_rank
 from tillhouse.queries.catalog import all_queries
 from tillhouse.queries.inputs import clean_lines
 from tillhouse.sources import landing
@@ -84,6 +84,22 @@ def test_one_large_group_is_ranked_by_all_tasks(strained):
     assert max(sizes.values()) < 15_000
 
 
+def test_small_groups_are_folded_in_one_shuffle(strained, plan_of):
+    rows = strained.range(3_000).withColumn("group", F.col("id") % 100)
+    plan = plan_of(fold_in_order(rows, ["id"], {"earlier": row_count()}, within=["group"]))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert "_slice" not in plan
+
+
+def test_a_large_group_among_small_ones_is_folded_by_several_tasks(strained):
+    rows = strained.range(30_000).withColumn("group", F.when(F.col("id") >= 27_000, F.col("id") % 100))
+    folded = fold_in_order(rows, ["id"], {"earlier": row_count()}, within=["group"])
+    found = rows_of(folded.select("id", "earlier", F.spark_partition_id()))
+    expected = [*range(27_000), *(place // 100 for place in range(3_000))]
+    assert [earlier for _, earlier, _ in sorted(found)] == expected
+    assert len({task for number, _, task in found if number < 27_000}) > 1
+
+
 @pytest.mark.parametrize("name", MOST_PASSES)
 def test_raw_lines_are_read_only_a_few_times_even_if_nothing_is_broadcast(strained, odd_dir, monkeypatch, name):
     raw, rows_read = landing.invoice_lines(strained, odd_dir), strained.sparkContext.accumulator(0)

@@ -19,7 +19,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.learning.categories import discover_categories
 from tillhouse.model.lines import coded, purchases
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import top_per_group, with_rank
+from tillhouse.operators.ordering import fold_in_order, row_count, top_per_group, with_rank
 from tillhouse.sources.scratch import materialize
 
 HELD_OUT_DAYS = 90
@@ -81,8 +81,8 @@ class Recommender:
         """
         chart = materialize(with_rank(self.products, "place", [F.desc("buyers"), "stock_code"], within))
         owned = lookup(self._owned, chart, ["stock_code"], weight="buyers").select("customer_id", *within, "place")
-        numbered = with_rank(materialize(owned), "own_no", ["place"], within=["customer_id", *within])
-        unbought_above = F.col("place") - F.col("own_no")
+        numbered = fold_in_order(owned, ["place"], {"owned_above": row_count()}, within=["customer_id", *within])
+        unbought_above = F.col("place") - 1 - F.col("owned_above")
         places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
         free = numbered.groupBy("customer_id", *within).agg(F.count("*").alias("owned"), places.alias("places"))
         free = materialize(free).select("customer_id", *within, "owned", F.explode("places").alias("place"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_column
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import SPLITS_PER_TASK, lookup, shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 
@@ -27,6 +27,9 @@ class Fold:
     merge: Callable[[Column, Column], Column]
 
 
+Folds = Mapping[str, Fold]
+
+
 def total(value: Column | str) -> Fold:
     """The sum; 0 over no rows."""
     return Fold(as_column(value), F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
@@ -45,15 +48,44 @@ def largest(value: Column | str) -> Fold:
 def fold_in_order(
     rows: DataFrame,
     order: Sequence[Column | str],
-    before: Mapping[str, Fold],
-    overall: Mapping[str, Fold] | None = None,
+    before: Folds,
+    overall: Folds | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add columns that aggregate over the rows `before` each row, and `overall`, in its group.
 
-    `order` must have no ties within a group. Nulls in the `within` columns form groups of their own.
+    `order` must have no ties within a group. Nulls in the `within` columns form groups of their own. Slicing costs a
+    second shuffle, so it is kept for the groups that would fill a good part of a task; the others take a plain window.
     """
     overall = overall or {}
+    if not within:
+        return _fold_in_slices(rows, order, before, overall, within)
+    rows = materialize(rows)
+    key = F.xxhash64(*within)
+    # Fewer groups than there are shares can exceed one, which bounds the broadcast.
+    share = rows.count() / (SPLITS_PER_TASK * shuffle_tasks(rows.sparkSession))
+    large = materialize(rows.groupBy(key.alias("_large")).count().where(F.col("count") > max(share, 1)).drop("count"))
+    if large.isEmpty():
+        return _fold_in_windows(rows, order, before, overall, within)
+    sliced, whole = (rows.join(F.broadcast(large), key == F.col("_large"), how) for how in ("left_semi", "left_anti"))
+    folded = _fold_in_slices(sliced, order, before, overall, within)
+    return folded.unionByName(_fold_in_windows(whole, order, before, overall, within))
+
+
+def _fold_in_windows(
+    rows: DataFrame, order: Sequence[Column | str], before: Folds, overall: Folds, within: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*within)
+    earlier_rows = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = {
+        name: fold.merge(F.lit(None), fold.aggregate(fold.value).over(earlier_rows)) for name, fold in before.items()
+    }
+    return rows.withColumns(running | {name: fold.aggregate(fold.value).over(group) for name, fold in overall.items()})
+
+
+def _fold_in_slices(
+    rows: DataFrame, order: Sequence[Column | str], before: Folds, overall: Folds, within: Sequence[str]
+) -> DataFrame:
     # Range bounds are sampled, so the slices are fixed before two branches of the plan rely on them.
     sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_part", F.struct("_slice", *within))
