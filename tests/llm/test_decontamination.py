@@ -72,3 +72,13 @@ def test_a_reworded_passage_at_the_end_of_a_long_text_is_flagged_and_dropped(spa
     )
     assert_same_rows(decontamination.drop_contaminated(docs, benchmark), [(2, prose(1, 12)), (3, None)])
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 4
+
+
+def test_an_item_of_a_large_benchmark_that_most_documents_hold_is_joined_with_a_salt(strained, capsys):
+    item = prose(1, 20)
+    docs = documents(strained, [(number, f"{prose(number, 3)} {item}") for number in range(2, 302)])
+    overlaps = decontamination.find_overlaps(docs, frame(strained, [(7, item)], ITEMS), max_broadcast_seeds=0)
+    overlaps.explain()
+    by_item = re.findall(r"Exchange hashpartitioning\(item#.*", capsys.readouterr().out)
+    assert by_item and all("_salt" in exchange for exchange in by_item)
+    assert_same_rows(overlaps, [(number, 7, 3, 20, 20) for number in range(2, 302)])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import ROW_KEY, bind, doc_id, keyed_rows, plain_words, row_key, text_or_empty, with_findings
 from tillhouse.llm.runtime import store
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 from tillhouse.operators.key_filter import KeyFilter
 
 MASKS = ("1110111", "11100010101", "11010001101", "1101001000011")
@@ -71,15 +71,20 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, max_broadcast_seeds: int =
     items = store(items.where(F.size("words") >= MIN_ITEM_WORDS).withColumn("item", F.monotonically_increasing_id()))
     item_seeds = _seeds(items, ["item"]).withColumnRenamed("place", "item_place").dropna()
     seeds = _seeds(docs.select(*row_key(), _word_hashes(text_or_empty()).alias("words")), ROW_KEY)
-    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(MASKS) <= max_broadcast_seeds:
-        hits, items = seeds.join(F.broadcast(item_seeds), "seed"), F.broadcast(items)
+    is_small = (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(MASKS) <= max_broadcast_seeds
+    if is_small:
+        hits = seeds.join(F.broadcast(item_seeds), "seed")
     else:
         hits = lookup(store(KeyFilter(item_seeds.select("seed")).candidates(seeds)), item_seeds, ["seed"])
     alignments = store(hits.select(*ROW_KEY, "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
     texts = KeyFilter(alignments.select(*ROW_KEY)).candidates(docs.select(doc_id(), *row_key(), text_or_empty()))
     suspects = texts.join(alignments, ROW_KEY, "left_semi").withColumn("doc_words", _word_hashes(F.col("text")))
-    aligned = suspects.join(alignments, ROW_KEY).join(items, "item")
+    if is_small:
+        aligned = suspects.join(alignments, ROW_KEY).join(F.broadcast(items), "item")
+    else:
+        # The items go to the documents, so a text travels once, and an item that many documents hold is shared out.
+        aligned = suspects.join(salted_join(alignments, items, ["item"]).hint("merge"), ROW_KEY)
     verified = F.inline(_verified(F.col("doc_words"), F.col("words"), F.col("shift")))
     return aligned.select("doc_id", *ROW_KEY, "item_id", verified).distinct()
 
