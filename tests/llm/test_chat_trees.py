@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import records_of
+from tests.compare import assert_same_rows, records_of
 from tests.llm.corpora import ODD_TEXTS, prose, token_ids, with_clashing_columns
 from tests.samples import frame
-from tillhouse.llm import chat_template, chat_trees
+from tillhouse.llm import chat_digests, chat_template, chat_trees
 from tillhouse.llm.tokens import BYTE_VOCABULARY, vocabulary_path
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -85,6 +87,29 @@ def test_a_hot_first_turn_and_a_hot_conversation_are_spread_over_bounded_trees(s
     assert len({tree["task"] for tree in trees}) == 3
 
 
+def digests_of(turns: list[tuple]) -> tuple:
+    listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+    loss = "".join(text for role, text in turns if role == "assistant")
+    formatted = "".join(part for turn in turns for part in chat_template.turn_parts(*turn))
+    return len(turns), sha256(listed.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest(), len(formatted)
+
+
+def test_a_conversation_with_most_of_the_rows_is_cut_into_bounded_parts_and_keeps_its_digests(strained):
+    endless = [(("user", "assistant")[number % 2], f"{prose(number, 4)} é </turn>") for number in range(3_000)]
+    rows = turn_rows({**CONVERSATIONS, 9: endless}) + [(9, None, "assistant", "again")] * 500 + [(9, -1, None, None)]
+    expected = {**CONVERSATIONS, 9: [("", ""), *endless, *[("assistant", "again")] * 500]}
+    parts = chat_trees.read_conversations(trees_of(strained, rows, part_bytes=2_000), vocabulary_path(BYTE_VOCABULARY))
+
+    found = records_of(parts.withColumn("task", F.spark_partition_id()))
+    assert {row["conv_id"] for row in found if row["part"] is not None} == {8, 9}
+    own = sorted((row for row in found if row["conv_id"] == 9), key=lambda row: row["part"])
+    assert [tuple(turn.values()) for row in own for turn in row["turns"]] == expected[9]
+    assert max(len(row["formatted"]) for row in own) < 2_100
+    assert len({row["task"] for row in own}) == 3
+    digests = [(conv_id, *digests_of(turns)) for conv_id, turns in expected.items()]
+    assert_same_rows(chat_digests.digest_conversations(parts), digests)
+
+
 def test_nulls_ties_and_repeated_rows_have_a_defined_place(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None), (None, 0, "", "")]
     rows += [(1, 5, "assistant", "again")] * 2

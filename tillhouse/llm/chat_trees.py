@@ -7,6 +7,9 @@ spread over many tasks, and is emitted once per tree.
 A tree has `input_ids`, `position_ids` and `loss_mask`, one entry per token; `nodes`, one per turn; and
 `conversations`, each with the index of its last node. A node covers the tokens from `start` up to `end`. Its tokens
 attend causally to one another, and to the half-open intervals in `ancestors`.
+
+A conversation far beyond any context window is cut between turns into parts, so that no task has to hold it whole.
+Each part is an example of its own, whose positions start at 0.
 """
 
 from __future__ import annotations
@@ -22,18 +25,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chat_template import parse_turns, turn_parts, unescape
 from tillhouse.llm.columns import text_or_empty
-from tillhouse.llm.runtime import bounded_ranges, map_batches
+from tillhouse.llm.runtime import bounded_ranges, map_batches, store
 from tillhouse.llm.tokens import Encoder, share_encoder
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import fold_in_order, total
 
 MAX_TREE_TOKENS = 8192
 MAX_TREE_CONVERSATIONS = 1024
+PART_BYTES = 1 << 20
 LOSS_ROLE = "assistant"
 _TREES = (
     "input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
     "nodes array<struct<parent: int, start: int, end: int, ancestors: array<struct<start: int, end: int>>>>, "
-    "conversations array<struct<conv_id: long, node: int>>"
+    "conversations array<struct<conv_id: long, part: long, node: int>>"
+)
+_READ_BACK = (
+    "conv_id long, part long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
 )
-_READ_BACK = "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
+_MARKER_BYTES = len("".join(turn_parts("", "")))
 _CHARS_AT_ONCE = 1 << 20
 
 
@@ -64,7 +73,7 @@ class _Tree:
         has_room = len(self.conversations) < MAX_TREE_CONVERSATIONS and (not added or self.tokens + added <= max_tokens)
         return not self.nodes or (shared > 0 and has_room)
 
-    def add(self, conv_id: int | None, turns: list[_Turn]) -> None:
+    def add(self, key: dict, turns: list[_Turn]) -> None:
         del self.path[self.shared_turns(turns) :]
         for turn in turns[len(self.path) :]:
             parent = self.path[-1] if self.path else None
@@ -74,7 +83,7 @@ class _Tree:
             self.nodes.append({"parent": parent, "start": self.tokens, "end": end, "ancestors": ancestors})
             self.turns.append(turn)
             self.tokens = end
-        self.conversations.append({"conv_id": conv_id, "node": self.path[-1]})
+        self.conversations.append({**key, "node": self.path[-1]})
 
     def row(self) -> dict:
         depths = (sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self.nodes)
@@ -89,37 +98,39 @@ class _Tree:
 
 
 def build_prefix_trees(
-    turns: DataFrame, vocabulary: str, max_tokens: int = MAX_TREE_TOKENS, loss_on_turn_end: bool = False
+    turns: DataFrame,
+    vocabulary: str,
+    max_tokens: int = MAX_TREE_TOKENS,
+    loss_on_turn_end: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format rows of (`conv_id`, `turn`, `role`, `text`) as prefix trees, with a vocabulary that decodes exactly.
 
     The loss mask covers the assistant's texts, and their end markers if asked. A null role or text is empty. Every row
     is a turn: null turn numbers come last, and ties go by role and text. Rows without a `conv_id` are left out, since
-    nothing says that they belong together. Like a document, a conversation is never cut and has to fit in a task; one
-    that exceeds `max_tokens` is a tree of its own. Where trees are divided depends on the partitioning. Other columns
-    are ignored, and an empty table gives no trees.
+    nothing says that they belong together. A conversation that exceeds `max_tokens` is a tree of its own. One that
+    exceeds `part_bytes` is cut, and a turn's `part` is the number of whole `part_bytes` before it; otherwise `part` is
+    null. A turn is never cut. Where trees are divided depends on the partitioning. Other columns are ignored, and an
+    empty table gives no trees.
     """
     encoder = share_encoder(turns.sparkSession, vocabulary)
-    turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", text_or_empty("role"), text_or_empty())
     conversations = (
-        turns.select(F.col("conv_id").cast("long"), turn.alias("turn"))
-        .where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        _turns_in_parts(turns, part_bytes)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.sum("size").alias("size"))
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
     )
-    size = F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + F.octet_length(turn["text"]))
-    ordered = conversations.orderBy("path", "conv_id").select("conv_id", "turns", size.alias("size"))
+    ordered = conversations.orderBy("path", "conv_id", "part").drop("path")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         tree = _Tree()
         for batch in (batch[rows] for batch in batches for rows in bounded_ranges(batch["size"].to_numpy())):
             finished = []
-            for conv_id, conversation in _tokenized(batch, encoder.value, loss_on_turn_end):
+            for key, conversation in _tokenized(batch, encoder.value, loss_on_turn_end):
                 if not tree.takes(conversation, max_tokens):
                     finished.append(tree.row())
                     tree = _Tree()
-                tree.add(conv_id, conversation)
+                tree.add(key, conversation)
             yield finished
         if tree.nodes:
             yield [tree.row()]
@@ -130,7 +141,8 @@ def build_prefix_trees(
 def read_conversations(trees: DataFrame, vocabulary: str) -> DataFrame:
     """Decode each conversation from the tokens that its last node attends to.
 
-    Gives `conv_id`, its `turns`, the unescaped `loss_text` under the mask, and the `formatted` text.
+    Gives `conv_id`, `part`, the `turns`, the unescaped `loss_text` under the mask, and the `formatted` text. A
+    conversation that was cut has one row per part.
     """
     encoder = share_encoder(trees.sparkSession, vocabulary)
 
@@ -146,6 +158,7 @@ def read_conversations(trees: DataFrame, vocabulary: str) -> DataFrame:
             formatted = decode(input_ids[seen])
             yield {
                 "conv_id": conversation["conv_id"],
+                "part": conversation["part"],
                 "turns": parse_turns(formatted),
                 "loss_text": "".join(unescape(decode(run)) for run in runs[1::2]),
                 "formatted": formatted,
@@ -164,6 +177,22 @@ def read_conversations(trees: DataFrame, vocabulary: str) -> DataFrame:
     return map_batches(trees.select("input_ids", "loss_mask", "nodes", "conversations"), read, _READ_BACK)
 
 
+def _turns_in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each `turn` with its `conv_id`, `size` and `part`. The turns of long conversations are placed by a range sort."""
+    turn = F.struct(F.col("turn").isNull().alias("is_last"), "turn", text_or_empty("role"), text_or_empty())
+    rows = turns.select(F.col("conv_id").cast("long"), turn.alias("turn")).where(F.col("conv_id").isNotNull())
+    rows = rows.withColumn("size", F.octet_length("turn.role") + F.octet_length("turn.text") + _MARKER_BYTES)
+    long = store(rows.groupBy("conv_id").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > part_bytes))
+    if long.isEmpty():
+        return rows.withColumn("part", F.lit(None).cast("long"))
+
+    sized = lookup(rows, long, ["conv_id"], "left", weight="bytes")
+    cut = store(sized.where(F.isnotnull("bytes")).withColumn("copy", F.monotonically_increasing_id()))
+    placed = fold_in_order(cut, ["turn", "copy"], {"before": total("size")}, within=["conv_id"])
+    parts = placed.select(*rows.columns, F.call_function("div", F.col("before"), F.lit(part_bytes)).alias("part"))
+    return parts.unionByName(sized.where(F.isnull("bytes")).drop("bytes"), allowMissingColumns=True)
+
+
 def _visible(node: dict) -> list[dict]:
     """The intervals of a node's ancestors and of the node itself, merged where they touch."""
     *earlier, last = node["ancestors"] or [{"start": node["start"], "end": node["start"]}]
@@ -172,7 +201,7 @@ def _visible(node: dict) -> list[dict]:
     return [*earlier, last, {"start": node["start"], "end": node["end"]}]
 
 
-def _tokenized(batch: pa.RecordBatch, encoder: Encoder, loss_on_turn_end: bool) -> Iterator[tuple[int, list[_Turn]]]:
+def _tokenized(batch: pa.RecordBatch, encoder: Encoder, loss_on_turn_end: bool) -> Iterator[tuple[dict, list[_Turn]]]:
     conversations = [[(turn["role"], turn["text"]) for turn in turns] for turns in batch["turns"].to_pylist()]
     distinct = list(dict.fromkeys(content for contents in conversations for content in contents))
     ids, offsets = encoder.encode(pa.array([part for content in distinct for part in turn_parts(*content)]))
@@ -182,5 +211,5 @@ def _tokenized(batch: pa.RecordBatch, encoder: Encoder, loss_on_turn_end: bool)
         loss_mask = np.zeros(stop - header, bool)
         loss_mask[body - header : (stop if loss_on_turn_end else end) - header] = content[0] == LOSS_ROLE
         turns[content] = _Turn(content, ids[header:stop], loss_mask)
-    for conv_id, contents in zip(batch["conv_id"].to_pylist(), conversations):
-        yield conv_id, [turns[content] for content in contents]
+    for key, contents in zip(batch.select(["conv_id", "part"]).to_pylist(), conversations):
+        yield key, [turns[content] for content in contents]

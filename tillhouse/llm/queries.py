@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import (
+    chat_digests,
     chat_trees,
     decontamination,
     language,
@@ -89,16 +90,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_tree_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read each back, and give digests of its turns and its text under loss."""
     vocabulary = vocabulary_path(BYTE_VOCABULARY)
-    conversations = chat_trees.read_conversations(chat_trees.build_prefix_trees(turns, vocabulary), vocabulary)
-    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return conversations.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    trees = chat_trees.build_prefix_trees(turns, vocabulary)
+    return chat_digests.digest_conversations(chat_trees.read_conversations(trees, vocabulary))
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
