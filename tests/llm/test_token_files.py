@@ -37,6 +37,13 @@ def test_encoding_piece_by_piece_gives_the_ids_of_the_whole_text(named_encoder,
     assert encoded(encoder, texts) == [token_ids(name, text) for text in texts]
 
 
+def test_every_id_decodes_as_in_the_tokenizer_itself(named_encoder):
+    name, encoder = named_encoder
+    shuffled = np.random.default_rng(0).permutation(tokenizer(name).get_vocab_size())
+    for ids in [*np.array_split(shuffled, 500), *(np.array(token_ids(name, text), int) for text in ODD_TEXTS)]:
+        assert encoder.decode(ids) == tokenizer(name).decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_a_full_memo_changes_no_id(named_encoder, monkeypatch):
     name, encoder = named_encoder
     monkeypatch.setattr(tokens, "MEMO_BYTES", 500)

@@ -147,9 +147,7 @@ def read_conversations(trees: DataFrame, vocabulary: str) -> DataFrame:
     encoder = share_encoder(trees.sparkSession, vocabulary)
 
     def conversations_of(tree: pa.StructScalar) -> Iterator[dict]:
-        def decode(ids: np.ndarray) -> str:
-            return encoder.value.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-
+        decode = encoder.value.decode
         input_ids, loss_mask = (tree[name].values.to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask"))
         for conversation in tree["conversations"].as_py():
             spans = _visible(tree["nodes"][conversation["node"]].as_py())

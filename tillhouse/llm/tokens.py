@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from tillhouse.llm.runtime import bounded_ranges
 from tillhouse.llm.words import text_batches, text_bytes
@@ -84,6 +84,27 @@ class Encoder:
             ids, offsets = self.encode(batch["text"])
             yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of the ids, special tokens included."""
+        if self._spellings is None:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._spellings[ids].tolist()).decode(errors="replace")
+
+    @cached_property
+    def _spellings(self) -> np.ndarray | None:
+        """The bytes of each id, if the vocabulary is byte-level and so spells an id the same in any company."""
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return None
+        # Such a vocabulary writes a visible Latin-1 byte as itself, and the others in order as U+0100 and up.
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+        vocabulary = self.tokenizer.get_vocab()
+        spellings = np.full(max(vocabulary.values()) + 1, b"", object)
+        for token, number in vocabulary.items():
+            values = list(map(byte_of.get, token))
+            spellings[number] = token.encode() if None in values else bytes(values)
+        return spellings
+
     @cached_property
     def _splits_at_words(self) -> bool:
         """False for a tokenizer that adds a prefix or merges across the cuts; it is given whole texts."""
