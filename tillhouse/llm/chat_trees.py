@@ -114,7 +114,8 @@ def build_prefix_trees(
     empty table gives no trees.
     """
     encoder = share_encoder(turns.sparkSession, vocabulary)
-    conversations = (
+    # Stored, so that the sort samples the paths alone and the texts are never in two shuffles at once.
+    conversations = store(
         _turns_in_parts(turns, part_bytes)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.sum("size").alias("size"))
