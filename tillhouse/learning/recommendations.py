@@ -59,11 +59,9 @@ class Recommender:
         """The offers by `recommendation_rank`. Ties go to the product with more buyers, then to the smaller code."""
         # If the customer has a taste for a popular product's category, its chart yields that product or better ones.
         candidates = self._first_unbought(["category"]).unionByName(self._popular.withColumn("owned", F.lit(0)))
-        all_buyers = self.products.agg(F.sum("buyers")).scalar()
-        score = F.col("buyers") * (F.col("owned") / F.col("category_buyers") + PRIOR_PRODUCTS / all_buyers)
-        scored = candidates.withColumn("score", score).groupBy(*OFFER, "buyers").agg(F.max("score").alias("score"))
-        best_first = [F.desc("score"), F.desc("buyers"), F.col("stock_code")]
-        ranked = top_per_group(scored, "recommendation_rank", self._offers, best_first, within=["customer_id"])
+        # A customer has at most offers * (offers + 1) candidates, so one shuffle serves both the merge and the ranking.
+        merged = candidates.repartition("customer_id").groupBy(*OFFER, "buyers", "category_buyers")
+        ranked = self._best(merged.agg(F.max("owned").alias("owned")))
         return ranked.select("customer_id", "recommendation_rank", "stock_code")
 
     def quality(self, recommendations: DataFrame, later_purchases: DataFrame) -> DataFrame:
@@ -74,6 +72,13 @@ class Recommender:
             .agg(F.count("recommendation_rank").alias("hits"), F.count("buyers").alias("popular_hits"))
         )
 
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        all_buyers = self.products.agg(F.sum("buyers")).scalar()
+        score = F.col("buyers") * (F.col("owned") / F.col("category_buyers") + PRIOR_PRODUCTS / all_buyers)
+        best_first = [F.desc("score"), F.desc("buyers"), F.col("stock_code")]
+        scored = candidates.withColumn("score", score)
+        return top_per_group(scored, "recommendation_rank", self._offers, best_first, within=["customer_id"])
+
     def _first_unbought(self, within: list[str]) -> DataFrame:
         """The first products that a customer lacks in each chart of most buyers in which they have `owned` some.
 
@@ -85,5 +90,9 @@ class Recommender:
         unbought_above = F.col("place") - 1 - F.col("owned_above")
         places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
         free = numbered.groupBy("customer_id", *within).agg(F.count("*").alias("owned"), places.alias("places"))
+        if within:
+            # A chart whose first offer is beaten by those of `offers` other charts cannot place any.
+            heads = materialize(free).withColumn("place", F.col("places")[0])
+            free = self._best(lookup(heads, chart, [*within, "place"])).select(*free.columns)
         free = materialize(free).select("customer_id", *within, "owned", F.explode("places").alias("place"))
         return lookup(free, chart, [*within, "place"]).select(*OFFER, "owned", "buyers", "category_buyers")
