@@ -7,10 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.failures import stop_at_commit
 from tests.parallel import run_all
-from tests.samples import RECEIVED, as_feed, frame, line
+from tests.samples import RECEIVED, as_feed, frame, line, write_tables
+from tillhouse.model import gold
 from tillhouse.plans import erasure
 from tillhouse.plans.export import export_gold
 from tillhouse.plans.lakehouse import LINES, Lakehouse
@@ -111,3 +112,17 @@ def test_an_erasure_refuses_to_discard_corrections(spark, house):
     apply_corrections(stored(house, [ACTIVE, INACTIVE]), corrections)
     with pytest.raises(erasure.ErasureError, match="corrections"):
         erasure.erase_inactive(house)
+
+
+def test_the_history_is_tallied_once_on_the_way_to_the_reports(spark, tmp_path, monkeypatch):
+    history = [line(str(number), f"P{number}", customer=float(number)) for number in range(20)]
+    data = write_tables(tmp_path / "data", history, as_feed([line("new")]), [(1, RECEIVED, "delete", *history[0])])
+    tallied, tally = [], gold.customer_tallies
+
+    def counted(lines):
+        tallied.append(lines.count())
+        return tally(lines)
+
+    monkeypatch.setattr(gold, "customer_tallies", counted)
+    assert_matches_sql(all_queries()["reports_from_stored_gold"](spark, data), data, "reports_from_stored_gold")
+    assert tallied == [20, 0, 1]

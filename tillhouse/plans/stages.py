@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import cohorts, rfm
 from tillhouse.model import gold, silver
+from tillhouse.plans import dimensions
 from tillhouse.plans.lakehouse import LINES, Lakehouse, read_star_schema
 from tillhouse.sources import csv_exports, workbooks
 from tillhouse.sources.layers import Change, Layer, Replace, gather_months
@@ -62,19 +63,21 @@ def build_quarantine(house: Lakehouse, bronze: DataFrame) -> RowCounts:
     return reasons
 
 
-def build_gold(house: Lakehouse, lines: DataFrame | None = None) -> RowCounts:
-    """Store the star schema of clean `lines`, by default stored silver. Earlier merges go with the old tables."""
-    tables = gold.star_schema(house.layer("silver").read(LINES) if lines is None else lines)
-    if len(tables.fact_sales.inputFiles()) > MANY_FILES:
-        tables = tables._replace(fact_sales=gather_months(tables.fact_sales, "invoice_timestamp"))
-    return _replace_layer(
-        house.layer("gold"),
-        {
-            "dim_customers": Replace(tables.dim_customers),
-            "dim_products": Replace(tables.dim_products),
-            "fact_sales": Replace(tables.fact_sales, by_month_of="invoice_timestamp"),
-        },
-    )
+def build_gold(house: Lakehouse, lines: DataFrame | None = None, for_feed: bool = False) -> RowCounts:
+    """Store the star schema of clean `lines`, by default stored silver. Earlier merges go with the old tables.
+
+    `for_feed` keeps the tallies that the dimensions are made from, so that the first feed need not count them again.
+    """
+    lines = house.layer("silver").read(LINES) if lines is None else lines
+    fact = gold.fact_sales(lines)
+    if len(fact.inputFiles()) > MANY_FILES:
+        fact = gather_months(fact, "invoice_timestamp")
+    if for_feed:
+        tables = dimensions.customer_tables(lines) | dimensions.product_tables(lines)
+    else:
+        star = gold.star_schema(lines)
+        tables = {"dim_customers": Replace(star.dim_customers), "dim_products": Replace(star.dim_products)}
+    return _replace_layer(house.layer("gold"), tables | {"fact_sales": Replace(fact, by_month_of="invoice_timestamp")})
 
 
 def build_reports(house: Lakehouse) -> RowCounts:

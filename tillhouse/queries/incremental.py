@@ -90,7 +90,7 @@ def dimensions_after_corrections(spark: SparkSession, data_dir: str, root: str |
 
 def reports_from_stored_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every cell of five reports, each answered from stored gold after the corrections and the feed."""
-    house = with_gold(lakehouse(spark, root), invoice_lines(spark, data_dir))
+    house = with_gold(lakehouse(spark, root), invoice_lines(spark, data_dir), for_feed=True)
     updates.apply_corrections(house, invoice_corrections(spark, data_dir))
     updates.apply_feed(house, invoice_feed(spark, data_dir), with_reports=False)
     cells = (reports.report_cells(name, reports.stored_report(house, name), key) for name, key in REPORT_KEYS.items())

@@ -37,10 +37,10 @@ def lakehouse(spark: SparkSession, root: str | None) -> Lakehouse:
     return Lakehouse(spark, root or new_workspace(spark))
 
 
-def with_gold(house: Lakehouse, bronze: DataFrame) -> Lakehouse:
+def with_gold(house: Lakehouse, bronze: DataFrame, for_feed: bool = False) -> Lakehouse:
     """The lakehouse, after building silver and gold from `bronze` where they are not stored yet."""
     if LINES not in house.layer("silver"):
         stages.build_silver(house, bronze)
     if not house.layer("gold").version:
-        stages.build_gold(house)
+        stages.build_gold(house, for_feed=for_feed)
     return house
