@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, records_of, rows_of, run_sql
+from tests.metrics import recorded_stages
 from tests.parallel import run_all
 from tests.samples import arrow, line, silver_of
 from tillhouse.learning import anomalies, categories, customer_outlook, demand, recommendations
@@ -255,3 +256,20 @@ def test_cohesion_in_a_basket_of_thousands_equals_brute_force(spark):
 
     expected = {word: cohesion(word) for word in ("GARDEN", "PARTY")}
     assert_same_rows(categories_of(spark, lines), [(code, word, expected[word]) for code, word in words.items()])
+
+
+def test_recommending_shuffles_no_row_per_word_of_a_purchase(spark):
+    rng = random.Random(0)
+    words = [first + second for first in "ABCDEFGHIJKL" for second in "ABCDEFGHIJKL"]
+    names = {f"P{number}": " ".join(rng.sample(words, 20)) for number in range(60)}
+    lines = [line(str(basket), code, names[code]) for basket in range(500) for code in rng.sample(sorted(names), 4)]
+    with recorded_stages(spark) as stages:
+        recommendations.Recommender(silver_of(spark, lines))
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= len(lines)
+
+
+def test_a_customer_who_owns_the_top_of_the_chart_is_offered_what_follows(strained):
+    owned = {1: 90, 2: 85, 3: 62, 4: 53, 5: 52, 6: 1}
+    lines = [line(str(buyer), f"P{n:02}", customer=float(buyer)) for buyer, top in owned.items() for n in range(top)]
+    expected = [(buyer, n - top + 1, f"P{n:02}") for buyer, top in owned.items() for n in range(top, min(top + 10, 90))]
+    assert_same_rows(recommendations.Recommender(silver_of(strained, lines)).recommend(), expected)

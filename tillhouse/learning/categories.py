@@ -8,7 +8,7 @@ catalogue, each has a readable name, and products are never compared in pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_members
@@ -20,6 +20,8 @@ from tillhouse.sources.scratch import materialize
 UNCATEGORISED = "(none)"
 # Cohesion is shrunk as if the word had this many more purchases that say nothing for it.
 PRIOR_PURCHASES = 20
+# A basket with up to this many products is counted as one array. A wider one is spread over the tasks row by row.
+NARROW_BASKET = 1_000
 
 
 def discover_categories(fact: DataFrame, products: DataFrame, min_products: int = 3) -> DataFrame:
@@ -47,7 +49,7 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
     evidence = F.when(F.isnotnull("category"), "name").when(F.isnotnull("leader"), "baskets").otherwise("none")
     filed = materialize(
         products.join(by_name, "stock_code", "left")
-        .join(_by_baskets(members, by_name), "stock_code", "left")
+        .join(_by_baskets(members, products, by_name), "stock_code", "left")
         .select(
             "stock_code",
             "product_name",
@@ -62,29 +64,64 @@ def discover_categories(fact: DataFrame, products: DataFrame, min_products: int
 
 def _word_cohesion(members: DataFrame, in_names: DataFrame) -> DataFrame:
     """The words whose products meet in baskets more often than their share of all purchases would explain."""
-    widths = materialize(members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1))
+    widths = members.groupBy("basket").agg(F.count("*").alias("width"))
+    wide = materialize(widths.where(F.col("width") > NARROW_BASKET))
     names = in_names.groupBy("stock_code").agg(F.collect_list("word_no").alias("words"))
     sales = members.groupBy("stock_code").agg(F.count("*").alias("baskets"))
-    named = lookup(members, names.join(sales, "stock_code"), ["stock_code"], weight="baskets")
-    carriers = (
-        lookup(named, widths, ["basket"], weight="width")
-        .select("basket", "width", F.explode("words").alias("word_no"))
-        .groupBy("basket", "width", "word_no")
-        .count()
-    )
+    sold = materialize(sales.join(names, "stock_code", "left"))
+    named = lookup(members, sold, ["stock_code"], weight="baskets").select("basket", "words")
+    if wide.isEmpty():
+        carriers = _carriers_in_arrays(named)
+    else:
+        carriers = (
+            lookup(named, wide, ["basket"], weight="width")
+            .select("basket", "width", F.explode("words").alias("word_no"))
+            .groupBy("basket", "width", "word_no")
+            .count()
+            .drop("basket")
+            .unionByName(_carriers_in_arrays(lookup(named, wide, ["basket"], "left_anti", weight="width")))
+        )
     # For each purchase, the share of the rest of its basket that has the word, in millionths that add up exactly.
-    alike = F.rint(1e6 * F.col("count") * (F.col("count") - 1) / (F.col("width") - 1))
-    totals = carriers.groupBy("word_no").agg(F.sum("count").alias("bought"), F.sum(alike).alias("alike"))
-    chance = F.col("bought") / widths.agg(F.sum("width")).scalar()
+    alike = F.rint(F.try_divide(1e6 * F.col("count") * (F.col("count") - 1), F.col("width") - 1))
+    # A purchase without company says nothing, so it is taken off again. The null word totals all purchases.
+    in_baskets = carriers.select("word_no", -(F.col("width") == 1).cast("long"), alike)
+    overall = sold.select(F.explode(_and_null(F.col("words"))), "baskets", F.lit(0.0))
+    parts = overall.union(in_baskets).toDF("word_no", "bought", "alike")
+    totals = materialize(parts.groupBy("word_no").agg(F.sum("bought").alias("bought"), F.sum("alike").alias("alike")))
+    chance = F.col("bought") / totals.where(F.isnull("word_no") & (F.col("bought") > 0)).select("bought").scalar()
     cohesion = (F.col("alike") / 1e6 - chance * F.col("bought")) / (F.col("bought") + PRIOR_PURCHASES)
-    return totals.select("word_no", cohesion.alias("cohesion")).where(F.col("cohesion") > 0)
+    return totals.dropna().select("word_no", cohesion.alias("cohesion")).where(F.col("cohesion") > 0)
+
+
+def _and_null(words: Column) -> Column:
+    return F.array_append(F.coalesce(words, F.array().cast("array<long>")), F.lit(None).cast("long"))
+
+
+def _carriers_in_arrays(named: DataFrame) -> DataFrame:
+    """Per basket and word that it has twice or more: the basket's `width` and the `count` of the word's products.
+
+    A basket of one product gives each of its words, and the null word.
+    """
+    gathered = F.sort_array(F.flatten(F.collect_list("words")))
+    baskets = named.repartition("basket").groupBy("basket").agg(F.count("*").alias("width"), gathered.alias("words"))
+    is_alone, place, word = F.col("width") == 1, F.col("place"), F.col("word_no")
+    listed = F.when(is_alone, _and_null(F.col("words"))).otherwise(F.col("words"))
+    starts_run = (F.get("words", place + 1) == word) & ~F.get("words", place - 1).eqNullSafe(word)
+    run_length = F.size("words") - place - F.array_position("backwards", word) + 1
+    return (
+        baskets.withColumn("backwards", F.reverse("words"))
+        .select("*", F.posexplode(listed).alias("place", "word_no"))
+        .where(is_alone | starts_run)
+        .select("width", "word_no", run_length.alias("count"))
+    )
 
 
-def _by_baskets(members: DataFrame, by_name: DataFrame) -> DataFrame:
+def _by_baskets(members: DataFrame, products: DataFrame, by_name: DataFrame) -> DataFrame:
     """For each product that its name does not place, the category that is the `leader` of most of its baskets."""
-    labelled = materialize(lookup(members, by_name.select("stock_code", "category"), ["stock_code"], "left"))
-    unplaced = labelled.where(F.isnull("category")).drop("category")
-    company = lookup(labelled, unplaced.select("basket").distinct(), ["basket"], "left_semi")
+    nameless = products.select("stock_code").join(by_name, "stock_code", "left_anti")
+    unplaced = materialize(lookup(members, nameless, ["stock_code"], "left_semi"))
+    company = materialize(lookup(members, unplaced.select("basket").distinct(), ["basket"], "left_semi"))
+    company = lookup(company, by_name.select("stock_code", "category"), ["stock_code"])
     shares = company.groupBy("basket", "category").agg(F.count("*").alias("products"))
     leaders = shares.groupBy("basket").agg(most_frequent("category", "products").alias("leader"))
     votes = lookup(unplaced, leaders, ["basket"]).groupBy("stock_code", "leader").count()

@@ -11,7 +11,7 @@ scored, which finds the best exactly without pairing customers with the catalogu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import most_frequent
@@ -25,6 +25,8 @@ from tillhouse.sources.scratch import materialize
 HELD_OUT_DAYS = 90
 # A customer's taste is shrunk as if they had this many more products, spread like everyone's.
 PRIOR_PRODUCTS = 5
+# Which of a chart's first places a customer owns is kept in this many bits of one number.
+TOP_PLACES = 62
 OFFER = ["customer_id", "stock_code"]
 
 
@@ -72,27 +74,52 @@ class Recommender:
             .agg(F.count("recommendation_rank").alias("hits"), F.count("buyers").alias("popular_hits"))
         )
 
-    def _best(self, candidates: DataFrame) -> DataFrame:
+    def _score(self) -> Column:
         all_buyers = self.products.agg(F.sum("buyers")).scalar()
-        score = F.col("buyers") * (F.col("owned") / F.col("category_buyers") + PRIOR_PRODUCTS / all_buyers)
+        return F.col("buyers") * (F.col("owned") / F.col("category_buyers") + PRIOR_PRODUCTS / all_buyers)
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
         best_first = [F.desc("score"), F.desc("buyers"), F.col("stock_code")]
-        scored = candidates.withColumn("score", score)
+        scored = candidates.withColumn("score", self._score())
         return top_per_group(scored, "recommendation_rank", self._offers, best_first, within=["customer_id"])
 
     def _first_unbought(self, within: list[str]) -> DataFrame:
         """The first products that a customer lacks in each chart of most buyers in which they have `owned` some.
 
-        The n-th of them has the place n plus the number of their own products with fewer than n unbought places above.
+        They are read from a bitmap of the top places, which takes no sort, unless the customer has nearly all of those.
         """
         chart = materialize(with_rank(self.products, "place", [F.desc("buyers"), "stock_code"], within))
-        owned = lookup(self._owned, chart, ["stock_code"], weight="buyers").select("customer_id", *within, "place")
-        numbered = fold_in_order(owned, ["place"], {"owned_above": row_count()}, within=["customer_id", *within])
+        keys, place, taken = ["customer_id", *within], F.col("place"), F.col("taken")
+        owned = lookup(self._owned, chart, ["stock_code"], weight="buyers").select(*keys, "place")
+        bit = F.call_function("shiftleft", (place <= TOP_PLACES).cast("long"), (place - 1).cast("int"))
+        tastes = materialize(owned.groupBy(*keys).agg(F.count("*").alias("owned"), F.bit_or(bit).alias("taken")))
+
+        is_crowded = F.bit_count(taken) + self._offers > TOP_PLACES
+        free = tastes.where(~is_crowded).withColumn("places", F.lit(None).cast("array<long>"))
+        if not (crowded := materialize(tastes.where(is_crowded))).isEmpty():
+            free = free.unionByName(self._free_places(lookup(owned, crowded, keys, weight="owned"), keys))
+
+        wanted, floor = F.lit(self._offers), F.lit(0.0)
+        if within:
+            # Each better chart's first offer leaves a chart one place less, and `offers` first offers set a floor.
+            heads = free.withColumn("place", F.coalesce(F.col("places")[0], F.bit_count(taken.bitwiseXOR(taken + 1))))
+            rivals = Window.partitionBy("customer_id")
+            last = F.when(F.col("recommendation_rank") == self._offers, F.col("score")).otherwise(0.0)
+            best = self._best(lookup(heads, chart, [*within, "place"])).withColumn("floor", F.max(last).over(rivals))
+            free = materialize(best.select(*free.columns, "recommendation_rank", "floor"))
+            wanted, floor = wanted + 1 - F.col("recommendation_rank").cast("int"), F.col("floor")
+        clear = F.filter(F.sequence(F.lit(1), wanted + F.bit_count(taken)), lambda top: F.bit_get(taken, top - 1) == 0)
+        places = F.slice(F.coalesce("places", clear.cast("array<long>")), 1, wanted)
+        free = free.select(*keys, "owned", floor.alias("floor"), F.explode(places).alias("place"))
+        offers = lookup(free, chart, [*within, "place"]).where(self._score() >= F.col("floor"))
+        return offers.select(*OFFER, "owned", "buyers", "category_buyers")
+
+    def _free_places(self, owned: DataFrame, keys: list[str]) -> DataFrame:
+        """The first unbought `places` of each customer and chart, however far down they are.
+
+        The n-th of them has the place n plus the number of their own products with fewer than n unbought places above.
+        """
+        numbered = fold_in_order(owned, ["place"], {"owned_above": row_count()}, within=keys)
         unbought_above = F.col("place") - 1 - F.col("owned_above")
         places = F.array(*(F.count_if(unbought_above < n) + n for n in range(1, self._offers + 1)))
-        free = numbered.groupBy("customer_id", *within).agg(F.count("*").alias("owned"), places.alias("places"))
-        if within:
-            # A chart whose first offer is beaten by those of `offers` other charts cannot place any.
-            heads = materialize(free).withColumn("place", F.col("places")[0])
-            free = self._best(lookup(heads, chart, [*within, "place"])).select(*free.columns)
-        free = materialize(free).select("customer_id", *within, "owned", F.explode("places").alias("place"))
-        return lookup(free, chart, [*within, "place"]).select(*OFFER, "owned", "buyers", "category_buyers")
+        return numbered.groupBy(*keys, "owned", "taken").agg(places.alias("places"))
