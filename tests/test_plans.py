@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.ordering import fold_in_order, row_count, top_per_group, with_rank
 from tillhouse.queries.catalog import all_queries
 from tillhouse.queries.inputs import clean_lines
@@ -112,3 +113,7 @@ def test_raw_lines_are_read_only_a_few_times_even_if_nothing_is_broadcast(strain
     monkeypatch.setattr(landing, "invoice_lines", lambda *_: raw.mapInArrow(counted, raw.schema))
     all_queries()[name](strained, odd_dir).collect()
     assert 0 < rows_read.value <= MOST_PASSES[name] * raw.count()
+
+
+def test_a_key_filter_hashes_each_row_once(spark, plan_of):
+    assert plan_of(KeyFilter(spark.range(5)).others(spark.range(100))).count("xxhash64") == 1

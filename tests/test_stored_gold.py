@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.failures import stop_at_commit
@@ -126,3 +127,21 @@ def test_the_history_is_tallied_once_on_the_way_to_the_reports(spark, tmp_path,
     monkeypatch.setattr(gold, "customer_tallies", counted)
     assert_matches_sql(all_queries()["reports_from_stored_gold"](spark, data), data, "reports_from_stored_gold")
     assert tallied == [20, 0, 1]
+
+
+def test_tiny_files_do_not_leave_an_export_to_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    house = stored(Lakehouse(session, str(tmp_path / "lakehouse")), [ACTIVE])
+    layer = house.layer("gold")
+    # Four busy months, and twenty with one late line each.
+    month = F.when(F.col("id") < 20, -1 - F.col("id")).otherwise(F.col("id") % 4).cast("int")
+    time = F.add_months(F.lit("2024-01-01"), month).cast("timestamp_ntz")
+    lines = session.range(0, 20_000, 1, 1).crossJoin(F.broadcast(layer.read("fact_sales")))
+    lines = lines.withColumns({"invoice_no": F.sha2(F.col("id").cast("string"), 256), "invoice_timestamp": time})
+    layer.commit({"fact_sales": Replace(gold.fact_sales(lines), "invoice_timestamp")})
+
+    export_gold(house, str(tmp_path / "export"))
+    sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "export" / "fact_sales").glob("*.parquet")]
+    assert sum(sizes) == 20_000 and max(sizes) < 11_000
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None

@@ -25,11 +25,14 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame, words: int = WORDS):
         # The hash skips nulls, so their places are hashed too.
-        digest = F.xxhash64(*keys.columns, *map(F.isnull, keys.columns))
+        self._digest = F.xxhash64(*keys.columns, *map(F.isnull, keys.columns)).alias("_digest")
+        # Spark shares no expressions within a filter, so the key is hashed once into a column rather than for each bit.
+        digest = F.col("_digest")
         places = (F.shiftrightunsigned(digest, 58 - 6 * number).bitwiseAND(63) for number in range(BITS_PER_KEY))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
         self._word, self._mask = F.pmod(digest, F.lit(words)), reduce(lambda one, other: one.bitwiseOR(other), bits)
-        self._bits = materialize(keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits")))
+        by_word = keys.select(self._digest).groupBy(self._word.alias("_word"))
+        self._bits = materialize(by_word.agg(F.bit_or(self._mask).alias("_bits")))
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All the rows that have one of the keys, and a few more."""
@@ -43,5 +46,5 @@ class KeyFilter:
         return F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
 
     def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        probed = rows.withColumn("_word", self._word).join(F.broadcast(self._bits), "_word", "left")
-        return probed.where(condition).drop("_word", "_bits")
+        hashed = rows.select("*", self._digest).withColumn("_word", self._word)
+        return hashed.join(F.broadcast(self._bits), "_word", "left").where(condition).drop("_digest", "_word", "_bits")

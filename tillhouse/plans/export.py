@@ -12,6 +12,7 @@ from tillhouse.functions.money import from_cents
 from tillhouse.model.gold import CONTROL_COLUMNS, fact_sales
 from tillhouse.plans.lakehouse import Lakehouse, read_star_schema
 from tillhouse.sources import files
+from tillhouse.sources.layers import even_scans
 from tillhouse.sources.scratch import materialize
 
 
@@ -32,7 +33,8 @@ def export_gold(house: Lakehouse, folder: str) -> DataFrame:
     for file in earlier:
         files.remove_own(spark, file)
     for name, rows in tables.items():
-        rows.write.mode("append").parquet(paths[name])
+        with even_scans(spark):
+            rows.write.mode("append").parquet(paths[name])
         for file in _files_in(spark, paths[name]):
             files.note_as_own(file)
     totals = (_control_totals(name, spark.read.parquet(path)) for name, path in paths.items())

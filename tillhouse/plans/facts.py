@@ -16,7 +16,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.ordering import with_tile
 from tillhouse.plans.ledger import Ledger
-from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, gather_months, months_in
+from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, even_scans, gather_months, months_in
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -95,7 +95,8 @@ def merge_corrections(gold: Layer, corrections: DataFrame) -> DataFrame | None:
     deciding = materialize(model.latest(rivals).where("is_new"))
     targets = model.targets(deciding)
     targeted = KeyFilter(targets)
-    candidates = materialize(targeted.candidates(gold.read(FACTS)))
+    with even_scans(gold.spark):
+        candidates = materialize(targeted.candidates(gold.read(FACTS)))
     checked = materialize(lookup(candidates, targets.withColumn("is_removed", F.lit(True)), model.TARGET, "left"))
     added = model.added_lines(deciding).select(*FACT_COLUMNS, "correction_id")
     changed = fact_sales(checked.where("is_removed")).unionByName(fact_sales(added))
@@ -104,12 +105,13 @@ def merge_corrections(gold: Layer, corrections: DataFrame) -> DataFrame | None:
     spared = checked.where(F.isnull("is_removed")).drop("is_removed")
     moved = gather_months(spared.unionByName(added, allowMissingColumns=True), FACT_TIME)
     rewritten = targeted.others(gold.read(FACTS, months)).unionByName(moved, allowMissingColumns=True)
-    gold.commit(
-        {
-            FACTS: ReplaceMonths(rewritten, FACT_TIME, months),
-            VALID_CORRECTIONS: Append(corrections.where(model.is_valid())),
-            INVALID_CORRECTIONS: Append(corrections.where(~model.is_valid())),
-        }
-    )
+    with even_scans(gold.spark):
+        gold.commit(
+            {
+                FACTS: ReplaceMonths(rewritten, FACT_TIME, months),
+                VALID_CORRECTIONS: Append(corrections.where(model.is_valid())),
+                INVALID_CORRECTIONS: Append(corrections.where(~model.is_valid())),
+            }
+        )
     log.info("Corrections rewrote %d months", len(months))
     return changed

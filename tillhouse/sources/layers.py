@@ -22,7 +22,7 @@ from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import month_of
 from tillhouse.sources import files
 from tillhouse.sources.landing import MissingInputError
+from tillhouse.sources.settings import default_setting
 
 MONTH = "month"
 # What Spark calls the folder of the rows without a month.
@@ -99,6 +100,15 @@ def gather_months(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(MONTH, month_of(time_column)).hint("rebalance", MONTH).drop(MONTH)
 
 
+def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, files are dealt to the tasks by their size rather than by their number.
+
+    Late rows leave a monthly table with many tiny files. Spark counts each as 4 MB by default, so most tasks would get
+    only those, and a few tasks all the rows.
+    """
+    return default_setting(spark, "spark.sql.files.openCostInBytes", "128k")
+
+
 def month_of_folder(folder: str) -> str | None:
     """The month that a folder holds; None if its table is not split by month."""
     label, _, month = folder.rpartition("/")[2].partition("=")
