@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.metrics import recorded_stages
 from tests.samples import frame
 from tillhouse.operators import cooccurrence
 from tillhouse.operators.asof import asof_join
@@ -177,3 +178,15 @@ def test_frequent_itemsets_of_every_size(any_session):
     expected = [(list(items), count) for items, count in counts.items() if count >= 4]
     assert max(len(items) for items, _ in expected) == 5
     assert_same_rows(frequent_itemsets(members_of(any_session, baskets), 4), expected)
+
+
+def test_baskets_sent_to_many_groups_take_few_bytes_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_GROUP", 29_000)
+    rng = random.Random(0)
+    baskets = [[f"P{item}" for item in rng.sample(range(5_000), 100)] for _ in range(300)]
+    with recorded_stages(spark) as stages:
+        found = rows_of(cooccurrence.top_partners(members_of(spark, baskets), limit=1, min_shared=4))
+    pairs = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    assert {item for item, *_ in found} == {item for (item, _), shared in pairs.items() if shared >= 4}
+    assert all(pairs[item, partner] == shared for item, _, partner, shared, *_ in found)
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 1.2 * pairs.total()

@@ -3,6 +3,7 @@
 *Narrow* baskets, which are nearly all, are counted as stripes (Lin and Dyer, "Data-Intensive Text Processing with
 MapReduce", 2010). The items are dealt into groups, and a basket is shuffled as one array to each group that owns any
 of its items. The group tallies the arrays in NumPy and returns only the best partners of the items that it owns.
+These copies are most of the shuffle, so an array travels packed as the gaps between its ids, a byte or two for each.
 
 That work is quadratic in a basket's size, so *wide* baskets are kept out of it. An item's wide baskets can add no more
 than their number, its *slack*, to any count. The partners that come within the slack of a place are kept as
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.operators.joins import lookup, shuffle_tasks
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import top_per_group, with_rank
 from tillhouse.sources.scratch import materialize
 
 # The most rows that a narrow basket has.
@@ -60,7 +61,7 @@ def top_partners(members: DataFrame, limit: int, min_shared: int, narrow: int =
     members = lookup(members, items, ["item"], weight="lines")
 
     in_narrow = members.where(F.isnull("wide_no")) if baskets.wide else members
-    counts = _add_up(_tally(_stripes(in_narrow, baskets), limit, min_shared))
+    counts = _add_up(_tally(*_stripes(in_narrow, baskets), limit, min_shared))
     if baskets.wide:
         in_wide = materialize(members.select("wide_no", "id", "wide_count").dropna().distinct())
         counts = _add_wide(counts, in_wide, limit, min_shared)
@@ -85,14 +86,37 @@ def _measure(sizes: DataFrame, narrow: int) -> _Baskets:
 
 
 def _number_items(members: DataFrame, min_shared: int, wide_count: Column) -> DataFrame:
-    """The items on enough `lines`. Their ids keep the order of the items and are much cheaper to count than texts."""
+    """The items on enough `lines`. Their ids count up in the order of the items and are much cheaper than texts."""
     counted = members.groupBy("item").agg(F.count("*").alias("lines"), wide_count.alias("wide_count"))
-    common = counted.where(F.col("lines") >= min_shared).orderBy("item")
-    return materialize(common.withColumn("id", F.monotonically_increasing_id()))
+    return materialize(with_rank(counted.where(F.col("lines") >= min_shared), "id", ["item"]))
 
 
-def _stripes(members: DataFrame, baskets: _Baskets) -> DataFrame:
-    """One row per narrow basket and `group`: the `owners` that the group counts for, and all items as `partners`."""
+def _packed(ids: Column) -> Column:
+    """A set of ids as the gaps between them, seven bits to a byte. The eighth bit marks the first byte of a gap."""
+
+    def pack(lists: pa.Array) -> pa.Array:
+        values, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        bounds = bounds - bounds[0]
+        gaps = np.diff(values, prepend=0)
+        gaps[bounds[:-1]] = values[bounds[:-1]]
+        widths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), gaps, side="right")
+        starts = np.concatenate([[0], np.cumsum(widths)])
+        data = np.empty(starts[-1], np.uint8)
+        data[starts[:-1]] = gaps & 127 | 128
+        for place in range(1, widths.max(initial=0)):
+            longer = np.flatnonzero(widths > place)
+            data[starts[longer] + place] = gaps[longer] >> 7 * place & 127
+        buffers = [None, pa.py_buffer(starts[bounds]), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+    return F.arrow_udf(pack, "binary")(F.sort_array(F.array_distinct(ids)))
+
+
+def _stripes(members: DataFrame, baskets: _Baskets) -> tuple[DataFrame, int]:
+    """The stripes of the narrow baskets, and the number of groups.
+
+    There is one per basket and `group`: the `owners` that the group counts for, and all items as `partners`.
+    """
     # The groups together get no more items than there are pairs, and none gets more than there are lines.
     needed = math.ceil(baskets.pairs / ITEMS_PER_GROUP) if baskets.lines > ITEMS_PER_GROUP else 1
     groups = max(needed, members.sparkSession.sparkContext.defaultParallelism)
@@ -106,16 +130,32 @@ def _stripes(members: DataFrame, baskets: _Baskets) -> DataFrame:
     contents = members.groupBy("basket").agg(
         F.collect_list(F.struct("id", slack.alias("slack"), group.alias("group"))).alias("items")
     )
-    return (
-        contents.withColumn("partners", F.array_distinct("items.id"))
+    owners = F.filter("items", lambda item: item["group"] == F.col("group"))
+    stripes = (
+        contents.withColumn("partners", _packed(F.col("items.id")))
         .withColumn("group", F.explode(F.array_distinct("items.group")))
-        .select("group", F.filter("items", lambda item: item["group"] == F.col("group")).alias("owners"), "partners")
+        .select("group", F.transform(owners, lambda item: item.dropFields("group")).alias("owners"), "partners")
     )
+    return stripes, groups
 
 
-def _tally(stripes: DataFrame, limit: int, min_shared: int) -> DataFrame:
+def _tally(stripes: DataFrame, groups: int, limit: int, min_shared: int) -> DataFrame:
     """The stripes `shared` by each owner (`id`) with itself and with every `other` that could be among its best."""
 
+    def unpack(packed: pa.Array) -> pa.ListArray:
+        _, offsets, data = packed.cast(pa.large_binary()).buffers()
+        edges = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+        data = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]]
+        starts = np.flatnonzero(data > 127)
+        widths, gaps = np.diff(starts, append=len(data)), (data[starts] & 127).astype(np.int64)
+        for place in range(1, widths.max()):
+            longer = np.flatnonzero(widths > place)
+            gaps[longer] |= data[starts[longer] + place].astype(np.int64) << 7 * place
+        bounds = np.searchsorted(starts, edges - edges[0])
+        # Each list starts from zero again.
+        gaps[bounds[1:-1]] -= np.add.reduceat(gaps, bounds[:-1])[:-1]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.cumsum(gaps, out=gaps))
+
     def count_codes(codes: np.ndarray, different: int) -> tuple[np.ndarray, np.ndarray]:
         if len(codes) * SORT_COST < different:
             return np.unique(codes, return_counts=True)
@@ -124,7 +164,7 @@ def _tally(stripes: DataFrame, limit: int, min_shared: int) -> DataFrame:
         return met, counters[met]
 
     def count_group(group: pa.Table) -> pa.Table:
-        partners, owners = group["partners"].combine_chunks(), group["owners"].combine_chunks()
+        partners, owners = unpack(group["partners"].combine_chunks()), group["owners"].combine_chunks()
         ids = partners.values.unique().sort()
         coded = pa.ListArray.from_arrays(partners.offsets, pc.index_in(partners.values, ids))
         ids, coded = ids.to_numpy(), coded.to_numpy(zero_copy_only=False)
@@ -142,8 +182,8 @@ def _tally(stripes: DataFrame, limit: int, min_shared: int) -> DataFrame:
             found += [[[owner], [owner], [len(rows)]], [np.full(len(best), owner), others[best], shared[best]]]
         return pa.table(list(np.hstack(found)), names=["id", "other", "shared"])
 
-    # Hashing would give some tasks several groups and others none.
-    dealt = stripes.repartitionById(shuffle_tasks(stripes.sparkSession), "group")
+    # A task with several groups would have to sort them apart, on disk once there are many.
+    dealt = stripes.repartitionById(groups, "group")
     return dealt.groupBy("group").applyInArrow(count_group, "id long, other long, shared long")
 
 
@@ -160,7 +200,7 @@ def _add_wide(counts: DataFrame, wide: DataFrame, limit: int, min_shared: int) -
     """Complete the narrow counts, and add the partners that are met in wide baskets alone."""
     regulars = wide.where(F.col("wide_count") >= min_shared)
     if rows := regulars.count():
-        met = _best(_tally(_blocks(regulars, rows, limit), limit, min_shared), limit).select("id", "other")
+        met = _best(_tally(*_blocks(regulars, rows, limit), limit, min_shared), limit).select("id", "other")
         met = met.union(regulars.select("id", "id")).withColumn("shared", F.lit(0))
         counts = _add_up(counts.unionByName(met))
     counts = materialize(counts)
@@ -174,8 +214,8 @@ def _add_wide(counts: DataFrame, wide: DataFrame, limit: int, min_shared: int) -
     return probes.groupBy("id", "other").agg((F.max("shared") + overlap).alias("shared"))
 
 
-def _blocks(wide: DataFrame, rows: int, limit: int) -> DataFrame:
-    """Wide baskets as stripes, with a `group` for each block of owners and block of partners."""
+def _blocks(wide: DataFrame, rows: int, limit: int) -> tuple[DataFrame, int]:
+    """Wide baskets as stripes, with a `group` for each block of owners and block of partners; and how many groups."""
     # Items in the very same wide baskets tie as partners, so only the smallest of them can win a place.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "wide_no")) for seed in (1, 2)))
     twins = wide.groupBy("id").agg(fingerprint.alias("fingerprint"))
@@ -188,6 +228,7 @@ def _blocks(wide: DataFrame, rows: int, limit: int) -> DataFrame:
         return parts.withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     owners = cut(wide, F.collect_list(F.struct("id", F.lit(0).alias("slack"))).alias("owners"), "row", "column")
-    partners = cut(eligible, F.collect_list("id").alias("partners"), "column", "row")
+    partners = cut(eligible, _packed(F.collect_list("id")).alias("partners"), "column", "row")
     cells = owners.join(partners.hint("merge"), ["wide_no", "row", "column"])
-    return cells.select((F.col("row") * blocks + F.col("column")).cast("int").alias("group"), "owners", "partners")
+    group = (F.col("row") * blocks + F.col("column")).cast("int")
+    return cells.select(group.alias("group"), "owners", "partners"), blocks * blocks
