@@ -38,6 +38,8 @@ from tillhouse.sources.settings import default_setting
 MONTH = "month"
 # What Spark calls the folder of the rows without a month.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# A task keeps this many monthly files open. Only if it meets more months does Spark sort the rest of its rows.
+OPEN_MONTHS = 64
 
 
 @dataclass(frozen=True)
@@ -227,7 +229,8 @@ class Layer:
         if change.by_month_of is None:
             change.rows.write.parquet(target)
             return [folder]
-        change.rows.withColumn(MONTH, month_of(change.by_month_of)).write.partitionBy(MONTH).parquet(target)
+        with default_setting(change.rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
+            change.rows.withColumn(MONTH, month_of(change.by_month_of)).write.partitionBy(MONTH).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if name.startswith(f"{MONTH}=")]
 
     def _latest_version(self) -> int:
