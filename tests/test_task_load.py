@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.metrics import recorded_stages
-from tests.samples import RECEIVED, line, write_tables
+from tests.samples import RECEIVED, frame, line, write_tables
 from tillhouse.queries.catalog import all_queries
+from tillhouse.sources.layers import Replace
 
 MONTHS = 6
 LINES = [line(str(number), time=f"2024-0{1 + number % MONTHS}-01") for number in range(600)]
@@ -25,3 +26,15 @@ def assert_lines_are_written_unsorted(spark, folder, name: str, writes: int) ->
 
 def test_gold_is_stored_and_corrected_without_holding_the_lines_in_memory(spark, tmp_path):
     assert_lines_are_written_unsorted(spark, tmp_path, "dimensions_after_corrections", writes=3)
+
+
+def test_corrections_are_merged_without_holding_the_facts_in_memory(spark, tmp_path):
+    assert_lines_are_written_unsorted(spark, tmp_path, "fact_sales_corrections_merge", writes=2)
+
+
+def test_a_task_with_more_months_than_open_files_loses_no_line(spark, house):
+    lines = [line(str(number), time=f"{1950 + number % 70}-01-01") for number in range(210)]
+    layer = house.layer("gold")
+    layer.commit({"lines": Replace(frame(spark, lines).coalesce(1), "invoicedate")})
+    assert len(layer.folders("lines")) == 70
+    assert_same_rows(layer.read("lines"), lines)
