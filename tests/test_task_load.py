@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.metrics import recorded_stages
 from tests.samples import RECEIVED, frame, line, write_tables
+from tillhouse.model.silver import deduplicate
 from tillhouse.queries.catalog import all_queries
 from tillhouse.sources.layers import Replace
 
@@ -38,3 +42,23 @@ def test_a_task_with_more_months_than_open_files_loses_no_line(spark, house):
     layer.commit({"lines": Replace(frame(spark, lines).coalesce(1), "invoicedate")})
     assert len(layer.folders("lines")) == 70
     assert_same_rows(layer.read("lines"), lines)
+
+
+@pytest.mark.parametrize("hot_copies", [0, 1_000_000])
+def test_a_large_partition_is_deduplicated_in_small_tasks(spark, hot_copies):
+    different = F.when(F.col("id") < 100_000, F.col("id") % 50_000)
+    rows = spark.range(0, 100_000 + hot_copies, 1, 1).select(different.alias("line"), (different / 2).alias("price"))
+    counted = deduplicate(rows)
+    with recorded_stages(spark) as stages:
+        found = counted.toArrow()
+    hot = [(None, None, hot_copies)] if hot_copies else []
+    assert_same_rows(found, [(number, number / 2, 2) for number in range(50_000)] + hot)
+    shuffles = [(stage.shuffleWriteRecords(), stage.peakExecutionMemory()) for stage in stages]
+    ((shuffled, held),) = (shuffle for shuffle in shuffles if shuffle[0] > 1)
+    # The broadcast of the hot rows takes about a megabyte, and a hash table a page of many more.
+    assert shuffled == 100_000 and held < 2**21
+
+
+def test_signed_zeros_are_copies_and_nulls_in_different_columns_are_not(spark):
+    rows = frame(spark, [(0.0, None), (-0.0, None), (None, 0.0)], "one double, other double")
+    assert_same_rows(deduplicate(rows), [(0.0, None, 2), (None, 0.0, 1)])

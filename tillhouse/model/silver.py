@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, is_finite, round_to
 from tillhouse.functions.text import trim_spaces
+from tillhouse.operators.copies import count_copies
 from tillhouse.sources import schemas
 from tillhouse.sources.landing import require_columns
 
@@ -71,7 +72,7 @@ def _silver_columns(_session: SparkSession) -> tuple[Column, ...]:
 
 def deduplicate(silver: DataFrame) -> DataFrame:
     """Each different clean line once, with the number of its `copies`."""
-    return silver.groupBy(*silver.columns).agg(F.count("*").alias("copies"))
+    return count_copies(silver, "copies")
 
 
 def quarantine(bronze: DataFrame) -> DataFrame:
