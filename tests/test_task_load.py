@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.metrics import recorded_stages
-from tests.samples import RECEIVED, frame, line, write_tables
+from tests.samples import RECEIVED, frame, line, silver_of, write_tables
+from tillhouse.model.gold import fact_sales
 from tillhouse.model.silver import deduplicate
+from tillhouse.plans import facts
 from tillhouse.queries.catalog import all_queries
-from tillhouse.sources.layers import Replace
+from tillhouse.sources.layers import OPEN_MONTHS, Layer, Replace
 
 MONTHS = 6
 LINES = [line(str(number), time=f"2024-0{1 + number % MONTHS}-01") for number in range(600)]
@@ -44,6 +48,35 @@ def test_a_task_with_more_months_than_open_files_loses_no_line(spark, house):
     assert_same_rows(layer.read("lines"), lines)
 
 
+@pytest.mark.parametrize("name", ["fact_sales_corrections_merge", "dimensions_after_corrections"])
+def test_mistyped_years_do_not_use_up_the_open_files_of_a_task(spark, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # The mistyped years are made up for the test. Each has a line that is deleted and one that stays.
+    strays = [line(f"S{number}", time=f"{1950 + number % 70}-01-01") for number in range(140)]
+    deletes = [(number, RECEIVED, "delete", *raw) for number, raw in enumerate(strays[:70] + LINES[:MONTHS])]
+    data = write_tables(tmp_path / "raw", [*strays, line(time=None), *LINES], corrections=deletes)
+    result = all_queries()[name](session, data, str(tmp_path))
+    written = tmp_path.glob("gold/fact_sales/*/*/part-*.parquet")
+    months_of_task = Counter((file.parents[1].name, file.name.split("-")[1]) for file in written)
+    assert len({write for write, _ in months_of_task}) == 2 and max(months_of_task.values()) < OPEN_MONTHS
+    assert_matches_sql(result, data, name)
+
+
+@pytest.mark.parametrize(("open_files", "files_per_month"), [(0, [1, 1, 1]), (2, [1, 2, 1]), (3, [1, 2, 2])])
+def test_only_the_months_beyond_a_sessions_own_open_files_are_gathered(spark, tmp_path, open_files, files_per_month):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(open_files))
+    half = silver_of(session, [line(time="2024-01-01")] + [line(time="2024-02-01")] * 3 + [line(time=None)] * 2)
+    for _ in range(2):
+        half.coalesce(1).write.mode("append").parquet(str(tmp_path / "lines"))
+    lines, gold = session.read.parquet(str(tmp_path / "lines")), Layer(session, str(tmp_path / "gold"))
+    facts.store_facts(gold, lines)
+    months = sorted(tmp_path.glob("gold/fact_sales/*/month=*"))
+    assert [len(list(month.glob("part-*.parquet"))) for month in months] == files_per_month
+    assert_same_rows(gold.read(facts.FACTS), fact_sales(lines))
+
+
 @pytest.mark.parametrize("hot_copies", [0, 1_000_000])
 def test_a_large_partition_is_deduplicated_in_small_tasks(spark, hot_copies):
     different = F.when(F.col("id") < 100_000, F.col("id") % 50_000)

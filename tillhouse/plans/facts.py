@@ -16,7 +16,17 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.ordering import with_tile
 from tillhouse.plans.ledger import Ledger
-from tillhouse.sources.layers import Append, Layer, Replace, ReplaceMonths, even_scans, gather_months, months_in
+from tillhouse.sources.layers import (
+    Append,
+    Layer,
+    Replace,
+    ReplaceMonths,
+    even_scans,
+    gather_excess_months,
+    gather_months,
+    months_in,
+    unsorted_months,
+)
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,7 +40,7 @@ VALID_CORRECTIONS, INVALID_CORRECTIONS = "valid_corrections", "invalid_correctio
 def store_facts(gold: Layer, silver: DataFrame) -> None:
     """Store the fact table of the history, by month. Does nothing if the layer has one."""
     if FACTS not in gold:
-        gold.commit({FACTS: Replace(fact_sales(silver), FACT_TIME)})
+        gold.commit({FACTS: Replace(gather_excess_months(fact_sales(silver), FACT_TIME), FACT_TIME)})
 
 
 def append_facts(gold: Layer, feed: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -104,7 +114,11 @@ def merge_corrections(gold: Layer, corrections: DataFrame) -> DataFrame | None:
 
     spared = checked.where(F.isnull("is_removed")).drop("is_removed")
     moved = gather_months(spared.unionByName(added, allowMissingColumns=True), FACT_TIME)
-    rewritten = targeted.others(gold.read(FACTS, months)).unionByName(moved, allowMissingColumns=True)
+    stored = gold.read(FACTS, months)
+    if len(months) > unsorted_months(gold.spark):
+        with even_scans(gold.spark):
+            stored = gather_excess_months(stored, FACT_TIME)
+    rewritten = targeted.others(stored).unionByName(moved, allowMissingColumns=True)
     with even_scans(gold.spark):
         gold.commit(
             {

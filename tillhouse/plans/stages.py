@@ -13,7 +13,7 @@ from tillhouse.model import gold, silver
 from tillhouse.plans import dimensions
 from tillhouse.plans.lakehouse import LINES, Lakehouse, read_star_schema
 from tillhouse.sources import csv_exports, workbooks
-from tillhouse.sources.layers import Change, Layer, Replace, gather_months
+from tillhouse.sources.layers import Change, Layer, Replace, gather_excess_months, gather_months
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -70,8 +70,8 @@ def build_gold(house: Lakehouse, lines: DataFrame | None = None, for_feed: bool
     """
     lines = house.layer("silver").read(LINES) if lines is None else lines
     fact = gold.fact_sales(lines)
-    if len(fact.inputFiles()) > MANY_FILES:
-        fact = gather_months(fact, "invoice_timestamp")
+    gather = gather_months if len(fact.inputFiles()) > MANY_FILES else gather_excess_months
+    fact = gather(fact, "invoice_timestamp")
     if for_feed:
         tables = dimensions.customer_tables(lines) | dimensions.product_tables(lines)
     else:

@@ -28,6 +28,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_of
@@ -38,8 +39,9 @@ from tillhouse.sources.settings import default_setting
 MONTH = "month"
 # What Spark calls the folder of the rows without a month.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
-# A task keeps this many monthly files open. Only if it meets more months does Spark sort the rest of its rows.
+# Once a task has this many monthly files open, Spark sorts the rest of its rows. See `gather_excess_months`.
 OPEN_MONTHS = 64
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,26 @@ def gather_months(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(MONTH, month_of(time_column)).hint("rebalance", MONTH).drop(MONTH)
 
 
+def unsorted_months(spark: SparkSession) -> int:
+    """The most months that a task can write without sorting its rows."""
+    return max(int(spark.conf.get(OPEN_FILES_SETTING, str(OPEN_MONTHS))) - 1, 0)
+
+
+def gather_excess_months(rows: DataFrame, time_column: str) -> DataFrame:
+    """Leave the rows of the busiest `unsorted_months` in their tasks, and shuffle those of any other months.
+
+    A long history or a few mistyped years would otherwise make a task sort its whole share of the input. This way only
+    shuffled partitions are ever sorted, whose size Spark limits. Counting the months takes a pass over the times.
+    """
+    # No month starts on day -1, which stands for the undated rows.
+    month = F.coalesce(F.unix_date(month_of(time_column)), F.lit(-1))
+    sizes, room = Counter(dict(rows.groupBy(month).count().collect())), unsorted_months(rows.sparkSession)
+    if len(sizes) <= room:
+        return rows
+    stays = month.isin([first_day for first_day, _ in sizes.most_common(room)])
+    return rows.where(stays).unionByName(gather_months(rows.where(~stays), time_column))
+
+
 def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, files are dealt to the tasks by their size rather than by their number.
 
@@ -229,7 +251,7 @@ class Layer:
         if change.by_month_of is None:
             change.rows.write.parquet(target)
             return [folder]
-        with default_setting(change.rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
+        with default_setting(change.rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_MONTHS)):
             change.rows.withColumn(MONTH, month_of(change.by_month_of)).write.partitionBy(MONTH).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target) if name.startswith(f"{MONTH}=")]
 
